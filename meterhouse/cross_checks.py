@@ -1,8 +1,8 @@
 """The same results, stated a second time in plain SQL for DuckDB.
 
 Each package keeps ``sql/<query>.sql`` beside its code, and the tests hold every query to it. The
-statements read the tables of a data folder by name. One that starts with ``-- uses: a, b`` builds on
-the common table expressions in ``sql/_a.sql`` and ``sql/_b.sql``, which may use others in turn.
+statements read the tables of a data folder by name. One that starts with ``-- uses: a, b`` builds
+on the common table expressions in ``sql/_a.sql`` and ``sql/_b.sql``, which may use others in turn.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def cross_check_sql() -> dict[str, str]:
     """One complete statement per query that has any, by the query's name."""
-    texts = {p.stem: p.read_text("utf-8") for p in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    texts = {path.stem: path.read_text("utf-8") for path in paths}
     return {name: _complete(name, texts) for name in texts if not name.startswith("_")}
 
 

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEXT_CELL = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+# No cell can be a lone quote, because quotes inside a cell come in pairs.
+_END_MARK = '"'
+
+# Each match starts where the last one ended, so matching stops at the first malformed cell.
+_OPENING_QUOTE = r'(?:"(?!\z))?+'
+_BARE_TEXT = r'(?<!")[^",\r\n]*(?=,)'
+_QUOTED_TEXT = r'(?<=")[^"]*(?:""[^"]*)*+(?=",)'
+_NEXT_CELL = rf'\G{_OPENING_QUOTE}({_BARE_TEXT}|{_QUOTED_TEXT}|{_END_MARK}\z)"?,?'
 
 
 def without_line_end(line: Column) -> Column:
@@ -18,16 +25,23 @@ def without_line_end(line: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a line, still in their quotes, up to the first one that is malformed."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1)
+    """The cells of a line up to the first malformed one, or else all of them and an end mark.
+
+    A cell comes without the quotes around it, but the quotes inside it are still doubled.
+    """
+    return F.regexp_extract_all(F.concat(line, F.lit(f",{_END_MARK}")), F.lit(_NEXT_CELL), 1)
+
+
+def has_width(cells: Column, width: Column) -> Column:
+    """Whether the ``split_cells`` are those of a well-formed line with that many cells."""
+    return F.get(cells, width).eqNullSafe(_END_MARK)
 
 
-def is_well_formed(line: Column, cells: Column) -> Column:
-    """Whether the ``split_cells`` of a line account for all of it."""
-    return F.octet_length(F.concat_ws(",", cells)) == F.octet_length(line)
+def cell_text(cell: Column) -> Column:
+    """The text that one of the ``split_cells`` stands for."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
-def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def cell_texts(line: Column) -> Column:
+    """The texts of a line's cells, as far as it is well-formed."""
+    return F.transform(F.array_remove(split_cells(line), _END_MARK), cell_text)

@@ -42,7 +42,7 @@ def digits(text: Column | str) -> Column:
 
 
 def looks_alike(first: Column, second: Column) -> Column:
-    """Whether one text is a typo or an abbreviation of the other, like 'prdo' or 'prd' of 'prod'."""
+    """Whether one text is a typo or an abbreviation of the other, as 'prd' is of 'prod'."""
     longer = F.greatest(F.length(first), F.length(second))
     same_letters = F.sort_array(F.split(first, "")) == F.sort_array(F.split(second, ""))
     allowed_edits = F.when(same_letters, 2).when(longer >= MIN_TYPO_LENGTH, 1).otherwise(0)

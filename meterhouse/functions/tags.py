@@ -14,8 +14,10 @@ LINK_PREFIXES = ("link:", "hidden-link:")
 
 # A flat JSON object is a regular language. Matching it is stricter than from_json, which lets
 # single quotes, nested values and trailing text pass.
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_SPACE = r"[ \t\r\n]*"
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = rf'"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+"'
 _BARE_VALUE = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
 _MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_BARE_VALUE}|null){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"

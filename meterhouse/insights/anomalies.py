@@ -1,9 +1,10 @@
 """Finding unusual days in the bill, and the slices of the business that caused them.
 
 Every slice of the organisation, meter and location hierarchies has its own normal: the median of
-its last few days of the same kind, weekday or weekend. A slice is unusual on a day when it is far
-from that by the standard of its own scatter, and far enough to stand out in the whole bill too. Of
-a chain of unusual slices, from a department down to a resource group say, the deepest is the cause.
+its last few days of the same kind, weekday or weekend. A slice is unusual when it is far from that
+by the standard of its own scatter, and a day is unusual when such a slice stands out even in the
+whole bill. The day's causes are the unusual slices that carry a good part of the change. Of a chain
+of them, from a department down to a resource group say, only the deepest is named.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.calendar import is_weekend
+from meterhouse.functions.selection import evaluated_once
 from meterhouse.reports.attributes import HIERARCHIES
 from meterhouse.reports.model import UsageModel
 from meterhouse.runtime.scratch import checkpoint
@@ -30,7 +32,9 @@ MIN_HISTORY_DAYS = 4
 # How many times its own scatter a slice must be off, and how many times that of the whole bill.
 MIN_SCORE = 4.0
 MIN_SCORE_IN_BILL = 3.0
-# A slice is not the cause if its unusual children account for this share of its excess.
+# A slice is a cause if it carries this share of the day's largest change,
+CAUSE_SHARE = 0.25
+# unless unusual slices below it account for this share of its own.
 EXPLAINED_SHARE = 0.5
 
 # Scales a median absolute deviation to the standard deviation of normally distributed data.
@@ -56,34 +60,34 @@ def anomaly_causes(
     bill = checkpoint(_with_normal(whole_bill))
     days, scatter = bill.agg(F.collect_list("usage_date"), F.median("scatter")).first()
     min_excess = MIN_SCORE_IN_BILL * (scatter or 0.0)
-
-    excess = F.col("excess_cost")
-    score = F.try_divide(excess, F.greatest("scatter", F.lit(min_excess * _LEAST_SCATTER)))
-    unusual = checkpoint(
-        _with_normal(_every_day(slices, days, min_excess))
-        .withColumn("score", score)
-        .where((F.abs(excess) > min_excess) & (F.abs("score") >= MIN_SCORE))
-    )
-    # The bill has one row per calendar day.
-    context = F.broadcast(
-        bill.selectExpr("usage_date", "cost AS day_cost", "expected_cost AS day_expected_cost")
-    )
-    return (
-        _deepest(unusual)
-        .join(context, "usage_date")
-        .select(
+    unusual = checkpoint(_unusual_slices(slices, days, CAUSE_SHARE * min_excess))
+
+    excess, largest = F.col("excess_cost"), F.col("largest_excess")
+    unusual_days = (
+        unusual.groupBy("usage_date")
+        .agg(F.max_by(excess, F.struct(F.abs(excess), excess)).alias("largest_excess"))
+        .where(F.abs(largest) > min_excess)
+        .join(
+            bill.selectExpr("usage_date", "cost AS day_cost", "expected_cost AS day_expected_cost"),
             "usage_date",
-            "day_cost",
-            "day_expected_cost",
-            "hierarchy",
-            _level_name(hierarchies).alias("level"),
-            F.array_join("path", " > ").alias("slice"),
-            "cost",
-            "expected_cost",
-            "excess_cost",
-            "score",
         )
     )
+    # There is at most one unusual day per calendar day.
+    causes = unusual.join(F.broadcast(unusual_days), "usage_date").where(
+        (excess / largest >= CAUSE_SHARE) | (F.abs(excess) > min_excess)
+    )
+    return _deepest(causes).select(
+        "usage_date",
+        "day_cost",
+        "day_expected_cost",
+        "hierarchy",
+        _level_name(hierarchies).alias("level"),
+        F.expr("if(size(path) = 0, '(all)', array_join(path, ' > '))").alias("slice"),
+        "cost",
+        "expected_cost",
+        "excess_cost",
+        "score",
+    )
 
 
 def _slice_costs(cells: DataFrame, hierarchies: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -100,6 +104,18 @@ def _slice_costs(cells: DataFrame, hierarchies: Mapping[str, Sequence[str]]) ->
     )
 
 
+def _unusual_slices(slices: DataFrame, days: list[date], min_excess: float) -> DataFrame:
+    """The slices and days whose excess is large both in itself and as a ``score``."""
+    excess = F.col("excess_cost")
+    scatter = F.greatest("scatter", F.lit(_LEAST_SCATTER * min_excess))
+    return (
+        _with_normal(_every_day(slices, days, min_excess))
+        .where(F.abs(excess) > min_excess)
+        .withColumn("score", evaluated_once(F.try_divide(excess, scatter)))
+        .where(F.abs("score") >= MIN_SCORE)
+    )
+
+
 def _every_day(slices: DataFrame, days: list[date], min_excess: float) -> DataFrame:
     """The slices on all billed days, with 0 where they have no records.
 
@@ -127,10 +143,11 @@ def _with_normal(slices: DataFrame) -> DataFrame:
         .rowsBetween(-HISTORY_DAYS, -1)
     )
     history, expected = F.col("history"), F.col("expected_cost")
+    normal = F.when(F.size(history) >= MIN_HISTORY_DAYS, _median(history))
     deviation = _median(F.transform(history, lambda cost: F.abs(cost - expected)))
     return (
         slices.withColumn("history", F.collect_list("cost").over(earlier))
-        .withColumn("expected_cost", F.when(F.size(history) >= MIN_HISTORY_DAYS, _median(history)))
+        .withColumn("expected_cost", evaluated_once(normal))
         .withColumn("excess_cost", F.col("cost") - expected)
         .withColumn(
             "scatter", F.greatest(_DEVIATION_SCALE * deviation, _LEAST_SCATTER * F.abs(expected))
@@ -139,15 +156,20 @@ def _with_normal(slices: DataFrame) -> DataFrame:
     )
 
 
-def _deepest(unusual: DataFrame) -> DataFrame:
-    """The unusual slices that their unusual children do not explain."""
-    by_children = (
-        unusual.where(F.size("path") > 0)
-        .groupBy("usage_date", "hierarchy", F.expr("slice(path, 1, size(path) - 1)").alias("path"))
-        .agg(F.sum("excess_cost").alias("explained"))
+def _deepest(causes: DataFrame) -> DataFrame:
+    """The causes that are not explained by those on any one level below them."""
+    key = ["usage_date", *_SLICE]
+    ancestors = F.expr("explode(transform(path, (_, depth) -> slice(path, 1, depth)))")
+    below = (
+        causes.withColumn("depth", F.size("path"))
+        .withColumn("path", ancestors)
+        .groupBy(*key, "depth")
+        .agg(F.sum("excess_cost").alias("excess"))
+        .groupBy(*key)
+        .agg(F.max("excess").alias("rise"), F.min("excess").alias("fall"))
     )
-    share = F.coalesce(F.col("explained") / F.col("excess_cost"), F.lit(0.0))
-    return unusual.join(by_children, ["usage_date", *_SLICE], "left").where(share < EXPLAINED_SHARE)
+    explained = F.expr("coalesce(if(excess_cost > 0, rise, fall) / excess_cost, 0)")
+    return causes.join(below, key, "left").where(explained < EXPLAINED_SHARE)
 
 
 def _level_name(hierarchies: Mapping[str, Sequence[str]]) -> Column:

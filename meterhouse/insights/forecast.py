@@ -27,7 +27,7 @@ DEFAULT_HALF_LIFE = 5
 def forecast_latest_days(records: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last stored days from all earlier ones, beside what they really cost."""
     billed = checkpoint(daily_costs(records))
-    last_day = billed.agg(F.max("usage_date")).first()[0] or date.today()
+    last_day = billed.agg(F.max("usage_date")).first()[0] or date.max
     history = with_unbilled_days(billed, through=last_day)
     horizon = timedelta(days=horizon_days)
     training_end = last_day - horizon

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.tags import linked_resource
 from meterhouse.functions.text import folded
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.graph import nearest_labels, with_components
 from meterhouse.operators.lookup import Lookup, with_group_totals
 from meterhouse.operators.resources import resource_costs, resource_records
@@ -41,7 +42,7 @@ def inherited_teams(records: DataFrame, tags: DataFrame, tag_name: str = "team")
 
 
 def meter_family_members(records: DataFrame) -> DataFrame:
-    """Each pairing of a meter id with a meter, and the family that reuse and renaming tie it into."""
+    """Each pairing of a meter id with a meter, and the family that such pairings tie it into."""
     pairings = checkpoint(
         records.groupBy("meter_id", *folded(*METER_NAMES))
         .agg(F.sum("cost").alias("cost"))
@@ -64,8 +65,7 @@ def _links(records: DataFrame, tags: DataFrame, resources: Lookup) -> DataFrame:
     """The distinct links between resources. A link to something never billed is left out."""
     link_tags = tags.select("record_id", linked_resource("tag_name").alias("linked"))
     links = (
-        resource_records(records, "record_id")
-        .join(link_tags.where("linked != ''"), "record_id")
+        join_by_record(resource_records(records, "record_id"), link_tags.where("linked != ''"))
         .selectExpr("instance_id AS source", "linked AS instance_id")
         .distinct()
     )

@@ -60,6 +60,6 @@ def explain_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_tag_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that mean the same despite typos and wording, with the cost under the merged ones."""
+    """The tags that mean the same despite typos and wording, and their merged cost."""
     tables = BillingTables(spark, data_dir)
     return cost_by_merged_tag(tables.records, tables.tags)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.spelling import digits, looks_alike, plain, typo_keys
 from meterhouse.functions.text import fold
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.graph import with_components
 from meterhouse.operators.lookup import Lookup, with_group_totals
 from meterhouse.operators.tagging import visible_tags
@@ -44,7 +45,7 @@ def cost_by_merged_tag(records: DataFrame, tags: DataFrame) -> DataFrame:
     """
     place = F.xxhash64("subscription_guid", fold("resource_group")).alias("resource_group")
     tagged = scratch_table(
-        visible_tags(tags).join(records.select("record_id", place, "cost"), "record_id").distinct()
+        join_by_record(visible_tags(tags), records.select("record_id", place, "cost"))
     )
     usage = checkpoint(
         tagged.groupBy(*_TAG, "resource_group")
@@ -114,11 +115,20 @@ def _names_used_alike(words: DataFrame, tagged: DataFrame) -> DataFrame:
         .where((F.col("count") >= MIN_SHARED_VALUES) & (overlap >= MIN_VOCABULARY_OVERLAP))
         .selectExpr("tag_name", "other.tag_name AS target")
     )
-    carried = tagged.selectExpr("record_id", "tag_name AS target", "true AS has_both")
+    return _rarely_together(Lookup(candidates, "tag_name"), tagged)
+
+
+def _rarely_together(pairs: Lookup, tagged: DataFrame) -> DataFrame:
+    """The pairs whose ``tag_name`` is seldom on a record that also has the ``target`` name."""
+    targets = Lookup(pairs.table.select("target").distinct(), "target")
+    carriers = tagged.selectExpr("record_id", "tag_name AS target", "true AS has_both")
     return (
-        Lookup(candidates, "tag_name")
-        .join(tagged, spread_by="record_id")
-        .join(carried, ["record_id", "target"], "left")
+        pairs.join(tagged, spread_by="record_id")
+        .join(
+            targets.join(carriers, spread_by="record_id").hint("merge"),
+            ["record_id", "target"],
+            "left",
+        )
         .groupBy(F.col("tag_name").alias("source"), "target")
         .agg((F.count("has_both") / F.count("*")).alias("share_with_both"))
         .where(F.col("share_with_both") <= MAX_RECORDS_WITH_BOTH)
@@ -171,8 +181,11 @@ def _values_used_alike(usage: DataFrame) -> DataFrame:
     ).otherwise(alike | (F.col("best.groups") >= MIN_GROUPS))
     return (
         votes.groupBy("merged_name", "word", "established")
-        .agg(F.max(F.struct("groups", "other", "rarity")).alias("best"), F.sum("groups").alias("all"))
-        .where(convincing & (F.col("best.groups") >= MIN_GROUP_SHARE * F.col("all")))
+        .agg(
+            F.max(F.struct("groups", "other", "rarity")).alias("best"),
+            F.sum("groups").alias("all_groups"),
+        )
+        .where(convincing & (F.col("best.groups") >= MIN_GROUP_SHARE * F.col("all_groups")))
         .select(_node("word").alias("source"), _node("best.other").alias("target"))
     )
 

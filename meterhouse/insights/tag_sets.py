@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.itemsets import frequent_sets
 from meterhouse.operators.lookup import Lookup
 from meterhouse.operators.tagging import visible_tags
@@ -15,7 +16,9 @@ from meterhouse.operators.tagging import visible_tags
 MIN_SHARE = Fraction(1, 1000)
 
 
-def common_tag_sets(records: DataFrame, tags: DataFrame, min_share: Fraction = MIN_SHARE) -> DataFrame:
+def common_tag_sets(
+    records: DataFrame, tags: DataFrame, min_share: Fraction = MIN_SHARE
+) -> DataFrame:
     """Every set of visible tags that at least ``min_share`` of all records carry, with its cost.
 
     Rare tags are dropped before a record's tags are gathered. After that most records carry the
@@ -29,8 +32,8 @@ def common_tag_sets(records: DataFrame, tags: DataFrame, min_share: Fraction = M
         .join(items, spread_by="record_id", how="left_semi")
         .groupBy("record_id")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .join(records.selectExpr("record_id", "1L AS records", "cost"), "record_id")
     )
-    return frequent_sets(baskets, min_records).selectExpr(
+    weighted = join_by_record(baskets, records.selectExpr("record_id", "1L AS records", "cost"))
+    return frequent_sets(weighted, min_records).selectExpr(
         "array_join(items, '; ') AS tag_set", "size(items) AS set_size", "records", "cost"
     )

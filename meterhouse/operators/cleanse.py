@@ -38,7 +38,7 @@ def cleanse(charges: DataFrame) -> DataFrame:
 def parse_tags(charges: DataFrame) -> DataFrame:
     """Add the ``tag_entries`` of the raw ``tags`` text, and its ``tag_problem`` if it has one."""
     text = F.col("tags")
-    return charges.withColumn("tag_entries", evaluated_once(object_entries(text))).withColumn(
+    return charges.withColumn("tag_entries", object_entries(text)).withColumn(
         "tag_problem", tag_problem(text, F.col("tag_entries"))
     )
 

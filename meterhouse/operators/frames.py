@@ -11,3 +11,12 @@ from pyspark.sql import DataFrame
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, with null where a frame lacks a column."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def join_by_record(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two frames on ``record_id``, which spreads evenly, by a shuffle that can spill.
+
+    Both sides grow with the data. Left to itself the planner takes a few columns of a well
+    compressed table for small, and broadcasts millions of rows.
+    """
+    return left.join(right.hint("merge"), "record_id", how)

@@ -11,6 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.frames import union_all
 from meterhouse.operators.lookup import Lookup
 from meterhouse.runtime.scratch import carry_over, checkpoint
 
@@ -46,34 +47,31 @@ def nearest_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     first shortened to single weighted edges; labels then spread from the nodes that changed in the
     previous step until none changes.
     """
-    best = checkpoint(
-        labels.select(
-            "node", F.struct(F.lit(0).cast("bigint").alias("hops"), "label").alias("nearest")
-        )
-    )
-    routes = _routes_to_chain_ends(edges, best.select("node"))
-    changed = best
+    own = checkpoint(labels.selectExpr("node", "struct(0L AS hops, label) AS nearest"))
+    routes = _routes_to_chain_ends(edges, own.select("node"))
+    inherited, changed = own.limit(0), own
     for step in itertools.count():
-        offered = Lookup(changed.select(F.col("node").alias("end"), "nearest"), "end")
+        offered = Lookup(changed.selectExpr("node AS end", "nearest"), "end")
         if offered.is_empty:
             break
         offers = offered.join(routes, spread_by="source").selectExpr(
-            "source AS node",
-            "struct(nearest.hops + hops AS hops, nearest.label AS label) AS offer",
+            "source AS node", "struct(nearest.hops + hops AS hops, nearest.label) AS offer"
         )
-        merged = carry_over(
-            best.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("nearest").alias("held"), F.min("offer").alias("offer"))
-            .selectExpr(
-                "node",
-                "least(held, offer) AS nearest",
-                "held IS NULL OR offer < held AS changed",
-            ),
-            step,
+        merged = carry_over(_best_of(inherited, offers), step)
+        inherited, changed = merged.drop("changed"), merged.where("changed")
+    return own.unionByName(inherited).select("node", "nearest.label", "nearest.hops")
+
+
+def _best_of(held: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's ``nearest`` label after the offers, and whether they ``changed`` it."""
+    return (
+        union_all([held, offers])
+        .groupBy("node")
+        .agg(F.min("nearest").alias("held"), F.min("offer").alias("offer"))
+        .selectExpr(
+            "node", "least(held, offer) AS nearest", "held IS NULL OR offer < held AS changed"
         )
-        best, changed = merged.drop("changed"), merged.where("changed")
-    return best.select("node", "nearest.label", "nearest.hops")
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:

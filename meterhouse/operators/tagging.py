@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.selection import latest
 from meterhouse.functions.tags import is_visible
 from meterhouse.functions.text import fold, folded
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.resources import resource_records
 
 
@@ -40,14 +41,13 @@ def is_any_of(selection: Iterable[Tag]) -> Column:
 def with_tag_value(records: DataFrame, tags: DataFrame, name: str, alias: str) -> DataFrame:
     """Add each record's folded value for one tag name, or '' if the record lacks the tag."""
     values = _values_of(tags, name).groupBy("record_id").agg(F.min("tag_value").alias(alias))
-    return records.join(values, "record_id", "left").fillna({alias: ""})
+    return join_by_record(records, values, "left").fillna({alias: ""})
 
 
 def latest_tag_values(records: DataFrame, tags: DataFrame, name: str, alias: str) -> DataFrame:
     """Per resource that ever had a value for the tag name, the value it had last."""
     return (
-        resource_records(records, "record_id", "usage_date")
-        .join(_values_of(tags, name), "record_id")
+        join_by_record(resource_records(records, "record_id", "usage_date"), _values_of(tags, name))
         .groupBy("instance_id", "tag_value")
         .agg(F.max("usage_date").alias("last_seen"))
         .groupBy("instance_id")

@@ -38,13 +38,13 @@ def stage_files(stage: Stage, folder: str, days: DateRange) -> DataFrame:
     for each refused file: its ``path``, its number of ``bad_lines`` and the first of them.
     """
     stage.reset()
-    lines = read_export_files(stage.spark, folder)
-    parsed = parse_lines(lines).where(F.isnotnull("reason") | days.holds())
+    body, heads = read_export_files(stage.spark, folder)
+    parsed = parse_lines(body, heads).where(F.isnotnull("reason") | days.holds())
     landing = stage.land(parsed.withColumn("source_id", F.col("file_id")))
     sound = [file_id for file_id, tally in landing.tallies.items() if not tally.bad_lines]
     stage.accept(landing, sound)
 
-    paths = lines.where("line_no = 1").select("file_id", "path")
+    paths = heads.where("line_no = 1").select("file_id", "path")
     return (
         stage.bad_lines()
         .groupBy("file_id")

@@ -139,7 +139,7 @@ def resume_stopped_load(
 
 
 def catch_up_after_stop(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Stop the daily job after one month, run it the next day, and show which run wrote each day."""
+    """Stop the daily job after one month, run it a day later, and show who wrote each day."""
     tables = BillingTables(spark, data_dir)
     service = _service(tables, RetryPolicy(best_effort=True))
     folder, star_folder = store_with_history(tables).folder, new_folder(spark, "star")

@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from meterhouse.dates import DateRange
 from meterhouse.plans.window import MONTHS_BACK, load_window
 from meterhouse.sources.billing_service import (
@@ -67,8 +70,8 @@ def daily_load(
     window = load_window(today, store.latest_date(), months_back)
     months = load_range(service, store_folder, window, daily_load_name(today), should_stop)
     if is_complete(months):
-        store = UsageStore(spark, store_folder)
-        compact(store)
+        store.reload()
+        _try_to_compact(store)
         Star(spark, star_folder).refresh(store.records(), store.tags())
     return months
 
@@ -127,6 +130,14 @@ def resume_load(service: BillingService, store_folder: str, days: DateRange) ->
     return MonthLoad(days, LoadOutcome.COMMITTED, committed)
 
 
+def _try_to_compact(store: UsageStore) -> None:
+    """Compaction only tidies up, so its failure must not keep the reports out of date."""
+    try:
+        compact(store)
+    except (OSError, Py4JJavaError, PySparkException):
+        logger.exception("compaction failed; the store is unchanged")
+
+
 def _stage(service: BillingService, store: UsageStore, days: DateRange) -> list[MonthFetch]:
     """Append the sound exports of the months before the first failure to the stage."""
     request = service.request(days)

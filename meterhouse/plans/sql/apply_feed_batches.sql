@@ -3,7 +3,8 @@ WITH owners AS (
     SELECT usage_date, batch_id
     FROM batch_days
     WHERE batch_id NOT IN (
-        SELECT batch_id FROM screened_feed WHERE in_range AND (over_limit OR tag_problem IS NOT NULL))
+        SELECT batch_id FROM screened_feed
+        WHERE in_range AND (over_limit OR tag_problem IS NOT NULL))
     QUALIFY row_number() OVER (PARTITION BY usage_date ORDER BY fetched_at DESC, batch_id DESC) = 1
 )
 SELECT usage_date, subscription_guid, batch_id, count(*) AS records, sum(cost) AS cost,

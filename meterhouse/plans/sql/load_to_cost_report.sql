@@ -1,6 +1,7 @@
 -- uses: first_sound_charges, visible_tags
 WITH loaded AS (
-    SELECT * FROM first_sound_charges WHERE usage_date BETWEEN DATE '2024-02-25' AND DATE '2024-03-09'
+    SELECT * FROM first_sound_charges
+    WHERE usage_date BETWEEN DATE '2024-02-25' AND DATE '2024-03-09'
 ),
 store AS (
     SELECT *,

@@ -19,7 +19,9 @@ OVERLAP_WITH_STORE = timedelta(days=2)
 MONTHS_BACK = 9
 
 
-def load_window(today: date, latest_stored: date | None, months_back: int = MONTHS_BACK) -> DateRange:
+def load_window(
+    today: date, latest_stored: date | None, months_back: int = MONTHS_BACK
+) -> DateRange:
     """The days to load, through yesterday.
 
     The window overlaps the end of the store, so a job that did not run for a while catches up by

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.csv import cell_text
 from meterhouse.runtime.session import small_table
 from meterhouse.schema import CHARGE_FIELDS
 from meterhouse.sources.export_lines import (
-    bind_fields,
     expected_headers,
     file_headers,
     is_record_line,
     parse_lines,
+    split_lines,
 )
 from meterhouse.warehouse.table_set import TableSet
 
 BAD_EXPORT_LINES = "bad_export_lines"
 QUARANTINE_SCHEMAS = {
-    BAD_EXPORT_LINES: "file_id bigint, line_no int, export_id bigint, reason string, line_text string"
+    BAD_EXPORT_LINES: (
+        "file_id bigint, line_no int, export_id bigint, reason string, line_text string"
+    )
 }
 
 
@@ -49,23 +52,24 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 def field_lengths(lines: DataFrame) -> DataFrame:
     """Per field: the length of its longest raw value, and how many values it has, empty or not."""
-    length = F.length("value")
     measured = (
-        bind_fields(lines)
-        .select(F.posexplode("fields").alias("position", "value"))
-        .groupBy("position")
+        split_lines(lines)
+        .where("has_shape")
+        .select("cells", F.posexplode("positions").alias("field_no", "position"))
+        .select("field_no", F.length(cell_text(F.get("cells", "position"))).alias("length"))
+        .groupBy("field_no")
         .agg(
-            F.max(length).alias("max_length"),
-            F.count("value").alias("value_count"),
-            F.count_if(length == 0).alias("empty_count"),
+            F.max("length").alias("max_length"),
+            F.count("length").alias("value_count"),
+            F.count_if(F.col("length") == 0).alias("empty_count"),
         )
     )
     fields = small_table(
         lines.sparkSession,
         enumerate(field.header for field in CHARGE_FIELDS),
-        "position int, field_name string",
+        "field_no int, field_name string",
     )
-    return fields.join(measured, "position", "left").drop("position").fillna(0)
+    return fields.join(measured, "field_no", "left").drop("field_no").fillna(0)
 
 
 def _listed(names: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import key_text
 from meterhouse.functions.text import fold, folded
 from meterhouse.operators.frames import union_all
-from meterhouse.operators.lookup import Lookup
+from meterhouse.operators.lookup import Lookup, with_group_totals
 from meterhouse.operators.tagging import visible_tags
 from meterhouse.runtime.scratch import checkpoint
 from meterhouse.runtime.session import small_table
@@ -23,30 +23,34 @@ FINDINGS_SCHEMAS = {REPEATED_KEYS: "key_name string, key string, member string"}
 def unique_key_report(records: DataFrame, tags: DataFrame, findings_folder: str) -> DataFrame:
     """Count the members and keys of the store and the star, and write down the repeated keys.
 
-    The findings table has a row for each member that shares its key, with the member as JSON.
+    The findings table has a row for each member that shares its key, with the member as JSON. A key
+    whose hash is unique is unique, so only hashes are shuffled, and then the few suspect keys.
     """
-    members = _keyed_members(records, tags)
-    # Keys with one member fall together under a null key, which leaves a small table.
+    keyed = _keyed_members(records, tags)
+    members = union_all(keyed.values()).withColumn("hash", F.xxhash64("key"))
+    # Unique hashes fall together under null, which leaves a small table.
     tally = checkpoint(
-        union_all(members.values())
-        .groupBy("key_name", "key")
-        .agg(F.count("*").alias("members"))
-        .groupBy("key_name", F.when(F.col("members") > 1, F.col("key")).alias("key"))
-        .agg(F.sum("members").alias("members"), F.count("*").alias("distinct_keys"))
+        members.groupBy("key_name", "hash")
+        .count()
+        .groupBy("key_name", F.expr("if(count > 1, hash, NULL)").alias("hash"))
+        .agg(F.sum("count").alias("members"))
     )
-    repeated = Lookup(tally.where("key IS NOT NULL").select("key_name", "key"), "key_name", "key")
-    affected = [name for (name,) in repeated.table.select("key_name").distinct().collect()]
-    suspects = union_all(members.values()).where(F.col("key_name").isin(affected))
     findings = TableSet(records.sparkSession, findings_folder, FINDINGS_SCHEMAS)
-    findings.overwrite({REPEATED_KEYS: repeated.join(suspects, spread_by="member")})
+    findings.overwrite({REPEATED_KEYS: _sharing_a_key(members, tally.where("hash IS NOT NULL"))})
 
-    totals = tally.groupBy("key_name").agg(
-        F.sum("members").alias("members"),
-        F.sum("distinct_keys").alias("distinct_keys"),
-        F.count("key").alias("repeated_keys"),
+    repeated = (
+        findings.read(REPEATED_KEYS)
+        .groupBy("key_name")
+        .agg(F.count("*").alias("sharing"), F.count_distinct("key").alias("repeated_keys"))
+    )
+    return (
+        small_table(records.sparkSession, zip(keyed), "key_name string")
+        .join(tally.groupBy("key_name").agg(F.sum("members").alias("members")), "key_name", "left")
+        .join(repeated, "key_name", "left")
+        .fillna(0)
+        .withColumn("distinct_keys", F.expr("members - sharing + repeated_keys"))
+        .select("key_name", "members", "distinct_keys", "repeated_keys")
     )
-    names = small_table(records.sparkSession, zip(members), "key_name string")
-    return names.join(totals, "key_name", "left").fillna(0)
 
 
 def orphans(records: DataFrame, tags: DataFrame, feed: DataFrame) -> DataFrame:
@@ -65,6 +69,15 @@ def orphans(records: DataFrame, tags: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_key(members: DataFrame, repeated_hashes: DataFrame) -> DataFrame:
+    """The members whose key is repeated. A kind of key with no suspects is not read again."""
+    suspect = Lookup(repeated_hashes.select("key_name", "hash"), "key_name", "hash")
+    kinds = [name for (name,) in suspect.table.select("key_name").distinct().collect()]
+    suspects = suspect.join(members.where(F.col("key_name").isin(kinds)), spread_by="member")
+    counted = with_group_totals(suspects, ["key_name", "key"], spread_by="member", n=F.count("*"))
+    return counted.where("n > 1")
+
+
 def _keyed_members(records: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
     """For each kind of key, its members as ``key_name``, ``key`` and ``member``."""
     meters = records.select(*folded(*METER_NAMES)).distinct()
@@ -72,7 +85,7 @@ def _keyed_members(records: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
     pairs = visible_tags(tags).drop("record_id").distinct()
     keys: dict[str, tuple[DataFrame, Column]] = {
         "record": (records.select("record_id", "usage_date", "instance_id"), F.col("record_id")),
-        "record_tag": (tags, key_text(F.length("record_id"), "record_id", fold("tag_name"))),
+        "record_tag": (tags, key_text("record_id", fold("tag_name"))),
         "meter": (meters, key_text(*meters.columns)),
         "org": (groups, key_text(*groups.columns)),
         "tag": (pairs, key_text(*pairs.columns)),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import row_digest
 from meterhouse.functions.money import difference
 from meterhouse.functions.text import fold, folded
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.lookup import with_group_totals
 from meterhouse.schema import RECORD_COLUMNS
 from meterhouse.star.tables import METER_NAMES
@@ -91,7 +92,7 @@ def spellings(records: DataFrame, columns: Sequence[str] = INCONSISTENTLY_SPELT)
 
 
 def identical_charges(records: DataFrame, tags: DataFrame) -> DataFrame:
-    """The groups of records that agree in every field and tag, with the cost of the extra copies."""
+    """The groups of records that agree in every field and tag, and what the copies cost."""
     shown = ("usage_date", "subscription_guid", "instance_id", "meter_id")
     # The tags of a record came from one field of one charge, so they fit in one row again.
     tag_sets = (
@@ -99,9 +100,9 @@ def identical_charges(records: DataFrame, tags: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("tag_name", "tag_value"))).alias("tags"))
         .select("record_id", row_digest(["tags"]).alias("tag_set"))
     )
+    narrow = records.select(row_digest(RECORD_COLUMNS).alias("fields"), "record_id", *shown, "cost")
     return (
-        records.select("record_id", *shown, "cost", row_digest(RECORD_COLUMNS).alias("fields"))
-        .join(tag_sets, "record_id", "left")
+        join_by_record(narrow, tag_sets, "left")
         .groupBy("fields", "tag_set", *shown)
         .agg(
             F.min("record_id").alias("first_record_id"),

@@ -11,7 +11,8 @@ WITH members AS (
                [
                    lower(rtrim(coalesce(t, ''), ' '))
                    FOR t IN [
-                       usage_location, meter_category, meter_subcategory, meter_name, resource_group]
+                       usage_location, meter_category, meter_subcategory, meter_name,
+                       resource_group]
                ] AS texts
         FROM (FROM usage_feed UNION ALL BY NAME FROM usage_records)
     )

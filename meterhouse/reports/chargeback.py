@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.calendar import month_of
 from meterhouse.functions.money import or_zero, ratio
 from meterhouse.functions.text import fold, folded
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.lookup import with_group_totals
 from meterhouse.operators.tagging import with_tag_value
 
@@ -38,7 +39,7 @@ def required_tag_coverage(
         for name, flag in zip(names, flags)
     )
     return (
-        records.join(covered, "record_id", "left")
+        join_by_record(records, covered, "left")
         .groupBy("subscription_guid", month_of("usage_date").alias("usage_month"))
         .agg(
             F.count("*").alias("records"), F.sum("cost").alias("cost"), F.array(*gaps).alias("gaps")
@@ -58,7 +59,7 @@ def required_tag_coverage(
 
 
 def chargeback(records: DataFrame, tags: DataFrame, tag_name: str = "costcenter") -> DataFrame:
-    """Charge each record to one cost centre: that of its tag, else that of its account, else none."""
+    """Charge each record to one cost centre: its tag's, else its account's, else none."""
     tagged, own = F.col("tagged_center"), fold("cost_center")
     basis = F.when(tagged != "", "tag").when(own != "", "account").otherwise("none")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.calendar import month_of
 from meterhouse.functions.text import fold, folded
-from meterhouse.warehouse.dated_tables import DatedTables
+from meterhouse.warehouse.dated_tables import DatedTables, by_month
 
 # 2 ** 14 buckets: a standard error of 0.8 percent in at most 16 KB, and much less for small sets.
 SKETCH_BITS = 14
@@ -20,7 +20,7 @@ _SUMMARIES = "daily_summaries"
 
 
 def instance_cube(records: DataFrame) -> DataFrame:
-    """Records, cost and estimated resources for all groupings of department, month, meter and place.
+    """Records, cost and estimated resources by any of department, month, meter category and place.
 
     ``total_mask`` has a bit for each attribute that a row totals over. Only the sketches of the
     finest cells are copied into the 16 groupings, not the records.
@@ -72,7 +72,7 @@ class DailySummaries(DatedTables):
         summaries = charges.groupBy("subscription_guid", "usage_date").agg(
             F.count("*").alias("records"), _instance_sketch()
         )
-        self.replace_days([days], {_SUMMARIES: summaries})
+        self.replace_days([days], {_SUMMARIES: by_month(summaries)})
 
     def counts(self, *by: Column | str) -> DataFrame:
         """Exact ``records`` and estimated ``instances`` per group of subscriptions and days."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterhouse.dates import DateRange
 from meterhouse.functions.money import or_zero
 from meterhouse.functions.text import fold
-from meterhouse.operators.frames import union_all
+from meterhouse.operators.frames import join_by_record, union_all
 from meterhouse.operators.tagging import Tag, is_any_of, visible_tags
 from meterhouse.reports.attributes import (
     TAG_ATTRIBUTES,
@@ -118,7 +118,8 @@ class UsageModel:
         """The measures at every level of a hierarchy, or of several crossed with each other.
 
         Each keyword gives the levels of one hierarchy and names the column for a row's depth in
-        it, which is 0 for the total. Levels below that depth are null.
+        it, which is 0 for the total. Levels below that depth are null. Only cells with records
+        appear, so without any record there is no total either.
         """
         columns = [level for levels in axes.values() for level in levels]
         paths = ([levels[:depth] for depth in range(len(levels) + 1)] for levels in axes.values())
@@ -131,19 +132,16 @@ class UsageModel:
             F.expr(" + ".join(f"int({level} IS NOT NULL)" for level in levels)).alias(name)
             for name, levels in axes.items()
         ]
-        return (
-            self._cells(groupings, measures)
-            .groupingSets([list(columns) for columns in sets], *columns)
-            .agg(*_aggregates(measures))
-            .select(*depths, *columns, *measures)
-        )
+        cells = self._cells(groupings, measures)
+        # A plain grouping keeps the partitioning of the cells, which grouping sets would not.
+        grouped = cells.groupingSets(sets, *columns) if len(sets) > 1 else cells.groupBy(*columns)
+        return grouped.agg(*_aggregates(measures)).select(*depths, *columns, *measures)
 
     def tag_slicer(self) -> DataFrame:
         """Every visible tag, with the number and cost of the filtered records that carry it."""
         selected = self.facts.select("record_id", "cost")
         return (
-            self._tag_cells([TAG_ATTRIBUTES])
-            .join(selected, "record_id", "left")
+            join_by_record(self._tag_cells([TAG_ATTRIBUTES]), selected, "left")
             .groupBy(*TAG_ATTRIBUTES)
             .agg(
                 F.count("cost").alias("selected_records"),
@@ -165,7 +163,7 @@ class UsageModel:
 
     def _selected_facts(self) -> DataFrame:
         if self.tags_are_filtered:
-            return self.facts.join(self.tags, "record_id", "left_semi")
+            return join_by_record(self.facts, self.tags, "left_semi")
         return self.facts
 
     def _cells(self, groupings: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
@@ -185,7 +183,7 @@ class UsageModel:
             copies.append(self._select(self._selected_facts(), needed + amounts))
         if any(tag_sets):
             tag_cells = self._tag_cells([tag_set for tag_set in tag_sets if tag_set])
-            copies.append(self._select(self.facts, needed + amounts).join(tag_cells, "record_id"))
+            copies.append(join_by_record(self._select(self.facts, needed + amounts), tag_cells))
 
         rows = union_all(copies)
         reduced = rows.groupBy(*(name for name in rows.columns if name not in amounts)).agg(
@@ -215,7 +213,9 @@ class UsageModel:
         names = _unique(d.key if (d := dimension_of(name)) else name for name in attributes)
         return facts.select(*(self._column(name).alias(name) for name in names))
 
-    def _with_members(self, rows: DataFrame, attributes: Iterable[str], spread_by: str) -> DataFrame:
+    def _with_members(
+        self, rows: DataFrame, attributes: Iterable[str], spread_by: str
+    ) -> DataFrame:
         dimensions: list[Dimension] = _unique(
             filter(None, map(self.attributes.dimension_of, attributes))
         )

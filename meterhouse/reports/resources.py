@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.calendar import month_of
 from meterhouse.functions.money import ratio
 from meterhouse.functions.text import folded, provider, resource_name
+from meterhouse.operators.frames import join_by_record
 from meterhouse.operators.ranking import with_running_cost
 from meterhouse.operators.resources import resource_costs, resource_days, resource_records
 from meterhouse.operators.tagging import visible_tags
@@ -120,20 +121,18 @@ def tag_periods(records: DataFrame, tags: DataFrame) -> DataFrame:
     several values on one day the smallest counts.
     """
     dated = resource_records(records, "record_id", "usage_date")
-    by_day = Window.partitionBy("instance_id").orderBy("usage_date")
-    billed_days = (
-        dated.drop("record_id").distinct().withColumn("day_no", F.row_number().over(by_day))
-    )
-    values = (
-        dated.join(visible_tags(tags), "record_id")
-        .groupBy("instance_id", "usage_date", "tag_name")
-        .agg(F.min("tag_value").alias("tag_value"))
-    )
     tag = ["instance_id", "tag_name", "tag_value"]
-    days_with_value = F.row_number().over(Window.partitionBy(*tag).orderBy("usage_date"))
+    billed_day = F.dense_rank().over(Window.partitionBy("instance_id").orderBy("usage_date"))
+    day_with_value = F.row_number().over(Window.partitionBy(*tag).orderBy("usage_date"))
+    # Untagged records stay until the billed days are numbered. By then a resource has one row per
+    # day and tag name, however many records it has.
     return (
-        values.join(billed_days, ["instance_id", "usage_date"])
-        .withColumn("period", F.col("day_no") - days_with_value)
+        join_by_record(dated, visible_tags(tags), "left")
+        .groupBy("usage_date", "tag_name", "instance_id")
+        .agg(F.min("tag_value").alias("tag_value"))
+        .withColumn("billed_day", billed_day)
+        .where("tag_name IS NOT NULL")
+        .withColumn("period", F.col("billed_day") - day_with_value)
         .groupBy(*tag, "period")
         .agg(
             F.min("usage_date").alias("valid_from"),

@@ -6,11 +6,14 @@ than the calendar has days, however large a subscription is.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.calendar import month_of
 from meterhouse.functions.money import difference, multiple, or_zero, ratio
+from meterhouse.functions.selection import evaluated_once
 from meterhouse.functions.text import folded
 
 
@@ -20,7 +23,7 @@ def daily_costs(records: DataFrame) -> DataFrame:
 
 
 def with_unbilled_days(daily: DataFrame, through: date | None = None) -> DataFrame:
-    """``daily_costs`` with 0 in the gaps of each subscription, and after its end up to a given day."""
+    """``daily_costs`` with 0 in each subscription's gaps, and after its end ``through`` a day."""
     by_day = Window.partitionBy("subscription_guid").orderBy("usage_date")
     billed_day = F.col("usage_date")
     gap_end = F.coalesce(F.lead(billed_day).over(by_day) - 1, F.lit(through), billed_day)
@@ -89,10 +92,11 @@ def cost_spikes(
         .orderBy(F.unix_date("usage_date"))
         .rangeBetween(-lookback_days, -1)
     )
+    lower_median = F.expr("get(sort_array(history), int((size(history) - 1) / 2))")
     return (
         daily_costs(records)
-        .withColumn("history", F.sort_array(F.collect_list("cost").over(lookback)))
-        .withColumn("baseline", F.expr("get(history, int((size(history) - 1) / 2))"))
+        .withColumn("history", F.collect_list("cost").over(lookback))
+        .withColumn("baseline", evaluated_once(lower_median))
         .withColumn("history_days", F.size("history"))
         .where(F.col("history_days") >= min_history_days)
         .where((F.col("baseline") > 0) & (F.col("cost") > multiple("baseline", factor)))

@@ -93,7 +93,7 @@ class RetryPolicy:
     def settle(
         self, days: DateRange, answers: list[Answer], tallies: Mapping[int, Tally]
     ) -> MonthFetch:
-        """Judge a month by its ``attempts`` and by what their exports turned out to hold."""
+        """Settle a month by its ``attempts`` and by what their exports turned out to hold."""
         for attempt, status, export_id in answers:
             tally = tallies.get(export_id, Tally())
             if status == HTTPStatus.OK and not tally.bad_lines:
@@ -156,7 +156,7 @@ class BillingService:
             for answer in tried
             if answer.status == HTTPStatus.OK
         }
-        return Request(self.policy, answers, parse_exports(self.lines, asked))
+        return Request(self.policy, answers, parse_exports(asked, self.lines))
 
     def _recorded_answers(self, days: DateRange) -> dict[date, dict[int, Answer]]:
         """The few attempts made for each month of the range."""
@@ -168,9 +168,11 @@ class BillingService:
         return recorded
 
 
-def parse_exports(lines: DataFrame, asked: Mapping[int, DateRange]) -> DataFrame:
+def parse_exports(
+    asked: Mapping[int, DateRange], lines: DataFrame, heads: DataFrame | None = None
+) -> DataFrame:
     """Parse the given exports, keeping all bad lines and the charges of the days asked of each."""
-    parsed = parse_lines(lines.where(F.col("export_id").isin(list(asked))))
+    parsed = parse_lines(lines.where(F.col("export_id").isin(list(asked))), heads)
     kept = parsed.where(F.isnotnull("reason") | _was_asked_for(asked))
     return kept.withColumnRenamed("export_id", "source_id")
 

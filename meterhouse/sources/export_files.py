@@ -7,6 +7,8 @@ lines are put together again by counting quotes.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ MAX_LINES_PER_RECORD = 65_536
 _FILE_COLUMNS = ("export_id", "file_id", "path")
 
 
+class FileLines(NamedTuple):
+    """The ``body`` of some files, and their ``heads``: preamble and header, which need no shuffle.
+
+    Both have ``export_id``, ``file_id``, ``path``, ``line_no`` and ``line_text``, where ``line_no``
+    is the physical line on which a record starts.
+    """
+
+    body: DataFrame
+    heads: DataFrame
+
+
 def write_export_files(
     lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME
 ) -> None:
@@ -42,12 +55,11 @@ def write_export_files(
     )
 
 
-def read_export_files(spark: SparkSession, *folders: str) -> DataFrame:
+def read_export_files(spark: SparkSession, *folders: str) -> FileLines:
     """The lines of all files in the folders, a record that spans lines being one line.
 
-    The columns are ``export_id``, ``file_id``, ``path``, ``line_no`` and ``line_text``, where
-    ``line_no`` is the physical line on which a record starts. The ids are taken from folders named
-    as by ``write_export_files``. Any other file has a hash of its path as its id, and no export.
+    The ids are taken from folders named as by ``write_export_files``. Any other file has a hash of
+    its path as its id, and no export.
     """
     # Written down once: two scans need not cut the files at the same places.
     physical = scratch_table(_physical_lines(spark, list(folders)))
@@ -70,9 +82,7 @@ def read_export_files(spark: SparkSession, *folders: str) -> DataFrame:
             F.array_join("parts.line_text", "\n").alias("line_text"),
         )
     )
-    # Repeating the filter lets a reader of the headers alone skip the body altogether.
-    records = single.unionByName(joined).where(in_body)
-    return numbered.where(~in_body).select(*columns).unionByName(records)
+    return FileLines(single.unionByName(joined), numbered.where(~in_body).select(*columns))
 
 
 def id_in_path(path: Column, name: str) -> Column:
@@ -98,7 +108,7 @@ def _split_offsets(physical: DataFrame) -> DataFrame:
     """What each split must know of those before it in the file.
 
     ``shift`` turns a position into a line number. ``flips_before`` counts the earlier lines that
-    opened or closed a quote, leaving out preamble and header, and ``last_flip`` is the last of them.
+    opened or closed a quote, leaving out preamble and header; ``last_flip`` is the last of them.
     """
     before = (
         Window.partitionBy("file_id")

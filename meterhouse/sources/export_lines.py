@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.csv import is_well_formed, split_cells, unquote, without_line_end
+from meterhouse.functions.csv import cell_texts, has_width, split_cells, without_line_end
 from meterhouse.functions.selection import evaluated_once
 from meterhouse.operators.cleanse import screen
 from meterhouse.operators.lookup import Lookup
@@ -48,95 +48,83 @@ def is_record_line() -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The ``header`` of each file that has one, as an array of names."""
-    cells = split_cells(without_line_end(F.col("line_text")))
-    return lines.where(F.col("line_no") == HEADER_LINE).select(
-        "file_id", F.transform(cells, unquote).alias("header")
-    )
+    header = cell_texts(without_line_end(F.col("line_text")))
+    return lines.where(F.col("line_no") == HEADER_LINE).select("file_id", header.alias("header"))
 
 
-def bind_fields(lines: DataFrame) -> DataFrame:
-    """The record lines, with the raw text of their fields bound by header name.
+def split_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """The record lines with their ``cells``, and the ``positions`` of the fields among those.
 
-    ``fields`` follows the order of ``CHARGE_FIELDS`` and has null where the header lacks a field.
-    The whole array is null unless the line is well-formed CSV with as many cells as its header.
-    ``header_complete`` says whether the header has all the fields.
+    ``positions`` follows the order of ``CHARGE_FIELDS`` and has -1 for a field that the header
+    lacks. ``has_shape`` says whether the line is well-formed CSV with as many cells as its header.
+    The headers are looked for in ``heads`` if that is given, and else among the lines.
     """
-    layouts = file_headers(lines).select(
+    layouts = file_headers(lines if heads is None else heads).select(
         "file_id",
-        F.size("header").alias("_width"),
+        F.size("header").alias("width"),
         F.transform(
             expected_headers(), lambda name: F.array_position("header", name).cast("int") - 1
-        ).alias("_positions"),
+        ).alias("positions"),
     )
-    text, cells = F.col("_text"), F.col("_cells")
-    has_shape = is_well_formed(text, cells) & (F.size(cells) == F.col("_width"))
-    fields = F.transform("_positions", lambda position: F.get(cells, position))
     return (
         Lookup(layouts, "file_id")
         .join(lines.where(is_record_line()), spread_by="line_no", how="left")
-        .withColumn("_text", without_line_end(F.col("line_text")))
-        .withColumn("_cells", evaluated_once(split_cells(text)))
-        .select(
-            *lines.columns,
-            F.expr("(array_min(_positions) >= 0) IS TRUE").alias("header_complete"),
-            evaluated_once(F.when(has_shape, F.transform(fields, unquote))).alias("fields"),
-        )
+        .withColumn("cells", evaluated_once(split_cells(without_line_end(F.col("line_text")))))
+        .withColumn("has_shape", has_width(F.col("cells"), F.col("width")))
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """The record lines with their cleansed charge, its ``tag_entries`` and a ``reason``.
 
     ``reason`` is null for a good line. For a bad one it is the first that applies of 'header' (a
     field is missing from the file), 'shape' (not CSV, or the wrong number of cells), 'type' (a
     value in none of the allowed forms), 'limit' (a value too large to store) and 'tags'.
     """
-    texts = {field: f"fields[{index}]" for index, field in enumerate(CHARGE_FIELDS)}
+    cells = {field: f"get(cells, positions[{index}])" for index, field in enumerate(CHARGE_FIELDS)}
     well_typed = " AND ".join(
-        _is_valid(field, text) for field, text in texts.items() if field.kind is not Kind.TEXT
-    )
-    defect = F.expr(
-        "CASE WHEN NOT header_complete THEN 'header' WHEN fields IS NULL THEN 'shape'"
-        f" WHEN NOT ({well_typed}) THEN 'type' END"
+        _is_valid(field, cell) for field, cell in cells.items() if field.kind is not Kind.TEXT
     )
-    typed = (
-        bind_fields(lines)
-        .withColumn("defect", evaluated_once(defect))
-        .selectExpr(
-            *lines.columns,
-            "defect",
-            *(f"{_typed(field, text)} AS {field.name}" for field, text in texts.items()),
-        )
+    # The lambda also keeps this projection out of whole-stage code generation, which would make
+    # it one method too large for the JIT compiler, and twice as slow.
+    typed = split_lines(lines, heads).selectExpr(
+        *lines.columns,
+        *(f"{_typed(field, cell)} AS {field.name}" for field, cell in cells.items()),
+        f"""CASE
+            WHEN exists(positions, position -> position < 0) IS NOT FALSE THEN 'header'
+            WHEN NOT has_shape THEN 'shape'
+            WHEN NOT ({well_typed}) THEN 'type'
+        END AS defect""",
     )
     return screen(typed).selectExpr(
         *lines.columns, *CHARGE_COLUMNS, "tag_entries", "coalesce(defect, reason) AS reason"
     )
 
 
-def _typed(field: Field, text: str) -> str:
-    """SQL for the value of a field whose text is valid."""
+def _typed(field: Field, cell: str) -> str:
+    """SQL for the value of a field whose cell is valid."""
     match field.kind:
         case Kind.TEXT:
-            return text
+            return f"""replace({cell}, '""', '"')"""
         case Kind.GUID:
-            return f"if({text} = '', NULL, upper({text}))"
+            return f"if({cell} = '', NULL, upper({cell}))"
         case Kind.INT32:
-            return f"cast(try_cast({text} AS int) AS bigint)"
+            return f"cast(try_cast({cell} AS int) AS bigint)"
         case Kind.DECIMAL:
-            digits = f"if({text} RLIKE r'{_VANISHING_DECIMAL}', '0', {text})"
+            digits = f"if({cell} RLIKE r'{_VANISHING_DECIMAL}', '0', {cell})"
             return f"try_cast({digits} AS {field.sql_type(FEED_PRECISION)})"
         case Kind.DATE:
-            iso = rf"regexp_replace({text}, r'\A([0-9]+)/([0-9]+)/([0-9]+)', '$3-$1-$2')"
+            iso = rf"regexp_replace({cell}, r'\A([0-9]+)/([0-9]+)/([0-9]+)', '$3-$1-$2')"
             return f"try_cast({iso} AS date)"
         case _:
-            return f"try_cast({text} AS {field.sql_type()})"
+            return f"try_cast({cell} AS {field.sql_type()})"
 
 
-def _is_valid(field: Field, text: str) -> str:
-    """SQL for whether the text is in the field's form and, if a date or an id, a possible one."""
-    in_form = rf"{text} RLIKE r'\A(?:{_FORMS[field.kind]})\z'"
+def _is_valid(field: Field, cell: str) -> str:
+    """SQL for whether the cell is in the field's form and, if a date or an id, a possible one."""
+    in_form = rf"{cell} RLIKE r'\A(?:{_FORMS[field.kind]})\z'"
     if field.name == _OPTIONAL_FIELD:
-        return f"({text} = '' OR {in_form})"
+        return f"({cell} = '' OR {in_form})"
     if field.kind in (Kind.INT32, Kind.INT64, Kind.DATE):
-        return f"({in_form} AND {_typed(field, text)} IS NOT NULL)"
+        return f"({in_form} AND {_typed(field, cell)} IS NOT NULL)"
     return in_form

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.money import or_zero
 from meterhouse.functions.text import fold
-from meterhouse.operators.frames import union_all
+from meterhouse.operators.frames import join_by_record, union_all
 from meterhouse.operators.lookup import Lookup
 from meterhouse.runtime.scratch import checkpoint
 from meterhouse.runtime.session import small_table
@@ -72,7 +72,7 @@ class StarAudit:
         written.overwrite({FINDINGS: self.findings()})
         findings = written.read(FINDINGS)
         for table, finding, keys in findings.groupBy("table_name", "finding").count().collect():
-            logger.warning("%s: %d keys with finding %s, listed in %s", table, keys, finding, folder)
+            logger.warning("%s: %d keys with finding %s; see %s", table, keys, finding, folder)
         return findings
 
     def reach(self) -> DataFrame:
@@ -106,7 +106,7 @@ class StarAudit:
             .agg(F.count("*").alias("tags"), F.count("known").alias("known_tags"))
         )
         fact = self._star.read("fact_usage").selectExpr("record_id", "cost", "1L AS record")
-        return fact.join(tagged, "record_id", "full").selectExpr(
+        return join_by_record(fact, tagged, "full").selectExpr(
             """stack(3,
                 'fact_usage', record, record, cost,
                 'bridge_tag', tags, if(tags > 0, record, NULL), if(tags > 0, cost, NULL),

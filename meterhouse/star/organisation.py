@@ -127,7 +127,7 @@ def _last_seen(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _names(rows: DataFrame, name: str, *key: str) -> DataFrame:
-    """One row per key and folded name. Text is only folded and sorted after the rows are reduced."""
+    """One row per key and folded name. The rows are reduced before any text is folded."""
     return (
         _last_seen(rows, *key, name)
         .groupBy(*key, fold(name).alias("name_folded"))

@@ -52,7 +52,7 @@ class LatestNames(FeedJob):
 
 
 class NewResources(FeedJob):
-    """Announces, once each, the resources of a subscription that the stored history never billed."""
+    """Announces, once each, the resources of a subscription that its history never billed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         resource = "subscription_guid string, instance_id string"

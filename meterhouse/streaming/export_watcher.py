@@ -62,14 +62,15 @@ class ExportWatcher(StreamJob):
             id_in_path(F.col("path"), "export_id").alias("export_id"),
             F.regexp_extract("path", "^(.*/export_id=[^/]+)/", 1).alias("folder"),
         )
-        return landed.distinct().join(self._exports.where("http_status = 200"), "export_id").collect()
+        answered = self._exports.where("http_status = 200")
+        return landed.distinct().join(answered, "export_id").collect()
 
     def _stage_best(self, candidates: list[Row]) -> list[Row]:
         stage = self.tables.stage
         stage.reset()
-        lines = read_export_files(stage.spark, *(export.folder for export in candidates))
+        body, heads = read_export_files(stage.spark, *(export.folder for export in candidates))
         months = {e.export_id: DateRange.month_of(e.billing_month) for e in candidates}
-        landing = stage.land(parse_exports(lines, months))
+        landing = stage.land(parse_exports(months, body, heads))
 
         best = {}
         for export in sorted(candidates, key=lambda export: export.attempt):

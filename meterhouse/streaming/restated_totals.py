@@ -31,7 +31,7 @@ _SUMS = ("records", "cost", "quantity")
 
 
 class RestatedTotals(FeedJob):
-    """Keeps a table of totals per ``usage_date``, ``batch_id`` and whatever a subclass groups by."""
+    """Keeps totals per ``usage_date``, ``batch_id`` and whatever a subclass groups by."""
 
     tables: DatedTables
 
@@ -92,9 +92,11 @@ class TagCost(RestatedTotals):
 
     def __init__(self, batches: DataFrame, folder: str) -> None:
         monthly = (
-            "usage_date date, tag_name string, tag_value string, records bigint, cost decimal(38,22)"
+            "usage_date date, tag_name string, tag_value string,"
+            " records bigint, cost decimal(38,22)"
         )
-        super().__init__(batches, folder, {_DAILY: f"batch_id bigint, {monthly}", _MONTHLY: monthly})
+        daily = f"batch_id bigint, {monthly}"
+        super().__init__(batches, folder, {_DAILY: daily, _MONTHLY: monthly})
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         """Totals per day, batch and tag, with charges that show no tag under a null name."""

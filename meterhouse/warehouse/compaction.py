@@ -7,6 +7,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,7 @@ class Layout:
         return Action.REORGANIZE if self.fragmentation > REORGANIZE_ABOVE else Action.SKIP
 
 
-@dataclass(frozen=True)
-class CompactedMonth:
+class CompactedMonth(NamedTuple):
     """One month of one table before and after compaction, and the folders that now hold it."""
 
     table: str
@@ -93,8 +93,8 @@ def compaction_report(store: UsageStore, months: list[CompactedMonth]) -> DataFr
     actions = small_table(
         store.spark,
         (
-            (m.table, m.month, m.before.files, m.before.fragmentation, m.before.action, m.after.files)
-            for m in months
+            (table, month, before.files, before.fragmentation, before.action, after.files)
+            for table, month, before, after, _ in months
         ),
         "table_name string, usage_month date, files_before int, fragmentation double,"
         " action string, files_after int",

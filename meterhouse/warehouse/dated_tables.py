@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange, merge_ranges, month_start, within
+from meterhouse.functions.calendar import month_of
 from meterhouse.runtime.session import run_together
 from meterhouse.warehouse.table_set import PART, Notes, TableSet, part_of
 
@@ -41,7 +42,8 @@ class DatedTables(TableSet):
     ) -> None:
         """In each named table, replace all rows in the ranges with the given rows in them.
 
-        A day that the new rows lack ends up empty, and None stands for no rows at all.
+        A day that the new rows lack ends up empty, and None stands for no rows at all. Nothing is
+        shuffled, so rows that mix many months in each task should come ``by_month``.
         """
         ranges = merge_ranges(ranges)
         folders = run_together(
@@ -61,9 +63,8 @@ class DatedTables(TableSet):
         if new is not None:
             rows = rows.unionByName(new.where(within(ranges)).selectExpr(*rows.columns))
         pieces = ranges + [days for rest in touched.values() for days in rest]
-        # Rebalancing merges small days into one file and splits large ones over many tasks.
-        arranged = rows.withColumn(PART, _folder_label(pieces)).hint("rebalance", PART)
-        return untouched + self.write(table, arranged, order=["usage_date"])
+        labelled = rows.withColumn(PART, _folder_label(pieces))
+        return untouched + self.write(table, labelled, order=["usage_date"])
 
     def _folders_in(self, table: str, ranges: Iterable[DateRange]) -> list[str]:
         return [
@@ -73,6 +74,12 @@ class DatedTables(TableSet):
         ]
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Gather a small month in one task and spread a large one over many, for files of good size."""
+    dated = rows.withColumn("_month", month_of("usage_date"))
+    return dated.hint("rebalance", "_month").drop("_month")
+
+
 def days_in(folder: str) -> DateRange:
     """The days that a folder of a dated table stands for."""
     return DateRange.parse(part_of(folder))

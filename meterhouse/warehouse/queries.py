@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.money import or_zero
+from meterhouse.operators.frames import join_by_record
 from meterhouse.runtime.scratch import new_folder
 from meterhouse.sources.tables import BillingTables
 from meterhouse.warehouse.stage import from_tag_arrays
@@ -61,7 +62,7 @@ def split_records_and_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     records = store.records().select(
         "record_id", "usage_date", "subscription_guid", "instance_id", "meter_id", "cost"
     )
-    return records.join(store.tags().drop("usage_date"), "record_id", "left")
+    return join_by_record(records, store.tags().drop("usage_date"), "left")
 
 
 def purge_date_range(

@@ -23,7 +23,10 @@ STAGED_SCHEMA = (
     f"record_id string, source_id bigint, {ddl(RECORD_FIELDS)}, tag_entries {TAG_ENTRIES_TYPE}"
 )
 BAD_LINES = "bad_lines"
-BAD_LINES_SCHEMA = "source_id bigint, file_id bigint, line_no bigint, reason string, line_text string"
+_SCHEMAS = {
+    STAGED_CHARGES: STAGED_SCHEMA,
+    BAD_LINES: "source_id bigint, file_id bigint, line_no bigint, reason string, line_text string",
+}
 
 
 class Landing(NamedTuple):
@@ -41,7 +44,7 @@ class Stage(TableSet):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, {STAGED_CHARGES: STAGED_SCHEMA, BAD_LINES: BAD_LINES_SCHEMA})
+        super().__init__(spark, folder, _SCHEMAS)
 
     def charges(self) -> DataFrame:
         """What is staged."""

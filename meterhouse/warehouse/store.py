@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.calendar import month_of
+from meterhouse.operators.frames import join_by_record
 from meterhouse.schema import RECORD_FIELDS, ddl
-from meterhouse.warehouse.dated_tables import DatedTables, days_in
+from meterhouse.warehouse.dated_tables import DatedTables, by_month, days_in
 from meterhouse.warehouse.stage import Stage
 from meterhouse.warehouse.table_set import Notes
 
@@ -59,7 +60,8 @@ class UsageStore(DatedTables):
         """Fill an empty store with records that have their ids already, and with their tags."""
         if self.folders(RECORDS):
             raise ValueError(f"the store in {self.folder} holds records already")
-        self.replace_days([ALL_TIME], history_rows(records, tags))
+        history = history_rows(records, tags)
+        self.replace_days([ALL_TIME], {table: by_month(rows) for table, rows in history.items()})
 
     def commit(
         self,
@@ -96,7 +98,7 @@ class UsageStore(DatedTables):
     def records_with_tag_rows(self) -> DataFrame:
         """The records with ``tag_rows``, the number of their tags, hidden ones included."""
         counts = self.tags().groupBy("record_id").agg(F.count("*").alias("tag_rows"))
-        return self.records().join(counts, "record_id", "left").fillna({"tag_rows": 0})
+        return join_by_record(self.records(), counts, "left").fillna({"tag_rows": 0})
 
     def totals(self, *by: Column | str) -> DataFrame:
         """Control totals per group: ``records``, ``cost``, ``quantity`` and ``tag_rows``."""
@@ -127,5 +129,5 @@ def history_rows(records: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
     """Records and tags from elsewhere, as rows of the store's two tables."""
     return {
         RECORDS: records.withColumns({"load_name": F.lit(None), "source_id": F.lit(None)}),
-        TAGS: tags.join(records.select("record_id", "usage_date"), "record_id"),
+        TAGS: join_by_record(tags, records.select("record_id", "usage_date")),
     }
