@@ -64,7 +64,7 @@ class DateRange:
 
     def holds(self, column: str = "usage_date") -> Column:
         """A predicate, fit for pushdown, that is true where ``column`` lies in the range."""
-        return F.expr(f"{column} BETWEEN DATE'{self.first}' AND DATE'{self.last}'")
+        return within([self], column)
 
     def _month_from(self, start: date) -> DateRange:
         return DateRange(start, min(self.month_of(start).last, self.last))
@@ -86,10 +86,9 @@ def merge_ranges(ranges: Iterable[DateRange]) -> list[DateRange]:
 
 def within(ranges: Iterable[DateRange], column: str = "usage_date") -> Column:
     """A predicate that is true where ``column`` lies in any of the ranges."""
-    predicate = F.lit(False)
-    for days in merge_ranges(ranges):
-        predicate |= days.holds(column)
-    return predicate
+    # The SQL parser balances a long disjunction, which chained columns would nest ever deeper.
+    tests = (f"{column} BETWEEN DATE'{r.first}' AND DATE'{r.last}'" for r in merge_ranges(ranges))
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def month_start(day: date, months_back: int = 0) -> date:

@@ -3,7 +3,8 @@
 Spend holds a level for weeks, steps when resources come or go, dips at weekends and spikes now and
 then. The forecast is therefore a median, which ignores spikes, of the subscription's earlier
 weekdays or weekend days, weighted towards the recent ones. How fast the weights fade is learned by
-forecasting the end of the training period from the days before it.
+forecasting the end of the training period from the days before it. A day on which nobody at all was
+billed is a gap in the feed, and nothing is learned from it.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.dates import within
 from meterhouse.functions.calendar import is_weekend
 from meterhouse.functions.money import difference
+from meterhouse.operators.restatement import days_of
 from meterhouse.reports.trends import daily_costs, with_unbilled_days
 from meterhouse.runtime.scratch import checkpoint
 
@@ -27,8 +30,9 @@ DEFAULT_HALF_LIFE = 5
 def forecast_latest_days(records: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last stored days from all earlier ones, beside what they really cost."""
     billed = checkpoint(daily_costs(records))
-    last_day = billed.agg(F.max("usage_date")).first()[0] or date.max
-    history = with_unbilled_days(billed, through=last_day)
+    billed_days = days_of(billed)
+    last_day = billed_days[-1].last if billed_days else date.max
+    history = with_unbilled_days(billed, last_day).withColumn("delivered", within(billed_days))
     horizon = timedelta(days=horizon_days)
     training_end = last_day - horizon
 
@@ -64,7 +68,7 @@ def _forecast(
         return F.min(F.when(of_days, F.col("cost")))
 
     medians = (
-        history.where(age >= 0)
+        history.where((age >= 0) & F.col("delivered"))
         .withColumn("half_life", F.explode(F.lit(list(half_lives))))
         .withColumn("weight", F.pow(F.lit(0.5), age / F.col("half_life")))
         .withColumn("share_so_far", F.sum("weight").over(by_cost) / F.sum("weight").over(whole))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +22,7 @@ MAX_CATEGORIES = 10_000
 MAX_ITERATIONS = 100
 # Shares are cut to this many digits, so that equal proportions give exactly equal profiles.
 _SHARE_DIGITS = 12
+_AT_REST = 1e-9
 _SEED = 1
 
 
@@ -31,10 +34,11 @@ def spend_segments(records: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     many different ones.
     """
     subscriptions = checkpoint(_profiles(records))
-    centres = _first_centres(subscriptions, segments)
-    if not centres:
-        return subscriptions.selectExpr("subscription_guid", "spend", "0 segment", "0D distance")
-    centres, means = _settle(subscriptions, centres, segments)
+    some = [row.profile for row in subscriptions.select("profile").distinct().head(segments + 1)]
+    if len(some) <= segments:
+        centres = means = sorted(some) or [[0.0]]
+    else:
+        centres, means = _settle(subscriptions, _k_means(subscriptions, segments), segments)
     return subscriptions.withColumn("segment", _nearest(centres)).select(
         "subscription_guid",
         "spend",
@@ -69,13 +73,9 @@ def _profiles(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_centres(subscriptions: DataFrame, segments: int) -> list[Point]:
-    """The centres that k-means finds, or the profiles themselves if there are too few for it."""
-    some = subscriptions.select("profile").distinct().head(segments + 1)
-    if len(some) <= segments or segments == 1:
-        return sorted(profile for (profile,) in some[:segments])
+def _k_means(subscriptions: DataFrame, segments: int) -> list[Point]:
     points = subscriptions.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=0.0, seed=_SEED).fit(points)
+    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=_AT_REST, seed=_SEED).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
@@ -88,9 +88,11 @@ def _settle(
     centres, and the centres move to their means again until they rest.
     """
     means = _means(subscriptions, centres)
-    for _ in range(MAX_ITERATIONS):
+    for iteration in itertools.count():
         newcomers = _farthest_profile(subscriptions, means) if len(means) < segments else []
-        if not newcomers and _coincide(centres, means):
+        is_full = not newcomers and len(centres) == len(means)
+        at_rest = is_full and np.allclose(centres, means, rtol=0, atol=_AT_REST)
+        if at_rest or (is_full and iteration >= MAX_ITERATIONS):
             break
         centres = means + newcomers
         means = _means(subscriptions, centres)
@@ -111,10 +113,6 @@ def _farthest_profile(subscriptions: DataFrame, centres: list[Point]) -> list[Po
     return [row.profile for row in apart.orderBy(gap.desc(), "profile").head(1)]
 
 
-def _coincide(first: list[Point], second: list[Point]) -> bool:
-    return len(first) == len(second) and np.allclose(first, second, rtol=0, atol=1e-9)
-
-
 def _distances(centres: list[Point]) -> Column:
     """The Euclidean distance of a profile from each centre."""
     points = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)

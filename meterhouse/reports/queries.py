@@ -14,7 +14,7 @@ from meterhouse.reports import chargeback, estimates, resources, statements, tre
 from meterhouse.reports.attributes import HIERARCHIES
 from meterhouse.reports.extract import write_extract
 from meterhouse.reports.model import UsageModel
-from meterhouse.runtime.scratch import new_folder
+from meterhouse.runtime.scratch import checkpoint, new_folder
 from meterhouse.sources.tables import BillingTables
 from meterhouse.warehouse.queries import COMMITTED_DAYS
 
@@ -150,8 +150,9 @@ def category_quarter_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_product_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly statement per subscription and product, written as CSV."""
-    statement = statements.product_statement(usage_model(spark, data_dir))
-    return statements.write_statement(statement, new_folder(spark, "statement"))
+    statement = checkpoint(statements.product_statement(usage_model(spark, data_dir)))
+    statements.write_statement(statement, new_folder(spark, "statement"))
+    return statement
 
 
 def effective_rate_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,10 @@ from meterhouse.star.tables import METER_NAMES
 # The decimal places with which each measure is shown.
 DISPLAY_PLACES = {"cost": 2, "quantity": 2, "records": 0, "instances": 0}
 
-# RFC 4180 quoting, with spaces and line feeds kept as they are.
+# RFC 4180 quoting, with the spaces around a value kept.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -49,25 +48,19 @@ def product_statement(model: UsageModel) -> DataFrame:
     )
 
 
-def write_statement(statement: DataFrame, folder: str) -> DataFrame:
-    """Write a statement to a new folder as CSV files with a header, and return it as written."""
+def write_statement(statement: DataFrame, folder: str) -> None:
+    """Write a statement to a new folder as CSV files with a header."""
     statement.write.options(**_CSV_OPTIONS).csv(folder)
-    reader = statement.sparkSession.read.schema(statement.schema).options(**_CSV_OPTIONS)
-    return reader.csv(folder).fillna("")
 
 
 def effective_rates(records: DataFrame) -> DataFrame:
     """The price paid per unit of each meter and month, beside the range of its listed rates."""
-    return (
-        records.groupBy(
-            *folded(*METER_NAMES, "unit_of_measure"), month_of("usage_date").alias("usage_month")
-        )
-        .agg(
-            F.sum("cost").alias("cost"),
-            F.sum("consumed_quantity").alias("quantity"),
-            ratio(F.sum("cost"), F.sum("consumed_quantity")).alias("effective_rate"),
-            F.min("resource_rate").alias("min_rate"),
-            F.max("resource_rate").alias("max_rate"),
-            F.count_distinct("resource_rate").alias("rate_count"),
-        )
+    month = month_of("usage_date").alias("usage_month")
+    return records.groupBy(*folded(*METER_NAMES, "unit_of_measure"), month).agg(
+        F.sum("cost").alias("cost"),
+        F.sum("consumed_quantity").alias("quantity"),
+        ratio(F.sum("cost"), F.sum("consumed_quantity")).alias("effective_rate"),
+        F.min("resource_rate").alias("min_rate"),
+        F.max("resource_rate").alias("max_rate"),
+        F.count_distinct("resource_rate").alias("rate_count"),
     )

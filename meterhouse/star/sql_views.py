@@ -14,7 +14,8 @@ WITH teams AS (
     WHERE folded(tag_name) = 'team'
 ),
 by_group AS (
-    SELECT resource_group_key, folded(resource_name(instance_id)) AS resource_name, team,
+    SELECT /*+ MERGE(teams) */
+           resource_group_key, folded(resource_name(instance_id)) AS resource_name, team,
            count(*) AS records, sum(cost) AS cost
     FROM usage_facts JOIN teams USING (record_id)
     GROUP BY 1, 2, 3

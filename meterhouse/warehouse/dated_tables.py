@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +66,7 @@ class DatedTables(TableSet):
         labelled = rows.withColumn(PART, _folder_label(pieces))
         return untouched + self.write(table, labelled, order=["usage_date"])
 
-    def _folders_in(self, table: str, ranges: Iterable[DateRange]) -> list[str]:
+    def _folders_in(self, table: str, ranges: Sequence[DateRange]) -> list[str]:
         return [
             folder
             for folder in self.folders(table)

@@ -69,6 +69,12 @@ def test_the_forecast_learns_weekends_from_training_days_alone(make):
     ]
 
 
+def test_a_gap_in_the_feed_is_not_taken_for_an_end_of_spending(make):
+    billed = [day for day in range(1, 57) if not 36 <= day <= 42]
+    records = make.records(*(charge(usage_date=march(day), cost=7) for day in billed))
+    assert set(rows(forecast_latest_days(records), "forecast_cost")) == {(7,)}
+
+
 def test_environments_are_predicted_well_for_held_out_resources(spark, sample):
     resources = queries.predict_env_tag(spark, sample("sf0.1").folder).collect()
     training = Counter(row.known_env for row in resources if row.known_env and not row.held_out)
@@ -113,8 +119,8 @@ def test_each_subscription_is_nearest_to_the_mean_of_its_segment(spark, sample):
 
 
 def test_segments_that_k_means_leaves_empty_are_filled(sample, monkeypatch):
-    first_centres, records = segments._first_centres, sample("sf0.01").records
-    monkeypatch.setattr(segments, "_first_centres", lambda *args: first_centres(*args)[:1] * 5)
+    k_means, records = segments._k_means, sample("sf0.01").records
+    monkeypatch.setattr(segments, "_k_means", lambda *args: k_means(*args)[:1] * 5)
     assert_settled_segments(segments.spend_segments(records), records, 5)
 
 

@@ -1,14 +1,16 @@
 """The reporting model, and the reports whose results are estimates."""
 
 import bisect
+import csv
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange
 from meterhouse.operators.tagging import Tag
-from meterhouse.reports import estimates, queries
+from meterhouse.reports import estimates, queries, statements
 from meterhouse.reports.attributes import HIERARCHIES
 from meterhouse.reports.model import UsageModel
 from meterhouse.star.refresh import Star
@@ -105,6 +107,19 @@ def test_meters_that_share_a_key_do_not_double_the_stars_totals(spark, make, fol
     assert rows(UsageModel.of_star(star).summarize("meter_name"), "records") == [(2,)]
 
 
+def test_the_statement_can_be_read_by_any_csv_reader(make, folder):
+    product = ' odd, "name"\nwith \\ in it'
+    history = make.history(charge(product=product, cost="-0.125"), charge(cost="1234.5"))
+    statement = statements.product_statement(UsageModel.of_store(*history))
+    statements.write_statement(statement, f"{folder}/statement")
+
+    read = {}
+    for path in Path(folder, "statement").glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            read |= {row["product"]: row["cost_text"] for row in csv.DictReader(file)}
+    assert read == {product: "-0.13", "": "1234.50"}
+
+
 def assert_estimates(frame, exact_rows):
     """The last column is an estimate of distinct resources; all others must be exact."""
     exact = {row[:-1]: row[-1] for row in exact_rows}
