@@ -136,7 +136,7 @@ def report(
     model = UsageModel.of_star(Star(spark, star)).during(days)
     if tag:
         model = model.tagged(*tag)
-    cells = model.rollup(depth=(*by, *HIERARCHIES[rollup])) if rollup else model.summarize(*by)
+    cells = model.rollup(*by, depth=HIERARCHIES[rollup]) if rollup else model.summarize(*by)
     _deliver(cells, output)
 
 

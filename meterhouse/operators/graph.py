@@ -6,38 +6,39 @@ a node, so a hub costs no more than its edges, and both cross a chain in logarit
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lookup import Lookup
-from meterhouse.runtime.scratch import carry_over, checkpoint
+from meterhouse.runtime.scratch import checkpoint
+
+_FURTHER_MOVES = 2
 
 
 def with_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, which is equal for exactly those rows whose ``key`` nodes are connected.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020): each node merges into the neighbour with the lowest hash, until no
-    edge is left. The merges are then followed from the last back to the first.
+    The graph is shrunk by randomised contraction, after Bögeholz, Brand and Todor, "In-database
+    connected component analysis" (2020): nodes merge into nearby ones until no edge is left. The
+    merges are then followed from the last back to the first.
     """
-    merges: list[DataFrame] = []
+    merges: list[Lookup] = []
     edges = checkpoint(_simple(edges))
     while not edges.isEmpty():
-        step = len(merges)
-        leaders = Lookup(_leaders(edges, step), "source")
-        merges.append(leaders.table)
-        edges = carry_over(_simple(_merge_sources(_merge_sources(edges, leaders), leaders)), step)
+        leaders = _leaders(edges, step=len(merges))
+        edges = _to_leaders(edges, "source", leaders, spread_by="target")
+        edges = _to_leaders(edges, "target", leaders, spread_by="source")
+        edges = checkpoint(_simple(edges))
+        merges.append(leaders)
 
     labelled = nodes.withColumn("component", F.col(key))
     if not merges:
         return labelled
     final = merges.pop()
     for earlier in reversed(merges):
-        final = _follow(earlier, final, spread_by="source")
-    return _follow(labelled, final, spread_by=key)
+        final = _followed_by(earlier, final)
+    return _to_leaders(labelled, "component", final, spread_by=key)
 
 
 def nearest_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def nearest_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     own = checkpoint(labels.selectExpr("node", "struct(0L AS hops, label) AS nearest"))
     routes = _routes_to_chain_ends(edges, own.select("node"))
     inherited, changed = own.limit(0), own
-    for step in itertools.count():
+    while True:
         offered = Lookup(changed.selectExpr("node AS end", "nearest"), "end")
         if offered.is_empty:
             break
         offers = offered.join(routes, spread_by="source").selectExpr(
             "source AS node", "struct(nearest.hops + hops AS hops, nearest.label) AS offer"
         )
-        merged = carry_over(_best_of(inherited, offers), step)
+        merged = checkpoint(_best_of(inherited, offers))
         inherited, changed = merged.drop("changed"), merged.where("changed")
     return own.unionByName(inherited).select("node", "nearest.label", "nearest.hops")
 
@@ -87,28 +88,30 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """The node into which each ``source`` merges: itself or a neighbour, by this step's hash."""
-
-    def ranked(node: str) -> str:
-        return f"struct(xxhash64({step}, {node}) AS hash, {node} AS node)"
+def _leaders(edges: DataFrame, step: int) -> Lookup:
+    """The ``_leader`` that each ``_node`` merges into.
 
-    lowest = F.expr(f"min(least({ranked('source')}, {ranked('target')})).node")
-    return _both_ways(edges).groupBy("source").agg(lowest.alias("component"))
+    Every node points to its neighbour with the lowest hash, which differs from step to step. Such
+    pointers soon end in two nodes that point to each other, and the smaller of those two leads.
+    """
+    lowest = F.expr(f"min(struct(xxhash64({step}, target), target)).target AS _leader")
+    pointers = Lookup(_both_ways(edges).groupBy(F.expr("source AS _node")).agg(lowest), "_node")
+    walks = pointers.table.toDF("start", "end")
+    for _ in range(_FURTHER_MOVES):
+        walks = _to_leaders(walks.withColumn("before", F.col("end")), "end", pointers, "start")
+    return Lookup(walks.selectExpr("start AS _node", "least(before, end) AS _leader"), "_node")
 
 
-def _merge_sources(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    """Replace each source by its leader and turn the edge, so a second call does the other end."""
-    return leaders.join(edges, spread_by="target").selectExpr(
-        "target AS source", "component AS target"
-    )
+def _followed_by(earlier: Lookup, later: Lookup) -> Lookup:
+    """Two merges as one."""
+    both = _to_leaders(earlier.table.toDF("start", "end"), "end", later, spread_by="start")
+    return Lookup(both.selectExpr("start AS _node", "end AS _leader"), "_node")
 
 
-def _follow(rows: DataFrame, merges: DataFrame, spread_by: str) -> DataFrame:
-    """Move each row's ``component`` on to the one into which it was merged later, if any."""
-    later = Lookup(merges.selectExpr("source AS component", "component AS _later"), "component")
-    joined = later.join(rows, spread_by=spread_by, how="left")
-    return joined.withColumn("component", F.coalesce("_later", "component")).drop("_later")
+def _to_leaders(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column by their leaders, where they have one."""
+    joined = leaders.join(rows.withColumnRenamed(column, "_node"), spread_by=spread_by, how="left")
+    return joined.withColumn(column, F.coalesce("_leader", "_node")).drop("_leader", "_node")
 
 
 def _routes_to_chain_ends(edges: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -140,12 +143,12 @@ def _routes_to_chain_ends(edges: DataFrame, labelled: DataFrame) -> DataFrame:
         )
     )
     unfinished_before = None
-    for step in itertools.count():
+    while True:
         unfinished = routes.where("onward IS NOT NULL").count()
         if unfinished in (0, unfinished_before):
             break
         unfinished_before = unfinished
-        routes = carry_over(_doubled(routes), step)
+        routes = checkpoint(_doubled(routes))
     return routes.where("onward IS NULL").select("source", "end", "hops")
 
 

@@ -7,14 +7,12 @@ still follow it, and the ``records`` and ``cost`` of all baskets that look alike
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import union_all
 from meterhouse.operators.lookup import Lookup
-from meterhouse.runtime.scratch import carry_over
+from meterhouse.runtime.scratch import checkpoint
 
 # Branches with at most this many items left are finished by listing their subsets.
 LISTING_LIMIT = 8
@@ -31,8 +29,8 @@ def frequent_sets(baskets: DataFrame, min_records: int) -> DataFrame:
     branches = baskets.selectExpr(
         "cast(array() AS array<string>) AS prefix", "items AS rest", "records", "cost"
     )
-    for step in itertools.count():
-        branches = carry_over(branches.groupBy("prefix", "rest").agg(*_totals()), step)
+    while True:
+        branches = checkpoint(branches.groupBy("prefix", "rest").agg(*_totals()))
         longest = branches.agg(F.max(F.size("rest"))).first()[0] or 0
         if longest <= LISTING_LIMIT:
             break

@@ -164,8 +164,8 @@ def load_to_cost_report(
     tables = BillingTables(spark, data_dir)
     folder = store_with_history(tables).folder
     load_range(_service(tables, RetryPolicy(best_effort=True)), folder, days)
-    store, star = UsageStore(spark, folder), Star(spark, new_folder(spark, "star"))
-    star.refresh(store.records(), store.tags())
+    star = Star(spark, new_folder(spark, "star"))
+    star.refresh_from(UsageStore(spark, folder))
     production = UsageModel.of_star(star).tagged(Tag("env", "prod"))
     return production.summarize("department_name", "year_month")
 

@@ -72,7 +72,7 @@ def daily_load(
     if is_complete(months):
         store.reload()
         _try_to_compact(store)
-        Star(spark, star_folder).refresh(store.records(), store.tags())
+        Star(spark, star_folder).refresh_from(store)
     return months
 
 

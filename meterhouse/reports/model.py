@@ -114,16 +114,20 @@ class UsageModel:
         cells = self._cells([by], measures)
         return cells.groupBy(*by).agg(*_aggregates(measures))
 
-    def rollup(self, *, measures: Sequence[str] = MEASURES, **axes: Sequence[str]) -> DataFrame:
+    def rollup(
+        self, *by: str, measures: Sequence[str] = MEASURES, **axes: Sequence[str]
+    ) -> DataFrame:
         """The measures at every level of a hierarchy, or of several crossed with each other.
 
         Each keyword gives the levels of one hierarchy and names the column for a row's depth in
-        it, which is 0 for the total. Levels below that depth are null. Only cells with records
-        appear, so without any record there is no total either.
+        it, which is 0 for the total. Levels below that depth are null. Every row is also grouped
+        ``by`` the given attributes. Only cells with records appear, the total included.
         """
-        columns = [level for levels in axes.values() for level in levels]
+        if any(0 < len(_without_tags(levels)) < len(levels) for levels in axes.values()):
+            raise ValueError("tag attributes need a hierarchy of their own")
+        columns = [*by, *itertools.chain(*axes.values())]
         paths = ([levels[:depth] for depth in range(len(levels) + 1)] for levels in axes.values())
-        groupings = [tuple(itertools.chain(*parts)) for parts in itertools.product(*paths)]
+        groupings = [tuple(itertools.chain(by, *parts)) for parts in itertools.product(*paths)]
 
         # Tag levels come out of _cells already rolled up, so they are part of every grouping set.
         tag_levels = [level for level in columns if level in TAG_ATTRIBUTES]

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_STEPS_PER_WRITTEN_TABLE = 4
+_RUNAWAY_ESTIMATE = 10**300
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a narrow frame once and cut its lineage."""
+    """Compute a narrow frame once and cut its lineage.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies. In a loop its
+    digits multiply too, until computing it takes longer than the work. A frame whose estimate has
+    run away therefore becomes a written table, which has a real size again.
+    """
+    if _estimated_bytes(frame) > _RUNAWAY_ESTIMATE:
+        return scratch_table(frame)
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
@@ -48,14 +55,8 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def carry_over(frame: DataFrame, step: int) -> DataFrame:
-    """Cut the lineage of the state that a loop hands from one step to the next.
-
-    A checkpoint inherits the planner's size estimate, which each join multiplies until merely
-    computing it stalls the loop. So every few steps the state becomes a table with a real size.
-    """
-    is_due = (step + 1) % _STEPS_PER_WRITTEN_TABLE == 0
-    return scratch_table(frame) if is_due else checkpoint(frame)
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 @functools.cache

@@ -1,11 +1,13 @@
-"""The written star, which is rebuilt whole from the store."""
+"""The written star, and how it follows the store."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.calendar import month_of
 from meterhouse.runtime.session import run_together
 from meterhouse.star.organisation import org_dimension
 from meterhouse.star.tables import (
@@ -16,7 +18,8 @@ from meterhouse.star.tables import (
     tag_dimension,
     usage_fact,
 )
-from meterhouse.warehouse.table_set import TableSet
+from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore
+from meterhouse.warehouse.table_set import PART, Folders, TableSet, part_of
 
 logger = logging.getLogger(__name__)
 
@@ -47,34 +50,69 @@ STAR_SCHEMAS = {
     ),
 }
 
-_FROM_RECORDS = {
-    "fact_usage": usage_fact,
-    "dim_date": date_dimension,
-    "dim_location": location_dimension,
-    "dim_meter": meter_dimension,
-    "dim_org": org_dimension,
+# The stored table that each table of the star is derived from, and how.
+_DERIVATIONS = {
+    "fact_usage": (RECORDS, usage_fact),
+    "bridge_tag": (TAGS, tag_bridge),
+    "dim_date": (RECORDS, date_dimension),
+    "dim_location": (RECORDS, location_dimension),
+    "dim_meter": (RECORDS, meter_dimension),
+    "dim_org": (RECORDS, org_dimension),
+    "dim_tag": (TAGS, tag_dimension),
 }
-_FROM_TAGS = {"bridge_tag": tag_bridge, "dim_tag": tag_dimension}
+_ROW_BY_ROW = ("fact_usage", "bridge_tag")
+_DERIVED_FROM = "derived_from"
 
 
 class Star(TableSet):
-    """The seven reporting tables in a folder."""
+    """The seven reporting tables in a folder. Readers see all of a new version or none of it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, STAR_SCHEMAS)
 
     def refresh(self, records: DataFrame, tags: DataFrame) -> None:
-        """Rebuild all tables from the whole history. Readers see all of the new ones or none.
+        """Rebuild all tables from the whole history, reusing nothing."""
+        sources = {RECORDS: records, TAGS: tags}
+        self._publish_all(lambda table: self._rebuild(table, sources), derived_from={})
 
-        A restatement can take away the last sighting of a name or a member, so nothing of the
-        earlier star is reused.
+    def refresh_from(self, store: UsageStore) -> None:
+        """Reach the same contents as ``refresh``, without rewriting months that did not change.
+
+        The fact and the bridge are nearly all of the star, and each of their months follows from
+        the same month of the store. The dimensions are always rebuilt, because a restatement can
+        take away the last sighting of a name or a member.
         """
+        sources = {RECORDS: store.records(), TAGS: store.tags()}
+        stored = {
+            source: {str(month): folders for month, folders in store.months(source).items()}
+            for source in sources
+        }
+
+        def bring_up_to_date(table: str) -> list[str]:
+            if table in _ROW_BY_ROW:
+                return self._rebuild_changed_months(table, store, stored)
+            return self._rebuild(table, sources)
+
+        self._publish_all(bring_up_to_date, derived_from=stored)
+
+    def _rebuild(self, table: str, sources: Mapping[str, DataFrame]) -> list[str]:
+        source, derive = _DERIVATIONS[table]
+        return self.write(table, derive(sources[source]))
 
-        def rebuild(table: str) -> list[str]:
-            if table in _FROM_TAGS:
-                return self.write(table, _FROM_TAGS[table](tags))
-            return self.write(table, _FROM_RECORDS[table](records))
+    def _rebuild_changed_months(
+        self, table: str, store: UsageStore, stored: Mapping[str, Folders]
+    ) -> list[str]:
+        """A stored folder never changes, so a month with the same folders has the same rows."""
+        source, derive = _DERIVATIONS[table]
+        before = self.version.notes.get(_DERIVED_FROM, {}).get(source, {})
+        same = {month for month, folders in stored[source].items() if before.get(month) == folders}
+        changed = [f for month in stored[source].keys() - same for f in stored[source][month]]
+        rows = derive(store.read(source, changed), month_of("usage_date").alias(PART))
+        return [f for f in self.folders(table) if part_of(f) in same] + self.write(table, rows)
 
-        folders = run_together(self.spark, rebuild, STAR_SCHEMAS)
-        self.publish(dict(zip(STAR_SCHEMAS, folders, strict=True)))
+    def _publish_all(
+        self, build: Callable[[str], list[str]], derived_from: Mapping[str, Folders]
+    ) -> None:
+        folders = run_together(self.spark, build, STAR_SCHEMAS)
+        self.publish(dict(zip(STAR_SCHEMAS, folders, strict=True)), {_DERIVED_FROM: derived_from})
         logger.info("refreshed the star in %s", self.folder)

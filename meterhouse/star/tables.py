@@ -7,7 +7,7 @@ and hashing are paid per member and not per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.calendar import CALENDAR_ATTRIBUTES
@@ -19,8 +19,8 @@ from meterhouse.star.organisation import ORG_IDS
 METER_NAMES = ("meter_category", "meter_subcategory", "meter_name")
 
 
-def usage_fact(records: DataFrame) -> DataFrame:
-    """Every record with the keys of its organisation and meter."""
+def usage_fact(records: DataFrame, *extra: Column) -> DataFrame:
+    """Every record with the keys of its organisation and meter, and any ``extra`` columns."""
     return records.select(
         "record_id",
         resource_group_key(*ORG_IDS, "resource_group").alias("resource_group_key"),
@@ -32,14 +32,15 @@ def usage_fact(records: DataFrame) -> DataFrame:
         "cost",
         "consumed_quantity",
         "unit_of_measure",
+        *extra,
     )
 
 
-def tag_bridge(tags: DataFrame) -> DataFrame:
-    """Every visible tag of every record, with the key of its name and value."""
-    return tags.where(is_visible("tag_name")).select(
-        "record_id", tag_key("tag_name", "tag_value").alias("tag_key"), "tag_name", "tag_value"
-    )
+def tag_bridge(tags: DataFrame, *extra: Column) -> DataFrame:
+    """Every visible tag with the key of its name and value, and any ``extra`` columns."""
+    key = tag_key("tag_name", "tag_value").alias("tag_key")
+    visible = tags.where(is_visible("tag_name"))
+    return visible.select("record_id", key, "tag_name", "tag_value", *extra)
 
 
 def date_dimension(records: DataFrame) -> DataFrame:

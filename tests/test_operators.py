@@ -110,8 +110,8 @@ def test_nearest_labels_match_a_search_and_cross_chains_in_few_steps(make, monke
         for node, hops in distances(edges, start).items():
             offers[node].append((hops, label))
 
-    steps, carry_over = [], graph.carry_over
-    monkeypatch.setattr(graph, "carry_over", lambda *args: steps.append(1) or carry_over(*args))
+    steps, checkpoint = [], graph.checkpoint
+    monkeypatch.setattr(graph, "checkpoint", lambda frame: steps.append(1) or checkpoint(frame))
     found = graph.nearest_labels(
         make.table(EDGES, edges), make.table("node string, label string", labels.items())
     )

@@ -74,6 +74,17 @@ def test_tags_cross_with_other_hierarchies_under_a_tag_filter(model):
     ]
 
 
+def test_a_hierarchy_is_rolled_up_within_other_attributes(model):
+    assert rows(model.rollup("usage_date", depth=["tag_name"], measures=["cost"])) == [
+        (0, march(1), None, 70),
+        (0, march(2), None, 80),
+        (1, march(1), "env", 30),
+        (1, march(1), "team", 50),
+    ]
+    with pytest.raises(ValueError, match="of their own"):
+        model.rollup(depth=["usage_date", "tag_name"])
+
+
 def test_filters_see_the_current_name_and_drill_through_to_the_same_rows(model):
     cell = model.during(DateRange(march(1), march(1))).keep(department_name="RENAMED")
     assert rows(cell.drill_through("records"), "extended_cost") == [(10,), (20,), (40,)]

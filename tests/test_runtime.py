@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from meterhouse.runtime.files import Files
-from meterhouse.runtime.scratch import shared_folder
+from meterhouse.runtime.scratch import checkpoint, shared_folder
 from meterhouse.runtime.session import broadcast_limit, run_together
 
 
@@ -33,6 +33,13 @@ def test_broadcast_limit_reads_sizes(spark, setting, text, limit):
     assert broadcast_limit(spark) == limit
 
 
+def test_a_long_loop_of_joins_does_not_stall_the_planner(spark):
+    state = spark.range(3)
+    for _ in range(20):
+        state = checkpoint(state.join(state, "id").join(state, "id"))
+    assert state.count() == 3
+
+
 def test_a_created_file_replaces_nothing(spark, folder):
     files = Files(spark, folder)
     files.create_text(f"{folder}/notes/a.txt", "première")

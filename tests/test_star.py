@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.dates import DateRange
 from meterhouse.star import organisation, queries, tables
 from meterhouse.star.audit import StarAudit
 from meterhouse.star.org_changes import merge_org_dimension
 from meterhouse.star.refresh import Star
 from meterhouse.star.sql_views import create_sql_objects
+from meterhouse.warehouse.stage import from_tag_arrays
+from meterhouse.warehouse.store import UsageStore
+from meterhouse.warehouse.table_set import part_of
 from tests.builders import charge, guid, march, rows
 
 
@@ -54,6 +58,30 @@ def test_a_refresh_replaces_everything_and_the_audit_finds_what_is_wrong(spark,
     ]
 
 
+def test_following_the_store_redoes_only_changed_months_and_equals_a_rebuild(spark, make, folder):
+    store, star = UsageStore(spark, f"{folder}/store"), Star(spark, f"{folder}/star")
+    january, february = march(-40), march(-10)
+    days = (january, february, march(1))
+    store.import_history(*make.history(*(charge(usage_date=d, tags={"on": str(d)}) for d in days)))
+    star.refresh_from(store)
+    earlier = star.version.folders
+
+    store.purge(DateRange.month_of(january))
+    restated = charge(cost=5, account_name="New", tags='[{"name":"a","value":"b"}]')
+    store.stage.add(from_tag_arrays(make.stage(restated)))
+    store.commit([DateRange.month_of(march(1))], "test")
+    rebuilt = Star(spark, f"{folder}/rebuilt")
+    rebuilt.refresh(store.records(), store.tags())
+
+    for _ in range(2):
+        star = Star(spark, star.folder)
+        star.refresh_from(store)
+        assert all(rows(star.read(table)) == rows(rebuilt.read(table)) for table in star.schemas)
+        for table in ("fact_usage", "bridge_tag"):
+            reused = set(star.folders(table)) & set(earlier[table])
+            assert list(map(part_of, reused)) == ["2024-02-01"]
+
+
 def test_the_refreshed_tables_can_be_read_by_name(spark, sample):
     reach = queries.refresh_star_schema(spark, sample("sf0.001").folder)
     assert all(spark.table(name).count() == n for name, n in rows(reach, "table_name", "row_count"))
