@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,15 @@ from meterhouse.streaming.export_watcher import ExportWatcher
 from meterhouse.warehouse import compaction
 from meterhouse.warehouse.stage import from_tag_arrays
 from meterhouse.warehouse.store import UsageStore
+from meterhouse.warehouse.table_set import TableSet
+
+Tables = TypeVar("Tables", bound=TableSet)
 
 _SHOWN_ROWS = 50
 
 
 class JobFailedError(Exception):
-    """A job ran but did not get all its work done."""
+    """A job did not get all its work done."""
 
 
 def import_history(spark: SparkSession, data: str, store: str) -> None:
@@ -80,7 +84,10 @@ def stage_table(spark: SparkSession, data: str, store: str) -> None:
 
 def commit(spark: SparkSession, store: str, days: DateRange) -> None:
     """Replace a date range of the store with what is staged for it."""
-    print(f"committed {UsageStore(spark, store).commit([days], f'commit {days}')} records")
+    target = UsageStore(spark, store)
+    if target.stage.charges().where(days.holds()).isEmpty():
+        raise JobFailedError(f"nothing is staged for {days}; to empty those days, purge them")
+    print(f"committed {target.commit([days], f'commit {days}')} records")
 
 
 def apply_batches(spark: SparkSession, data: str, store: str, quarantine: str) -> None:
@@ -99,26 +106,26 @@ def watch_exports(
 
 def purge(spark: SparkSession, store: str, days: DateRange) -> None:
     """Take a date range of records, and their tags, out of the store."""
-    UsageStore(spark, store).purge(days)
+    _existing(UsageStore(spark, store)).purge(days)
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Merge the small files of the store's fragmented months."""
-    target = UsageStore(spark, store)
+    target = _existing(UsageStore(spark, store))
     _deliver(compaction.compaction_report(target, compaction.compact(target)), None)
 
 
 def refresh_star(spark: SparkSession, store: str, star: str) -> None:
     """Rebuild the star from the store, and audit its keys."""
-    source, target = UsageStore(spark, store), Star(spark, star)
+    source, target = _existing(UsageStore(spark, store)), Star(spark, star)
     target.refresh(source.records(), source.tags())
     StarAudit(target).report(target.path("audit"))
 
 
 def retired(spark: SparkSession, store: str, star: str | None = None) -> None:
     """List the folders that are no longer in use, for a retention policy to remove."""
-    stored = UsageStore(spark, store)
-    for tables in [stored, stored.stage, *([Star(spark, star)] if star else [])]:
+    stored = _existing(UsageStore(spark, store))
+    for tables in [stored, stored.stage, *([_existing(Star(spark, star))] if star else [])]:
         for path in tables.retired_folders():
             print(path)
 
@@ -133,7 +140,7 @@ def report(
     output: str | None = None,
 ) -> None:
     """Report the measures from the star, by attributes or down a hierarchy."""
-    model = UsageModel.of_star(Star(spark, star)).during(days)
+    model = UsageModel.of_star(_existing(Star(spark, star))).during(days)
     if tag:
         model = model.tagged(*tag)
     cells = model.rollup(*by, depth=HIERARCHIES[rollup]) if rollup else model.summarize(*by)
@@ -212,6 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _existing(tables: Tables) -> Tables:
+    """Keep a mistyped folder from passing for empty tables."""
+    if tables.version.number == 0:
+        raise JobFailedError(f"nothing has been written to {tables.folder}")
+    return tables
+
+
 def _tag(text: str) -> Tag:
     return Tag(*text.split("=", 1))
 

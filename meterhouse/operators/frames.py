@@ -1,4 +1,4 @@
-"""Combining frames."""
+"""Unions, joins and reductions with the plan that the jobs rely on."""
 
 from __future__ import annotations
 
@@ -20,3 +20,12 @@ def join_by_record(left: DataFrame, right: DataFrame, how: str = "inner") -> Dat
     compressed table for small, and broadcasts millions of rows.
     """
     return left.join(right.hint("merge"), "record_id", how)
+
+
+def distinct_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, as a hash aggregation that the optimiser has to keep.
+
+    Before a ``min`` it would drop a plain ``distinct`` as redundant. But the minimum of text is
+    found by sorting, and then every row would be sorted instead of every value.
+    """
+    return rows.groupBy(*columns).count().where("count > 0").drop("count")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import resource_group_key
 from meterhouse.functions.selection import latest
 from meterhouse.functions.text import fold, folded
+from meterhouse.operators.frames import distinct_values
 from meterhouse.operators.lookup import Lookup
 from meterhouse.runtime.scratch import checkpoint
 from meterhouse.runtime.session import run_together
@@ -71,8 +72,7 @@ def current_names(records: DataFrame, level: OrgLevel) -> DataFrame:
 def resource_groups(records: DataFrame) -> DataFrame:
     """Each resource group at each place where it was billed, in its smallest spelling there."""
     return (
-        records.select(*ORG_IDS, "resource_group")
-        .distinct()
+        distinct_values(records, *ORG_IDS, "resource_group")
         .groupBy(*ORG_IDS, fold("resource_group"))
         .agg(F.min("resource_group").alias("resource_group"))
         .select(

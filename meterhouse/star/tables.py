@@ -14,6 +14,7 @@ from meterhouse.functions.calendar import CALENDAR_ATTRIBUTES
 from meterhouse.functions.keys import meter_key, resource_group_key, tag_key
 from meterhouse.functions.tags import is_visible
 from meterhouse.functions.text import fold
+from meterhouse.operators.frames import distinct_values
 from meterhouse.star.organisation import ORG_IDS
 
 METER_NAMES = ("meter_category", "meter_subcategory", "meter_name")
@@ -72,8 +73,7 @@ def tag_dimension(tags: DataFrame) -> DataFrame:
 def _members(rows: DataFrame, **folded_names: str) -> DataFrame:
     """The distinct folded values of the named columns, with their smallest ``spelling``."""
     return (
-        rows.select(*folded_names)
-        .distinct()
+        distinct_values(rows, *folded_names)
         .groupBy(*(fold(column).alias(name) for column, name in folded_names.items()))
         .agg(F.min(F.struct(*folded_names)).alias("spelling"))
     )

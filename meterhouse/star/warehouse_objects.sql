@@ -1,5 +1,6 @@
 -- The rules and views of the warehouse, over the views usage_records and usage_tags.
 -- They mirror the DataFrame functions of this package, and the tests hold the two together.
+-- HAVING count(*) > 0 keeps the optimiser from dropping a reduction that saves sorting every row.
 
 CREATE OR REPLACE TEMPORARY FUNCTION folded(text STRING) RETURNS STRING
 RETURN lower(rtrim(text));
@@ -42,7 +43,7 @@ SELECT name_folded, value_folded, tag_key(name_folded, value_folded) AS tag_key,
 FROM (
     SELECT folded(tag_name) AS name_folded, folded(tag_value) AS value_folded,
            min(struct(tag_name, tag_value)) AS spelling
-    FROM (SELECT DISTINCT tag_name, tag_value FROM record_tags)
+    FROM (SELECT tag_name, tag_value FROM record_tags GROUP BY ALL HAVING count(*) > 0)
     GROUP BY 1, 2
 );
 
@@ -54,7 +55,10 @@ FROM (
            folded(meter_subcategory) AS subcategory_folded,
            folded(meter_name) AS name_folded,
            min(struct(meter_category, meter_subcategory, meter_name)) AS spelling
-    FROM (SELECT DISTINCT meter_category, meter_subcategory, meter_name FROM usage_records)
+    FROM (
+        SELECT meter_category, meter_subcategory, meter_name
+        FROM usage_records GROUP BY ALL HAVING count(*) > 0
+    )
     GROUP BY 1, 2, 3
 );
 
@@ -74,7 +78,7 @@ FROM (SELECT DISTINCT usage_date FROM usage_records);
 
 CREATE OR REPLACE TEMPORARY VIEW locations AS
 SELECT folded(usage_location) AS location_folded, min(usage_location) AS usage_location
-FROM (SELECT DISTINCT usage_location FROM usage_records)
+FROM (SELECT usage_location FROM usage_records GROUP BY ALL HAVING count(*) > 0)
 GROUP BY 1;
 
 CREATE OR REPLACE TEMPORARY VIEW departments AS
@@ -125,8 +129,8 @@ FROM (
     SELECT department_id, account_id, subscription_guid, folded(resource_group) AS name,
            min(resource_group) AS resource_group
     FROM (
-        SELECT DISTINCT department_id, account_id, subscription_guid, resource_group
-        FROM usage_records
+        SELECT department_id, account_id, subscription_guid, resource_group
+        FROM usage_records GROUP BY ALL HAVING count(*) > 0
     )
     GROUP BY 1, 2, 3, 4
 );

@@ -28,7 +28,8 @@ _SCHEMAS = {
 class FeedValidation(FeedJob):
     """Routes each feed row: 'skipped' if out of range, 'over_limit', 'bad_tags', else 'staged'.
 
-    The folder can be opened as a ``Stage``, with each charge's batch as its ``source_id``.
+    The folder can be opened as a ``Stage``. It holds every batch's version of a day, with the batch
+    as each charge's ``source_id``.
     """
 
     def __init__(self, batches: DataFrame, folder: str) -> None:

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a report."""
 
+import os
+
 import pytest
 
 from meterhouse.cli import COMMANDS, main
@@ -32,6 +34,12 @@ def test_from_history_to_a_report(spark, sample, folder, capsys):
     assert "part=2023-06-01..2023-06-30" in capsys.readouterr().out
 
 
+def test_mistakes_that_would_empty_something_are_refused(spark, folder):
+    assert main(["refresh-star", "--store", f"{folder}/typo", "--star", f"{folder}/star"]) == 1
+    assert main(["commit", "--store", folder, "--days", "2024-02-01..2024-02-29"]) == 1
+    assert os.listdir(folder) == []
+
+
 def test_a_load_that_ends_early_fails_the_command(spark, sample, folder, capsys):
     refused = ["--data", sample("sf0.001").folder, "--days", "2024-05-01..2024-06-02"]
     assert main(["backfill", "--store", folder, *refused]) == 1

@@ -25,6 +25,12 @@ def test_fact_and_bridge_need_no_shuffle(spark, sample):
         assert operators(query(spark, sample("sf0.001").folder), "Exchange") == 0
 
 
+def test_dimensions_sort_their_members_and_not_the_records(spark, sample):
+    for query in (star.dim_location, star.dim_meter, star.dim_tag, star.canonical_resource_groups):
+        plan = plan_of(query(spark, sample("sf0.001").folder))
+        assert re.search(r"^\(\d+\) (\w+Aggregate)", plan, re.MULTILINE)[1] == "HashAggregate"
+
+
 def test_a_report_reads_and_joins_only_what_it_names(spark, sample):
     report = reports.rollup_year_month_date(spark, sample("sf0.001").folder)
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(report))
