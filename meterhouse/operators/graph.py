@@ -115,17 +115,13 @@ def _to_leaders(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -
 
 
 def _routes_to_chain_ends(edges: DataFrame, labelled: DataFrame) -> DataFrame:
-    """From each unlabelled ``source`` along each of its edges: the chain's ``end``, in ``hops``.
+    """From each unlabelled ``source`` along each way out: the chain's ``end``, in ``hops``.
 
-    A chain runs through unlabelled nodes with exactly two neighbours. A route that has not reached
+    A chain runs through unlabelled nodes with exactly two ways out. A route that has not reached
     its end knows the ``onward`` node, and each step joins it to the route that leaves that way.
     Once a step finishes no route, only closed rings are left, and those lead nowhere.
     """
-    leaving = checkpoint(
-        Lookup(labelled.selectExpr("node AS source"), "source").join(
-            _both_ways(_simple(edges)), spread_by="target", how="left_anti"
-        )
-    )
+    leaving = _ways_out(edges, labelled)
     passages = (
         leaving.groupBy(F.col("source").alias("target"))
         .agg(F.count("*").alias("ways"), F.min("target").alias("a"), F.max("target").alias("b"))
@@ -138,7 +134,7 @@ def _routes_to_chain_ends(edges: DataFrame, labelled: DataFrame) -> DataFrame:
             "source",
             "target AS via",
             "target AS end",
-            "if(a = source, b, a) AS onward",
+            "CASE source WHEN a THEN b WHEN b THEN a END AS onward",
             "1L AS hops",
         )
     )
@@ -152,6 +148,16 @@ def _routes_to_chain_ends(edges: DataFrame, labelled: DataFrame) -> DataFrame:
     return routes.where("onward IS NULL").select("source", "end", "hops")
 
 
+def _ways_out(edges: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The edges on which an unlabelled node may find a label: all but those into a dead end."""
+    has_label = Lookup(labelled.selectExpr("node AS source"), "source")
+    leaving = checkpoint(
+        has_label.join(_both_ways(_simple(edges)), spread_by="target", how="left_anti")
+    )
+    dead_ends = leaving.groupBy(F.expr("source AS target")).count().where("count = 1")
+    return Lookup(dead_ends, "target").join(leaving, spread_by="source", how="left_anti")
+
+
 def _doubled(routes: DataFrame) -> DataFrame:
     # At most one route continues with any other, so this join has no hot key.
     rest = routes.selectExpr("source AS end", "via AS onward", "struct(end, onward, hops) AS rest")

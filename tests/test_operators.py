@@ -22,10 +22,11 @@ def chain(name, length):
 
 
 def tangle():
-    """A long chain, a ring, a hub, a loop, a repeated edge and a random part."""
+    """A long chain with leaves on it, a ring, a hub, a loop, a repeated edge and a random part."""
     chance = random.Random(7)
     return [
         *chain("c", 300),
+        *((f"c{number}", f"leaf{number}") for number in range(0, 300, 2)),
         *chain("ring", 9),
         ("ring8", "ring0"),
         *(("hub", f"spoke{number}") for number in range(150)),
