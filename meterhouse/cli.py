@@ -52,7 +52,7 @@ def daily_load(
     today: date | None = None,
     months_back: int = MONTHS_BACK,
 ) -> None:
-    """Reload the recent days from the billing service, compact the store and rebuild the star."""
+    """Reload the recent days from the billing service, compact the store and refresh the star."""
     today = today or datetime.now(UTC).date()
     _account_for(service_loads.daily_load(_service(spark, data), store, star, today, months_back))
 

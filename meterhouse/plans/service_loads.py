@@ -60,7 +60,7 @@ def daily_load(
     months_back: int = MONTHS_BACK,
     should_stop: StopSignal | None = None,
 ) -> list[MonthLoad]:
-    """The daily job: reload the recent days, compact the store and rebuild the star.
+    """The daily job: reload the recent days, compact the store and refresh the star.
 
     The stored tables are its only state, so it can be run again after any failure. A run that ends
     early keeps the months that it committed and leaves the star as it was.
