@@ -45,6 +45,7 @@ def complete_bins(sizes: Sequence[int], capacity: int, effort: int) -> list[Bin]
     while stock.effort > 0 and (len(best) - 1) * capacity >= total:
         if packed == total and len(path) < len(best):
             best = list(path)
+            choices.append(iter(()))
             continue
         if len(choices) == len(path):
             choices.append(stock.bins(path[-1][0] if path else capacity, waste_to_spare()))
