@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,13 +21,11 @@ from meterhouse.llm import arrays
 from meterhouse.llm.bin_completion import complete_bins
 from meterhouse.llm.corpus import texts_of
 from meterhouse.llm.frames import materialize
+from meterhouse.llm.tokens import TextEncoder
 
 SEQUENCE_TOKENS = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_ID = np.dtype("<u4")
-_WORDS_REMEMBERED = 1_000_000
-_WORDS_PER_CALL = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,7 +50,7 @@ def tokenize_in_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in arrays.text_batches(batches):
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
+            encoder = encoder or TextEncoder(Tokenizer.from_str(definition.value))
             ids, lengths = encoder.encode(batch["text"])
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             owners, pieces = arrays.places_in_runs(-(-lengths // capacity))
@@ -105,53 +102,7 @@ def pack_pieces(
     return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema.toNullable())
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, provided that it drops white space."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._drops_space = self._ids(" of\n a \t.") == [*chain(*map(self._ids, ("of", "a", ".")))]
-        self._words, self._codes = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many belong to each text."""
-        if not self._drops_space:
-            each = [np.array(self._ids(text), _ID) for text in _as_strings(texts)]
-            return np.concatenate(each), np.array([len(ids) for ids in each])
-        words, indexes, n_words = arrays.split_words(texts)
-        content, offsets = arrays.bytes_of(self._codes_of(words.cast(pa.string())).take(indexes))
-        return content.view(_ID), np.diff(offsets[arrays.offsets_of(n_words)]) // _ID.itemsize
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _codes_of(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _WORDS_REMEMBERED:
-            # The words met first are mostly the common ones.
-            earliest = slice(_WORDS_REMEMBERED // 2)
-            self._words, self._codes = self._words[earliest], self._codes[earliest]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(pa.array(places < 0))
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        self._codes = pa.concat_arrays([self._codes, *map(self._encode_words, parts)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._codes.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode(
-            _as_strings(words), is_pretokenized=True, add_special_tokens=False
-        )
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return _as_binary(np.array(encoded.ids, _ID), lengths)
-
-
-def _as_strings(texts: pa.Array) -> list[str]:
-    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return [text.decode(errors="replace") for text in raw]
-
-
 def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = (arrays.offsets_of(lengths) * _ID.itemsize).astype(np.int32)
+    offsets = (arrays.offsets_of(lengths) * ids.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
