@@ -37,6 +37,11 @@ def has_width(cells: Column, width: Column) -> Column:
     return F.get(cells, width).eqNullSafe(_END_MARK)
 
 
+def cell_count(line: Column) -> Column:
+    """The number of cells of a well-formed line; null for any other."""
+    return F.nullif(F.array_position(split_cells(line), _END_MARK), F.lit(0)) - 1
+
+
 def cell_text(cell: Column) -> Column:
     """The text that one of the ``split_cells`` stands for."""
     return F.replace(cell, F.lit('""'), F.lit('"'))

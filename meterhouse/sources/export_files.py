@@ -2,7 +2,8 @@
 
 Quoted fields may hold line feeds, so Spark's CSV reader would need one task per file, however
 large. Here a file is read in splits like any text, and the records that span several physical
-lines are put together again by counting quotes.
+lines are found by counting quotes. Such a span is judged line by line before it is put together,
+so a valid record may have any length while a stray quote never gathers the rest of its file.
 """
 
 from __future__ import annotations
@@ -12,22 +13,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.csv import cell_count, cell_texts, without_line_end
 from meterhouse.functions.text import occurrences
 from meterhouse.operators.lookup import Lookup
-from meterhouse.runtime.scratch import scratch_table
+from meterhouse.runtime.scratch import checkpoint, scratch_table
 from meterhouse.sources.export_lines import HEADER_LINE
 
 LINES_PER_VOLUME = 200_000
 
-# A quote that stays open for this many lines is a stray one. What it enclosed so far then is one
-# malformed record, which refuses the file, and the lines after that stand alone.
-MAX_LINES_PER_RECORD = 65_536
-
 _FILE_COLUMNS = ("export_id", "file_id", "path")
+_LINE_COLUMNS = (*_FILE_COLUMNS, "line_no", "line_text")
 
 
 class FileLines(NamedTuple):
-    """The ``body`` of some files, and their ``heads``: preamble and header, which need no shuffle.
+    """The ``body`` of some files, and their ``heads``: the preamble and the record after it.
 
     Both have ``export_id``, ``file_id``, ``path``, ``line_no`` and ``line_text``, where ``line_no``
     is the physical line on which a record starts.
@@ -59,7 +58,8 @@ def read_export_files(spark: SparkSession, *folders: str) -> FileLines:
     """The lines of all files in the folders, a record that spans lines being one line.
 
     The ids are taken from folders named as by ``write_export_files``. Any other file has a hash of
-    its path as its id, and no export.
+    its path as its id, and no export. The lines of a span that is no valid record stay apart, and
+    the first of them is malformed.
     """
     # Written down once: two scans need not cut the files at the same places.
     physical = scratch_table(_physical_lines(spark, list(folders)))
@@ -68,21 +68,16 @@ def read_export_files(spark: SparkSession, *folders: str) -> FileLines:
         .join(physical, spread_by="position")
         .withColumn("line_no", F.col("position") + F.col("shift"))
     )
-    columns = [*_FILE_COLUMNS, "line_no", "line_text"]
+    among_quotes = numbered.where("has_quotes")
+    spanning = Lookup(_spanning_lines(among_quotes), "position")
+    lines = numbered.select(*_LINE_COLUMNS)
+    if not spanning.is_empty:
+        single = spanning.join(among_quotes, spread_by="position", how="left_anti")
+        single = single.unionByName(numbered.where("NOT has_quotes")).select(*_LINE_COLUMNS)
+        parts = scratch_table(spanning.join(among_quotes, spread_by="position"))
+        lines = single.union(_joined_records(parts, single))
     in_body = F.col("line_no") > HEADER_LINE
-    body = _with_record_starts(numbered.where(in_body))
-    single = body.where("record_start IS NULL").select(*columns)
-    joined = (
-        body.where("record_start IS NOT NULL")
-        .groupBy(*_FILE_COLUMNS, "record_start")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
-        .select(
-            *_FILE_COLUMNS,
-            F.col("record_start").alias("line_no"),
-            F.array_join("parts.line_text", "\n").alias("line_text"),
-        )
-    )
-    return FileLines(single.unionByName(joined), numbered.where(~in_body).select(*columns))
+    return FileLines(lines.where(in_body), lines.where(~in_body))
 
 
 def id_in_path(path: Column, name: str) -> Column:
@@ -92,14 +87,15 @@ def id_in_path(path: Column, name: str) -> Column:
 
 def _physical_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Each line with its split, its position there, and whether it opens or closes a quote."""
-    path = F.col("_metadata.file_path")
+    path, flips = F.col("_metadata.file_path"), occurrences("value", '"') % 2 == 1
     return spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).select(
         id_in_path(path, "export_id").alias("export_id"),
         F.coalesce(id_in_path(path, "file_id"), F.xxhash64(path)).alias("file_id"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        (occurrences("value", '"') % 2 == 1).alias("flips"),
+        flips.alias("flips"),
+        (flips & F.isnull(cell_count(F.concat("value", F.lit('"'))))).alias("cannot_open"),
         F.col("value").alias("line_text"),
     )
 
@@ -108,7 +104,8 @@ def _split_offsets(physical: DataFrame) -> DataFrame:
     """What each split must know of those before it in the file.
 
     ``shift`` turns a position into a line number. ``flips_before`` counts the earlier lines that
-    opened or closed a quote, leaving out preamble and header; ``last_flip`` is the last of them.
+    opened or closed a quote, and ``last_flip`` is the last of them. A quote in the preamble does
+    not count, nor does one in the header that cannot open a cell.
     """
     before = (
         Window.partitionBy("file_id")
@@ -117,42 +114,90 @@ def _split_offsets(physical: DataFrame) -> DataFrame:
     )
     flip_position = F.when(F.col("flips"), F.col("position"))
     lines_before = F.coalesce(F.sum("lines").over(before), F.lit(0))
-    head_flips = " + ".join(
-        f"if({first} + shift <= {HEADER_LINE}, 1, 0)" for first in ("first_even", "first_odd")
+    ignored = (
+        "int(first_flip + shift <=> 1)"
+        f" + int(even_stray + shift <=> {HEADER_LINE} OR odd_stray + shift <=> {HEADER_LINE})"
     )
+    flips_before = F.coalesce(F.sum("flips").over(before), F.lit(0))
     return (
         physical.groupBy("file_id", "path", "split")
         .agg(
             F.count("*").alias("lines"),
             F.min("position").alias("first_position"),
             F.count(flip_position).alias("flips"),
+            F.min(flip_position).alias("first_flip"),
             F.max(flip_position).alias("last_position"),
-            # Preamble and header are neighbours: one has an even position and one an odd one.
-            F.min(F.when(F.col("position") % 2 == 0, flip_position)).alias("first_even"),
-            F.min(F.when(F.col("position") % 2 == 1, flip_position)).alias("first_odd"),
+            # Only the preamble can come before the header, and their positions differ by one.
+            F.expr("min(position) FILTER (WHERE cannot_open AND position % 2 = 0) AS even_stray"),
+            F.expr("min(position) FILTER (WHERE cannot_open AND position % 2 = 1) AS odd_stray"),
         )
         .withColumn("shift", lines_before + 1 - F.col("first_position"))
-        .withColumn("body_flips", F.expr(f"flips - ({head_flips})"))
+        .withColumn("flips", F.expr(f"flips - ({ignored})"))
         .select(
             "path",
             "split",
             "shift",
-            F.coalesce(F.sum("body_flips").over(before), F.lit(0)).alias("flips_before"),
+            flips_before.alias("flips_before"),
+            ((F.col("flips") > 0) | (flips_before % 2 == 1)).alias("has_quotes"),
             F.max(F.col("last_position") + F.col("shift")).over(before).alias("last_flip"),
         )
     )
 
 
-def _with_record_starts(body: DataFrame) -> DataFrame:
-    """Add ``record_start``, the first line of a record that spans lines; null for other lines."""
+def _spanning_lines(lines: DataFrame) -> DataFrame:
+    """The ``position`` of each line that starts or ends inside a quote, and its ``record_start``.
+
+    No text goes through the window.
+    """
     before = (
         Window.partitionBy("path", "split")
         .orderBy("position")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    line_no = F.col("line_no")
-    flip = F.when(F.col("flips"), line_no)
-    inside_quote = (F.col("flips_before") + F.count(flip).over(before)) % 2 == 1
+    flips = F.expr(f"flips AND line_no >= {HEADER_LINE} + int(cannot_open)")
+    flip = F.when(flips, F.col("line_no"))
+    starts_inside = (F.col("flips_before") + F.count(flip).over(before)) % 2 == 1
     opened_on = F.coalesce(F.max(flip).over(before), "last_flip")
-    continued = F.when(line_no - opened_on < MAX_LINES_PER_RECORD, opened_on)
-    return body.withColumn("record_start", F.when(inside_quote, continued).otherwise(flip))
+    return lines.select(
+        "position",
+        F.when(starts_inside, opened_on).otherwise(flip).alias("record_start"),
+        (starts_inside != flips).alias("ends_inside"),
+    ).where("record_start IS NOT NULL")
+
+
+def _joined_records(parts: DataFrame, single: DataFrame) -> DataFrame:
+    """One line for each span that is a record, and the lines of the other spans as they are."""
+    records = Lookup(_valid_spans(parts, single), "file_id", "record_start")
+    first_line = F.when(F.col("is_record"), F.col("record_start")).otherwise(F.col("line_no"))
+    return (
+        records.join(parts, spread_by="line_no", how="left")
+        .groupBy(*_FILE_COLUMNS, first_line.alias("first_line"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
+        .select(*_FILE_COLUMNS, "first_line", F.array_join("parts.line_text", "\n"))
+    )
+
+
+def _valid_spans(parts: DataFrame, single: DataFrame) -> DataFrame:
+    """The spans that close, are well-formed throughout and have as many cells as their header.
+
+    With its open quotes closed, each line of a span is CSV by itself, and shares a cell with the
+    next. So a span is judged by sums over its lines, wherever they lie.
+    """
+    text, quote = F.col("line_text"), F.lit('"')
+    closed = F.when(F.col("ends_inside"), F.concat(text, quote)).otherwise(without_line_end(text))
+    opening = F.when(F.col("line_no") > F.col("record_start"), quote).otherwise("")
+    spans = checkpoint(
+        parts.withColumn("cells", cell_count(F.concat(opening, closed)))
+        .groupBy("file_id", "record_start")
+        .agg(
+            F.expr("every(cells IS NOT NULL) AND NOT every(ends_inside) AS is_record"),
+            F.expr("sum(cells - 1) + 1 AS width"),
+        )
+        .where("is_record")
+    )
+    headers = (
+        single.where(F.col("line_no") == HEADER_LINE)
+        .select("file_id", F.size(cell_texts(without_line_end(text))).cast("long").alias("width"))
+        .union(spans.where(F.col("record_start") == HEADER_LINE).select("file_id", "width"))
+    )
+    return Lookup(headers, "file_id", "width").join(spans, spread_by="record_start")

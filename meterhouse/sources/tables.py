@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.runtime.files import Files
 from meterhouse.schema import CHARGE_FIELDS, FEED_PRECISION, RECORD_FIELDS, ddl
 
 TABLE_SCHEMAS = {
@@ -19,9 +18,6 @@ TABLE_SCHEMAS = {
     "export_lines": "file_id bigint, line_no int, export_id bigint, line_text string",
 }
 
-# Spark reads less than this per core with fewer tasks than there are cores.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class BillingTables:
@@ -62,19 +58,9 @@ class BillingTables:
 
     @property
     def export_lines(self) -> DataFrame:
-        """The lines of the exports' CSV files.
-
-        The text compresses so well that a table too small to be split still takes long to parse.
-        Only such a table is dealt out over the cores.
-        """
-        lines, path = self.read("export_lines"), self._path("export_lines")
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = Files(self.spark, path).size(path).bytes < cores * _SMALLEST_SPLIT_BYTES
-        return lines.repartition(cores, "file_id", "line_no") if is_small else lines
+        """The lines of the exports' CSV files."""
+        return self.read("export_lines")
 
     def read(self, name: str) -> DataFrame:
         """One of the tables in ``TABLE_SCHEMAS``."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
