@@ -24,11 +24,17 @@ SMOOTHING = 2.0
 MIN_LABEL_SHARE = 0.02
 
 
-def suggest_environments(records: DataFrame, tags: DataFrame, tag_name: str = "env") -> DataFrame:
+def suggest_environments(
+    records: DataFrame,
+    tags: DataFrame,
+    tag_name: str = "env",
+    min_label_share: float = MIN_LABEL_SHARE,
+) -> DataFrame:
     """Each resource with its ``known_env``, a ``predicted_env`` and the ``confidence`` in that.
 
     A quarter of the resources, chosen by a hash of their id, is ``held_out`` of the training, so
-    their known values show how good the predictions are.
+    their known values show how good the predictions are. A feature is no evidence for a label that
+    has less than ``min_label_share`` of its resources; 0 keeps all evidence.
     """
     features = checkpoint(_features(records))
     resources = checkpoint(
@@ -44,7 +50,8 @@ def suggest_environments(records: DataFrame, tags: DataFrame, tag_name: str = "e
     priors = Lookup(training.groupBy("label").agg(share.alias("prior")), "label")
     commonest, its_share = priors.table.orderBy(F.desc("prior"), "label").first() or (None, None)
 
-    predictions = _predict(features, _evidence(features.join(training, "instance_id"), priors))
+    evidence = _evidence(features.join(training, "instance_id"), priors, min_label_share)
+    predictions = _predict(features, evidence)
     return resources.join(predictions, "instance_id", "left").select(
         *resources.columns,
         F.coalesce("label", F.lit(commonest)).alias("predicted_env"),
@@ -73,14 +80,14 @@ def _features(records: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(labelled_features: DataFrame, priors: Lookup) -> Lookup:
+def _evidence(labelled_features: DataFrame, priors: Lookup, min_label_share: float) -> Lookup:
     """By how much each feature raises the log odds of each label that it was seen with."""
     counts = with_group_totals(
         labelled_features.groupBy("feature", "label").count(),
         ["feature"],
         spread_by="label",
         seen=F.sum("count"),
-    ).where(F.col("count") >= MIN_LABEL_SHARE * F.col("seen"))
+    ).where(F.col("count") >= min_label_share * F.col("seen"))
     lift = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
     weights = priors.join(counts, spread_by="feature")
     return Lookup(weights.select("feature", "label", "prior", lift.alias("lift")), "feature")

@@ -1,126 +1,115 @@
-"""Grouping subscriptions by what they spend on, so that each can be compared with its peers."""
+"""Grouping subscriptions by what they spend on, so that each can be compared with its peers.
+
+Profiles and the segments' means are both tables with a row per category, and distances come from a
+join and a sum. There may thus be any number of categories.
+"""
 
 from __future__ import annotations
 
 import itertools
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.money import ratio
 from meterhouse.functions.text import folded
+from meterhouse.operators.lookup import Lookup, with_group_totals
 from meterhouse.runtime.scratch import checkpoint
 
-Point = list[float]
-
 SEGMENTS = 5
-# The vendor's catalogue has a few dozen categories. Each is a coordinate of every profile.
-MAX_CATEGORIES = 10_000
-MAX_ITERATIONS = 100
+UNSETTLED_SHARE = 0.01
 # Shares are cut to this many digits, so that equal proportions give exactly equal profiles.
 _SHARE_DIGITS = 12
-_AT_REST = 1e-9
-_SEED = 1
+# A profile moves only for a gain that rounding cannot explain.
+_CLEARLY_NEARER = 1 - 1e-9
 
 
-def spend_segments(records: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def spend_segments(
+    records: DataFrame, segments: int = SEGMENTS, unsettled_share: float = UNSETTLED_SHARE
+) -> DataFrame:
     """Each subscription's ``spend``, its ``segment`` and its ``distance`` from that segment's mean.
 
     A subscription's profile is the share of its positive costs in each meter category. The
     profiles are divided by k-means into as many non-empty segments as asked for, if there are that
-    many different ones.
+    many different ones. It goes on until another segment's mean is nearer for no more than
+    ``unsettled_share`` of the subscriptions.
     """
-    subscriptions = checkpoint(_profiles(records))
-    some = [row.profile for row in subscriptions.select("profile").distinct().head(segments + 1)]
-    if len(some) <= segments:
-        centres = means = sorted(some) or [[0.0]]
-    else:
-        centres, means = _settle(subscriptions, _k_means(subscriptions, segments), segments)
-    return subscriptions.withColumn("segment", _nearest(centres)).select(
+    shares = _shares(records)
+    fingerprint = F.expr("sum(cast(xxhash64(meter_category, share) AS decimal(28))) AS profile")
+    subscriptions = checkpoint(shares.groupBy("subscription_guid", "spend").agg(fingerprint))
+    profiles = Lookup(
+        subscriptions.groupBy("profile").agg(
+            F.min("subscription_guid").alias("subscription_guid"), F.count("*").alias("members")
+        ),
         "subscription_guid",
-        "spend",
-        "segment",
-        F.get(_distances(means), "segment").alias("distance"),
+    )
+    points = checkpoint(profiles.join(shares, spread_by="meter_category"))
+    start = profiles.table.selectExpr("profile", "members", "0 AS segment")
+    placed = _k_means(points, start, min(segments, start.count()), unsettled_share)
+    return (
+        Lookup(placed, "profile")
+        .join(subscriptions, spread_by="subscription_guid")
+        .select("subscription_guid", "spend", "segment", F.sqrt("gap").alias("distance"))
     )
 
 
-def _profiles(records: DataFrame) -> DataFrame:
-    spend = checkpoint(
+def _shares(records: DataFrame) -> DataFrame:
+    costs = (
         records.where("cost > 0")
         .groupBy("subscription_guid", *folded("meter_category"))
         .agg(F.sum("cost").alias("cost"))
     )
-    distinct = spend.select("meter_category").distinct()
-    categories = sorted(name for (name,) in distinct.head(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"cannot build profiles over more than {MAX_CATEGORIES} meter categories")
-
-    def share(category: Column) -> Column:
-        exact = ratio(F.try_element_at("costs", category), "spend")
-        return F.round(F.coalesce(exact, F.lit(0.0)), _SHARE_DIGITS)
-
-    return (
-        spend.groupBy("subscription_guid")
-        .agg(
-            F.sum("cost").alias("spend"),
-            F.map_from_entries(F.collect_list(F.struct("meter_category", "cost"))).alias("costs"),
-        )
-        .withColumn("profile", F.transform(F.lit(categories).cast("array<string>"), share))
-        .drop("costs")
-    )
+    return with_group_totals(
+        costs, ["subscription_guid"], spread_by="meter_category", spend=F.sum("cost")
+    ).withColumn("share", F.round(ratio("cost", "spend"), _SHARE_DIGITS))
 
 
-def _k_means(subscriptions: DataFrame, segments: int) -> list[Point]:
-    points = subscriptions.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=_AT_REST, seed=_SEED).fit(points)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+def _k_means(points: DataFrame, placed: DataFrame, segments: int, unsettled: float) -> DataFrame:
+    """Each profile's final ``segment``, and its squared ``gap`` from that segment's mean.
 
-
-def _settle(
-    subscriptions: DataFrame, centres: list[Point], segments: int
-) -> tuple[list[Point], list[Point]]:
-    """Centres that all have members, and the means of those members.
-
-    k-means may leave a segment empty. Its place then goes to the profile that is farthest from all
-    centres, and the centres move to their means again until they rest.
+    Every step moves the profiles to their nearest mean. While a segment is empty, one profile is
+    drawn for it, the likelier the farther it lies from all means. Both lower the sum of the gaps.
     """
-    means = _means(subscriptions, centres)
-    for iteration in itertools.count():
-        newcomers = _farthest_profile(subscriptions, means) if len(means) < segments else []
-        is_full = not newcomers and len(centres) == len(means)
-        at_rest = is_full and np.allclose(centres, means, rtol=0, atol=_AT_REST)
-        if at_rest or (is_full and iteration >= MAX_ITERATIONS):
-            break
-        centres = means + newcomers
-        means = _means(subscriptions, centres)
-    return centres, means
-
-
-def _means(subscriptions: DataFrame, centres: list[Point]) -> list[Point]:
-    """The mean profile of each centre's members, leaving out centres that have none."""
-    coordinates = ", ".join(f"avg(profile[{index}])" for index in range(len(centres[0])))
-    means = subscriptions.groupBy(_nearest(centres)).agg(F.expr(f"array({coordinates})"))
-    return [mean for _, mean in sorted(means.collect())]
-
-
-def _farthest_profile(subscriptions: DataFrame, centres: list[Point]) -> list[Point]:
-    """The profile farthest from its nearest centre; none if every profile lies on a centre."""
-    gap = F.array_min(_distances(centres))
-    apart = subscriptions.where(gap > 10 ** -(_SHARE_DIGITS + 1))
-    return [row.profile for row in apart.orderBy(gap.desc(), "profile").head(1)]
-
-
-def _distances(centres: list[Point]) -> Column:
-    """The Euclidean distance of a profile from each centre."""
-    points = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
-    length = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    return F.expr(f"transform(array({points}), centre -> {length})")
-
-
-def _nearest(centres: list[Point]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    if segments == 0:
+        return placed.withColumn("gap", F.lit(0.0))
+    for step in itertools.count():
+        sizes = dict(placed.groupBy("segment").sum("members").collect())
+        measured = checkpoint(_measured(points, placed, sizes))
+        moves = F.col("nearest.gap") < F.col("gap") * _CLEARLY_NEARER
+        segment = F.when(moves, F.col("nearest.segment")).otherwise(F.col("segment"))
+        if empty := set(range(segments)) - sizes.keys():
+            lot = -F.log((F.pmod(F.xxhash64("profile", F.lit(step)), F.lit(2**40)) + 0.5) / 2**40)
+            drawn = measured.agg(F.max_by("profile", F.col("nearest.gap") / lot)).first()[0]
+            segment = F.when(F.col("profile") == drawn, min(empty)).otherwise(segment)
+        else:
+            moving = measured.where(moves).agg(F.sum("members")).first()[0] or 0
+            if moving <= unsettled * sum(sizes.values()):
+                return measured.select("profile", "segment", "gap")
+        placed = measured.select("profile", "members", segment.alias("segment"))
+
+
+def _measured(points: DataFrame, placed: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each profile's squared ``gap`` from the mean of its segment, and the ``nearest`` mean."""
+    points = Lookup(placed.select("profile", "segment"), "profile").join(
+        points, spread_by="meter_category"
+    )
+    averages = (
+        F.expr(f"sum(members * share) FILTER (WHERE segment = {n}) / {size} AS mean{n}")
+        for n, size in sizes.items()
+    )
+    means = Lookup(points.groupBy("meter_category").agg(*averages), "meter_category")
+    extents = means.table.selectExpr(*(f"(count(mean{n}), sum(pow(mean{n}, 2)))" for n in sizes))
+
+    # The categories that a profile lacks add the squares of the mean that it has not met.
+    gaps = ", ".join(
+        f"struct(sum(pow(share - coalesce(mean{n}, 0), 2)) + if(count(mean{n}) = {categories}, 0,"
+        f" greatest({squares!r}D - coalesce(sum(pow(mean{n}, 2)), 0), 0)) AS gap, {n} AS segment)"
+        for n, (categories, squares) in zip(sizes, extents.first(), strict=True)
+    )
+    return (
+        means.join(points, spread_by="profile")
+        .groupBy("profile", "members", "segment")
+        .agg(F.expr(f"array({gaps}) AS gaps"))
+        .withColumn("nearest", F.array_min("gaps"))
+        .withColumn("gap", F.expr("filter(gaps, own -> own.segment = segment)[0].gap"))
+    )

@@ -53,7 +53,7 @@ def cost_by_merged_tag(records: DataFrame, tags: DataFrame) -> DataFrame:
         .withColumn("word", plain("tag_value"))
     )
     names = Lookup(_merged_names(usage, tagged), "tag_name")
-    merged = Lookup(_merged_tags(names.join(usage, spread_by="tag_value")), *_TAG)
+    merged = Lookup(_merged_tags(names.join(usage, spread_by="resource_group")), *_TAG)
     totals = (
         merged.join(tagged.withColumnRenamed("cost", "record_cost"), spread_by="record_id")
         .select(*_MERGED, "record_id", "record_cost")

@@ -118,9 +118,21 @@ def test_each_subscription_is_nearest_to_the_mean_of_its_segment(spark, sample):
     assert_settled_segments(queries.segment_subscriptions(spark, tables.folder), tables.records, 5)
 
 
-def test_segments_that_k_means_leaves_empty_are_filled(sample, monkeypatch):
-    k_means, records = segments._k_means, sample("sf0.01").records
-    monkeypatch.setattr(segments, "_k_means", lambda *args: k_means(*args)[:1] * 5)
+def test_segments_are_filled_however_alike_most_profiles_are(make):
+    records = make.records(
+        *(charge(subscription_guid=guid(n), meter_category="a", cost=1000) for n in range(40)),
+        *(charge(subscription_guid=guid(n), meter_category="b", cost=f"{n}e-6") for n in range(5)),
+    )
+    assert segments.spend_segments(records).select("segment").distinct().count() == 5
+    assert segments.spend_segments(records.where("cost < 0")).isEmpty()
+
+
+def test_segments_over_twenty_thousand_categories(spark):
+    records = spark.range(60_000).selectExpr(
+        "string(id % 12) AS subscription_guid",
+        "string(id % 20000) AS meter_category",
+        "cast(1 + id % 7 AS decimal(28,22)) AS cost",
+    )
     assert_settled_segments(segments.spend_segments(records), records, 5)
 
 
