@@ -6,6 +6,8 @@ a node, so a hub costs no more than its edges, and both cross a chain in logarit
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from meterhouse.operators.lookup import Lookup
 from meterhouse.runtime.scratch import checkpoint
 
 _FURTHER_MOVES = 2
+_PLAIN_STEPS = 4
+_FEW_ROUTES = 8
+_FRONTIERS_KEPT_APART = 8
 
 
 def with_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
@@ -45,33 +50,77 @@ def nearest_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """For each ``node`` that has or can reach a ``label``: the nearest one, and its ``hops``.
 
     ``labels`` has one row per labelled node. Of labels equally near, the smallest wins. Chains are
-    first shortened to single weighted edges; labels then spread from the nodes that changed in the
-    previous step until none changes.
+    first shortened to single weighted routes. Labels then spread from a frontier, the nodes that
+    changed in the previous step, until it is empty. If that takes long, each step also bypasses
+    some nodes with few routes, so that the frontier gathers speed along anything long and thin.
     """
-    own = checkpoint(labels.selectExpr("node", "struct(0L AS hops, label) AS nearest"))
-    routes = _routes_to_chain_ends(edges, own.select("node"))
-    inherited, changed = own.limit(0), own
-    while True:
-        offered = Lookup(changed.selectExpr("node AS end", "nearest"), "end")
-        if offered.is_empty:
+    own = checkpoint(labels.selectExpr("node AS end", "struct(0L AS hops, label) AS nearest"))
+    routes = _routes_to_chain_ends(edges, own.selectExpr("end AS node"))
+    frontier, found, can_bypass = Lookup(own, "end"), [own.limit(0)], True
+    for step in itertools.count(1):
+        frontier = _next_frontier(frontier, routes, union_all(found))
+        if frontier.is_empty:
             break
-        offers = offered.join(routes, spread_by="source").selectExpr(
-            "source AS node", "struct(nearest.hops + hops AS hops, nearest.label) AS offer"
-        )
-        merged = checkpoint(_best_of(inherited, offers))
-        inherited, changed = merged.drop("changed"), merged.where("changed")
-    return own.unionByName(inherited).select("node", "nearest.label", "nearest.hops")
+        found.append(frontier.table)
+        if len(found) > _FRONTIERS_KEPT_APART:
+            found = [checkpoint(_nearest_of(found))]
+        if step >= _PLAIN_STEPS and can_bypass:
+            bypassed = Lookup(_bypassable(routes, frontier, step), "end")
+            if can_bypass := not bypassed.is_empty:
+                routes = checkpoint(_around(bypassed, routes))
+    return own.unionByName(_nearest_of(found)).selectExpr(
+        "end AS node", "nearest.label", "nearest.hops"
+    )
+
+
+def _nearest_of(found: list[DataFrame]) -> DataFrame:
+    return union_all(found).groupBy("end").agg(F.min("nearest").alias("nearest"))
+
+
+def _next_frontier(frontier: Lookup, routes: DataFrame, found: DataFrame) -> Lookup:
+    """The nodes to which the frontier offers a nearer label than any that they have found."""
+    offers = frontier.join(routes, spread_by="source").selectExpr(
+        "source AS end", "struct(nearest.hops + hops AS hops, nearest.label) AS nearest"
+    )
+    best = Lookup(_nearest_of([offers]), "end")
+    beaten = best.join(found.toDF("end", "held"), spread_by="held").where("held <= nearest")
+    return Lookup(best.table.join(beaten.select("end"), "end", "left_anti"), "end")
 
 
-def _best_of(held: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each node's ``nearest`` label after the offers, and whether they ``changed`` it."""
+def _bypassable(routes: DataFrame, frontier: Lookup, step: int) -> DataFrame:
+    """The routes ``onward`` from some ends that have few, and of which no two are neighbours.
+
+    The frontier is spared, as it has yet to pass on its labels.
+    """
+    few = (
+        routes.selectExpr("stack(2, source, true, end, false) AS (end, leaves)")
+        .groupBy("end")
+        .agg(F.count_if("leaves").alias("ways"), F.count("*").alias("mentions"))
+        .where(f"ways BETWEEN 1 AND {_FEW_ROUTES} AND mentions > ways")
+        .selectExpr("end", f"struct(ways, xxhash64({step}, end) AS lot) AS rank")
+    )
+    ranks = checkpoint(frontier.join(few, spread_by="end", how="left_anti"))
     return (
-        union_all([held, offers])
-        .groupBy("node")
-        .agg(F.min("nearest").alias("held"), F.min("offer").alias("offer"))
-        .selectExpr(
-            "node", "least(held, offer) AS nearest", "held IS NULL OR offer < held AS changed"
+        routes.join(ranks.toDF("source", "own_rank"), "source")
+        .join(ranks, "end", "left")
+        .groupBy("source")
+        .agg(
+            F.expr("every(rank IS NULL OR own_rank < rank) AS is_first"),
+            F.collect_list(F.struct("end", "hops")).alias("onward"),
         )
+        .where("is_first")
+        .selectExpr("source AS end", "onward")
+    )
+
+
+def _around(bypassed: Lookup, routes: DataFrame) -> DataFrame:
+    """Continue each route that ends at a bypassed node along all of that node's own."""
+    return (
+        bypassed.join(routes, spread_by="source", how="left")
+        .selectExpr("source", "end", "hops", "explode_outer(onward) AS next")
+        .groupBy("source", F.expr("coalesce(next.end, end) AS end"))
+        .agg(F.expr("min(hops + coalesce(next.hops, 0)) AS hops"))
+        .where("source != end")
     )
 
 

@@ -120,6 +120,17 @@ def test_nearest_labels_match_a_search_and_cross_chains_in_few_steps(make, monke
     assert len(steps) < 25
 
 
+def test_nearest_labels_cross_two_linked_chains_in_few_steps(make, monkeypatch):
+    rungs = [(f"a{n}", f"b{n}") for n in range(1000)]
+    edges = rungs + [edge for side in zip(*rungs) for edge in itertools.pairwise(side)]
+    steps, advance = [], graph._next_frontier
+    monkeypatch.setattr(graph, "_next_frontier", lambda *args: steps.append(1) or advance(*args))
+    labels = make.table("node string, label string", [("a0", "x")])
+    found = graph.nearest_labels(make.table(EDGES, edges), labels)
+    assert dict(rows(found, "node", "hops")) == distances(edges, "a0")
+    assert len(steps) <= 40
+
+
 @pytest.mark.parametrize("longest", [4, LISTING_LIMIT + 3])
 def test_frequent_sets_match_counting_every_subset(make, longest):
     chance = random.Random(longest)
