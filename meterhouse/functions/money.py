@@ -27,6 +27,13 @@ def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
     return _column(minuend).cast("decimal(37,22)") - _column(subtrahend).cast("decimal(37,22)")
 
 
+def negated(cost: Column) -> Column:
+    """A sum of costs with the other sign. Spark's own minus keeps only 34 digits."""
+    digits = cost.cast("string")
+    signed = F.when(cost < 0, F.substr(digits, F.lit(2))).otherwise(F.concat(F.lit("-"), digits))
+    return signed.cast(COST_SUM_TYPE)
+
+
 def multiple(cost: Column | str, factor: int) -> Column:
     """A sum of costs times a whole number below 100."""
     return _column(cost).cast("decimal(35,22)") * F.lit(factor).cast("decimal(2,0)")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import row_digest
-from meterhouse.functions.money import difference, or_zero
+from meterhouse.functions.money import negated, or_zero
 from meterhouse.functions.text import is_full_path
 from meterhouse.operators.cleanse import cleanse, limit_violations, parse_tags
 from meterhouse.operators.restatement import BatchRanges, batch_days
@@ -94,21 +94,30 @@ def day_versions(feed: DataFrame, batches: DataFrame) -> DataFrame:
         .withColumns({"records": F.coalesce("records", F.lit(0)), "cost": or_zero("cost")})
     )
     in_order = Window.partitionBy("usage_date").orderBy("fetched_at", "batch_id")
-    final_cost = F.last("cost").over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return versions.select(
-        "batch_id",
-        "usage_date",
-        F.row_number().over(in_order).alias("version_no"),
-        F.date_diff(F.to_date("fetched_at"), "usage_date").alias("age_days"),
-        "records",
-        "cost",
-        (F.col("records") - F.lag("records").over(in_order)).alias("record_change"),
-        difference("cost", F.lag("cost").over(in_order)).alias("cost_change"),
-        difference(final_cost, "cost").alias("cost_to_come"),
+    with_previous = in_order.rowsBetween(-1, 0)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    # Feed costs may use all 38 digits. Subtracting them would lose one; a sum of signed values not.
+    change = _alternating(F.sum(_alternating(F.col("cost"))).over(with_previous))
+    return (
+        versions.select(
+            "batch_id",
+            "usage_date",
+            "fetched_at",
+            F.row_number().over(in_order).alias("version_no"),
+            F.date_diff(F.to_date("fetched_at"), "usage_date").alias("age_days"),
+            "records",
+            "cost",
+            (F.col("records") - F.lag("records").over(in_order)).alias("record_change"),
+        )
+        .withColumn("cost_change", F.when(F.col("version_no") > 1, change))
+        .withColumn("cost_to_come", or_zero(F.sum("cost_change").over(later)))
+        .drop("fetched_at")
     )
 
 
+def _alternating(cost: Column) -> Column:
+    return F.when(F.col("version_no") % 2 == 0, cost).otherwise(negated(cost))
+
+
 def _has_no_service() -> Column:
     return F.expr("coalesce(consumed_service, '') = ''")
