@@ -29,6 +29,11 @@ def meter_key(category: Column | str, subcategory: Column | str, name: Column |
     return digest_as_guid(F.md5(key_text(fold(category), fold(subcategory), fold(name))))
 
 
+def meter_split(category: Column | str, subcategory: Column | str) -> Column:
+    """Where the text of a meter's key falls into its three names. With the key it is unique."""
+    return F.shiftleft(F.length(fold(category)).cast("long"), 32) + F.length(fold(subcategory))
+
+
 def resource_group_key(
     department_id: Column | str,
     account_id: Column | str,

@@ -6,6 +6,8 @@ Charges have no key, so a late or corrected one cannot be merged into what is th
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,11 @@ class BatchRanges:
     """The date ranges that the batches asked for, ready to be held against feed rows."""
 
     def __init__(self, batches: DataFrame) -> None:
-        self._ranges = Lookup(batches.select("batch_id", "date_from", "date_to"), "batch_id")
+        self._batches = batches
+
+    @cached_property
+    def _ranges(self) -> Lookup:
+        return Lookup(self._batches.select("batch_id", "date_from", "date_to"), "batch_id")
 
     def mark(self, feed: DataFrame) -> DataFrame:
         """Add ``in_range``: whether the row's batch is listed and asked for the row's day."""

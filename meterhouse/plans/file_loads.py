@@ -40,9 +40,7 @@ def stage_files(stage: Stage, folder: str, days: DateRange) -> DataFrame:
     stage.reset()
     body, heads = read_export_files(stage.spark, folder)
     parsed = parse_lines(body, heads).where(F.isnotnull("reason") | days.holds())
-    landing = stage.land(parsed.withColumn("source_id", F.col("file_id")))
-    sound = [file_id for file_id, tally in landing.tallies.items() if not tally.bad_lines]
-    stage.accept(landing, sound)
+    stage.add_sound(parsed.withColumn("source_id", F.col("file_id")))
 
     paths = heads.where("line_no = 1").select("file_id", "path")
     return (
@@ -57,13 +55,19 @@ def stage_files(stage: Stage, folder: str, days: DateRange) -> DataFrame:
     )
 
 
-def log_refused_files(refused: DataFrame) -> None:
-    """Warn of each file that ``stage_files`` refused, quoting its first bad line."""
-    for file in refused.toLocalIterator():
+def log_refused_files(refused: DataFrame, shown: int = 20) -> int:
+    """Warn of the first files that ``stage_files`` refused, and return how many there are."""
+    first = refused.orderBy("path").head(shown + 1)
+    for file in first[:shown]:
         logger.warning(
             "refused %s for %d bad lines; line %d (%s): %r",
             *(file.path, file.bad_lines, file.line_no, file.reason, file.line_text),
         )
+    if len(first) <= shown:
+        return len(first)
+    total = refused.count()
+    logger.warning("refused %d more files; the stage has all their bad lines", total - shown)
+    return total
 
 
 def land_exports(exports: DataFrame, lines: DataFrame, folder: str) -> TableSet:

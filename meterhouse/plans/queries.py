@@ -27,6 +27,7 @@ from meterhouse.plans.service_loads import (
     LoadOutcome,
     daily_load,
     daily_load_name,
+    is_complete,
     load_range,
     resume_load,
 )
@@ -35,7 +36,7 @@ from meterhouse.reports.model import UsageModel
 from meterhouse.runtime.scratch import new_folder
 from meterhouse.runtime.session import small_table
 from meterhouse.schema import RECORD_COLUMNS
-from meterhouse.sources.billing_service import BillingService, RetryPolicy
+from meterhouse.sources.billing_service import BillingService
 from meterhouse.sources.export_files import write_export_files
 from meterhouse.sources.tables import BillingTables
 from meterhouse.star.refresh import Star
@@ -126,8 +127,7 @@ def resume_stopped_load(
     tables = BillingTables(spark, data_dir)
     store = store_with_history(tables)
     store.stage.add(from_tag_arrays(tables.stage))
-    any_sound_export = RetryPolicy(max_attempts=None, best_effort=True)
-    resume_load(_service(tables, any_sound_export), store.folder, days)
+    resume_load(_service(tables), store.folder, days)
     origin = (
         F.when(F.isnull("load_name"), "stored")
         .when(F.isnull("source_id"), "staged")
@@ -141,7 +141,7 @@ def resume_stopped_load(
 def catch_up_after_stop(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Stop the daily job after one month, run it a day later, and show who wrote each day."""
     tables = BillingTables(spark, data_dir)
-    service = _service(tables, RetryPolicy(best_effort=True))
+    service = _service(tables)
     folder, star_folder = store_with_history(tables).folder, new_folder(spark, "star")
     months_begun = itertools.count()
     daily_load(service, folder, star_folder, today, should_stop=lambda _: next(months_begun) > 0)
@@ -160,12 +160,16 @@ def catch_up_after_stop(spark: SparkSession, data_dir: str, today: date = TODAY)
 def load_to_cost_report(
     spark: SparkSession, data_dir: str, days: DateRange = REPORTED_DAYS
 ) -> DataFrame:
-    """Load a range, rebuild the star, and report production cost by department and month."""
+    """Load a range, rebuild the star, and report production cost by department and month.
+
+    A load that ends early keeps its months in the store, but the star is that of before the load.
+    """
     tables = BillingTables(spark, data_dir)
-    folder = store_with_history(tables).folder
-    load_range(_service(tables, RetryPolicy(best_effort=True)), folder, days)
+    store = store_with_history(tables)
+    if is_complete(load_range(_service(tables), store.folder, days)):
+        store.reload()
     star = Star(spark, new_folder(spark, "star"))
-    star.refresh_from(UsageStore(spark, folder))
+    star.refresh_from(store)
     production = UsageModel.of_star(star).tagged(Tag("env", "prod"))
     return production.summarize("department_name", "year_month")
 
@@ -199,5 +203,5 @@ def apply_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.totals("usage_date", "subscription_guid", F.col("source_id").alias("batch_id"))
 
 
-def _service(tables: BillingTables, policy: RetryPolicy | None = None) -> BillingService:
-    return BillingService(tables.exports, tables.export_lines, policy or RetryPolicy())
+def _service(tables: BillingTables) -> BillingService:
+    return BillingService(tables.exports, tables.export_lines)

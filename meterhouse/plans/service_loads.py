@@ -22,6 +22,7 @@ from meterhouse.sources.billing_service import (
 )
 from meterhouse.star.refresh import Star
 from meterhouse.warehouse.compaction import compact
+from meterhouse.warehouse.stage import Landing
 from meterhouse.warehouse.store import UsageStore
 
 logger = logging.getLogger(__name__)
@@ -96,7 +97,10 @@ def load_range(
     """
     store = UsageStore(service.lines.sparkSession, store_folder)
     store.stage.reset()
-    fetched = _stage(service, store, days)
+    landing = Landing(store.stage)
+    fetched = service.download(days, landing.add)
+    reached = itertools.takewhile(lambda month: not month.failed, fetched)
+    store.stage.extend(landing.accepting(sound_exports(reached)))
 
     months = []
     for month in fetched:
@@ -113,16 +117,17 @@ def resume_load(service: BillingService, store_folder: str, days: DateRange) ->
     """Finish a month whose download broke off, fetching only from its last staged day on.
 
     The whole original range is committed, so the days staged before the stop are not lost. Without
-    a sound export for the rest the store stays as it is.
+    a sound export for the rest, both the store and the stage stay as they are.
     """
     if len(days.months()) > 1:
         raise ValueError(f"a download covers one calendar month at most, not {days}")
     store = UsageStore(service.lines.sparkSession, store_folder)
-    resume_date = store.stage.rewind(days)
-    (rest,) = _stage(service, store, DateRange(resume_date, days.last))
+    landing = Landing(store.stage)
+    (rest,) = service.download(DateRange(store.stage.resume_date(days), days.last), landing.add)
     if rest.outcome is not FetchOutcome.OK:
-        logger.error("cannot resume %s: %s", days, rest.outcome)
+        logger.error("cannot resume %s: %s after %d attempts", days, rest.outcome, rest.attempts)
         return MonthLoad(days, LoadOutcome.FAILED)
+    store.stage.rewind(days, landing.accepting([rest.export_id]))
     staged = store.stage.charges().count()
     if not staged:
         return MonthLoad(days, LoadOutcome.NO_ROWS)
@@ -138,16 +143,6 @@ def _try_to_compact(store: UsageStore) -> None:
         logger.exception("compaction failed; the store is unchanged")
 
 
-def _stage(service: BillingService, store: UsageStore, days: DateRange) -> list[MonthFetch]:
-    """Append the sound exports of the months before the first failure to the stage."""
-    request = service.request(days)
-    landing = store.stage.land(request.parsed)
-    months = request.settle(landing.tallies)
-    reached = itertools.takewhile(lambda month: not month.failed, months)
-    store.stage.accept(landing, sound_exports(reached))
-    return months
-
-
 def _commit(store: UsageStore, month: MonthFetch, load_name: str) -> MonthLoad:
     if month.failed:
         logger.error("%s: %s after %d attempts", month.days, month.outcome, month.attempts)

@@ -1,10 +1,7 @@
--- uses: export_charges
+-- uses: month_fetches
 first_sound_charges AS (
-    SELECT *
-    FROM export_charges
-    JOIN (
-        SELECT export_id, billing_month FROM sound_exports WHERE attempt <= 3
-        QUALIFY attempt = min(attempt) OVER (PARTITION BY billing_month)
-    ) USING (export_id)
-    WHERE date_trunc('month', usage_date) = billing_month
-)
+    SELECT export_charges.*
+    FROM export_charges JOIN month_fetches USING (export_id)
+    WHERE date_trunc('month', usage_date) = month_fetches.billing_month
+),
+failed_months AS (SELECT billing_month FROM month_fetches WHERE outcome IN ('refused', 'exhausted'))

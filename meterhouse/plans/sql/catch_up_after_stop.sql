@@ -5,6 +5,9 @@ WITH start_1 AS (
 run_1 AS (
     SELECT usage_date, cost, tag_rows, 1 AS loaded_by FROM first_sound_charges
     WHERE usage_date BETWEEN (FROM start_1) AND least(last_day((FROM start_1)), DATE '2024-03-09')
+      AND NOT EXISTS (
+          FROM failed_months
+          WHERE billing_month BETWEEN date_trunc('month', (FROM start_1)) AND usage_date)
 ),
 after_1 AS (
     SELECT usage_date, cost, tag_rows, 0 AS loaded_by FROM stored
@@ -19,6 +22,9 @@ start_2 AS (
 run_2 AS (
     SELECT usage_date, cost, tag_rows, 2 AS loaded_by FROM first_sound_charges
     WHERE usage_date BETWEEN (FROM start_2) AND DATE '2024-03-10'
+      AND NOT EXISTS (
+          FROM failed_months
+          WHERE billing_month BETWEEN date_trunc('month', (FROM start_2)) AND usage_date)
 )
 SELECT usage_date, loaded_by, count(*) AS records, sum(cost) AS cost,
        sum(tag_rows)::BIGINT AS tag_rows

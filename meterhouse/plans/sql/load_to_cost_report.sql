@@ -2,6 +2,7 @@
 WITH loaded AS (
     SELECT * FROM first_sound_charges
     WHERE usage_date BETWEEN DATE '2024-02-25' AND DATE '2024-03-09'
+      AND NOT EXISTS (FROM failed_months WHERE billing_month IN ('2024-02-01', '2024-03-01'))
 ),
 store AS (
     SELECT *,

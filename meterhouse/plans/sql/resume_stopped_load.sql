@@ -1,11 +1,10 @@
--- uses: export_charges, stored
+-- uses: month_fetches, stored
 WITH left_over AS (
     SELECT * FROM staged WHERE usage_date BETWEEN DATE '2024-02-10' AND DATE '2024-02-29'
 ),
 resume AS (SELECT coalesce(max(usage_date), DATE '2024-02-10') AS resume_date FROM left_over),
 chosen AS (
-    SELECT export_id FROM sound_exports WHERE billing_month = DATE '2024-02-01'
-    QUALIFY attempt = min(attempt) OVER ()
+    SELECT export_id FROM month_fetches WHERE billing_month = DATE '2024-02-01' AND outcome = 'ok'
 ),
 loaded AS (
     SELECT *, 'staged' AS origin FROM left_over

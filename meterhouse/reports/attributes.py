@@ -7,16 +7,18 @@ folded, except for ids and for places, which keep their canonical spelling.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from meterhouse.functions.calendar import CALENDAR_ATTRIBUTES, month_of
+from meterhouse.functions.keys import key_text, meter_split
 from meterhouse.functions.text import fold, folded
 from meterhouse.operators.lookup import Lookup
+from meterhouse.runtime.scratch import checkpoint
+from meterhouse.runtime.session import run_together
 from meterhouse.star.organisation import (
     ORG_IDS,
     ORG_LEVELS,
@@ -24,6 +26,7 @@ from meterhouse.star.organisation import (
     SUBSCRIPTION,
     OrgLevel,
     current_names,
+    last_seen,
     subscription_label,
 )
 from meterhouse.star.refresh import Star
@@ -46,16 +49,16 @@ HIERARCHIES = {
 
 @dataclass(frozen=True)
 class Dimension:
-    """Attributes that are looked up by a key of the fact. The members are built on first use."""
+    """Attributes that are looked up by a key of the fact.
+
+    ``members`` builds them from rows that have the columns ``mined_from`` and a ``usage_date``.
+    """
 
     key: str
     attributes: tuple[str, ...]
-    members: Callable[[], DataFrame]
-
-    @cached_property
-    def lookup(self) -> Lookup:
-        """The members, ready to be joined."""
-        return Lookup(self.members().select(self.key, *self.attributes), self.key)
+    source: DataFrame
+    members: Callable[[DataFrame], DataFrame]
+    mined_from: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -64,19 +67,42 @@ class Attributes:
 
     computed: Mapping[str, Callable[[], Column]]
     dimensions: tuple[Dimension, ...]
+    _built: dict[str, Lookup] = field(default_factory=dict)
 
     def dimension_of(self, attribute: str) -> Dimension | None:
         """The dimension that holds an attribute; None if the fact row yields it."""
         return next((d for d in self.dimensions if attribute in d.attributes), None)
 
+    def lookups(self, attributes: Iterable[str]) -> list[Lookup]:
+        """The members of the attributes' dimensions. Each is built once; several share a scan."""
+        wanted = {d.key: d for d in map(self.dimension_of, attributes) if d is not None}
+        missing = [d for key, d in wanted.items() if key not in self._built]
+        if len(missing) > 1 and all(d.mined_from for d in missing):
+            columns = (column for d in missing for column in d.mined_from)
+            seen = checkpoint(last_seen(missing[0].source, *columns))
+            missing = [replace(d, source=seen) for d in missing]
+
+        def build(d: Dimension) -> None:
+            self._built[d.key] = Lookup(d.members(d.source).select(d.key, *d.attributes), d.key)
+
+        run_together(self.dimensions[0].source.sparkSession, build, missing)
+        return [self._built[key] for key in wanted]
+
 
 def store_attributes(records: DataFrame) -> Attributes:
     """The attributes of stored records. Only current names and canonical places need a lookup."""
     names = tuple(
-        Dimension(level.id_column, _name_attributes(level), partial(_folded_names, records, level))
+        Dimension(
+            level.id_column,
+            _name_attributes(level),
+            records,
+            partial(_folded_names, level=level),
+            mined_from=(level.id_column, level.name_column),
+        )
         for level in ORG_LEVELS
     )
-    places = Dimension("location_folded", ("usage_location",), partial(location_dimension, records))
+    place = ("usage_location",)
+    places = Dimension("location_folded", place, records, location_dimension, mined_from=place)
     own = {name: partial(fold, name) for name in (*METER_NAMES, "resource_group")}
     return Attributes(_COMPUTED_EVERYWHERE | own, (*names, places))
 
@@ -84,12 +110,13 @@ def store_attributes(records: DataFrame) -> Attributes:
 def star_attributes(star: Star) -> Attributes:
     """The attributes of the star's fact, looked up in its written dimensions."""
     org = (*ORG_IDS, *ORG_NAMES, "subscription_label", "resource_group")
+    places = star.read("dim_location")
     return Attributes(
-        _COMPUTED_EVERYWHERE,
+        _COMPUTED_EVERYWHERE | {"meter": partial(key_text, "meter_key", "meter_split")},
         (
-            Dimension("resource_group_key", org, partial(_star_organisation, star)),
-            Dimension("meter_key", METER_NAMES, partial(_star_meters, star)),
-            Dimension("location_folded", ("usage_location",), partial(star.read, "dim_location")),
+            Dimension("resource_group_key", org, star.read("dim_org"), _star_organisation),
+            Dimension("meter", METER_NAMES, star.read("dim_meter"), _star_meters),
+            Dimension("location_folded", ("usage_location",), places, lambda members: members),
         ),
     )
 
@@ -114,26 +141,16 @@ def _folded_names(records: DataFrame, level: OrgLevel) -> DataFrame:
     return _with_label(names) if level is SUBSCRIPTION else names
 
 
-def _star_organisation(star: Star) -> DataFrame:
-    members = star.read("dim_org")
+def _star_organisation(members: DataFrame) -> DataFrame:
     return _with_label(
         members.select("resource_group_key", *ORG_IDS, *folded(*ORG_NAMES, "resource_group"))
     )
 
 
-def _star_meters(star: Star) -> DataFrame:
-    """One meter per key: where two share a key, the smaller takes the records of both."""
-    return (
-        star.read("dim_meter")
-        .selectExpr(
-            "meter_key",
-            "struct(category_folded AS meter_category, subcategory_folded AS meter_subcategory,"
-            " name_folded AS meter_name) AS meter",
-        )
-        .groupBy("meter_key")
-        .agg(F.min("meter").alias("meter"))
-        .select("meter_key", "meter.*")
-    )
+def _star_meters(members: DataFrame) -> DataFrame:
+    """Meters are found by key and split, so that two with one key each keep their own records."""
+    meter = key_text("meter_key", meter_split(*METER_NAMES[:2]))
+    return members.select(meter.alias("meter"), *folded(*METER_NAMES))
 
 
 def _with_label(members: DataFrame) -> DataFrame:

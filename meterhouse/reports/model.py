@@ -12,26 +12,29 @@ names are built, and they are joined after the fact has been reduced.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.dates import DateRange
+from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.money import or_zero
 from meterhouse.functions.text import fold
 from meterhouse.operators.frames import join_by_record, union_all
+from meterhouse.operators.lookup import Lookup
 from meterhouse.operators.tagging import Tag, is_any_of, visible_tags
 from meterhouse.reports.attributes import (
     TAG_ATTRIBUTES,
     Attributes,
-    Dimension,
     star_attributes,
     store_attributes,
 )
-from meterhouse.runtime.session import run_together
-from meterhouse.star.refresh import Star
+from meterhouse.star.refresh import BRIDGE, FACT, Star
+
+# Gives the rows of a table, and may leave out those that lie outside the days.
+Reader = Callable[[DateRange], DataFrame]
 
 # How each measure follows from rows that were reduced to one per cell and resource.
 # Quantity adds across units, and distinct resources do not add up from cell to cell.
@@ -59,52 +62,87 @@ _CHARGE_DETAILS = (
 class UsageModel:
     """Facts and their visible tags under the filters applied so far. Filtering returns a copy."""
 
-    facts: DataFrame
-    tags: DataFrame
+    read_facts: Reader
+    read_tags: Reader
     attributes: Attributes
-    tags_are_filtered: bool = False
+    days: DateRange = ALL_TIME
+    fact_filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    tag_filters: tuple[Column, ...] = ()
 
     @classmethod
     def of_store(cls, records: DataFrame, tags: DataFrame) -> UsageModel:
         """The model straight on stored records and tags."""
-        return cls(records, visible_tags(tags), store_attributes(records))
+        return cls(lambda _: records, lambda _: tags, store_attributes(records))
 
     @classmethod
     def of_star(cls, star: Star) -> UsageModel:
-        """The model on a written star."""
-        tags = visible_tags(star.read("bridge_tag"))
-        return cls(star.read("fact_usage"), tags, star_attributes(star))
+        """The model on a written star, of which it opens only the months that are asked for."""
+        readers = (partial(star.read_days, table) for table in (FACT, BRIDGE))
+        return cls(*readers, star_attributes(star))
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The facts under all filters but those on tags."""
+        return reduce(lambda rows, keep: keep(rows), self.fact_filters, self.read_facts(self.days))
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        """The visible tags under the filters on tags."""
+        visible = visible_tags(self.read_tags(self.days))
+        return reduce(lambda rows, wanted: rows.where(wanted), self.tag_filters, visible)
 
     def during(self, days: DateRange) -> UsageModel:
         """Keep the records of a date range."""
-        return replace(self, facts=self.facts.where(days.holds()))
+        return replace(self._with_filter(lambda facts: facts.where(days.holds())), days=days)
+
+    def confined_to(self, subscriptions: DataFrame) -> UsageModel:
+        """The model as if only the records of these ``subscription_guid`` values existed.
+
+        Unlike a filter, this also hides the tags that only other records carry.
+        """
+        allowed = subscriptions.select("subscription_guid").distinct()
+        key = "subscription_guid"
+        for members in self.attributes.lookups([key]):
+            (key,), allowed = members.key, members.table.join(allowed, key, "left_semi")
+        keys = Lookup(allowed.select(key), key)
+
+        def facts(days: DateRange) -> DataFrame:
+            return keys.join(self.read_facts(days), spread_by="record_id", how="left_semi")
+
+        def tags(days: DateRange) -> DataFrame:
+            return join_by_record(self.read_tags(days), facts(days), "left_semi")
+
+        return replace(self, read_facts=facts, read_tags=tags)
 
     def keep(self, **allowed: Iterable) -> UsageModel:
         """Keep the records that have, for each attribute, one of the values. Text compares folded.
 
         Current names and canonical spellings are those of all records, whatever is filtered.
         """
-        return self._filtered(allowed, wanted=True)
+        return self._with_filter(partial(self._filtered, values_of=_listed(allowed), wanted=True))
 
     def drop(self, **excluded: Iterable) -> UsageModel:
         """Leave out the records that have, for any attribute, one of the values."""
-        return self._filtered(excluded, wanted=False)
+        return self._with_filter(partial(self._filtered, values_of=_listed(excluded), wanted=False))
 
     def tagged(self, *selection: Tag) -> UsageModel:
         """Keep the records that carry any of the tags. Grouping by tag then shows only these."""
-        return replace(self, tags=self.tags.where(is_any_of(selection)), tags_are_filtered=True)
+        return replace(self, tag_filters=(*self.tag_filters, is_any_of(selection)))
 
     def details(self, *columns: str) -> DataFrame:
         """One row per record behind the filters, with the given attributes and fact columns."""
         rows = self._select(self._selected_facts(), ["record_id", *columns])
         return self._with_members(rows, columns, spread_by="record_id").select(*columns)
 
-    def drill_through(self, measure: str) -> DataFrame:
-        """The rows behind a cell of the measure: its charges, or for 'instances' their ids."""
+    def drill_through(self, measure: str, *attributes: str) -> DataFrame:
+        """The rows behind a cell of the measure: its charges, or for 'instances' their ids.
+
+        Any ``attributes`` follow the first column.
+        """
         _check([measure])
-        if measure == "instances":
-            return self.details("instance_id")
-        return self.details(*_CHARGE_DETAILS).withColumnRenamed("cost", "extended_cost")
+        first, *rest = ("instance_id",) if measure == "instances" else _CHARGE_DETAILS
+        rows = self.details(*_unique([first, *attributes, *rest]))
+        return rows.withColumnRenamed("cost", "extended_cost")
 
     def summarize(self, *by: str, measures: Sequence[str] = MEASURES) -> DataFrame:
         """The measures for each combination of the attributes that has records.
@@ -121,7 +159,7 @@ class UsageModel:
 
         Each keyword gives the levels of one hierarchy and names the column for a row's depth in
         it, which is 0 for the total. Levels below that depth are null. Every row is also grouped
-        ``by`` the given attributes. Only cells with records appear, the total included.
+        ``by`` the given attributes. Only cells with records appear, and always the grand total.
         """
         if any(0 < len(_without_tags(levels)) < len(levels) for levels in axes.values()):
             raise ValueError("tag attributes need a hierarchy of their own")
@@ -139,13 +177,19 @@ class UsageModel:
         cells = self._cells(groupings, measures)
         # A plain grouping keeps the partitioning of the cells, which grouping sets would not.
         grouped = cells.groupingSets(sets, *columns) if len(sets) > 1 else cells.groupBy(*columns)
-        return grouped.agg(*_aggregates(measures)).select(*depths, *columns, *measures)
+        report = grouped.agg(*_aggregates(measures)).select(*depths, *columns, *measures)
+        if by:
+            return report
+        zeros = report.sparkSession.sql(f"SELECT 0 AS {', 0 AS '.join([*axes, *measures])}")
+        sums = (F.sum(name).alias(name) for name in measures)
+        return union_all([report, zeros]).groupBy(*axes, *columns).agg(*sums)
 
     def tag_slicer(self) -> DataFrame:
         """Every visible tag, with the number and cost of the filtered records that carry it."""
         selected = self.facts.select("record_id", "cost")
+        every_tag = replace(self, days=ALL_TIME)._tag_cells([TAG_ATTRIBUTES])
         return (
-            join_by_record(self._tag_cells([TAG_ATTRIBUTES]), selected, "left")
+            join_by_record(every_tag, selected, "left")
             .groupBy(*TAG_ATTRIBUTES)
             .agg(
                 F.count("cost").alias("selected_records"),
@@ -153,20 +197,21 @@ class UsageModel:
             )
         )
 
-    def _filtered(self, values_of: Mapping[str, Iterable], wanted: bool) -> UsageModel:
-        facts = self.facts
+    def _with_filter(self, keep: Callable[[DataFrame], DataFrame]) -> UsageModel:
+        return replace(self, fact_filters=(*self.fact_filters, keep))
+
+    def _filtered(self, facts: DataFrame, values_of: Mapping[str, list], wanted: bool) -> DataFrame:
         for attribute, values in values_of.items():
-            dimension = self.attributes.dimension_of(attribute)
-            if dimension is None:
+            if self.attributes.dimension_of(attribute) is None:
                 facts = facts.where(_is_in(self._column(attribute), values) == wanted)
-            else:
-                members = dimension.lookup.where(_is_in(F.col(attribute), values) == wanted)
-                keyed = facts.withColumn(dimension.key, self._column(dimension.key))
+            for lookup in self.attributes.lookups([attribute]):
+                members = lookup.where(_is_in(F.col(attribute), values) == wanted)
+                keyed = facts.withColumns({key: self._column(key) for key in lookup.key})
                 facts = members.join(keyed, spread_by="record_id", how="left_semi")
-        return replace(self, facts=facts)
+        return facts
 
     def _selected_facts(self) -> DataFrame:
-        if self.tags_are_filtered:
+        if self.tag_filters:
             return join_by_record(self.facts, self.tags, "left_semi")
         return self.facts
 
@@ -220,10 +265,7 @@ class UsageModel:
     def _with_members(
         self, rows: DataFrame, attributes: Iterable[str], spread_by: str
     ) -> DataFrame:
-        dimensions: list[Dimension] = _unique(
-            filter(None, map(self.attributes.dimension_of, attributes))
-        )
-        for lookup in run_together(rows.sparkSession, lambda d: d.lookup, dimensions):
+        for lookup in self.attributes.lookups(attributes):
             rows = lookup.join(rows, spread_by=spread_by)
         return rows
 
@@ -235,8 +277,11 @@ class UsageModel:
         return F.col(name)
 
 
-def _is_in(column: Column, values: Iterable) -> Column:
-    values = [values] if isinstance(values, str) else list(values)
+def _listed(values_of: Mapping[str, Iterable]) -> dict[str, list]:
+    return {name: [own] if isinstance(own, str) else list(own) for name, own in values_of.items()}
+
+
+def _is_in(column: Column, values: list) -> Column:
     if any(isinstance(value, str) for value in values):
         return fold(column).isin(*(fold(F.lit(value)) for value in values))
     return column.isin(values)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and made. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
+_WRITTEN_BY_SPARK = re.compile(r"part-[0-9]+-[0-9a-f-]{36}.*\.parquet|_SUCCESS")
+
 
 class FolderSize(NamedTuple):
     """How many files lie under a path, and their total length."""
@@ -39,6 +45,34 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return FolderSize(summary.getFileCount(), summary.getLength())
 
+    def modified(self, path: str) -> datetime:
+        """When a file or folder was last changed."""
+        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def claim_folder(self, parent: str) -> str:
+        """A name for a new folder in ``parent``, which ``remove_own`` may later remove."""
+        name = uuid.uuid4().hex
+        _OWN_FOLDERS.add(f"{parent}/{name}")
+        return name
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder in or at one that this process claimed, and tell whether it is gone.
+
+        Any other folder is left alone, and so is a file in it that Spark did not write.
+        """
+        parts = folder.split("/")
+        if not any("/".join(parts[:end]) in _OWN_FOLDERS for end in range(1, len(parts) + 1)):
+            return False
+        for entry in self._system.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if entry.isDirectory() and "=" in name:
+                self.remove_own(f"{folder}/{name}")
+            elif entry.isFile() and _WRITTEN_BY_SPARK.fullmatch(name):
+                self._system.delete(entry.getPath(), False)
+        is_empty = not self._system.listStatus(self._path(folder))
+        return is_empty and self._system.delete(self._path(folder), False)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -7,7 +7,7 @@ answers: a table of attempts with their HTTP status, and the lines of their CSV
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange, month_start
+from meterhouse.operators.frames import union_all
 from meterhouse.runtime.scratch import scratch_table
 from meterhouse.sources.export_lines import parse_lines
 
@@ -74,20 +75,17 @@ class MonthFetch:
 class RetryPolicy:
     """Which of a month's attempts counts. An export is *sound* with status 200 and no bad line.
 
-    Normally 'not found' and a refusal settle a month at once, and running out of attempts fails it.
-    With ``best_effort`` the first sound export counts whatever came before it, and a month without
-    one is merely not found. ``max_attempts`` of None allows as many as were made.
+    'Not found' and a refusal settle a month at once, and running out of attempts fails it.
     """
 
-    max_attempts: int | None = 3
-    best_effort: bool = False
+    max_attempts: int = 3
 
     def attempts(self, recorded: Mapping[int, Answer]) -> Iterator[Answer]:
         """The answers that may be needed, in order. An attempt that is not listed found nothing."""
-        for number in range(1, (self.max_attempts or max(recorded, default=1)) + 1):
+        for number in range(1, self.max_attempts + 1):
             answer = recorded.get(number, Answer(number, HTTPStatus.NOT_FOUND))
             yield answer
-            if answer.status in _FINAL_STATUSES and not self.best_effort:
+            if answer.status in _FINAL_STATUSES:
                 return
 
     def settle(
@@ -98,29 +96,10 @@ class RetryPolicy:
             tally = tallies.get(export_id, Tally())
             if status == HTTPStatus.OK and not tally.bad_lines:
                 return MonthFetch(days, FetchOutcome.OK, attempt, export_id, tally.charges)
-        if self.best_effort:
-            return MonthFetch(days, FetchOutcome.NOT_FOUND, len(answers))
         outcome = _FINAL_STATUSES.get(answers[-1].status, FetchOutcome.EXHAUSTED)
         return MonthFetch(days, outcome, len(answers))
 
 
-@dataclass(frozen=True)
-class Request:
-    """The attempts that a date range may need, before it is known which exports are sound.
-
-    ``parsed`` has the charges that each export holds for its days, and all of its bad lines, with
-    the export as ``source_id``. The caller lands it once and settles the months from the tallies.
-    """
-
-    policy: RetryPolicy
-    answers: Mapping[DateRange, list[Answer]]
-    parsed: DataFrame
-
-    def settle(self, tallies: Mapping[int, Tally]) -> list[MonthFetch]:
-        """The verdict on each month, in order."""
-        return [self.policy.settle(days, tried, tallies) for days, tried in self.answers.items()]
-
-
 class Delivery(NamedTuple):
     """The verdict on each month, and the cleansed charges of those that are 'ok'."""
 
@@ -138,25 +117,33 @@ class BillingService:
 
     def fetch(self, days: DateRange) -> Delivery:
         """Read a date range, judging each of its months on its own."""
-        request = self.request(days)
-        landed = scratch_table(request.parsed.drop("line_text"))
-        months = request.settle(tally_sources(landed))
-        return Delivery(months, landed.where(F.col("source_id").isin(sound_exports(months))))
+        landed: list[DataFrame] = []
 
-    def request(self, days: DateRange) -> Request:
-        """Prepare all months of the range to be parsed in a single pass."""
+        def land(parsed: DataFrame) -> dict[int, Tally]:
+            landed.append(scratch_table(parsed.drop("line_text")))
+            return tally_sources(landed[-1])
+
+        months = self.download(days, land)
+        charges = union_all(landed or [parse_exports({}, self.lines).drop("line_text")])
+        return Delivery(months, charges.where(F.col("source_id").isin(sound_exports(months))))
+
+    def download(
+        self, days: DateRange, land: Callable[[DataFrame], Mapping[int, Tally]]
+    ) -> list[MonthFetch]:
+        """Settle each month of the range, parsing no export after a sound one.
+
+        The next export of every unsettled month is parsed in one pass. ``land`` is given their
+        charges and bad lines, with the export as ``source_id``, to store and to tally them.
+        """
         recorded = self._recorded_answers(days)
         answers = {
             month: list(self.policy.attempts(recorded[month_start(month.first)]))
             for month in days.months()
         }
-        asked = {
-            answer.export_id: month
-            for month, tried in answers.items()
-            for answer in tried
-            if answer.status == HTTPStatus.OK
-        }
-        return Request(self.policy, answers, parse_exports(asked, self.lines))
+        tallies: dict[int, Tally] = {}
+        while asked := dict(_next_exports(answers, tallies)):
+            tallies |= {**dict.fromkeys(asked, Tally()), **land(parse_exports(asked, self.lines))}
+        return [self.policy.settle(month, tried, tallies) for month, tried in answers.items()]
 
     def _recorded_answers(self, days: DateRange) -> dict[date, dict[int, Answer]]:
         """The few attempts made for each month of the range."""
@@ -188,6 +175,17 @@ def sound_exports(months: Iterable[MonthFetch]) -> list[int]:
     return [month.export_id for month in months if month.outcome is FetchOutcome.OK]
 
 
+def _next_exports(
+    answers: Mapping[DateRange, list[Answer]], tallies: Mapping[int, Tally]
+) -> Iterator[tuple[int, DateRange]]:
+    """Each month's first export that is not known to be bad, unless it is known to be sound."""
+    for month, tried in answers.items():
+        exports = (answer.export_id for answer in tried if answer.status == HTTPStatus.OK)
+        hopeful = next((e for e in exports if not tallies.get(e, Tally()).bad_lines), None)
+        if hopeful is not None and hopeful not in tallies:
+            yield hopeful, month
+
+
 def _was_asked_for(asked: Mapping[int, DateRange]) -> Column:
     wanted = F.lit(False)
     for export_id, days in asked.items():

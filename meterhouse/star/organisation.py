@@ -47,7 +47,7 @@ def name_sightings(charges: DataFrame) -> DataFrame:
         f"'{level.name}', cast({level.id_column} AS string), {level.name_column}"
         for level in ORG_LEVELS
     )
-    return _last_seen(charges, *ORG_IDS, *ORG_NAMES).selectExpr(
+    return last_seen(charges, *ORG_IDS, *ORG_NAMES).selectExpr(
         f"stack({len(ORG_LEVELS)}, {levels}) AS (org_level, org_id, name)", "usage_date"
     )
 
@@ -88,7 +88,7 @@ def org_dimension(records: DataFrame) -> DataFrame:
 
     A subscription that moved appears under each of its accounts. The records are scanned once.
     """
-    seen = checkpoint(_last_seen(records, *ORG_IDS, *ORG_NAMES, "resource_group"))
+    seen = checkpoint(last_seen(records, *ORG_IDS, *ORG_NAMES, "resource_group"))
     names = run_together(
         records.sparkSession,
         lambda level: Lookup(current_names(seen, level), level.id_column),
@@ -122,14 +122,15 @@ def ownership_history(records: DataFrame) -> DataFrame:
     )
 
 
-def _last_seen(rows: DataFrame, *columns: str) -> DataFrame:
+def last_seen(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, each with the latest ``usage_date`` that it has."""
     return rows.groupBy(*columns).agg(F.max("usage_date").alias("usage_date"))
 
 
 def _names(rows: DataFrame, name: str, *key: str) -> DataFrame:
     """One row per key and folded name. The rows are reduced before any text is folded."""
     return (
-        _last_seen(rows, *key, name)
+        last_seen(rows, *key, name)
         .groupBy(*key, fold(name).alias("name_folded"))
         .agg(F.min(name).alias("spelling"), F.max("usage_date").alias("last_seen"))
     )

@@ -14,7 +14,7 @@ from meterhouse.star import organisation, tables
 from meterhouse.star.audit import StarAudit
 from meterhouse.star.org_changes import merge_org_dimension
 from meterhouse.star.organisation import ORG_IDS, ORG_NAMES
-from meterhouse.star.refresh import Star
+from meterhouse.star.refresh import STAR_SCHEMAS, Star
 from meterhouse.star.sql_views import RESOURCE_COST_BY_TEAM, create_sql_objects
 from meterhouse.warehouse.queries import COMMITTED_DAYS
 
@@ -79,7 +79,7 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     source = BillingTables(spark, data_dir)
     star = Star(spark, new_folder(spark, "star"))
     star.refresh(source.records, source.tags)
-    star.create_views()
+    star.create_views(STAR_SCHEMAS)
     audit = StarAudit(star)
     audit.report(f"{star.folder}/audit")
     return audit.reach()

@@ -1,16 +1,27 @@
-"""The written star, and how it follows the store."""
+"""The written star, and how it follows the store.
+
+The fact and the bridge lie in a folder per month. The dimensions are mined from *sightings*: each
+spelling of a member with the last day on which a month saw it. A refresh thus reads and rewrites
+only the months that changed, even if they took away the last sighting of a name or a member.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterhouse.dates import ALL_TIME, DateRange, within
 from meterhouse.functions.calendar import month_of
+from meterhouse.functions.keys import meter_split
+from meterhouse.operators.frames import join_by_record, union_all
 from meterhouse.runtime.session import run_together
-from meterhouse.star.organisation import org_dimension
+from meterhouse.star.organisation import ORG_IDS, ORG_NAMES, last_seen, org_dimension
 from meterhouse.star.tables import (
+    METER_NAMES,
     date_dimension,
     location_dimension,
     meter_dimension,
@@ -18,6 +29,7 @@ from meterhouse.star.tables import (
     tag_dimension,
     usage_fact,
 )
+from meterhouse.warehouse.dated_tables import by_month
 from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore
 from meterhouse.warehouse.table_set import PART, Folders, TableSet, part_of
 
@@ -50,69 +62,125 @@ STAR_SCHEMAS = {
     ),
 }
 
-# The stored table that each table of the star is derived from, and how.
-_DERIVATIONS = {
-    "fact_usage": (RECORDS, usage_fact),
-    "bridge_tag": (TAGS, tag_bridge),
-    "dim_date": (RECORDS, date_dimension),
-    "dim_location": (RECORDS, location_dimension),
-    "dim_meter": (RECORDS, meter_dimension),
-    "dim_org": (RECORDS, org_dimension),
-    "dim_tag": (TAGS, tag_dimension),
+FACT, BRIDGE = "fact_usage", "bridge_tag"
+
+# Each dimension's stored table, the columns of it that make a member, and how it is mined.
+_DIMENSIONS = {
+    "dim_date": (RECORDS, (), date_dimension),
+    "dim_location": (RECORDS, ("usage_location",), location_dimension),
+    "dim_meter": (RECORDS, METER_NAMES, meter_dimension),
+    "dim_org": (RECORDS, (*ORG_IDS, *ORG_NAMES, "resource_group"), org_dimension),
+    "dim_tag": (TAGS, ("tag_name", "tag_value"), tag_dimension),
 }
-_ROW_BY_ROW = ("fact_usage", "bridge_tag")
-_DERIVED_FROM = "derived_from"
+# Written for the reporting model, and not part of the tables that ``read`` gives.
+_HIDDEN_COLUMNS = {FACT: ("meter_split", "bigint"), BRIDGE: ("usage_date", "date")}
+_SIGHTINGS = "sightings"
+_SIGHTINGS_SCHEMA = (
+    "usage_date date, usage_location string, meter_category string, meter_subcategory string,"
+    " meter_name string, department_id bigint, account_id bigint, subscription_guid string,"
+    " department_name string, account_name string, subscription_name string,"
+    " resource_group string, tag_name string, tag_value string"
+)
+_DERIVED_FROM = "stored_months"
 
 
 class Star(TableSet):
     """The seven reporting tables in a folder. Readers see all of a new version or none of it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, STAR_SCHEMAS)
+        widened = {
+            table: f"{STAR_SCHEMAS[table]}, {name} {sql_type}"
+            for table, (name, sql_type) in _HIDDEN_COLUMNS.items()
+        }
+        super().__init__(spark, folder, {**STAR_SCHEMAS, **widened, _SIGHTINGS: _SIGHTINGS_SCHEMA})
+
+    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table with the columns that ``STAR_SCHEMAS`` gives it."""
+        rows = super().read(table, folders)
+        return rows.drop(_HIDDEN_COLUMNS[table][0]) if table in _HIDDEN_COLUMNS else rows
+
+    def read_days(self, table: str, days: DateRange = ALL_TIME) -> DataFrame:
+        """Some days of the fact or the bridge, hidden columns included. Other months stay shut."""
+        folders = [f for f in self.folders(table) if days.overlaps(_month(part_of(f)))]
+        return super().read(table, folders).where(days.holds())
 
     def refresh(self, records: DataFrame, tags: DataFrame) -> None:
-        """Rebuild all tables from the whole history, reusing nothing."""
-        sources = {RECORDS: records, TAGS: tags}
-        self._publish_all(lambda table: self._rebuild(table, sources), derived_from={})
+        """Rebuild all tables from a whole history that is not in a store."""
+        dated = join_by_record(tags.drop("usage_date"), records.select("record_id", "usage_date"))
+        self._rebuild(records, dated, kept_months=(), derived_from={}, is_by_month=False)
 
-    def refresh_from(self, store: UsageStore) -> None:
-        """Reach the same contents as ``refresh``, without rewriting months that did not change.
+    def refresh_from(self, store: UsageStore, *, reuse: bool = True) -> None:
+        """Reach the contents of a rebuild, without opening the months that did not change.
 
-        The fact and the bridge are nearly all of the star, and each of their months follows from
-        the same month of the store. The dimensions are always rebuilt, because a restatement can
-        take away the last sighting of a name or a member.
+        A stored folder never changes, so a month with the same folders has the same rows.
         """
-        sources = {RECORDS: store.records(), TAGS: store.tags()}
-        stored = {
-            source: {str(month): folders for month, folders in store.months(source).items()}
-            for source in sources
-        }
-
-        def bring_up_to_date(table: str) -> list[str]:
-            if table in _ROW_BY_ROW:
-                return self._rebuild_changed_months(table, store, stored)
-            return self._rebuild(table, sources)
-
-        self._publish_all(bring_up_to_date, derived_from=stored)
-
-    def _rebuild(self, table: str, sources: Mapping[str, DataFrame]) -> list[str]:
-        source, derive = _DERIVATIONS[table]
-        return self.write(table, derive(sources[source]))
-
-    def _rebuild_changed_months(
-        self, table: str, store: UsageStore, stored: Mapping[str, Folders]
-    ) -> list[str]:
-        """A stored folder never changes, so a month with the same folders has the same rows."""
-        source, derive = _DERIVATIONS[table]
-        before = self.version.notes.get(_DERIVED_FROM, {}).get(source, {})
-        same = {month for month, folders in stored[source].items() if before.get(month) == folders}
-        changed = [f for month in stored[source].keys() - same for f in stored[source][month]]
-        rows = derive(store.read(source, changed), month_of("usage_date").alias(PART))
-        return [f for f in self.folders(table) if part_of(f) in same] + self.write(table, rows)
-
-    def _publish_all(
-        self, build: Callable[[str], list[str]], derived_from: Mapping[str, Folders]
+        records, tags = store.months(RECORDS), store.months(TAGS)
+        stored = {str(m): records.get(m, []) + tags.get(m, []) for m in {*records, *tags}}
+        before = self.version.notes.get(_DERIVED_FROM, {}) if reuse else {}
+        same = {month for month, folders in stored.items() if before.get(month) == folders}
+        changed = [_month(month) for month in stored.keys() - same]
+        self._rebuild(
+            store.read_days(RECORDS, *changed), store.read_days(TAGS, *changed), same, stored
+        )
+
+    def _rebuild(
+        self,
+        records: DataFrame,
+        tags: DataFrame,
+        kept_months: Collection[str],
+        derived_from: Folders,
+        is_by_month: bool = True,
     ) -> None:
-        folders = run_together(self.spark, build, STAR_SCHEMAS)
-        self.publish(dict(zip(STAR_SCHEMAS, folders, strict=True)), {_DERIVED_FROM: derived_from})
+        """Publish the star of the given rows and of what it holds for the kept months."""
+
+        def monthly(table: str, rows: DataFrame) -> list[str]:
+            rows = rows if is_by_month else by_month(rows)
+            return self.write(table, rows.withColumn(PART, month_of("usage_date")))
+
+        def fact() -> Folders:
+            split = meter_split(*METER_NAMES[:2]).alias("meter_split")
+            return {FACT: monthly(FACT, usage_fact(records, split))}
+
+        def record_dimensions() -> Folders:
+            return self._dimensions(RECORDS, records, kept_months)
+
+        def tag_tables() -> Folders:
+            bridge = monthly(BRIDGE, tag_bridge(tags, F.col("usage_date")))
+            visible = TableSet.read(self, BRIDGE, bridge)
+            return {BRIDGE: bridge, **self._dimensions(TAGS, visible, kept_months)}
+
+        folders = {
+            table: [folder for folder in self.folders(table) if part_of(folder) in kept_months]
+            for table in self.schemas
+        }
+        for built in run_together(self.spark, lambda f: f(), [fact, record_dimensions, tag_tables]):
+            for table, written in built.items():
+                folders[table] += written
+        self.publish(folders, {_DERIVED_FROM: derived_from})
         logger.info("refreshed the star in %s", self.folder)
+
+    def _dimensions(self, source: str, rows: DataFrame, kept_months: Collection[str]) -> Folders:
+        """Write the sightings of a stored table's dimensions, and then the dimensions."""
+        rows = rows.withColumn("usage_month", month_of("usage_date"))
+        tables = [table for table, (stored, *_) in _DIMENSIONS.items() if stored == source]
+
+        def sightings_of(table: str, folders: Sequence[str]) -> DataFrame:
+            return self.read(_SIGHTINGS, [f for f in folders if part_of(f) == table])
+
+        def updated(table: str) -> DataFrame:
+            columns = _DIMENSIONS[table][1]
+            days = rows.select("usage_date").distinct()
+            new = last_seen(rows, "usage_month", *columns) if columns else days
+            kept = sightings_of(table, self.folders(_SIGHTINGS))
+            kept = kept.where(within(map(_month, kept_months)))
+            return union_all([kept, new]).withColumn(PART, F.lit(table))
+
+        seen = self.write(_SIGHTINGS, union_all(map(updated, tables)))
+        mined = run_together(
+            self.spark, lambda t: self.write(t, _DIMENSIONS[t][2](sightings_of(t, seen))), tables
+        )
+        return {_SIGHTINGS: seen, **dict(zip(tables, mined, strict=True))}
+
+
+def _month(first_day: str) -> DateRange:
+    return DateRange.month_of(date.fromisoformat(first_day))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.selection import latest
 from meterhouse.functions.text import fold, resource_name
+from meterhouse.operators.lookup import Lookup
 from meterhouse.operators.resources import resource_records
 from meterhouse.star.organisation import name_sightings
 from meterhouse.streaming.job import FeedJob
+from meterhouse.warehouse.compaction import merge_appended
 from meterhouse.warehouse.table_set import Notes, TableSet
 
 _NAMES = "current_names"
@@ -66,9 +68,14 @@ class NewResources(FeedJob):
     def apply(self, rows: DataFrame, notes: Notes) -> None:
         """Append the resources in the rows that are neither known nor announced."""
         seen = self.tables.read(_KNOWN).union(self.announced().select(*_RESOURCE))
-        new = _resources(rows).join(seen, _RESOURCE, "left_anti")
+        arrived = Lookup(_resources(rows), *_RESOURCE)
+        if arrived.is_small:
+            # Only the seen resources that this micro-batch names go on to the shuffle.
+            seen = arrived.join(seen, spread_by="instance_id", how="left_semi")
+        new = arrived.table.join(seen, _RESOURCE, "left_anti")
         named = new.withColumn("resource_name", resource_name("instance_id"))
         self.tables.append({_ANNOUNCED: named}, notes)
+        merge_appended(self.tables)
 
     def announced(self) -> DataFrame:
         """All announcements so far."""

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange
+from meterhouse.runtime.session import small_table
 from meterhouse.sources.billing_service import Tally, parse_exports
 from meterhouse.sources.export_files import id_in_path, read_export_files
 from meterhouse.streaming.job import StreamJob
+from meterhouse.warehouse.stage import Landing
 from meterhouse.warehouse.store import UsageStore
-from meterhouse.warehouse.table_set import Notes
+from meterhouse.warehouse.table_set import Notes, TableSet
 
 logger = logging.getLogger(__name__)
 
 _HELD_ATTEMPTS = "export_attempts"
+_UNLISTED, _UNLISTED_SCHEMA = "unlisted_exports", "export_id bigint, folder string"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,27 +31,67 @@ class ExportWatcher(StreamJob):
     An export lands as a complete folder ``export_id=N``, moved into the inbox in one step. It is
     usable if it is listed with status 200, has no bad line and has a charge in its month. The
     stream only says which exports have landed; each is then read and judged whole.
+
+    ``read_listing`` is asked anew in every micro-batch. An export that has landed but is not listed
+    yet waits in a table, across restarts, until it is.
     """
 
     tables: UsageStore
 
-    def __init__(self, exports: DataFrame, store_folder: str) -> None:
-        super().__init__(UsageStore(exports.sparkSession, store_folder))
-        self._exports = exports
+    def __init__(
+        self, spark: SparkSession, read_listing: Callable[[], DataFrame], store_folder: str
+    ) -> None:
+        super().__init__(UsageStore(spark, store_folder))
+        self._read_listing = read_listing
+        self._waiting = TableSet(spark, self.tables.path("waiting"), {_UNLISTED: _UNLISTED_SCHEMA})
 
     def watch(self, inbox: str) -> DataFrame:
-        """The ``path`` of each file that lands. No content is read here."""
-        reader = self.tables.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.load(inbox, recursiveFileLookup=True).select("path")
+        """The ``path`` of each file that lands. No content is read here.
+
+        A null path joins them at every trigger, since the listing may change while no file lands.
+        """
+        spark = self.tables.spark
+        files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        paths = files.load(inbox, recursiveFileLookup=True).select("path")
+        return paths.union(ticks.selectExpr("string(NULL)"))
 
     def apply(self, rows: DataFrame, notes: Notes) -> None:
-        """Stage the exports that the files belong to, and commit the best one of each month."""
+        """Judge the exports that are both there and listed, and let the unlisted ones wait."""
+        self._waiting.reload()
+        exports = self._landed_exports(rows)
+        unlisted = [export for export in exports if export.attempt is None]
+        # Newcomers are noted before the commit and others struck off after it: a stop loses none.
+        noted = [export for export in exports if export.was_waiting or export.attempt is None]
+        if not all(export.was_waiting for export in unlisted):
+            self._keep_waiting(noted)
+        self._restate([export for export in exports if export.http_status == HTTPStatus.OK], notes)
+        if noted != unlisted:
+            self._keep_waiting(unlisted)
+
+    def _landed_exports(self, files: DataFrame) -> list[Row]:
+        """One row per export that waits or is among the files, with its listing if it has one."""
+        landed = files.select(
+            id_in_path(F.col("path"), "export_id").alias("export_id"),
+            F.regexp_extract("path", "^(.*/export_id=[^/]+)/", 1).alias("folder"),
+            F.lit(False).alias("was_waiting"),
+        )
+        return (
+            landed.union(self._waiting.read(_UNLISTED).withColumn("was_waiting", F.lit(True)))
+            .where("export_id IS NOT NULL")
+            .groupBy("export_id", "folder")
+            .agg(F.bool_or("was_waiting").alias("was_waiting"))
+            .join(self._read_listing(), "export_id", "left")
+            .collect()
+        )
+
+    def _keep_waiting(self, exports: list[Row]) -> None:
+        rows = [(export.export_id, export.folder) for export in exports]
+        self._waiting.overwrite({_UNLISTED: small_table(self.tables.spark, rows, _UNLISTED_SCHEMA)})
+
+    def _restate(self, exports: list[Row], notes: Notes) -> None:
         held = self.tables.version.notes.get(_HELD_ATTEMPTS, {})
-        candidates = [
-            export
-            for export in self._listed_exports(rows)
-            if export.attempt > held.get(str(export.billing_month), 0)
-        ]
+        candidates = [e for e in exports if e.attempt > held.get(str(e.billing_month), 0)]
         best = self._stage_best(candidates) if candidates else []
         if best:
             attempts = {str(export.billing_month): export.attempt for export in best}
@@ -56,28 +101,20 @@ class ExportWatcher(StreamJob):
                 notes={**notes, _HELD_ATTEMPTS: {**held, **attempts}},
             )
 
-    def _listed_exports(self, files: DataFrame) -> list[Row]:
-        """One row per export with status 200 among the files, with its ``folder``."""
-        landed = files.select(
-            id_in_path(F.col("path"), "export_id").alias("export_id"),
-            F.regexp_extract("path", "^(.*/export_id=[^/]+)/", 1).alias("folder"),
-        )
-        answered = self._exports.where("http_status = 200")
-        return landed.distinct().join(answered, "export_id").collect()
-
     def _stage_best(self, candidates: list[Row]) -> list[Row]:
         stage = self.tables.stage
         stage.reset()
         body, heads = read_export_files(stage.spark, *(export.folder for export in candidates))
         months = {e.export_id: DateRange.month_of(e.billing_month) for e in candidates}
-        landing = stage.land(parse_exports(months, body, heads))
+        landing = Landing(stage)
+        tallies = landing.add(parse_exports(months, body, heads))
 
         best = {}
         for export in sorted(candidates, key=lambda export: export.attempt):
-            tally = landing.tallies.get(export.export_id, Tally())
+            tally = tallies.get(export.export_id, Tally())
             if tally.bad_lines:
                 logger.warning("refused %s for %d bad lines", export.folder, tally.bad_lines)
             elif tally.charges:
                 best[export.billing_month] = export
-        stage.accept(landing, (export.export_id for export in best.values()))
+        stage.extend(landing.accepting(export.export_id for export in best.values()))
         return list(best.values())

@@ -19,7 +19,9 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the stored history from CSV exports as they land, and total it by day and source."""
     tables = BillingTables(spark, data_dir)
     folder = store_with_history(tables).folder
-    watcher = replay_exports(tables.export_lines, lambda: ExportWatcher(tables.exports, folder))
+    watcher = replay_exports(
+        tables.export_lines, lambda: ExportWatcher(spark, lambda: tables.exports, folder)
+    )
     export_id = F.col("source_id").alias("export_id")
     return watcher.tables.totals("usage_date", "subscription_guid", export_id)
 

@@ -2,7 +2,8 @@
 
 Totals are kept per day with the batch that supplied them. A batch takes over its days as soon as
 any of its rows in range has arrived, and it never gives them back to an earlier one. Superseded
-totals can thus be dropped for good, and late rows of a superseded batch are ignored.
+totals can thus be dropped for good, and late rows of a superseded batch are ignored. All that is
+remembered of the batches is the owner of each day.
 """
 
 from __future__ import annotations
@@ -10,23 +11,25 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterhouse.dates import DateRange
+from meterhouse.dates import DateRange, merge_ranges
 from meterhouse.functions.calendar import month_of
 from meterhouse.functions.tags import is_visible
 from meterhouse.functions.text import fold
 from meterhouse.operators.cleanse import parse_tags
-from meterhouse.operators.restatement import BatchRanges, day_owners, days_of, owned_rows
+from meterhouse.operators.restatement import BatchRanges, batch_days, owned_rows
 from meterhouse.runtime.scratch import checkpoint
+from meterhouse.runtime.session import small_table
 from meterhouse.streaming.job import FeedJob
 from meterhouse.warehouse.dated_tables import DatedTables
 from meterhouse.warehouse.table_set import Notes
 
 _DAILY = "daily_totals"
 _MONTHLY = "monthly_totals"
-_DELIVERED = "delivered_batches"
+_OWNERS = "day_owners"
+_OWNERS_SCHEMA = "usage_date date, fetched_at timestamp_ntz, batch_id bigint"
 _SUMS = ("records", "cost", "quantity")
 
 
@@ -36,32 +39,44 @@ class RestatedTotals(FeedJob):
     tables: DatedTables
 
     def __init__(self, batches: DataFrame, folder: str, schemas: Mapping[str, str]) -> None:
+        schemas = {**schemas, _OWNERS: _OWNERS_SCHEMA}
         super().__init__(DatedTables(batches.sparkSession, folder, schemas))
-        self._batches = batches
+        self._batches, self._ranges = batches, BatchRanges(batches)
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
         """Reduce feed rows to daily totals, leaving at least one row for each batch among them."""
 
-    def save(self, days: list[DateRange], totals: DataFrame, notes: Notes) -> None:
-        """Publish the new totals of the days."""
-        self.tables.replace_days(days, {_DAILY: totals}, notes)
+    def tables_of(self, totals: DataFrame) -> dict[str, DataFrame]:
+        """The rows that the new daily totals give each table."""
+        return {_DAILY: totals}
 
     def days_to_redo(self, changed: list[DateRange]) -> list[DateRange]:
-        """The days whose totals ``save`` needs when the given days change."""
+        """The days whose totals ``tables_of`` needs when the given days change."""
         return changed
 
     def apply(self, rows: DataFrame, notes: Notes) -> None:
         """Add the rows to the days that their batches own, and withdraw what they supersede."""
-        arrived = checkpoint(self.summarize(BatchRanges(self._batches).keep(rows)))
-        arrived_batches = [batch for (batch,) in arrived.select("batch_id").distinct().collect()]
-        delivered = sorted({*self.tables.version.notes.get(_DELIVERED, []), *arrived_batches})
-
-        batch_id = F.col("batch_id")
-        owners = day_owners(self._batches.where(batch_id.isin(delivered)))
-        days = self.days_to_redo(days_of(owners.where(batch_id.isin(arrived_batches))))
+        arrived = checkpoint(self.summarize(self._ranges.keep(rows)))
+        calendar = self._owners_after(arrived)
+        owners = small_table(self.tables.spark, (day[:-1] for day in calendar), _OWNERS_SCHEMA)
+        changed = (DateRange(day.usage_date, day.usage_date) for day in calendar if day.has_arrived)
+        days = self.days_to_redo(merge_ranges(changed))
         counting = owned_rows(self.tables.read_days(_DAILY, *days).unionByName(arrived), owners)
-        self.save(days, _added_up(counting), {**notes, _DELIVERED: delivered})
+        written = {**self.tables_of(_added_up(counting)), _OWNERS: owners.coalesce(1)}
+        self.tables.replace_days(days, written, notes)
+
+    def _owners_after(self, arrived: DataFrame) -> list[Row]:
+        """One row per calendar day: its owner, and whether that batch ``has_arrived`` just now."""
+        claims = batch_days(self._batches.join(arrived.select("batch_id").distinct(), "batch_id"))
+        held = self.tables.read(_OWNERS).withColumn("has_arrived", F.lit(False))
+        return (
+            held.unionByName(claims.withColumn("has_arrived", F.lit(True)))
+            .groupBy("usage_date")
+            .agg(F.max(F.struct("fetched_at", "batch_id", "has_arrived")).alias("owner"))
+            .select("usage_date", "owner.*")
+            .collect()
+        )
 
 
 class SubscriptionCost(RestatedTotals):
@@ -118,12 +133,12 @@ class TagCost(RestatedTotals):
         """Whole months, since a month is added up again from all its days."""
         return [DateRange.month_of(part.first) for days in changed for part in days.months()]
 
-    def save(self, days: list[DateRange], totals: DataFrame, notes: Notes) -> None:
-        """Publish the daily totals together with their months, which are dated on the first."""
+    def tables_of(self, totals: DataFrame) -> dict[str, DataFrame]:
+        """The daily totals together with their months, which are dated on the first."""
         totals = checkpoint(totals)
         tagged = totals.where("tag_name IS NOT NULL").drop("batch_id")
         months = _added_up(tagged.withColumn("usage_date", month_of("usage_date")))
-        self.tables.replace_days(days, {_DAILY: totals, _MONTHLY: months}, notes)
+        return {_DAILY: totals, _MONTHLY: months}
 
     def current(self) -> DataFrame:
         """The monthly totals as of the last micro-batch."""

@@ -11,6 +11,7 @@ from meterhouse.operators.frames import union_all
 from meterhouse.operators.restatement import BatchRanges
 from meterhouse.schema import CHARGE_COLUMNS, CHARGE_FIELDS, FEED_PRECISION, ddl
 from meterhouse.streaming.job import FeedJob
+from meterhouse.warehouse.compaction import merge_appended
 from meterhouse.warehouse.stage import STAGED_CHARGES, STAGED_SCHEMA, with_record_ids
 from meterhouse.warehouse.table_set import TABLE, Notes, TableSet
 
@@ -34,11 +35,11 @@ class FeedValidation(FeedJob):
 
     def __init__(self, batches: DataFrame, folder: str) -> None:
         super().__init__(TableSet(batches.sparkSession, folder, _SCHEMAS))
-        self._batches = batches
+        self._ranges = BatchRanges(batches)
 
     def apply(self, rows: DataFrame, notes: Notes) -> None:
         """Screen the rows once, and append them to the three tables in one write."""
-        routed = screen(BatchRanges(self._batches).mark(rows)).selectExpr(
+        routed = screen(self._ranges.mark(rows)).selectExpr(
             "*",
             "batch_id AS source_id",
             "cost AS skipped_cost",
@@ -48,6 +49,7 @@ class FeedValidation(FeedJob):
             f" ELSE '{QUARANTINED}' END AS {TABLE}",
         )
         self.tables.extend(self.tables.write_routed(with_record_ids(routed)), notes)
+        merge_appended(self.tables)
 
     def routes(self) -> DataFrame:
         """The ``row_count`` and ``cost`` per batch and route, from the written tables."""

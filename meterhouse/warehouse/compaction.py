@@ -16,11 +16,12 @@ from meterhouse.dates import DateRange
 from meterhouse.runtime.session import run_together, small_table
 from meterhouse.warehouse.dated_tables import days_in
 from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore
-from meterhouse.warehouse.table_set import PART
+from meterhouse.warehouse.table_set import PART, TableSet
 
 logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+APPENDED_FOLDERS = 8
 
 # Fragmentation, in percent, above which a month is reorganized or rebuilt.
 REORGANIZE_ABOVE = 5
@@ -88,6 +89,23 @@ def compact(store: UsageStore, target_bytes: int = TARGET_FILE_BYTES) -> list[Co
     return report
 
 
+def merge_appended(tables: TableSet, above: int = APPENDED_FOLDERS) -> None:
+    """Merge the newest folders of each table that has many, as appending leaves them.
+
+    A folder is taken in only if those after it are as large together. So a row is rewritten a
+    logarithmic number of times, and a table keeps about as few folders.
+    """
+    for table in tables.schemas:
+        folders = tables.folders(table)
+        if len(folders) <= above:
+            continue
+        sizes = [tables.files.size(tables.path(folder)).bytes for folder in folders]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+        if first is not None:
+            merged = tables.write(table, tables.read(table, folders[first:]).hint("rebalance"))
+            tables.publish({table: folders[:first] + merged})
+
+
 def compaction_report(store: UsageStore, months: list[CompactedMonth]) -> DataFrame:
     """What was done to each month, with the ``row_count`` and ``cost`` that it holds now."""
     actions = small_table(

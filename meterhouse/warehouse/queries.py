@@ -6,14 +6,18 @@ returns what it reads back from there.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.money import or_zero
 from meterhouse.operators.frames import join_by_record
-from meterhouse.runtime.scratch import new_folder
+from meterhouse.runtime.scratch import checkpoint, new_folder
 from meterhouse.sources.tables import BillingTables
+from meterhouse.star.refresh import Star
+from meterhouse.warehouse.retention import holdings, reclaim
 from meterhouse.warehouse.stage import from_tag_arrays
 from meterhouse.warehouse.store import UsageStore
 
@@ -81,3 +85,20 @@ def purge_date_range(
         F.expr("coalesce(after.tag_rows, 0)").alias("tags_left"),
         or_zero("after.cost").alias("cost_left"),
     )
+
+
+def reclaim_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit, purge and refresh, free what that retired, and count the rows held on storage."""
+    tables = BillingTables(spark, data_dir)
+    store, star = store_with_history(tables), Star(spark, new_folder(spark, "star"))
+    star.refresh_from(store)
+    store.stage.add(from_tag_arrays(tables.stage))
+    store.commit([COMMITTED_DAYS], f"commit {COMMITTED_DAYS}")
+    store.stage.reset()
+    store.purge(PURGED_DAYS)
+    star.refresh_from(store)
+
+    before = checkpoint(holdings(store, star).selectExpr("table_name", "held AS held_before"))
+    reclaim(spark, store.folder, star.folder, age=timedelta())
+    after = holdings(store, star).join(before, "table_name")
+    return after.selectExpr("table_name", "live_rows", "cost", "held_before", "held AS held_after")

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange
 from meterhouse.functions.tags import array_entries
+from meterhouse.operators.lookup import Lookup
 from meterhouse.schema import RECORD_FIELDS, TAG_ENTRIES_TYPE, ddl
 from meterhouse.sources.billing_service import Tally, tally_sources
 from meterhouse.warehouse.table_set import PART, TABLE, Folders, TableSet, part_of
@@ -29,13 +29,6 @@ _SCHEMAS = {
 }
 
 
-class Landing(NamedTuple):
-    """Parsed lines that lie in the stage's folder but are not part of the stage yet."""
-
-    folders: Folders
-    tallies: dict[int, Tally]
-
-
 class Stage(TableSet):
     """Charges with their ``tag_entries`` and the ``source_id`` of their export, file or batch.
 
@@ -63,38 +56,67 @@ class Stage(TableSet):
         """Append charges that are known to be fit."""
         self.append({STAGED_CHARGES: with_record_ids(charges)})
 
-    def land(self, parsed: DataFrame) -> Landing:
-        """Write parsed CSV lines by source, so that each is parsed once and judged afterwards."""
-        route = F.when(F.isnull("reason"), STAGED_CHARGES).otherwise(BAD_LINES)
-        folders = self.write_routed(
-            with_record_ids(parsed).withColumns({TABLE: route, PART: F.col("source_id")})
-        )
-        good = self.read(STAGED_CHARGES, folders[STAGED_CHARGES]).select("source_id")
-        bad = self.read(BAD_LINES, folders[BAD_LINES]).select("source_id", "reason")
-        return Landing(folders, tally_sources(bad.unionByName(good, allowMissingColumns=True)))
-
-    def accept(self, landing: Landing, sources: Iterable[int]) -> None:
-        """Append the charges of the given sources of a landing, without copying them."""
-        sources = set(sources)
-        unsound = sorted(s for s in sources if landing.tallies.get(s, Tally()).bad_lines)
-        if unsound:
-            raise ValueError(f"sources with bad lines cannot be staged: {unsound}")
-        accepted = [f for f in landing.folders[STAGED_CHARGES] if int(part_of(f)) in sources]
-        self.extend({**landing.folders, STAGED_CHARGES: accepted})
-
-    def rewind(self, days: DateRange) -> date:
-        """Drop the last staged day of a stopped load, and return it as the day to resume from.
-
-        A download arrives in date order, so only its last day can be incomplete. Charges outside
-        ``days`` are dropped as well, and with nothing staged the load resumes from the start.
+    def add_sound(self, parsed: DataFrame) -> None:
+        """Append the charges of every ``source_id`` without a bad line, and keep the bad lines.
+
+        There may be any number of sources. If all are sound, the charges are written only once.
+        """
+        folders = dict(self.write_routed(_routed(parsed)))
+        if folders[BAD_LINES]:
+            refused = self.read(BAD_LINES, folders[BAD_LINES]).select("source_id").distinct()
+            charges = self.read(STAGED_CHARGES, folders[STAGED_CHARGES])
+            sound = Lookup(refused, "source_id").join(
+                charges, spread_by="record_id", how="left_anti"
+            )
+            folders[STAGED_CHARGES] = self.write(STAGED_CHARGES, sound)
+        self.extend(folders)
+
+    def resume_date(self, days: DateRange) -> date:
+        """The last staged day of a stopped load of ``days``, or the first if nothing is staged.
+
+        A download arrives in date order, so only its last day can be incomplete.
+        """
+        return self.charges().where(days.holds()).agg(F.max("usage_date")).first()[0] or days.first
+
+    def rewind(self, days: DateRange, refetched: Folders | None = None) -> date:
+        """Replace the charges from the ``resume_date`` on by the refetched ones, in a single step.
+
+        Charges outside ``days`` are dropped as well. Returns the resume date.
         """
-        staged = self.charges().where(days.holds())
-        resume_date = staged.agg(F.max("usage_date")).first()[0] or days.first
-        self.overwrite({STAGED_CHARGES: staged.where(F.col("usage_date") < resume_date)})
-        logger.info("rewound the stage of %s: resuming from %s", days, resume_date)
+        resume_date = self.resume_date(days)
+        kept = self.charges().where(days.holds() & (F.col("usage_date") < resume_date))
+        written = self.write(STAGED_CHARGES, kept)
+        held = {STAGED_CHARGES: written, BAD_LINES: self.folders(BAD_LINES)}
+        self.publish({table: held[table] + (refetched or {}).get(table, []) for table in held})
+        logger.info("rewound the stage of %s: resumed from %s", days, resume_date)
         return resume_date
 
 
+class Landing:
+    """Parsed exports that lie in a stage's folder, each in its own, but are not staged yet."""
+
+    def __init__(self, stage: Stage) -> None:
+        self._stage = stage
+        self._folders: dict[str, list[str]] = {STAGED_CHARGES: [], BAD_LINES: []}
+
+    def add(self, parsed: DataFrame) -> dict[int, Tally]:
+        """Write the lines of a few exports, so that each is parsed once, and tally them."""
+        folders = self._stage.write_routed(_routed(parsed).withColumn(PART, F.col("source_id")))
+        for table, written in folders.items():
+            self._folders[table] += written
+        good = self._stage.read(STAGED_CHARGES, folders[STAGED_CHARGES]).select("source_id")
+        bad = self._stage.read(BAD_LINES, folders[BAD_LINES]).select("source_id", "reason")
+        return tally_sources(bad.unionByName(good, allowMissingColumns=True))
+
+    def accepting(self, exports: Iterable[int]) -> Folders:
+        """The folders that stage the given exports, without copying them, and all bad lines."""
+        parts = set(map(str, exports))
+        if unsound := parts & set(map(part_of, self._folders[BAD_LINES])):
+            raise ValueError(f"exports with bad lines cannot be staged: {sorted(unsound)}")
+        accepted = [f for f in self._folders[STAGED_CHARGES] if part_of(f) in parts]
+        return {**self._folders, STAGED_CHARGES: accepted}
+
+
 def with_record_ids(charges: DataFrame) -> DataFrame:
     """Give each charge a new ``record_id``, equal charges included. Write the result at once."""
     return charges.withColumn("record_id", F.expr("upper(uuid())"))
@@ -110,3 +132,8 @@ def from_tag_arrays(charges: DataFrame) -> DataFrame:
     return charges.withColumns(
         {"tag_entries": F.coalesce(array_entries(text), unreadable), "source_id": F.lit(None)}
     )
+
+
+def _routed(parsed: DataFrame) -> DataFrame:
+    route = F.when(F.isnull("reason"), STAGED_CHARGES).otherwise(BAD_LINES)
+    return with_record_ids(parsed).withColumn(TABLE, route)

@@ -7,18 +7,19 @@ file then names the folders that count::
     <folder>/data/<write>/table=<name>/part=<label>/*.parquet
     <folder>/versions/00000007.json
 
-A stopped job leaves the last version whole, and a frame that was read earlier stays valid. Nothing
-is ever deleted: ``retired_folders`` tells a retention policy what may go. There is one writer at a
+A stopped job leaves the last version whole, and a frame that was read earlier stays valid. No
+change deletes anything: ``retired_folders`` tells retention what may go. There is one writer at a
 time; a writer that was overtaken fails instead of undoing the other's work.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from meterhouse.runtime.session import run_together, small_table
 
 TABLE = "table"
 PART = "part"
+_WRITE = re.compile("data/[0-9a-f]{32}")
 
 Folders = Mapping[str, list[str]]
 Notes = Mapping[str, Any]
@@ -73,14 +75,15 @@ class TableSet:
         folders = self.folders(table) if folders is None else folders
         if not folders:
             return small_table(self.spark, [], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*map(self.path, folders))
+        reader = self.spark.read.schema(self.schemas[table])
+        return reader.parquet(*map(self.path, folders), pathGlobFilter="*.parquet")
 
     def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> list[str]:
         """Write rows to new folders, which readers do not see until they are published.
 
         If the rows have a ``part`` column, each of its values gets a folder of its own.
         """
-        root = f"{_new_write()}/{TABLE}={table}"
+        root = f"{self._new_write()}/{TABLE}={table}"
         parts = [PART] if PART in rows.columns else []
         casts = (f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self._columns(table))
         rows = rows.selectExpr(*casts, *parts)
@@ -102,7 +105,7 @@ class TableSet:
             f"if({TABLE} IN ({', '.join(tables)}), cast({name} AS {sql_type}), NULL) AS {name}"
             for (name, sql_type), tables in owners.items()
         )
-        root = _new_write()
+        root = self._new_write()
         rows = rows.selectExpr(*casts, TABLE, PART if PART in rows.columns else f"'all' AS {PART}")
         rows.write.parquet(self.path(root), partitionBy=[TABLE, PART])
         return {table: self._children(f"{root}/{TABLE}={table}") for table in self.schemas}
@@ -129,27 +132,46 @@ class TableSet:
         """Add rows to the named tables."""
         self.extend(self._write_all(rows), notes)
 
-    def create_views(self) -> None:
-        """Make each table readable by its name in SQL."""
-        for table in self.schemas:
+    def create_views(self, tables: Iterable[str]) -> None:
+        """Make the tables readable by their names in SQL."""
+        for table in tables:
             self.read(table).createOrReplaceTempView(table)
 
-    def retired_folders(self) -> list[str]:
-        """The paths that this version does not use: replaced data, and writes that were stopped.
+    def held(self, table: str) -> DataFrame:
+        """All rows of a table that take up storage, whether they are in use or not."""
+        roots = (f"{write}/{TABLE}={table}" for write in self._writes())
+        return self.read(table, [folder for root in roots for folder in self._children(root)])
+
+    def retired_folders(self, age: timedelta = timedelta()) -> list[str]:
+        """The paths that have been out of use for at least ``age``: replaced data, stopped writes.
 
         They may be deleted once no writer is running and no reader of an older version is left.
         """
-        used = {folder for folders in self.version.folders.values() for folder in folders}
+        cutoff = datetime.now(UTC) - age
+        used = {f for v in self._versions_since(cutoff) for own in v.folders.values() for f in own}
         parents = {folder.rsplit("/", depth)[0] for folder in used for depth in (1, 2)}
-        retired, pending = [], self._children("data")
+        retired, pending = [], self._writes()
         while pending:
             folder = pending.pop()
             if folder in parents:
                 pending += self._children(folder)
-            elif folder not in used:
+            elif folder not in used and self.files.modified(self.path(folder)) <= cutoff:
                 retired.append(self.path(folder))
         return sorted(retired)
 
+    def _new_write(self) -> str:
+        return f"data/{self.files.claim_folder(self.path('data'))}"
+
+    def _writes(self) -> list[str]:
+        return [folder for folder in self._children("data") if _WRITE.fullmatch(folder)]
+
+    def _versions_since(self, moment: datetime) -> Iterator[Version]:
+        """The latest version and those before it, back to the one that was current at a moment."""
+        for number in range(self._latest_version().number, 0, -1):
+            yield self._read_version(number)
+            if self.files.modified(self._version_path(number)) <= moment:
+                return
+
     def _write_all(self, rows: Mapping[str, DataFrame]) -> Folders:
         written = run_together(self.spark, lambda table: self.write(table, rows[table]), rows)
         return dict(zip(rows, written, strict=True))
@@ -163,9 +185,9 @@ class TableSet:
 
     def _latest_version(self) -> Version:
         names = self.files.names(self.path("versions"))
-        if not names:
-            return Version()
-        number = int(names[-1].removesuffix(".json"))
+        return self._read_version(int(names[-1].removesuffix(".json"))) if names else Version()
+
+    def _read_version(self, number: int) -> Version:
         return Version(number, **json.loads(self.files.read_text(self._version_path(number))))
 
     def _version_path(self, number: int) -> str:
@@ -175,7 +197,3 @@ class TableSet:
 def part_of(folder: str) -> str:
     """The value of the ``part`` column that a folder was written for."""
     return folder.rpartition(f"/{PART}=")[2]
-
-
-def _new_write() -> str:
-    return f"data/{uuid.uuid4().hex}"

@@ -33,7 +33,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Callable[[str], BillingTables]:
     """The sample tables of a scale, such as 'sf0.001'."""
-    return lambda scale: BillingTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    samples = os.environ.get("TEST_DATA_DIR")
+    if not samples:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda scale: BillingTables(spark, os.path.join(samples, scale))
 
 
 @pytest.fixture(scope="session")

@@ -9,13 +9,19 @@ from meterhouse.cross_checks import cross_check_sql
 from meterhouse.dates import DateRange
 from meterhouse.plans import queries, service_loads
 from meterhouse.plans.feed_loads import QUARANTINE_SCHEMAS, UNFIT_CHARGES, apply_batches
-from meterhouse.plans.file_loads import QUARANTINED, land_exports, reconcile_landing, stage_files
+from meterhouse.plans.file_loads import (
+    QUARANTINED,
+    land_exports,
+    log_refused_files,
+    reconcile_landing,
+    stage_files,
+)
 from meterhouse.plans.service_loads import daily_load, load_range, resume_load
 from meterhouse.star.refresh import Star
 from meterhouse.warehouse.stage import from_tag_arrays
 from meterhouse.warehouse.store import RECORDS, UsageStore
 from meterhouse.warehouse.table_set import TableSet
-from tests.builders import charge, csv_file, march, record_line, rows
+from tests.builders import HEADER, charge, csv_file, march, record_line, rows
 from tests.comparison import assert_same_rows, duckdb_on
 
 
@@ -86,11 +92,11 @@ def test_a_resumed_load_keeps_the_days_staged_before_the_stop(make, store):
     left_over = make.stage(*(charge(usage_date=march(day), cost=2) for day in (-3, -1)))
 
     store.stage.add(from_tag_arrays(left_over))
-    assert resume_load(make.service((2, 1, 400, [])), store.folder, days).outcome == "failed"
-    assert stored(store) == before
+    staged = store.stage.version
+    for answer in [(2, 1, 400, []), (2, 1, 200, [*export(9, 0), "made-up damage"])]:
+        assert resume_load(make.service(answer), store.folder, days).outcome == "failed"
+        assert (stored(store), store.stage.version) == (before, staged)
 
-    store.stage.reset()
-    store.stage.add(from_tag_arrays(left_over))
     service = make.service((2, 1, 200, export(5, -3, -2, -1, -1, 0)))
     assert resume_load(service, store.folder, days).committed == 4
     assert stored(store) == [(-3, 2), (-1, 5), (-1, 5), (0, 5), (1, 1)]
@@ -111,6 +117,37 @@ def test_files_are_staged_or_refused_whole(store, make, folder):
     assert rows(store.stage.charges(), "cost", "additional_info") == [(2, ""), (3, '{\n "a": 1\n}')]
 
 
+def test_records_and_headers_may_span_any_number_of_lines(store, folder):
+    inbox, header, long = Path(folder, "inbox"), ["a\nnote", *HEADER], "x\n" * 66_000
+    inbox.mkdir()
+    lines = (record_line(header, additional_info=text) for text in ("a", long, "z"))
+    (inbox / "usage.csv").write_text("\n".join(csv_file(*lines, header=header)), "utf-8")
+    assert stage_files(store.stage, str(inbox), DateRange.month_of(march(1))).isEmpty()
+    assert rows(store.stage.charges(), "additional_info") == [("a",), (long,), ("z",)]
+
+
+def test_the_stage_has_no_folder_per_file(store, folder, caplog):
+    inbox = Path(folder, "inbox")
+    inbox.mkdir()
+    for number in range(60):
+        damage = ["made-up damage"] * (number % 2)
+        (inbox / f"{number}.csv").write_text("\n".join([*export(number, 1), *damage]), "utf-8")
+    refused = stage_files(store.stage, str(inbox), DateRange.month_of(march(1)))
+    assert rows(store.stage.charges(), "cost") == [(cost,) for cost in range(0, 60, 2)]
+    assert [len(folders) for folders in store.stage.version.folders.values()] == [1, 1]
+    assert log_refused_files(refused, shown=4) == 30
+    assert "refused 26 more files" in caplog.text
+
+
+def test_the_run_after_a_stop_leaves_no_gap_and_no_double(make, store, folder):
+    service = make.service((2, 1, 200, export(5, -1, 0)), (3, 1, 200, export(6, 1, 9, 10)))
+    star = f"{folder}/star"
+    daily_load(service, store.folder, star, march(10), should_stop=lambda m: m.first == march(1))
+    assert stored(store) == [(-3, 1), (-2, 1), (-1, 5), (0, 5), (1, 1)]
+    daily_load(service, store.folder, star, march(11))
+    assert stored(store) == [(-3, 1), (-2, 1), (-1, 5), (0, 5), (1, 6), (9, 6), (10, 6)]
+
+
 def test_landing_again_adds_no_rows(make, folder):
     damaged = [*export(2, 1, 1, 0), "made-up damage"]
     service = make.service((3, 1, 200, damaged), (3, 2, 500, export(2, 1)))

@@ -15,7 +15,7 @@ from meterhouse.dates import DateRange
 from meterhouse.operators.cleanse import ZERO_GUID
 from meterhouse.runtime.scratch import scratch_table
 from meterhouse.sources import export_files
-from meterhouse.sources.billing_service import RetryPolicy
+from meterhouse.sources.billing_service import RetryPolicy, tally_sources
 from meterhouse.sources.export_files import read_export_files, write_export_files
 from meterhouse.sources.export_lines import parse_lines
 from tests.builders import HEADER, csv_file, guid, record_line, rows
@@ -106,7 +106,8 @@ def test_files_come_back_as_written_wherever_they_are_split(
     long_cell = '"long\n' + "z" * 60 + '\nend"'
     cells = ["plain", '"a\nb"', '"\n\n"', '"x""\n""y"', '"é,🧪"', long_cell, ""]
     body = [",".join(chance.choices(cells, k=3)) + chance.choice(["", "\r"]) for _ in range(30)]
-    files = [['period 3.5" disks', "a,b,c", *body], ["period", 'a,b"', *reversed(body)]]
+    files = [['period 3.5" disks', "a,b,c", *body], ["period", 'a,b,c,d"', *reversed(body)]]
+    files.append(['"period', 'a,"b\n\n""x",c\r', *body[:5]])
     write_export_files(make.lines(*files).repartition(5), f"{folder}/files", lines_per_volume=20)
 
     def scan_in_small_splits(text):
@@ -123,11 +124,19 @@ def test_files_come_back_as_written_wherever_they_are_split(
     ]
 
 
-def test_a_stray_quote_neither_swallows_the_file_nor_loses_a_line(spark, folder, monkeypatch):
-    monkeypatch.setattr(export_files, "MAX_LINES_PER_RECORD", 3)
-    Path(folder, "usage.csv").write_text('period\nheader\n"open\na\nb\nc\nd\n', "utf-8-sig")
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ['x,"never closed', "a", "b,c"],
+        ['x,"closed', "a", 'into",too,many,cells'],
+        ['x,5" disk', "a,b", 'x,3" disk'],
+        ['x,"open', 'a,"b"', 'end"'],
+    ],
+)
+def test_a_stray_quote_neither_gathers_the_file_nor_loses_a_line(spark, folder, lines):
+    Path(folder, "usage.csv").write_text("\n".join(["period", "h1,h2", *lines]), "utf-8-sig")
     body = read_export_files(spark, folder).body
-    assert rows(body, "line_no", "line_text") == [(3, '"open\na\nb'), (6, "c"), (7, "d")]
+    assert rows(body, "line_no", "line_text") == list(enumerate(lines, start=3))
 
 
 def test_months_are_settled_by_the_retry_policy(make):
@@ -157,5 +166,16 @@ def test_months_are_settled_by_the_retry_policy(make):
 
     strict = ["ok 3 1", "refused 1 0", "not_found 2 0", "exhausted 3 0", "ok 1 0"]
     assert verdicts(RetryPolicy()) == strict
-    lenient = ["ok 3 1", "ok 2 1", "not_found 1 0", "ok 4 1", "ok 1 0"]
-    assert verdicts(RetryPolicy(max_attempts=None, best_effort=True)) == lenient
+    assert verdicts(RetryPolicy(max_attempts=4))[3] == "ok 4 1"
+
+
+def test_no_export_after_a_sound_one_is_parsed(make):
+    sound, waves = csv_file(record_line()), []
+
+    def land(parsed):
+        waves.append(rows(parsed.select("source_id").distinct()))
+        return tally_sources(parsed)
+
+    service = make.service((3, 1, 200, BROKEN), (3, 2, 200, sound), (3, 3, 200, sound))
+    (month,) = service.download(DateRange.parse("2024-03-01..2024-03-31"), land)
+    assert (month.export_id, waves) == (2, [[(1,)], [(2,)]])

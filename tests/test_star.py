@@ -1,5 +1,7 @@
 """The star: its names, its refresh and audit, its merge, and its SQL views."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,21 @@ def test_following_the_store_redoes_only_changed_months_and_equals_a_rebuild(spa
             assert list(map(part_of, reused)) == ["2024-02-01"]
 
 
+def test_a_restatement_takes_back_a_name_without_opening_other_months(spark, make, folder):
+    store, star = UsageStore(spark, f"{folder}/store"), Star(spark, f"{folder}/star")
+    old = charge(usage_date=march(-10), account_name="Old", tags={"a": "kept"})
+    store.import_history(*make.history(old, charge(account_name="Mistake", tags={"a": "gone"})))
+    star.refresh_from(store, reuse=False)
+
+    store.stage.add(from_tag_arrays(make.stage(charge(account_id=2, account_name="Other"))))
+    store.commit([DateRange.month_of(march(1))], "test")
+    for path in Path(store.folder).glob("data/*/*/part=2024-02*/*.parquet"):
+        path.write_text("made-up damage, which fails any job that opens the file")
+    star.refresh_from(store)
+    assert rows(star.read("dim_org"), "account_id", "account_name") == [(1, "Old"), (2, "Other")]
+    assert rows(star.read("dim_tag"), "tag_value") == [("kept",)]
+
+
 def test_the_refreshed_tables_can_be_read_by_name(spark, sample):
     reach = queries.refresh_star_schema(spark, sample("sf0.001").folder)
     assert all(spark.table(name).count() == n for name, n in rows(reach, "table_name", "row_count"))

@@ -1,5 +1,7 @@
 """The streaming jobs under late arrivals, failures and replays."""
 
+import time
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,8 +12,9 @@ from meterhouse.streaming.directory import LatestNames, NewResources
 from meterhouse.streaming.export_watcher import ExportWatcher
 from meterhouse.streaming.restated_totals import SubscriptionCost, TagCost
 from meterhouse.streaming.validation import FeedValidation
+from meterhouse.warehouse.compaction import APPENDED_FOLDERS
 from meterhouse.warehouse.store import UsageStore
-from tests.builders import charge, csv_file, guid, march, record_line, rows
+from tests.builders import HEADER, charge, csv_file, guid, march, record_line, rows
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
@@ -75,6 +78,59 @@ def test_a_resource_is_announced_once_per_subscription(spark, make, folder):
     assert rows(job.announced()) == [(guid(1), "a/new", "new"), (guid(2), "a/old", "old")]
 
 
+def test_appended_folders_are_merged(spark, make, folder):
+    job = NewResources(spark, folder)
+    for number in range(APPENDED_FOLDERS + 2):
+        job.apply_once(make.feed(charge(instance_id=f"r{number}")), number)
+    assert job.announced().count() == APPENDED_FOLDERS + 2
+    assert max(map(len, job.tables.version.folders.values())) <= 3
+
+
+def land(folder, export_id, lines):
+    draft = Path(folder, f"export_id={export_id}")
+    draft.mkdir()
+    (draft / "usage.csv").write_text("\n".join(lines), "utf-8")
+    Path(folder, "inbox").mkdir(exist_ok=True)
+    draft.rename(Path(folder, "inbox", draft.name))
+
+
+def wait_until(stream, condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert not stream.awaitTermination(1) and time.monotonic() < deadline
+
+
+def test_exports_count_whenever_they_are_listed(spark, make, folder):
+    listed, store = [], f"{folder}/store"
+
+    def watcher():
+        return ExportWatcher(spark, lambda: make.table("billing_exports", listed), store)
+
+    def commits():
+        return UsageStore(spark, store).version.number
+
+    header = ["a\nnote", *HEADER]
+    long = record_line(header, cost=3, usage_date=march(0), additional_info="x\n" * 66_000)
+    land(folder, 1, csv_file(record_line(cost=1)))
+    land(folder, 3, csv_file(long, header=header))
+    stream = watcher().start(f"{folder}/inbox", every="200 milliseconds")
+    try:
+        wait_until(stream, lambda: stream.lastProgress)
+        listed.append((1, march(1), 1, 200))
+        wait_until(stream, lambda: commits() == 1)
+        listed.append((2, march(1), 2, 200))
+        land(folder, 2, csv_file(record_line(cost=2)))
+        wait_until(stream, lambda: commits() == 2)
+    finally:
+        stream.stop()
+
+    listed.append((3, date(2024, 2, 1), 1, 200))
+    for _ in range(2):
+        watcher().start(f"{folder}/inbox").awaitTermination()
+        assert rows(UsageStore(spark, store).records(), "source_id", "cost") == [(2, 2), (3, 3)]
+        assert commits() == 3
+
+
 def test_the_highest_usable_attempt_stays_whatever_lands_later(make, folder):
     exports = make.table("billing_exports", [(n, march(1), n, 200) for n in (1, 2, 3)])
     files = {
@@ -84,9 +140,7 @@ def test_the_highest_usable_attempt_stays_whatever_lands_later(make, folder):
     }
     for delivery in ([2], [1, 3]):
         for export_id in delivery:
-            landed = Path(folder, "inbox", f"export_id={export_id}")
-            landed.mkdir(parents=True)
-            (landed / "usage.csv").write_text("\n".join(files[export_id]), "utf-8")
-        watcher = ExportWatcher(exports, f"{folder}/store")
+            land(folder, export_id, files[export_id])
+        watcher = ExportWatcher(make.spark, lambda: exports, f"{folder}/store")
         watcher.start(f"{folder}/inbox").awaitTermination()
         assert rows(watcher.tables.records(), "source_id", "cost") == [(2, 2)]

@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.warehouse import queries
 from meterhouse.warehouse.compaction import Action, Layout, compact, compaction_report
+from meterhouse.warehouse.retention import reclaim
 from meterhouse.warehouse.stage import from_tag_arrays
 from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore, history_rows
 from tests.builders import charge, march, rows
@@ -98,6 +99,23 @@ def test_retired_folders_are_exactly_those_that_can_go(spark, store):
     assert spark.read.parquet(*files).count() == len(COMMITTED)
 
 
+def test_reclaiming_frees_only_old_rows_that_this_run_wrote(spark, store, folder):
+    (february,) = map(store.path, store.months(RECORDS)[date(2024, 2, 1)])
+    store.purge(DateRange(march(0), march(1)))
+    note = Path(february, "note.txt")
+    note.write_text("not a table's file")
+    earlier_run = Path(store.path(f"data/{'0' * 32}"))
+    earlier_run.mkdir()
+
+    assert reclaim(spark, store.folder, f"{folder}/star", timedelta(hours=1)) == []
+    assert store.held(RECORDS).count() == 6 + 4
+    for _ in range(2):
+        left = reclaim(spark, store.folder, f"{folder}/star", timedelta())
+        assert left == [str(earlier_run), str(note.parents[2])]
+        assert list(note.parent.iterdir()) == [note]
+        assert store.held(TAGS).count() == store.records().count() == 4
+
+
 def test_purging_takes_tags_and_emptied_months_along(store):
     store.purge(DateRange(march(-10), march(3)))
     assert contents(store) == [(4, 1, ["old"]), (5, 1, ["old"])]
