@@ -5,8 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,12 @@ from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.operators.tagging import Tag
 from meterhouse.plans import feed_loads, file_loads, service_loads
 from meterhouse.plans.window import MONTHS_BACK
+from meterhouse.reports import star_reports
 from meterhouse.reports.attributes import HIERARCHIES
-from meterhouse.reports.model import UsageModel
+from meterhouse.reports.extract import write_extract
+from meterhouse.reports.model import MEASURES
+from meterhouse.reports.star_reports import Selection
+from meterhouse.reports.statements import product_statement, write_statement
 from meterhouse.runtime.session import build_session
 from meterhouse.sources.billing_service import BillingService
 from meterhouse.sources.tables import BillingTables
@@ -67,12 +71,14 @@ def resume(spark: SparkSession, data: str, store: str, days: DateRange) -> None:
     _account_for([service_loads.resume_load(_service(spark, data), store, days)])
 
 
-def stage_files(spark: SparkSession, files: str, store: str, days: DateRange) -> None:
-    """Replace the stage with the charges of a folder of CSV files, without committing them."""
+def stage_files(
+    spark: SparkSession, files: str, store: str, days: DateRange, output: str | None = None
+) -> None:
+    """Replace the stage with the charges of a folder of CSV files, and report the refused ones."""
     refused = file_loads.stage_files(UsageStore(spark, store).stage, files, days)
-    file_loads.log_refused_files(refused)
-    if not refused.isEmpty():
-        raise JobFailedError("some files were refused; the others are staged")
+    if count := file_loads.log_refused_files(refused):
+        _deliver(refused, output)
+        raise JobFailedError(f"{count} files were refused; the others are staged")
 
 
 def stage_table(spark: SparkSession, data: str, store: str) -> None:
@@ -101,7 +107,8 @@ def watch_exports(
     spark: SparkSession, data: str, files: str, store: str, every: str | None = None
 ) -> None:
     """Restate the store from the CSV exports that land in a folder."""
-    ExportWatcher(BillingTables(spark, data).exports, store).start(files, every).awaitTermination()
+    watcher = ExportWatcher(spark, lambda: BillingTables(spark, data).exports, store)
+    watcher.start(files, every).awaitTermination()
 
 
 def purge(spark: SparkSession, store: str, days: DateRange) -> None:
@@ -118,33 +125,57 @@ def compact(spark: SparkSession, store: str) -> None:
 def refresh_star(spark: SparkSession, store: str, star: str) -> None:
     """Rebuild the star from the store, and audit its keys."""
     source, target = _existing(UsageStore(spark, store)), Star(spark, star)
-    target.refresh(source.records(), source.tags())
+    target.refresh_from(source, reuse=False)
     StarAudit(target).report(target.path("audit"))
 
 
-def retired(spark: SparkSession, store: str, star: str | None = None) -> None:
-    """List the folders that are no longer in use, for a retention policy to remove."""
+def grant_access(spark: SparkSession, store: str, star: str) -> None:
+    """Let the current owners and administrators of each subscription see it in the star."""
+    star_reports.star_access(spark, star).grant_from(_existing(UsageStore(spark, store)).records())
+
+
+def retired(
+    spark: SparkSession, store: str, star: str | None = None, age_hours: float = 0
+) -> None:
+    """List the folders that have been out of use for some time, for their owner to remove."""
     stored = _existing(UsageStore(spark, store))
     for tables in [stored, stored.stage, *([_existing(Star(spark, star))] if star else [])]:
-        for path in tables.retired_folders():
+        for path in tables.retired_folders(timedelta(hours=age_hours)):
             print(path)
 
 
 def report(
     spark: SparkSession,
     star: str,
+    selection: Selection,
     by: Sequence[str] = (),
     rollup: str | None = None,
-    tag: Sequence[Tag] = (),
-    days: DateRange = ALL_TIME,
+    measures: Sequence[str] = MEASURES,
     output: str | None = None,
 ) -> None:
     """Report the measures from the star, by attributes or down a hierarchy."""
-    model = UsageModel.of_star(_existing(Star(spark, star))).during(days)
-    if tag:
-        model = model.tagged(*tag)
-    cells = model.rollup(*by, depth=HIERARCHIES[rollup]) if rollup else model.summarize(*by)
-    _deliver(cells, output)
+    _existing(Star(spark, star))
+    _deliver(star_reports.report(spark, star, selection, by, rollup, measures), output)
+
+
+def drill_through(
+    spark: SparkSession, star: str, selection: Selection, output: str, measure: str = "cost"
+) -> None:
+    """Write the rows behind the selected cells of a measure as CSV."""
+    _existing(Star(spark, star))
+    star_reports.export_drill_through(spark, star, selection, measure, output)
+
+
+def statement(spark: SparkSession, star: str, selection: Selection, output: str) -> None:
+    """Write the monthly statement per subscription and product as CSV."""
+    _existing(Star(spark, star))
+    write_statement(product_statement(selection.on_star(spark, star)), output)
+
+
+def extract(spark: SparkSession, star: str, selection: Selection, output: str) -> None:
+    """Write the selected records with all their attributes as Parquet, divided by month."""
+    _existing(Star(spark, star))
+    write_extract(selection.on_star(spark, star), output)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
@@ -165,8 +196,12 @@ COMMANDS = (
     purge,
     compact,
     refresh_star,
+    grant_access,
     retired,
     report,
+    drill_through,
+    statement,
+    extract,
     query,
 )
 
@@ -177,8 +212,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger = logging.getLogger("meterhouse")
     logger.setLevel(logging.INFO)
+    command = options.pop("command")
+    if "selection" in inspect.signature(command).parameters:
+        filters = {name: options.pop(name) for name in _parameters(_selection) if name in options}
+        options["selection"] = _selection(**filters)
     try:
-        options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+        command(SparkSession.getActiveSession() or build_session(), **options)
     except JobFailedError as failure:
         logger.error("%s", failure)
         return 1
@@ -193,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
         "star": {"help": "folder of the star"},
         "files": {"help": "folder of CSV export files"},
         "quarantine": {"help": "folder for the charges that cannot be stored"},
-        "output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
+        "output": {"help": "new folder for the result; without it, some rows are shown"},
         "days": {"type": DateRange.parse, "help": "inclusive range like 2024-02-01..2024-02-29"},
         "today": {"type": date.fromisoformat, "help": "day of the run; by default today in UTC"},
         "months_back": {"type": int, "help": "how far back an empty store starts"},
@@ -201,6 +240,12 @@ def _parser() -> argparse.ArgumentParser:
         "by": {"nargs": "+", "metavar": "ATTRIBUTE"},
         "rollup": {"choices": HIERARCHIES},
         "tag": {"nargs": "+", "type": _tag, "metavar": "NAME[=VALUE]"},
+        "keep": {"nargs": "+", "type": _attribute_value, "metavar": "ATTRIBUTE=VALUE"},
+        "drop": {"nargs": "+", "type": _attribute_value, "metavar": "ATTRIBUTE=VALUE"},
+        "viewer": {"help": "show only the subscriptions that grant-access gave to this viewer"},
+        "measures": {"nargs": "+", "choices": MEASURES},
+        "measure": {"choices": MEASURES},
+        "age_hours": {"type": float, "help": "how long a folder must have been out of use"},
         "name": {"choices": named_queries()},
     }
     parser = argparse.ArgumentParser(prog="meterhouse", description="A cloud cost warehouse.")
@@ -209,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+        for parameter in _parameters(command).values():
             subparser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
@@ -219,6 +264,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(command: Callable) -> dict[str, inspect.Parameter]:
+    """The parameters that are options. A ``selection`` stands for those that make one."""
+    parameters = dict(inspect.signature(command).parameters)
+    parameters.pop("spark", None)
+    return parameters | _parameters(_selection) if parameters.pop("selection", None) else parameters
+
+
+def _selection(
+    days: DateRange = ALL_TIME,
+    keep: Sequence[tuple[str, str]] = (),
+    drop: Sequence[tuple[str, str]] = (),
+    tag: Sequence[Tag] = (),
+    viewer: str | None = None,
+) -> Selection:
+    kept, dropped = (
+        {name: [value for other, value in pairs if other == name] for name, _ in pairs}
+        for pairs in (keep, drop)
+    )
+    return Selection(days, kept, dropped, tag, viewer)
+
+
+def _attribute_value(text: str) -> tuple[str, str]:
+    attribute, value = text.split("=", 1)
+    return attribute, value
+
+
 def _existing(tables: Tables) -> Tables:
     """Keep a mistyped folder from passing for empty tables."""
     if tables.version.number == 0:

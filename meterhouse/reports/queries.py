@@ -2,23 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange
 from meterhouse.functions.calendar import year_quarter
+from meterhouse.operators.frames import union_all
 from meterhouse.operators.tagging import Tag
-from meterhouse.reports import chargeback, estimates, resources, statements, trends
+from meterhouse.reports import chargeback, estimates, pricing, resources, statements, trends
+from meterhouse.reports.access import Access
 from meterhouse.reports.attributes import HIERARCHIES
 from meterhouse.reports.extract import write_extract
 from meterhouse.reports.model import UsageModel
+from meterhouse.reports.star_reports import Selection, export_drill_through, report
 from meterhouse.runtime.scratch import checkpoint, new_folder
+from meterhouse.runtime.session import run_together
 from meterhouse.sources.tables import BillingTables
+from meterhouse.star.refresh import Star
 from meterhouse.warehouse.queries import COMMITTED_DAYS
 
+logger = logging.getLogger(__name__)
+
 REQUIRED_TAGS = ("env", "team", "owner", "costcenter")
+METER_REPORTS = {
+    "places": Selection(
+        DateRange.parse("2023-10-01..2023-12-31"), {"location_folded": ["northvale", "eastmarsh"]}
+    ),
+    "week": Selection(
+        DateRange.parse("2024-01-07..2024-01-13"), tags=[Tag("env", "prod"), Tag("team", "heron")]
+    ),
+    "department": Selection(keep={"department_name": ["logistics"]}),
+}
+DRILLED_CELLS = Selection(
+    DateRange.parse("2023-01-01..2023-12-31"),
+    {"meter_subcategory": ["bus:plus", "hot objects", "general line, licensed"]},
+)
 
 
 def usage_model(spark: SparkSession, data_dir: str) -> UsageModel:
@@ -138,9 +160,9 @@ def drillthrough_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter.keep(location_folded=["northvale"]).drill_through("instances")
 
 
-def flat_usage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_usage_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record with its attributes in one wide table, written by month."""
-    return write_extract(usage_model(spark, data_dir), new_folder(spark, "extract"))
+    return write_extract(usage_model(spark, data_dir), _destination(spark, output, "extract"))
 
 
 def category_quarter_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +170,12 @@ def category_quarter_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.quarterly_crosstab(BillingTables(spark, data_dir).records)
 
 
-def formatted_product_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def formatted_product_statement(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The monthly statement per subscription and product, written as CSV."""
     statement = checkpoint(statements.product_statement(usage_model(spark, data_dir)))
-    statements.write_statement(statement, new_folder(spark, "statement"))
+    statements.write_statement(statement, _destination(spark, output, "statement"))
     return statement
 
 
@@ -245,3 +269,52 @@ def mergeable_instance_counts(
     summaries.restate(tables.records)
     summaries.restate(tables.stage, days)
     return summaries.counts("subscription_guid", year_quarter("usage_date").alias("year_quarter"))
+
+
+def report_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star, and roll up by meter from it alone: two places, a week and a department."""
+    folder = _written_star(spark, data_dir)
+
+    def by_meter(name: str) -> DataFrame:
+        cells = report(spark, folder, METER_REPORTS[name], hierarchy="meter")
+        return cells.select(F.lit(name).alias("report"), "*")
+
+    return union_all(run_together(spark, by_meter, METER_REPORTS))
+
+
+def export_star_drillthrough(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the star, and deliver as CSV the charges of 2023 behind three meter subcategories."""
+    folder, output = _written_star(spark, data_dir), _destination(spark, output, "drill-through")
+    return export_drill_through(spark, folder, DRILLED_CELLS, "cost", output)
+
+
+def subscription_scoped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly report for every owner and administrator, over their own subscriptions only."""
+    access = Access(spark, new_folder(spark, "access"))
+    access.grant_from(BillingTables(spark, data_dir).records)
+    return access.monthly_reports(usage_model(spark, data_dir))
+
+
+def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each subscription's monthly bill moved: prices, usage, and meters that came or went."""
+    return pricing.price_volume_effects(BillingTables(spark, data_dir).records)
+
+
+def size_usage_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours a day of each hourly meter and place were worth reserving, and the saving."""
+    return pricing.best_commitments(BillingTables(spark, data_dir).records)
+
+
+def _written_star(spark: SparkSession, data_dir: str) -> str:
+    tables, star = BillingTables(spark, data_dir), Star(spark, new_folder(spark, "star"))
+    star.refresh(tables.records, tables.tags)
+    return star.folder
+
+
+def _destination(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder that was asked for, or else a new one in the shared scratch space."""
+    folder = output or new_folder(spark, purpose)
+    logger.info("writing the %s to %s", purpose, folder)
+    return folder

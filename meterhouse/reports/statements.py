@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterhouse.functions.calendar import month_of
 from meterhouse.functions.money import display, ratio
@@ -18,6 +19,8 @@ DISPLAY_PLACES = {"cost": 2, "quantity": 2, "records": 0, "instances": 0}
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
+    "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -53,6 +56,11 @@ def write_statement(statement: DataFrame, folder: str) -> None:
     statement.write.options(**_CSV_OPTIONS).csv(folder)
 
 
+def read_statement(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What ``write_statement`` wrote. Empty text stays empty."""
+    return spark.read.options(**_CSV_OPTIONS).csv(folder, schema, multiLine=True).fillna("")
+
+
 def effective_rates(records: DataFrame) -> DataFrame:
     """The price paid per unit of each meter and month, beside the range of its listed rates."""
     month = month_of("usage_date").alias("usage_month")

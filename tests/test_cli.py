@@ -6,6 +6,7 @@ import pytest
 
 from meterhouse.cli import COMMANDS, main
 from meterhouse.warehouse.store import UsageStore
+from tests.builders import charge, guid, rows
 
 
 @pytest.mark.parametrize("command", [command.__name__.replace("_", "-") for command in COMMANDS])
@@ -34,6 +35,31 @@ def test_from_history_to_a_report(spark, sample, folder, capsys):
     assert "part=2023-06-01..2023-06-30" in capsys.readouterr().out
 
 
+def test_filtered_reports_and_deliveries(spark, make, folder):
+    history = make.history(
+        charge(meter_name="a, b", cost=1, account_owner_email="kim"),
+        charge(meter_name="C", cost=2, subscription_guid=guid(2)),
+        charge(meter_name="c", cost=4, subscription_guid=guid(2), account_id=9),
+        charge(meter_name="d", cost=8),
+    )
+    UsageStore(spark, f"{folder}/store").import_history(*history)
+    store, star = ["--store", f"{folder}/store"], ["--star", f"{folder}/star"]
+    assert main(["refresh-star", *store, *star]) == main(["grant-access", *store, *star]) == 0
+
+    def deliver(command, *options):
+        output = f"{folder}/{command}-{len(options)}"
+        filters = ["--keep", "meter_name=a, b", "meter_name=c", "--drop", "account_id=9"]
+        assert main([command, *star, *filters, *options, "--output", output]) == 0
+        return output
+
+    assert rows(spark.read.parquet(deliver("report", "--measures", "cost", "records"))) == [(3, 2)]
+    assert rows(spark.read.parquet(deliver("report", "--viewer", "KIM")), "cost") == [(1,)]
+    assert rows(spark.read.parquet(deliver("extract")), "cost") == [(1,), (2,)]
+    for command in ("drill-through", "statement"):
+        written = spark.read.csv(deliver(command), header=True)
+        assert rows(written, "cost_text") == [("1.00",), ("2.00",)]
+
+
 def test_mistakes_that_would_empty_something_are_refused(spark, folder):
     assert main(["refresh-star", "--store", f"{folder}/typo", "--star", f"{folder}/star"]) == 1
     assert main(["commit", "--store", folder, "--days", "2024-02-01..2024-02-29"]) == 1

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from meterhouse.dates import DateRange
 from meterhouse.operators.tagging import Tag
 from meterhouse.reports import estimates, queries, statements
+from meterhouse.reports.access import UNSEEN, Access
 from meterhouse.reports.attributes import HIERARCHIES
 from meterhouse.reports.model import UsageModel
+from meterhouse.reports.star_reports import Selection, export_drill_through
 from meterhouse.star.refresh import Star
-from tests.builders import charge, march, rows
+from tests.builders import charge, guid, march, rows
 from tests.comparison import duckdb_on
 
 FOLDED_ID = "lower(rtrim(instance_id, ' '))"
@@ -100,7 +102,7 @@ def test_unknown_names_are_refused(model):
 
 
 def test_the_star_gives_the_same_reports_as_the_store(spark, awkward, folder):
-    records = awkward.records.where("lower(rtrim(meter_category)) != 'a:b'")
+    records = awkward.records
     star = Star(spark, folder)
     star.refresh(records, awkward.tags)
     on_store, on_star = (
@@ -112,10 +114,61 @@ def test_the_star_gives_the_same_reports_as_the_store(spark, awkward, folder):
         assert rows(on_star.rollup(depth=levels)) == rows(on_store.rollup(depth=levels)), name
 
 
-def test_meters_that_share_a_key_do_not_double_the_stars_totals(spark, make, folder):
-    star = Star(spark, folder)
-    star.refresh(*make.history(charge(meter_category=":"), charge(meter_name=":")))
-    assert rows(UsageModel.of_star(star).summarize("meter_name"), "records") == [(2,)]
+def test_meters_that_share_a_key_each_keep_their_records(spark, sample, folder):
+    tables, star = sample("sf0.01"), Star(spark, folder)
+    star.refresh(tables.records, tables.tags)
+    meters = star.read("dim_meter")
+    assert meters.select("meter_key").distinct().count() < meters.count()
+    on_star, on_store = UsageModel.of_star(star), UsageModel.of_store(tables.records, tables.tags)
+    levels = HIERARCHIES["meter"]
+    assert rows(on_star.rollup(depth=levels)) == rows(on_store.rollup(depth=levels))
+
+    week = on_star.tagged(Tag("env", "prod")).during(DateRange.parse("2024-01-07..2024-01-13"))
+    opened = {tuple(path.split("/")[-3:-1]) for path in week.summarize("usage_date").inputFiles()}
+    assert opened == {(f"table={name}", "part=2024-01-01") for name in ("fact_usage", "bridge_tag")}
+
+
+@pytest.mark.parametrize("hierarchy", ["subscription_group", "tag"])
+def test_a_roll_up_of_nothing_has_its_total(make, hierarchy):
+    report = UsageModel.of_store(*make.history()).rollup(depth=HIERARCHIES[hierarchy])
+    assert rows(report) == [(0, None, None, 0, 0, 0, 0)]
+
+
+def test_an_exported_drill_through_comes_back_unchanged(spark, make, folder):
+    products = ["", " a ", "a\r\nb", "a\rb", "a\n", '"', '""', '\\"x",', "#", "null"]
+    charges = (charge(product=p, cost="-0.004", consumed_quantity="1234.0005") for p in products)
+    Star(spark, f"{folder}/star").refresh(*make.history(*charges))
+    exported = export_drill_through(spark, f"{folder}/star", Selection(), "cost", f"{folder}/csv")
+    assert rows(exported, "product", "cost_text", "quantity_text") == [
+        (product, "0.00", "1234.001") for product in sorted(products)
+    ]
+
+
+def test_a_viewer_sees_all_of_their_current_subscriptions_and_no_more(spark, make, folder):
+    def owned(number, day, owner, cost, **fields):
+        fields |= {"subscription_guid": guid(number), "tags": {"of": str(number)}}
+        return charge(usage_date=march(day), account_owner_email=owner, cost=cost, **fields)
+
+    # The people are made up.
+    records, tags = make.history(
+        owned(1, 1, "former", 1),
+        owned(1, 2, "Kim ", 2, service_administrator_id="KIM"),
+        owned(2, 2, "lee", 4, service_administrator_id="kim"),
+        owned(3, 2, " ", 8),
+    )
+    access, star = Access(spark, f"{folder}/access"), Star(spark, f"{folder}/star")
+    access.grant_from(records)
+    star.refresh(records, tags)
+    assert rows(access.read(UNSEEN)) == [(guid(3),)]
+    for model in (UsageModel.of_store(records, tags), UsageModel.of_star(star)):
+        assert rows(access.monthly_reports(model)) == [
+            ("kim", "2024 M03", 2, 7, 3, 3, 1, 2),
+            ("lee", "2024 M03", 1, 4, 1, 1, 1, 1),
+        ]
+        own = access.view(model, "Lee")
+        assert rows(own.tag_slicer()) == [("of", "2", 1, 4)]
+        assert rows(own.summarize("subscription_guid", measures=["cost"])) == [(guid(2), 4)]
+        assert access.view(model, "former").drill_through("cost").isEmpty()
 
 
 def test_the_statement_can_be_read_by_any_csv_reader(make, folder):
