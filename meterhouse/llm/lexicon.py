@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-# A term that ends with this matches every word that starts like it. In a word it masks a letter.
+# A term that ends with this matches longer words that start like it. In a word it masks a letter.
 WILDCARD = "*"
 LONGEST_TERM = 24
 MAX_EDITS = 2
@@ -62,7 +62,7 @@ class Lexicon:
         while pending:
             node, alive, states = pending.pop()
             for number in node.terms:
-                accepting = (in_word if self.terms[number].endswith(WILDCARD) else final)[alive]
+                accepting = final[alive] - np.uint32(self.terms[number].endswith(WILDCARD))
                 for e in range(edits_allowed(self.terms[number]) + 1):
                     nearer = alive[(states[e] & accepting != 0) & (edits[alive] > e)]
                     terms[nearer], edits[nearer] = number, e

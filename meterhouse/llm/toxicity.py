@@ -1,9 +1,10 @@
 """Scoring texts for abuse, from the terms of a lexicon and the words around them.
 
 The lexicon starts from a few common insults and grows by the words and stems that labelled texts
-give away, in any language. A cue is a term at a number of edits. Its exposure in a text is that of
-its worst context: low if it is quoted or reported, high if it is aimed at the reader. Cues act as
-independent causes, with rates fitted to the labels:
+give away, in any language. A cue is a term at a number of edits, with none, one or more other terms
+nearby, for many words are harmless alone. Its exposure in a text is that of its worst context: low
+if it is quoted or reported, high if it is aimed at the reader. Cues act as independent causes, with
+rates fitted to the labels:
 
     score = 1 - exp(-(background + sum of rate * exposure))
 """
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm import arrays
@@ -41,15 +42,15 @@ ADDRESSING = "you your you're yourself dich dein bist toi vous eres usted".split
 # What is written for a letter to get past filters.
 LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
 
-CONTEXT_WORDS = 6
+CONTEXT_WORDS, COMPANY_WORDS = 6, 150
 _QUOTED, _REPORTED, _ADDRESSED = 0.1, 0.35, 2.0
 
 _QUOTE_MARKS = "\"'“”„‘’«»"
 _SPACED = bytes.maketrans(b",.;:/-_", b" " * 7)
 _EDGES = r"^[^\pL\pN$@]+|[^\pL\pN]+$"
 _STEM_LETTERS = range(4, 9)
-_MIN_PRECISION, _MIN_EVIDENCE = 0.85, math.log(1e6)
-_CUES_PER_TERM = MAX_EDITS + 1
+_MIN_PRECISION, _MIN_EVIDENCE = 0.5, math.log(1e6)
+_COMPANY_LEVELS = 3
 _PRIOR_WEIGHT, _HIGHEST_RATE, _FITTING_STEPS = 2.0, 5.0, 200
 
 
@@ -66,15 +67,19 @@ class ToxicityModel:
 
         A text without cues, such as an empty one, gets the background. Odd rows: see ``corpus``.
         """
+        return texts_of(docs).select("doc_id", self.score_of("text").alias("score"))
 
-        def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in arrays.text_batches(batches):
+    def score_of(self, text: Column | str) -> Column:
+        """The score as a column, so that rows can be filtered by it where they lie."""
+
+        def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in arrays.text_batches(pa.record_batch({"text": c}) for c in columns):
                 rows, cues, exposures = _exposures(_Words(batch["text"]), lexicon)
                 rate = background + np.bincount(rows, rates[cues] * exposures, len(batch))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": -np.expm1(-rate)})
+                yield pa.array(-np.expm1(-rate))
 
         lexicon, rates, background = self.lexicon, self.rates, self.background
-        return _readable(texts_of(docs)).mapInArrow(scores, "doc_id long, score double")
+        return F.arrow_udf(scores, "double")(_readable(text))
 
 
 def fit_toxicity(
@@ -95,7 +100,8 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_size)
     )
-    sample = materialize(_readable(texts_of(docs).join(F.broadcast(chosen), "doc_id")))
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    sample = materialize(labelled.withColumn("text", _readable("text")))
     lexicon = Lexicon(sorted({*known_terms, *_telling_terms(sample, learned_terms)}))
 
     def cues_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +116,12 @@ def fit_toxicity(
 
     schema = "doc_id long, toxic boolean, cues array<long>, exposures array<double>"
     examples = sample.mapInArrow(cues_of, schema).toArrow().sort_by("doc_id")
-    return ToxicityModel(lexicon, *_fitted_rates(examples, _prior_rates(lexicon.terms)))
+    priors = [_prior_rates(term, term in known_terms) for term in lexicon.terms]
+    return ToxicityModel(lexicon, *_fitted_rates(examples, np.ravel(priors)))
 
 
-def _readable(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("text", F.make_valid_utf8("text"))
+def _readable(text: Column | str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 class _Words:
@@ -144,13 +151,25 @@ def _exposures(words: _Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray,
     """Each text's row with each of its cues, and the exposure of the cue's worst context there."""
     terms, edits = lexicon.nearest(words.plain)
     places = np.flatnonzero(terms[words.tokens] >= 0)
-    cues = (terms * _CUES_PER_TERM + edits)[words.tokens[places]]
+    terms, edits = terms[words.tokens[places]], edits[words.tokens[places]]
+    company = _company(places + words.rows[places] * COMPANY_WORDS, is_certain=edits == 0)
+    cues = (terms * (MAX_EDITS + 1) + edits) * _COMPANY_LEVELS + company
     found, which = np.unique(words.rows[places] << 32 | cues, return_inverse=True)
     worst = np.zeros(len(found))
     np.maximum.at(worst, which, _context_scores(words, places))
     return found >> 32, found & 0xFFFFFFFF, worst
 
 
+def _company(places: np.ndarray, is_certain: np.ndarray) -> np.ndarray:
+    """How many other certain matches are near each match. One within its context counts twice."""
+    certain = places[is_certain]
+    near = sum(
+        np.searchsorted(certain, places + reach, "right") - np.searchsorted(certain, places - reach)
+        for reach in (CONTEXT_WORDS, COMPANY_WORDS)
+    )
+    return np.minimum(near - 2 * is_certain, _COMPANY_LEVELS - 1)
+
+
 def _context_scores(words: _Words, places: np.ndarray) -> np.ndarray:
     steps = np.arange(CONTEXT_WORDS + 1)
     before, after = (words.around(places, way * steps, words.written) for way in (-1, 1))
@@ -198,7 +217,8 @@ def _uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     """The words and stems that are found in toxic texts far too regularly for chance.
 
-    A word counts once per pair of neighbours, or every word of a much copied text would qualify.
+    The evidence is the log likelihood ratio against a word that is as common in all texts. A word
+    counts once per pair of neighbours, or every word of a much copied text would qualify.
     """
     uses = materialize(
         sample.mapInArrow(_uses, "word string, clean long, setting string, doc_id long")
@@ -208,8 +228,11 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     )
     n_toxic, n_clean = uses.agg(F.count("source"), F.sum("clean")).first()
     share = (n_toxic + 1) / (n_toxic + (n_clean or 0) + 2)
-    stems = (f"if(length(word) < {n}, NULL, left(word, {n}) || '{WILDCARD}')" for n in _STEM_LETTERS)
-    evidence = F.col("toxic") * -math.log(share) - F.col("clean") * F.log1p("toxic")
+    stems = (f"nullif(left(word, {n}), word) || '{WILDCARD}'" for n in _STEM_LETTERS)
+    evidence = F.expr(
+        f"toxic * ln(toxic / (toxic + clean) / {share}D)"
+        f" + if(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D))"
+    )
     candidates = (
         uses.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term")
         .where(F.length("term") <= LONGEST_TERM)
@@ -222,28 +245,34 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
             F.expr("max(hash(word)) FILTER (WHERE source IS NOT NULL) AS other_form"),
         )
         .where(f"has_sources AND (one_form < other_form OR NOT endswith(term, '{WILDCARD}'))")
-        .where(f"toxic >= {_MIN_PRECISION}D * (toxic + clean)")
+        .where(f"toxic >= {max(_MIN_PRECISION, share)}D * (toxic + clean)")
         .where(evidence >= _MIN_EVIDENCE)
     )
-    best = candidates.orderBy(evidence.desc(), "term").limit(limit * len(_STEM_LETTERS))
-    terms = [row.term for row in best.collect()]
-    known = set(terms)
+    best = candidates.orderBy(evidence.desc(), F.desc(F.length("term")), "term")
+    return _without_overlaps(best.select("term", "toxic").head(limit * len(_STEM_LETTERS)))[:limit]
+
 
-    def is_implied(term: str) -> bool:
-        return any(stem != term and stem in known for stem in _stems_of(term))
+def _without_overlaps(ranked: Iterable[tuple[str, int]]) -> list[str]:
+    """The terms that no better stem covers, and whose uses are not mostly those of better terms."""
 
-    return [term for term in terms if not is_implied(term)][:limit]
+    def covers(stem: str, term: str) -> bool:
+        return stem.endswith(WILDCARD) and term[:-1].startswith(stem[:-1])
 
+    kept: dict[str, int] = {}
+    for term, uses in ranked:
+        taken = sum(n for better, n in kept.items() if covers(term, better))
+        if 5 * taken < 4 * uses and not any(covers(better, term) for better in kept):
+            kept[term] = uses
+    return list(kept)
 
-def _stems_of(term: str) -> list[str]:
-    letters = term.removesuffix(WILDCARD)
-    return [letters[:n] + WILDCARD for n in _STEM_LETTERS if n <= len(letters)]
 
+def _prior_rates(term: str, is_known: bool) -> np.ndarray:
+    """A term's rates by edits and company.
 
-def _prior_rates(terms: Sequence[str]) -> np.ndarray:
-    """A term alone is damning, and so is a slip in a long one. Other near misses only hint."""
-    is_long = [len(term) > 5 and not term.endswith(WILDCARD) for term in terms]
-    return np.array([(3.0, 1.5 if long else 0.7, 0.7) for long in is_long]).ravel()
+    A known insult is damning alone, and so is a slip in a long one. A learned term needs company.
+    """
+    is_long = len(term) > 5 and not term.endswith(WILDCARD)
+    return np.outer((1, 0.5 if is_long else 0.2, 0.2), (3, 3, 3) if is_known else (0.5, 1, 3))
 
 
 def _fitted_rates(examples: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
