@@ -1,4 +1,4 @@
-"""Bin packing by bin completion, after Korf, "An improved algorithm for optimal bin packing" (2003).
+"""Bin completion, after Korf, "An improved algorithm for optimal bin packing" (2003).
 
 The search fills one bin at a time around the largest item left, and tries only fillings that no
 other dominates, fullest first. A branch ends when it has wasted more room than a packing with one

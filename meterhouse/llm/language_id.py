@@ -64,7 +64,7 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame) -> TextModel:
-    """Count the trigrams of every ``text`` whose ``lang`` starts with a two or three letter code."""
+    """Count the trigrams of every ``text`` whose ``lang`` starts with a code of 2 or 3 letters."""
     code = F.regexp_extract(F.lower("lang"), r"^([a-z]{2,3})(?![a-z])", 1)
     labelled = docs.select(code.alias("lang"), "text").where("lang != '' AND text IS NOT NULL")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
@@ -75,7 +75,8 @@ def fit_text_model(docs: DataFrame) -> TextModel:
         for batch in arrays.text_batches(batches, arrays.BATCH_BYTES // 4):
             trigrams, lengths = _trigrams(batch["text"], buckets)
             numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-            counts += np.bincount(np.repeat(numbers * buckets, lengths) + trigrams, None, len(counts))
+            cells = np.repeat(numbers * buckets, lengths) + trigrams
+            counts += np.bincount(cells, minlength=len(counts))
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
@@ -91,8 +92,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
 
     ``text_lang``, ``declared_lang`` and ``host`` show the evidence, and are null where there is
     none. A page without any gets the crawl's commonest language; ties go to the first in the
-    alphabet, and a model without languages says 'und'. ``smoothing`` is the number of pages that the
-    next wider level of an address is worth. Odd rows: see ``corpus``.
+    alphabet, and a model without languages says 'und'. ``smoothing`` is the number of pages that
+    the next wider level of an address is worth. Odd rows: see ``corpus``.
     """
     languages = model.languages or [UNDETERMINED]
     evidence = materialize(_evidence(pages, model))
@@ -144,6 +145,7 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """Each page's address, declaration, text ``likelihood``, and ``vote`` for its host."""
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     html = F.coalesce("html", F.lit(""))
+    content = F.regexp_replace(html, _NOT_CONTENT, "")
     host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), _HOST, 1)
     declarations = (F.nullif(F.regexp_extract(html, form, 1), F.lit("")) for form in _DECLARATIONS)
     parsed = pages.select(
@@ -152,7 +154,7 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
         F.regexp_extract(host, _DOMAIN, 1).alias("domain"),
         F.substring_index(host, ".", -1).alias("suffix"),
         F.lower(F.coalesce(*declarations)).alias("declared_lang"),
-        F.trim(F.regexp_replace(F.regexp_replace(html, _NOT_CONTENT, ""), _MARKUP, " ")).alias("text"),
+        F.trim(F.regexp_replace(content, _MARKUP, " ")).alias("text"),
     )
     weights = model.weights if model.languages else np.zeros((1, 1))
     names = np.array(model.languages or [UNDETERMINED])

@@ -36,8 +36,8 @@ def top_inner_products(
     """Each query's best ``k`` other vectors: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``, whose components x are weighed as
-    floor(scale * x). Ties go to the smaller id, and a query never finds its own id. A vector that is
-    null or has a null or non-finite component takes no part. A shorter vector goes on with zeros,
+    floor(scale * x). Ties go to the smaller id, and a query never finds its own id. A vector that
+    is null or has a null or non-finite component takes no part. A shorter one goes on with zeros,
     and a score beyond 64 bits counts as the nearest that fits. Odd rows: see ``corpus``.
     """
     vectors, queries = _usable(vectors), _usable(queries)
@@ -88,7 +88,8 @@ class BlockIndex:
             new_ids, new_scores = self._score(blocks, query_ids[going], queries[going])
             gains = new_scores.max(axis=1) >= scores[going, -1]
             for query, more_ids, more in zip(going[gains], new_ids[gains], new_scores[gains]):
-                all_ids, all_scores = np.append(ids[query], more_ids), np.append(scores[query], more)
+                all_ids = np.append(ids[query], more_ids)
+                all_scores = np.append(scores[query], more)
                 best = np.lexsort((all_ids, -all_scores))[:k]
                 ids[query], scores[query] = all_ids[best], all_scores[best]
 
