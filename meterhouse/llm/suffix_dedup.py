@@ -5,7 +5,7 @@ within these bytes: their anchor. The suffix array is therefore built in buckets
 Neighbouring suffixes mostly share their anchor and travel together, as one stretch of text.
 
 A stretch that is alone in its bucket has no match, and equal stretches are sorted once for all, so
-most of the corpus is never shuffled. Within a bucket, the nearest suffixes on either side that start
+most suffixes are never sorted. Within a bucket, the nearest suffixes on either side that start
 earlier give each suffix its longest previous factor (Crochemore and Ilie, 2008).
 """
 
@@ -28,6 +28,7 @@ SORT_BYTES = 64 * 1024 * 1024
 
 _STRETCHES = "doc_id long, start long, n long, anchor long, is_periodic boolean, digest binary"
 _SPANS = "doc_id long, start long, end long"
+_FIRST = np.dtype([("high", "u8"), ("low", "u8"), ("doc_id", "i8"), ("start", "i8")])
 _SCAN_BYTES = 128 * 1024
 _LONGEST_STRETCH = 2048
 _COMPARED_AT_ONCE = 4096
@@ -51,7 +52,7 @@ def remove_repeats(
         "(start, end) -> string(substr(text, int(start) + 1, int(end - start))))"
     )
     return (
-        texts.join(materialize(spans), "doc_id", "left")
+        texts.join(spans.hint("merge"), "doc_id", "left")
         .withColumn("n_bytes", F.length("text").cast("long"))
         .withColumn("spans", F.coalesce("spans", F.array()))
         .selectExpr("doc_id", "n_bytes", "spans", f"binary(array_join({gaps}, '')) AS kept")
@@ -96,24 +97,33 @@ def _repeated_spans(texts: DataFrame, width: int, keep_first: bool, per_sort: in
         for batch in arrays.text_batches(batches):
             yield from _stretches(batch, width)
 
-    def sort(group: pa.Table) -> pa.Table:
-        return _matched_spans(group.sort_by([("doc_id", "ascending"), ("start", "ascending")]), width, keep_first)
-
     stretches = materialize(texts.mapInArrow(scan, _STRETCHES))
-    in_company = materialize(_with_company(stretches).drop("suffixes"))
-    copies = materialize(_with_copies(in_company))
-    distinct = materialize(_with_bytes(_with_company(copies.where("is_first")), texts, width))
-
-    sortable = distinct.where(F.col("suffixes") <= per_sort)
-    groups = 4 * (sortable.agg(F.sum("n")).first()[0] or 0) // per_sort + 1
-    grouped = sortable.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-    matched = grouped.groupBy("group").applyInArrow(sort, _SPANS)
+    copies = materialize(_with_copies(materialize(_with_company(stretches).drop("suffixes"))))
+    repeats = copies.where("NOT is_first" if keep_first else "copies > 1")
+    distinct = copies.where("is_first")
+    groups = 2 * (distinct.agg(F.sum("n")).first()[0] or 0) // per_sort + 1
 
-    # A bucket too large for one task is split down to single suffixes, of which equal ones collapse.
-    singles = _single_suffixes(distinct.where(F.col("suffixes") > per_sort), width)
-    collapsed = copies.unionByName(_with_copies(singles), allowMissingColumns=True)
-    repeats = collapsed.where("NOT is_first" if keep_first else "copies > 1")
-    return matched.union(repeats.selectExpr("doc_id", "start", f"start + n + {width - 1} AS end"))
+    def sort(group: pa.Table) -> pa.Table:
+        return _sorted_group(group, width, keep_first, groups)
+
+    def merge(shard: pa.Table) -> pa.Table:
+        return _merged_shard(shard, width, keep_first)
+
+    # A bucket too large for one task is sorted in parts, whose first occurrences are then merged.
+    parts = F.ceil(F.col("suffixes") / per_sort)
+    part = F.pmod(F.xxhash64("doc_id", "start"), parts)
+    group = F.pmod(F.xxhash64("anchor", part), F.lit(groups))
+    found = materialize(
+        _with_bytes(_with_company(distinct), texts, width)
+        .withColumns({"group": group, "is_part": parts > 1})
+        .groupBy("group")
+        .applyInArrow(sort, f"{_SPANS}, shard long, firsts binary")
+    )
+    return (
+        repeats.selectExpr("doc_id", "start", f"start + n + {width - 1} AS end")
+        .union(found.where("shard IS NULL").select("doc_id", "start", "end"))
+        .union(found.where("shard IS NOT NULL").groupBy("shard").applyInArrow(merge, _SPANS))
+    )
 
 
 def _with_company(stretches: DataFrame) -> DataFrame:
@@ -133,16 +143,7 @@ def _with_copies(stretches: DataFrame) -> DataFrame:
 
 def _with_bytes(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     content = F.expr(f"substr(text, int(start) + 1, int(n) + {width - 1}) AS content")
-    return stretches.join(texts, "doc_id").select(*stretches.columns, content)
-
-
-def _single_suffixes(stretches: DataFrame, width: int) -> DataFrame:
-    return stretches.selectExpr("*", "explode(sequence(0, int(n) - 1)) AS shift").selectExpr(
-        "doc_id",
-        "start + shift AS start",
-        "1L AS n",
-        f"unhex(sha2(substr(content, shift + 1, {width}), 256)) AS digest",
-    )
+    return stretches.join(texts.hint("merge"), "doc_id").select(*stretches.columns, content)
 
 
 def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
@@ -155,7 +156,8 @@ def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         anchors, starts_with_anchor = _anchors(piece, width)
         cuts = borders[(borders > base) & (borders < base + len(anchors))] - base
         starts = np.union1d(arrays.run_starts(anchors), cuts)
-        run, part = arrays.places_in_runs(-(-np.diff(starts, append=len(anchors)) // _LONGEST_STRETCH))
+        lengths = np.diff(starts, append=len(anchors))
+        run, part = arrays.places_in_runs(-(-lengths // _LONGEST_STRETCH))
         starts = starts[run] + part * _LONGEST_STRETCH
         n = np.diff(starts, append=len(anchors))
 
@@ -164,7 +166,7 @@ def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         is_periodic = np.logical_or.reduceat(starts_with_anchor, starts)
         owners = np.searchsorted(offsets, base + starts, side="right") - 1
         view, ends = memoryview(piece), starts + n + width - 1
-        digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts, ends, strict=True)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
@@ -193,8 +195,9 @@ def _anchors(content: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return minima, minima == hashes[: len(minima)]
 
 
-def _matched_spans(stretches: pa.Table, width: int, keep_first: bool) -> pa.Table:
-    """Sort the suffixes of some whole buckets, given in corpus order, and cover their matches."""
+def _sorted_group(stretches: pa.Table, width: int, keep_first: bool, shards: int) -> pa.Table:
+    """Sort the suffixes of some buckets: the spans of matches, and the ``firsts`` of parts."""
+    stretches = stretches.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     content, offsets = arrays.bytes_of(stretches["content"].combine_chunks())
     owners, shifts = arrays.places_in_runs(stretches["n"].to_numpy())
     prefixes = sliding_window_view(content, width)[offsets[owners] + shifts]
@@ -206,12 +209,36 @@ def _matched_spans(stretches: pa.Table, width: int, keep_first: bool) -> pa.Tabl
     goes[suffix_array[factors > 0]] = True
     if not keep_first:
         goes[suffix_array[sources[factors > 0]]] = True
-    firsts = arrays.run_starts(2 * owners + goes)
-    lengths = np.diff(firsts, append=len(goes))
-    starts = stretches["start"].to_numpy()[owners[firsts]] + shifts[firsts]
-    doc_ids = stretches["doc_id"].take(owners[firsts])
-    spans = pa.table({"doc_id": doc_ids, "start": starts, "end": starts + lengths + width - 1})
-    return spans.filter(pa.array(goes[firsts]))
+    doc_ids = stretches["doc_id"].to_numpy()[owners]
+    starts = stretches["start"].to_numpy()[owners] + shifts
+    runs = arrays.run_starts(2 * owners + goes)
+    ends = starts[runs] + np.diff(runs, append=len(goes)) + width - 1
+    spans = pa.table({"doc_id": doc_ids[runs], "start": starts[runs], "end": ends})
+
+    new = suffix_array[factors == 0]
+    new = new[stretches["is_part"].to_numpy()[owners[new]]]
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(prefixes[n]) for n in new), "u8")
+    firsts = np.rec.fromarrays([digests[::2], digests[1::2], doc_ids[new], starts[new]], _FIRST)
+    both = [spans.filter(pa.array(goes[runs])), _by_shard(firsts, shards)]
+    return pa.concat_tables(both, promote_options="default")
+
+
+def _by_shard(firsts: np.ndarray, shards: int) -> pa.Table:
+    firsts = firsts[np.argsort(firsts["high"] % shards)]
+    shard = (firsts["high"] % shards).astype(np.int64)
+    starts = arrays.run_starts(shard)
+    packed = (part.tobytes() for part in np.split(firsts, starts)[1:])
+    return pa.table({"shard": shard[starts], "firsts": pa.array(packed, pa.binary())})
+
+
+def _merged_shard(shard: pa.Table, width: int, keep_first: bool) -> pa.Table:
+    """The spans of the suffixes that came first in their part, but are also in another one."""
+    firsts = np.sort(np.frombuffer(b"".join(shard["firsts"].to_pylist()), _FIRST))
+    is_later = np.ones(len(firsts), bool)
+    is_later[arrays.run_starts(firsts[["high", "low"]])] = False
+    going = firsts[is_later if keep_first else is_later | np.roll(is_later, -1)]
+    starts = going["start"]
+    return pa.table({"doc_id": going["doc_id"], "start": starts, "end": starts + width})
 
 
 def _common_prefixes(prefixes: np.ndarray, suffix_array: np.ndarray) -> np.ndarray:
