@@ -64,7 +64,7 @@ def salted_join(
     random number, so a task that is run again sends each row to the same place.
     """
     key = list(key)
-    hot = F.broadcast(_hot_keys(rows, key))
+    hot = F.broadcast(hot_keys(rows, key))
     shards = F.coalesce("_shards", F.lit(1))
     left = rows.join(hot, key, "left").withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards))
     right = table.join(hot, key, "left").withColumn(
@@ -73,8 +73,11 @@ def salted_join(
     return left.drop("_shards").join(right.drop("_shards"), [*key, "_shard"], how).drop("_shard")
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The keys with more rows than one shard holds: at most as many keys as there are shards."""
+def hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys with more rows than one shard holds, and the ``_shards`` that each needs.
+
+    There are at most as many such keys as shards, so they may always be broadcast.
+    """
     shards = _SHARDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = checkpoint(rows.groupBy(*key).agg(F.count("*").alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0

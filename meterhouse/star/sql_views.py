@@ -13,21 +13,17 @@ WITH teams AS (
     FROM record_tags
     WHERE folded(tag_name) = 'team'
 ),
-by_group AS (
+totals AS (
     SELECT /*+ MERGE(teams) */
-           resource_group_key, folded(resource_name(instance_id)) AS resource_name, team,
+           subscription_guid, folded(resource_name(instance_id)) AS resource_name, team,
            count(*) AS records, sum(cost) AS cost
-    FROM usage_facts JOIN teams USING (record_id)
+    FROM usage_records JOIN teams USING (record_id)
     GROUP BY 1, 2, 3
 )
 SELECT subscription_guid, folded(subscription_name) AS subscription_name, resource_name, team,
-       sum(records) AS records, sum(cost) AS cost
-FROM by_group
-JOIN (
-    SELECT resource_group_key, subscription_guid, subscription_name
-    FROM resource_groups JOIN subscriptions USING (subscription_guid)
-) USING (resource_group_key)
-GROUP BY 1, 2, 3, 4
+       records, cost
+FROM (SELECT *, shard_of(resource_name) AS shard FROM totals)
+JOIN (SELECT *, explode(all_shards()) AS shard FROM subscriptions) USING (subscription_guid, shard)
 """
 
 
