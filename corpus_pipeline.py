@@ -13,20 +13,19 @@ from meterhouse.llm.corpus import one_row_per_id, read_table
 from meterhouse.llm.decontamination import benchmark_overlaps
 from meterhouse.llm.frames import materialize
 from meterhouse.llm.jaccard_join import similar_documents
-from meterhouse.llm.line_dedup import remove_lines, repeated_lines
+from meterhouse.llm.line_dedup import deduplicate_lines
 from meterhouse.llm.queries import sequence_layout, toxicity_model
 from meterhouse.llm.toxicity import TOXIC_SCORE
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels does not find toxic."""
-    scores = toxicity_model(spark, sf_dir).score(docs)
-    return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
+    return one_row_per_id(docs).where(toxicity_model(spark, sf_dir).score_of("text") < TOXIC_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of similar lines. A document that is left with nothing but blanks goes."""
-    cut = remove_lines(docs, repeated_lines(docs))
+    cut = deduplicate_lines(docs)
     kept = cut.where((F.size("removed") == 0) | F.col("doc.text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("doc.text").cast(docs.schema["n_chars"].dataType)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import arrays
 from meterhouse.llm.corpus import texts_of
 from meterhouse.llm.frames import materialize, totals_by
-from meterhouse.llm.linking import connect_buckets, similar_pairs
+from meterhouse.llm.linking import connect_buckets, is_similar
 from meterhouse.llm.word_blocks import TOKENS_PER_SHARD, WordBlock, WordBlocks
 
 # A posting is shuffled and written, which takes about as long as this many steps along a list.
@@ -53,7 +53,7 @@ def similar_documents(
         boundary = _cheapest_boundary(distinct)
     forest = connect_buckets(
         materialize(_promising(_postings(distinct, boundary, percent))),
-        lambda pairs: similar_pairs(pairs, distinct, percent),
+        lambda pairs: _verified(pairs, distinct, percent),
         may_link="(probe.seeks OR member.seeks) "
         "AND probe.size <= member.largest_partner AND member.size <= probe.largest_partner",
     )
@@ -192,3 +192,10 @@ def _promising(postings: DataFrame) -> DataFrame:
         .where("smallest <= largest_partner AND size <= most_allowed")
         .select(postings.columns)
     )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    sets = sets.selectExpr("node", "struct(size, elements)")
+    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    sizes = F.col("left.size") + F.col("right.size")
+    return both.where(is_similar("left.elements", "right.elements", sizes, percent))

@@ -1,25 +1,30 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus. No Python runs in tasks.
 
 Equal lines collapse first. Each distinct line gets a MinHash signature of its character shingles,
-and lines that agree on a band of it are candidates. Candidates are verified by their exact Jaccard
-similarity, and union-find leaves the first line of each component.
+and lines that agree on a band of it, and roughly on the rest, are candidates. These are verified
+by their exact Jaccard similarity, and union-find leaves the first line of each component.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.corpus import one_row_per_id, texts_of
-from meterhouse.llm.frames import materialize, totals_by
-from meterhouse.llm.linking import connect_buckets, similar_pairs
+from meterhouse.llm.frames import materialize
+from meterhouse.llm.linking import connect_buckets, is_similar
+from meterhouse.operators.lookup import hot_keys
 
 # Lines are cut as UTF-16, where a position is found without reading the line from its start.
 _UNIT = 2
 # An aggregation's cost is mostly per row, so a row carries several shingles.
-_SHINGLES_PER_ROW = 16
+_HASHES = [f"h{n}" for n in range(16)]
+_SAMPLED_FOR_SKEW = 0.01
+_PLACE = ("doc_id", "line_no")
+_SPACES = " \t\r\f\v"
 
 
 @dataclass(frozen=True)
@@ -35,135 +40,183 @@ class LineSimilarity:
     bands: int = 8
     rows_per_band: int = 4
 
+    def __post_init__(self) -> None:
+        if self.bins not in (4, 8, 16, 32):
+            raise ValueError("a signature has 4, 8, 16 or 32 minima")
 
-def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Each line to remove, as ``doc_id`` and ``line_no``, and the ``kept`` line that replaces it.
+    @property
+    def bins(self) -> int:
+        """The number of minima in a signature."""
+        return self.bands * self.rows_per_band
 
-    Lines end at line feeds, count from 0 and are compared without the white space around them. The
-    one with the smallest (doc_id, line_no) of each component stays. A line shorter than a shingle
-    matches only its exact copies, and blank lines always stay. Odd rows: see ``corpus``.
+    @property
+    def sketch_distance(self) -> int:
+        """The most bits in which the sketches of similar lines differ: the mean and four sigma."""
+        bits, unequal = 64 // self.bins, 1 - self.percent / 100
+        mean = unequal * bits / 2
+        variance = unequal * (bits + bits**2) / 4 - mean**2
+        return int(self.bins * mean + 4 * (self.bins * variance) ** 0.5)
+
+
+def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The first of all equal lines, as ``doc_id`` and ``line_no``, and what it is ``similar_to``.
+
+    That is the line with the smallest (doc_id, line_no) of its component, or null for that line
+    itself. Lines end at line feeds, count from 0 and are compared without the white space around
+    them. A line shorter than a shingle matches only its exact copies, and blank lines take no part.
+    Odd rows: see ``corpus``.
     """
     texts = texts_of(docs)
-    copies = materialize(_exact_copies(texts))
-    signed = materialize(_band_keys(_lines_besides(texts, copies), similarity))
+    signed = materialize(_signed(_first_copies(texts), similarity))
     postings = materialize(_shared_buckets(signed))
-    sets = materialize(_shingle_sets(_lines_among(texts, postings), similarity.shingle_chars))
-    forest = connect_buckets(postings, lambda pairs: similar_pairs(pairs, sets, similarity.percent))
+    candidates = materialize(_lines_among(texts, postings.select("node.*")))
+    may_link = f"bit_count(probe.sketch ^ member.sketch) <= {similarity.sketch_distance}"
+    forest = connect_buckets(postings, partial(_verified, candidates, similarity), may_link)
+    similar = forest.selectExpr("node.*", "root AS similar_to")
+    return signed.select(*_PLACE).join(similar, list(_PLACE), "left")
 
-    of_copies = copies.join(forest.toDF("first", "root"), "first", "left")
-    removed = forest.union(of_copies.selectExpr("node", "coalesce(root, first) AS root"))
-    return removed.selectExpr("node.*", "root AS kept")
 
+def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """Per document, its whole row as ``doc`` with a shorter text, and the line numbers ``removed``.
 
-def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per document, its whole row as ``doc`` with the lines cut out, and those as ``removed``.
-
-    A document that loses no line keeps its text as it is, null included.
+    Blank lines stay, and the first line of each component of ``distinct_lines``. A document that
+    loses no line keeps its text as it is, null included.
     """
-    removed = lines.groupBy("doc_id").agg(
-        F.expr("sort_array(collect_list(struct(line_no, kept))) AS removed")
-    )
-    rest = F.expr(
-        "array_join(transform("
-        "array_except(sequence(0, size(lines) - 1), removed.line_no), n -> lines[n]), '\n')"
-    )
-    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(rest)
+    kept = _line_numbers(distinct_lines(docs, similarity).where("similar_to IS NULL"))
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    unlisted = F.array_except(numbers, F.coalesce("listed", F.array()))
+    rest = F.transform(F.array_except(numbers, "removed"), lambda n: F.col("lines")[n])
+    text = F.when(F.size("removed") > 0, F.array_join(rest, "\n")).otherwise(F.col("doc.text"))
     return (
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("doc"))
-        .join(removed, "doc_id", "left")
-        .withColumn("lines", F.split("doc.text", "\n"))
-        .select(
-            F.col("doc").withField("text", text).alias("doc"),
-            F.coalesce("removed", F.array()).alias("removed"),
-        )
+        .join(kept, "doc_id", "left")
+        .withColumn("lines", F.split(F.coalesce("doc.text", F.lit("")), "\n"))
+        .withColumn("removed", F.filter(unlisted, lambda n: _trimmed(F.col("lines")[n]) != ""))
+        .select(F.col("doc").withField("text", text).alias("doc"), "removed")
     )
 
 
-def _trimmed(line: str) -> Column:
-    return F.btrim(F.expr(line), F.lit(" \t\r\f\v")).alias("line")
+def _trimmed(line: Column) -> Column:
+    """Trimming any set of characters reads the whole line, so the ends are looked at first."""
+    content, spaces = line.cast("binary"), [bytes([space]) for space in _SPACES.encode()]
+    is_padded = content.substr(1, 1).isin(spaces) | content.substr(-1, 1).isin(spaces)
+    return F.when(is_padded, F.btrim(line, F.lit(_SPACES))).otherwise(line)
 
 
-def _exact_copies(texts: DataFrame) -> DataFrame:
-    """Each line, as ``node``, that repeats an earlier ``first`` one."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    digest = F.unhex(F.md5(_trimmed("raw")))
-    digests = materialize(lines.select("doc_id", "line_no", digest.alias("digest")))
-    filled = digests.where("digest != unhex(md5(''))").selectExpr(
-        "digest", "struct(doc_id, line_no) AS node"
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """The first of equal lines, partitioned by digest so that signing them needs no shuffle."""
+    return (
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("line", _trimmed(F.col("line")))
+        .groupBy(F.xxhash64("line").alias("digest"), F.xxhash64(F.lit(1), "line").alias("check"))
+        .agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
+        .select("digest", "check", "first.*")
+        .where("line != ''")
     )
-    repeated = totals_by(filled, "digest", first=F.min("node"), n=F.count("*")).where("n > 1")
-    return filled.join(repeated, "digest").where("node != first").select("node", "first")
 
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("node.doc_id").agg(F.collect_set("node.line_no").alias("listed"))
+    return lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("listed"))
 
 
-def _numbered_lines(docs: DataFrame, numbers: str) -> DataFrame:
+def _lines_among(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return (
-        docs.withColumn("lines", F.split("text", "\n"))
-        .selectExpr("doc_id", "lines", f"explode({numbers}) AS line_no")
-        .select("doc_id", "line_no", F.encode(_trimmed("lines[line_no]"), "UTF-16LE").alias("line"))
+        texts.join(_line_numbers(lines), "doc_id")
+        .withColumn("lines", F.split("text", "\n"))
+        .selectExpr("*", "explode(array_intersect(listed, sequence(0, size(lines)))) AS line_no")
+        .select(F.struct(*_PLACE).alias("node"), _trimmed(F.expr("lines[line_no]")).alias("line"))
     )
 
 
-def _lines_besides(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The other lines, partitioned by document so that aggregating per line needs no shuffle."""
-    docs = texts.repartition("doc_id").join(_line_numbers(lines), "doc_id", "left")
-    others = "array_except(sequence(0, size(lines) - 1), coalesce(listed, array()))"
-    return _numbered_lines(docs, others)
+def _shingle_hashes(lines: DataFrame, chars: int, function: str) -> DataFrame:
+    """In place of each ``line``, rows of the hashes of its shingles. The last may be repeated."""
+    others, width = [name for name in lines.columns if name != "line"], _UNIT * chars
+    last = f"greatest(length(line) - {width - 1}, 1)"
+    hashes = (
+        f"{function}(substr(line, least(at + {_UNIT * n}, last), {width})) AS {name}"
+        for n, name in enumerate(_HASHES)
+    )
+    return (
+        lines.withColumn("line", F.encode("line", "UTF-16LE"))
+        .selectExpr("*", f"{last} AS last")
+        .selectExpr("*", f"explode(sequence(1, {last}, {_UNIT * len(_HASHES)})) AS at")
+        .selectExpr(*others, *hashes)
+    )
 
 
-def _lines_among(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    docs = texts.join(_line_numbers(lines), "doc_id")
-    return _numbered_lines(docs, "array_intersect(sequence(0, size(lines) - 1), listed)")
+def _bin_minima(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One-permutation hashing: the high bits of a hash choose a bin, which keeps its smallest.
 
+    A row is searched only for the bins that it ``fills``. Flipping a bin's number off the hashes
+    makes its own the smallest, and starting from the bin's end keeps the others from counting.
+    """
+    shift = 33 - similarity.bins.bit_length()
+    fills = " | ".join(f"shiftleft(1, shiftrightunsigned({name}, {shift}))" for name in _HASHES)
+
+    def minimum(number: int) -> Column:
+        flip, end = f"int({(number << shift) - 2**31})", 2**shift - 2**31
+        smallest = f"least({end}, {', '.join(f'{name} ^ {flip}' for name in _HASHES)})"
+        is_filled = f"shiftleft(fills, {31 - number}) < 0"
+        return F.expr(f"min({smallest}) FILTER (WHERE {is_filled}) ^ {flip}")
 
-def _last_shingle(chars: int) -> str:
-    return f"greatest(length(line) - {_UNIT * chars - 1}, 1)"
+    return (
+        _shingle_hashes(lines, similarity.shingle_chars, "hash")
+        .withColumn("fills", F.expr(fills))
+        .groupBy("digest", "check", *_PLACE)
+        .agg(F.array(*map(minimum, range(similarity.bins))).alias("bins"))
+    )
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``buckets`` of each line that is not blank, one per band.
+def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's ``buckets``, one per band, and a ``sketch`` with a few bits of every minimum.
 
-    Each shingle is hashed once. Flipping other high bits of the hashes gives another order, and so
-    another minimum: one-permutation hashing in which an empty bin borrows from its neighbour. A
-    band takes bins that lie far apart.
+    An empty bin borrows from the nearest filled one, so a band takes bins that lie far apart.
     """
-    width, last = _UNIT * similarity.shingle_chars, _last_shingle(similarity.shingle_chars)
-    slots = range(_SHINGLES_PER_ROW)
-    hashes = lines.selectExpr(
-        "*",
-        f"explode(if(length(line) > 0, sequence(1, {last}, {_UNIT * len(slots)}), array())) AS at",
-    ).selectExpr(
-        "doc_id",
-        "line_no",
-        *(f"hash(substr(line, least(at + {_UNIT * n}, {last}), {width})) AS h{n}" for n in slots),
-    )
-    bins = similarity.bands * similarity.rows_per_band
-    masks = (2**32 * number // bins - 2**31 for number in range(bins))
-    minima = [
-        f"min(least({', '.join(f'h{n} ^ int({mask})' for n in slots)}))" for mask in masks
-    ]
-    keys = (
-        f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})"
-        for band in range(similarity.bands)
+    bins, bands, bits = range(similarity.bins), similarity.bands, 64 // similarity.bins
+    nearest = ", ".join(f"bins[n ^ {distance}]" for distance in bins)
+    keys = (f"xxhash64({b}, {', '.join(f'm[{n}]' for n in bins[b::bands])})" for b in range(bands))
+    sketch = " | ".join(f"shiftleft(m[{n}] & {2**bits - 1}L, {bits * n})" for n in bins)
+    return (
+        _bin_minima(lines, similarity)
+        .selectExpr(*_PLACE, f"transform(bins, (own, n) -> coalesce({nearest}, 0)) AS m")
+        .selectExpr(*_PLACE, f"array({', '.join(keys)}) AS buckets", f"{sketch} AS sketch")
     )
-    return hashes.groupBy("doc_id", "line_no").agg(F.expr(f"array({', '.join(keys)}) AS buckets"))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    postings = signed.select("doc_id", "line_no", F.explode("buckets").alias("bucket"))
-    shared = totals_by(postings, "bucket", n=F.count("*")).where("n > 1")
-    return postings.join(shared, "bucket", "left_semi").selectExpr(
-        "bucket", "struct(doc_id, line_no) AS node"
+    """The postings that are not alone in their bucket.
+
+    Nearly all are, so counting before the shuffle would save nothing. A sample shows which buckets
+    are too large for one task, and those are salted; it has no say in the result.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    hot = hot_keys(signed.sample(_SAMPLED_FOR_SKEW, seed=0).select(bucket), ["bucket"])
+    shard = F.pmod(F.hash(*_PLACE), F.col("_shards"))
+    postings = (
+        signed.select(*_PLACE, "sketch", bucket)
+        .join(F.broadcast(hot), "bucket", "left")
+        .select(*_PLACE, "sketch", "bucket", shard.alias("shard"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("bucket", "shard")))
+    )
+    return postings.where("n > 1 OR shard IS NOT NULL").select(
+        "bucket", F.struct(*_PLACE).alias("node"), "sketch"
     )
 
 
-def _shingle_sets(lines: DataFrame, chars: int) -> DataFrame:
-    starts = f"sequence(1, {_last_shingle(chars)}, {_UNIT})"
-    shingles = f"transform({starts}, at -> xxhash64(substr(line, at, {_UNIT * chars})))"
-    return lines.selectExpr(
-        "struct(doc_id, line_no) AS node", f"array_distinct({shingles}) AS elements"
-    ).withColumn("size", F.size("elements"))
+def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
+    """The similar pairs. Their lines meet as text, which is a tenth of their shingles' size."""
+    both = (
+        pairs.join(lines.toDF("a", "left"), "a")
+        .join(lines.toDF("b", "right"), "b")
+        .repartition("a", "b")
+        .selectExpr("a", "b", "posexplode(array(left, right)) AS (side, line)")
+    )
+    hashes = [F.when(F.col("side") == side, F.array(*_HASHES)) for side in (0, 1)]
+    left, right = (F.array_distinct(F.flatten(F.collect_list(side))) for side in hashes)
+    return (
+        _shingle_hashes(both, similarity.shingle_chars, "xxhash64")
+        .groupBy("a", "b")
+        .agg(left.alias("left"), right.alias("right"))
+        .where(is_similar("left", "right", F.size("left") + F.size("right"), similarity.percent))
+    )

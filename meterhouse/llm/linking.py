@@ -49,9 +49,9 @@ def connect_buckets(
     ``verified`` keeps the pairs (``a``, ``b``) that link. ``may_link`` is a cheap SQL test that
     comes first, on the further columns of two postings called ``probe`` and ``member``.
     """
-    smallest = totals_by(postings, "bucket", smallest=F.min("node"))
-    members = postings.join(smallest, "bucket").select(
-        *postings.columns, F.col("node").alias("root"), F.expr("node = smallest AS probes")
+    smallest = totals_by(postings, "bucket", smallest=F.min("node"), n=F.count("*"))
+    members = postings.join(smallest, "bucket").selectExpr(
+        *postings.columns, "node AS root", "node = smallest AS probes", "n"
     )
     forest = members.select("node", "root").limit(0)
     for step in itertools.count(1):
@@ -60,22 +60,20 @@ def connect_buckets(
             break
         links = verified(_probed_pairs(members, may_link))
         forest = union_find(links.select("a", "b").union(forest))
-        placed = members.where("NOT probes").select(postings.columns).join(forest, "node", "left")
+        rest = members.where("NOT probes AND n > 2").select(postings.columns)
+        placed = rest.join(forest, "node", "left")
         placed = materialize(placed.withColumn("root", F.coalesce("root", "node")))
         members = _with_next_probes(placed, step)
     return forest
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have a Jaccard similarity of at least ``percent``.
+def is_similar(left: str, right: str, sizes: Column, percent: int) -> Column:
+    """Whether two sets, whose ``sizes`` are added up, have a Jaccard similarity of ``percent``.
 
-    ``sets`` has a ``node``, the ``size`` of its set and those ``elements`` that others may share.
+    The arrays need only hold those elements that the sets may share.
     """
-    sets = sets.selectExpr("node", "struct(size, elements)")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    overlap = F.size(F.array_intersect("left.elements", "right.elements")).cast("long")
-    sizes = F.col("left.size").cast("long") + F.col("right.size")
-    return both.where((100 + percent) * overlap >= percent * sizes).select("a", "b")
+    overlap = F.size(F.array_intersect(left, right)).cast("long")
+    return (100 + percent) * overlap >= percent * sizes.cast("long")
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
@@ -110,11 +108,12 @@ def _with_next_probes(placed: DataFrame, step: int) -> DataFrame:
         "bucket",
         largest=F.max(F.struct("count", "root"))["root"],
         outsiders=F.sum("count") - F.max("count"),
+        n=F.sum("count"),
     )
     is_drawn = _lot(step) * F.col("outsiders") < float(_PROBE_GROWTH**step)
     probes = (F.col("root") != F.col("largest")) & is_drawn
     unsettled = placed.join(buckets.where("outsiders > 0"), "bucket")
-    return unsettled.select(*placed.columns, probes.alias("probes"))
+    return unsettled.select(*placed.columns, probes.alias("probes"), "n")
 
 
 def _lot(step: int) -> Column:

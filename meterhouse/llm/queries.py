@@ -13,7 +13,7 @@ from meterhouse.llm.frames import covered_length
 from meterhouse.llm.jaccard_join import similar_documents
 from meterhouse.llm.language_id import fit_text_model, identify_languages
 from meterhouse.llm.language_model import score_texts
-from meterhouse.llm.line_dedup import remove_lines, repeated_lines
+from meterhouse.llm.line_dedup import deduplicate_lines
 from meterhouse.llm.packing import pack_pieces, tokenize_in_pieces, tokenizer_file
 from meterhouse.llm.pseudonyms import pseudonymize
 from meterhouse.llm.suffix_dedup import remove_repeats
@@ -103,7 +103,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats or nearly repeats."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_lines(docs, repeated_lines(docs)).select(
+    return deduplicate_lines(docs).select(
         "doc.*", F.size("removed").cast("long").alias("n_removed"), "removed"
     )
 
