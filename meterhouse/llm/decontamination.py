@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.selection import evaluated_once
 from meterhouse.llm.corpus import texts_of
 from meterhouse.llm.frames import materialize, merged_spans
 from meterhouse.operators.frames import union_all
@@ -20,6 +21,7 @@ from meterhouse.operators.lookup import Lookup
 
 # A word is a run of digits, ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_PHRASE = "concat_ws(' ', slice(words, start + 1, length)) AS phrase"
 
 
 def benchmark_overlaps(
@@ -28,8 +30,8 @@ def benchmark_overlaps(
     """Per ``doc_id`` that holds a window of an item: the ``spans`` of words hit, and ``item_ids``.
 
     A window is any ``window_words`` consecutive words of an item's ``text``, or all its words if it
-    has fewer. A-Z match in either case. Items without an ``item_id`` or without words match nothing,
-    and all texts under one id count as that item's. Odd documents: see ``corpus``.
+    has fewer. A-Z match in either case. Items without an ``item_id`` or without words match
+    nothing, and all texts under one id count as that item's. Odd documents: see ``corpus``.
     """
     texts = texts_of(docs)
     windows = materialize(_item_windows(items, window_words))
@@ -41,8 +43,11 @@ def benchmark_overlaps(
     wanted = Lookup(of_items.select("fingerprint").distinct(), "fingerprint")
     of_texts = _fingerprints(texts.select("doc_id", _words()), lengths, gram_words)
     hits = wanted.join(of_texts, spread_by="doc_id", how="left_semi")
+    if not wanted.is_small:
+        # The fingerprints had to be shuffled, which they are without the words around them.
+        hits = _with_context(hits.drop("context"), texts)
 
-    around = materialize(_windows_around(hits, texts))
+    around = materialize(_windows_in(hits))
     matches = around.join(windows, "phrase", "left_semi")
     found = around.select("doc_id", "phrase").distinct().join(windows, "phrase")
     item_ids = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -55,8 +60,9 @@ def word_count(text: str) -> Column:
 
 
 def _words() -> Column:
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words")
+    text = F.coalesce("text", F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -66,7 +72,7 @@ def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
         .selectExpr("*", f"least(size(words), {window_words}) AS length")
         .where("length > 0")
         .selectExpr("*", "explode(sequence(0, size(words) - length)) AS start")
-        .selectExpr("item_id", "length", "concat_ws(' ', slice(words, start + 1, length)) AS phrase")
+        .selectExpr("item_id", "length", _PHRASE)
         .distinct()
     )
 
@@ -76,7 +82,7 @@ def _fingerprints(texts: DataFrame, lengths: list[int], gram_words: int) -> Data
 
 
 def _winnow(texts: DataFrame, length: int, gram_words: int) -> DataFrame:
-    """In place of ``words``, each ``fingerprint`` of the windows from ``first`` through ``last``.
+    """In place of ``words``, each ``fingerprint`` of the windows in a ``context`` from ``first``.
 
     A row takes several windows at once. They share their hashes, and all stays in generated code,
     which the functions over arrays do not.
@@ -88,6 +94,7 @@ def _winnow(texts: DataFrame, length: int, gram_words: int) -> DataFrame:
     def listed(prefix: str, first: int, count: int) -> str:
         return ", ".join(f"{prefix}{n}" for n in range(first, first + count))
 
+    context = f"slice(words, first + 1, {stride + length - 1}) AS context"
     words = (f"xxhash64(get(words, first + {n})) AS w{n}" for n in range(stride + length - 1))
     grams = (
         f"xxhash64({listed('w', n, gram_words)}) AS g{n}"
@@ -96,31 +103,33 @@ def _winnow(texts: DataFrame, length: int, gram_words: int) -> DataFrame:
     minima = ", ".join(f"least(g{n}, {listed('g', n, grams_per_window)})" for n in range(stride))
     return (
         texts.selectExpr("*", f"explode({firsts}) AS first")
-        .selectExpr(*others, "first", *words)
-        .selectExpr(*others, "first", *grams)
+        .selectExpr(*others, "first", context, *words)
+        .selectExpr(*others, "first", "context", *grams)
         .selectExpr(
             *others,
             f"{length} AS length",
             "first",
-            f"first + {stride - 1} AS last",
+            "context",
             f"explode(array_distinct(array({minima}))) AS fingerprint",
         )
     )
 
 
-def _windows_around(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``phrase`` of each window that a hit may stand for. Only texts with hits are split."""
-    places = hits.groupBy("doc_id").agg(F.expr("collect_set((first, last, length)) AS places"))
-    starts = "sequence(first, least(last, size(words) - length))"
+def _with_context(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the words at each hit. Only texts with hits are split again."""
+    places = hits.groupBy("doc_id").agg(F.expr("collect_set((first, length)) AS places"))
     return (
         texts.join(materialize(places), "doc_id")
-        .select("doc_id", "places", F.explode(F.array(_words())).alias("words"))
+        .select("doc_id", "places", evaluated_once(_words()).alias("words"))
         .selectExpr("doc_id", "words", "inline(places)")
-        .selectExpr("doc_id", "words", "length", f"explode({starts}) AS start")
-        .selectExpr(
-            "doc_id",
-            "start",
-            "start + length AS end",
-            "concat_ws(' ', slice(words, start + 1, length)) AS phrase",
-        )
+        .withColumn("context", F.expr("slice(words, first + 1, 2 * length - 1)"))
+    )
+
+
+def _windows_in(hits: DataFrame) -> DataFrame:
+    """The ``phrase`` of each window that a hit may stand for, and its span in the text."""
+    return (
+        hits.selectExpr("doc_id", "first", "length", "context AS words")
+        .selectExpr("*", "explode(sequence(0, size(words) - length)) AS start")
+        .selectExpr("doc_id", _PHRASE, "first + start + length AS end", "first + start AS start")
     )
