@@ -22,8 +22,9 @@ totals AS (
 )
 SELECT subscription_guid, folded(subscription_name) AS subscription_name, resource_name, team,
        records, cost
-FROM (SELECT *, shard_of(resource_name) AS shard FROM totals)
-JOIN (SELECT *, explode(all_shards()) AS shard FROM subscriptions) USING (subscription_guid, shard)
+FROM (SELECT *, pmod(hash(resource_name), 32) AS shard FROM totals)
+JOIN (SELECT *, explode(sequence(0, 31)) AS shard FROM subscriptions)
+    USING (subscription_guid, shard)
 """
 
 

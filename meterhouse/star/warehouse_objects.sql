@@ -25,13 +25,6 @@ RETURN digest_as_guid(md5(concat_ws(
 CREATE OR REPLACE TEMPORARY FUNCTION tag_key(name STRING, value STRING) RETURNS STRING
 RETURN digest_as_guid(md5(encode(concat_ws(':', folded(name), folded(value)), 'UTF-16LE')));
 
--- A join on an id and a shard splits the rows of a large subscription, account or department.
-CREATE OR REPLACE TEMPORARY FUNCTION all_shards() RETURNS ARRAY<INT>
-RETURN sequence(0, 31);
-
-CREATE OR REPLACE TEMPORARY FUNCTION shard_of(text STRING) RETURNS INT
-RETURN pmod(hash(text), size(all_shards()));
-
 CREATE OR REPLACE TEMPORARY VIEW usage_facts AS
 SELECT record_id,
        resource_group_key(department_id, account_id, subscription_guid, resource_group)
@@ -142,12 +135,14 @@ FROM (
     GROUP BY 1, 2, 3, 4
 );
 
+-- Joining on a shard as well splits the groups of a large subscription, account or department.
 CREATE OR REPLACE TEMPORARY VIEW organisation AS
 SELECT department_id, department_name, account_id, account_name,
        subscription_guid, subscription_name,
        concat(subscription_name, ' (', subscription_guid, ')') AS subscription_label,
        resource_group, resource_group_key
-FROM (SELECT *, shard_of(resource_group_key) AS shard FROM resource_groups)
-JOIN (SELECT *, explode(all_shards()) AS shard FROM subscriptions) USING (subscription_guid, shard)
-JOIN (SELECT *, explode(all_shards()) AS shard FROM accounts) USING (account_id, shard)
-JOIN (SELECT *, explode(all_shards()) AS shard FROM departments) USING (department_id, shard);
+FROM (SELECT *, pmod(hash(resource_group_key), 32) AS shard FROM resource_groups)
+JOIN (SELECT *, explode(sequence(0, 31)) AS shard FROM subscriptions)
+    USING (subscription_guid, shard)
+JOIN (SELECT *, explode(sequence(0, 31)) AS shard FROM accounts) USING (account_id, shard)
+JOIN (SELECT *, explode(sequence(0, 31)) AS shard FROM departments) USING (department_id, shard);
