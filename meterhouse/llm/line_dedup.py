@@ -22,6 +22,7 @@ from meterhouse.operators.lookup import hot_keys
 _UNIT = 2
 # An aggregation's cost is mostly per row, so a row carries several shingles.
 _HASHES = [f"h{n}" for n in range(16)]
+_BITMAP_WORDS = range(32)
 _SAMPLED_FOR_SKEW = 0.01
 _PLACE = ("doc_id", "line_no")
 _SPACES = " \t\r\f\v"
@@ -70,8 +71,9 @@ def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     signed = materialize(_signed(_first_copies(texts), similarity))
     postings = materialize(_shared_buckets(signed))
     candidates = materialize(_lines_among(texts, postings.select("node.*")))
-    may_link = f"bit_count(probe.sketch ^ member.sketch) <= {similarity.sketch_distance}"
-    forest = connect_buckets(postings, partial(_verified, candidates, similarity), may_link)
+    profiled = materialize(postings.join(_bitmaps(candidates, similarity), "node"))
+    verified = partial(_verified, candidates, similarity)
+    forest = connect_buckets(profiled, verified, _may_link(similarity))
     similar = forest.selectExpr("node.*", "root AS similar_to")
     return signed.select(*_PLACE).join(similar, list(_PLACE), "left")
 
@@ -204,6 +206,38 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     )
 
 
+def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per line, the ``bits`` that its shingles set, and the ``most`` shingles that it can have."""
+    chars = similarity.shingle_chars
+    most = F.expr(f"greatest(length(encode(line, 'UTF-16LE')) div {_UNIT} - {chars - 1}, 1)")
+    words = (f"shiftleft(1L, shiftrightunsigned({name}, 27)) AS word_{name}" for name in _HASHES)
+    set_bits = (
+        " | ".join(f"shiftleft(shiftright(word_{name}, {word}) & 1, {name})" for name in _HASHES)
+        for word in _BITMAP_WORDS
+    )
+    return (
+        _shingle_hashes(lines.withColumn("most", most).repartition("node"), chars, "hash")
+        .selectExpr("*", *words)
+        .groupBy("node", "most")
+        .agg(F.array(*(F.bit_or(F.expr(bits)) for bits in set_bits)).alias("bits"))
+    )
+
+
+def _may_link(similarity: LineSimilarity) -> str:
+    """The sketches rule out unrelated lines, and the bitmaps variants that are too far apart.
+
+    Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
+    """
+    differing = " + ".join(f"bit_count(probe.bits[{n}] ^ member.bits[{n}])" for n in _BITMAP_WORDS)
+    alike, unlike = similarity.percent, 100 - similarity.percent
+    allowed = (
+        f"least({unlike} * (probe.most + member.most) div {100 + alike},"
+        f" {unlike} * least(probe.most, member.most) div {alike})"
+    )
+    is_related = f"bit_count(probe.sketch ^ member.sketch) <= {similarity.sketch_distance}"
+    return f"{is_related} AND {differing} <= {allowed}"
+
+
 def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
     """The similar pairs. Their lines meet as text, which is a tenth of their shingles' size."""
     both = (
