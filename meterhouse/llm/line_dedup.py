@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.selection import evaluated_once
 from meterhouse.llm.corpus import one_row_per_id, texts_of
 from meterhouse.llm.frames import materialize
 from meterhouse.llm.linking import connect_buckets, is_similar
@@ -93,7 +94,7 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("doc"))
         .join(kept, "doc_id", "left")
-        .withColumn("lines", F.split(F.coalesce("doc.text", F.lit("")), "\n"))
+        .withColumn("lines", evaluated_once(F.split(F.coalesce("doc.text", F.lit("")), "\n")))
         .withColumn("removed", F.filter(unlisted, lambda n: _trimmed(F.col("lines")[n]) != ""))
         .select(F.col("doc").withField("text", text).alias("doc"), "removed")
     )

@@ -45,3 +45,10 @@ def test_recall_just_above_the_threshold(docs_of):
     bases = [prose.text(200)[: prose.randint(40, 400)].strip() for _ in range(500)]
     texts = [f"{base}\n{base}{prose.text(50)[: len(shingles(base)) // 4]}" for base in bases]
     assert distinct_lines(docs_of(texts)).where("similar_to IS NOT NULL").count() >= 0.96 * 500
+
+
+def test_a_text_of_many_lines_is_split_once_however_the_result_is_filtered(docs_of):
+    docs = docs_of(["\n".join(["menu"] * 50_000 + ["end"]), None])
+    result = deduplicate_lines(docs).where("size(removed) = 0 OR doc.text LIKE '%end'")
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert {row.doc.text for row in result.collect()} == {"menu\nend", None}
