@@ -44,7 +44,7 @@ def benchmark_overlaps(
     of_texts = _fingerprints(texts.select("doc_id", _words()), lengths, gram_words)
     hits = wanted.join(of_texts, spread_by="doc_id", how="left_semi")
     if not wanted.is_small:
-        # The fingerprints had to be shuffled, which they are without the words around them.
+        # Fingerprints that have to be shuffled travel without their words.
         hits = _with_context(hits.drop("context"), texts)
 
     around = materialize(_windows_in(hits))

@@ -72,7 +72,9 @@ def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     signed = materialize(_signed(_first_copies(texts), similarity))
     postings = materialize(_shared_buckets(signed))
     candidates = materialize(_lines_among(texts, postings.select("node.*")))
-    profiled = materialize(postings.join(_bitmaps(candidates, similarity), "node"))
+    bands = signed.select(F.struct(*_PLACE).alias("node"), "buckets")
+    profiles = _bitmaps(candidates, similarity).join(bands, "node")
+    profiled = materialize(postings.join(profiles, "node"))
     verified = partial(_verified, candidates, similarity)
     forest = connect_buckets(profiled, verified, _may_link(similarity))
     similar = forest.selectExpr("node.*", "root AS similar_to")
@@ -228,6 +230,7 @@ def _may_link(similarity: LineSimilarity) -> str:
     """The sketches rule out unrelated lines, and the bitmaps variants that are too far apart.
 
     Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
+    Lines that share several buckets meet only in the first.
     """
     differing = " + ".join(f"bit_count(probe.bits[{n}] ^ member.bits[{n}])" for n in _BITMAP_WORDS)
     alike, unlike = similarity.percent, 100 - similarity.percent
@@ -236,7 +239,11 @@ def _may_link(similarity: LineSimilarity) -> str:
         f" {unlike} * least(probe.most, member.most) div {alike})"
     )
     is_related = f"bit_count(probe.sketch ^ member.sketch) <= {similarity.sketch_distance}"
-    return f"{is_related} AND {differing} <= {allowed}"
+    first_shared = " ".join(
+        f"WHEN probe.buckets[{band}] = member.buckets[{band}] THEN probe.buckets[{band}]"
+        for band in range(similarity.bands)
+    )
+    return f"{is_related} AND bucket = CASE {first_shared} END AND {differing} <= {allowed}"
 
 
 def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:
