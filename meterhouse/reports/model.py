@@ -101,10 +101,10 @@ class UsageModel:
         Unlike a filter, this also hides the tags that only other records carry.
         """
         allowed = subscriptions.select("subscription_guid").distinct()
-        key = "subscription_guid"
-        for members in self.attributes.lookups([key]):
-            (key,), allowed = members.key, members.table.join(allowed, key, "left_semi")
-        keys = Lookup(allowed.select(key), key)
+        if self.attributes.dimension_of("subscription_guid") is not None:
+            (members,) = self.attributes.lookups(allowed.columns)
+            allowed = members.table.join(allowed, allowed.columns, "left_semi").select(members.key)
+        keys = Lookup(allowed, *allowed.columns)
 
         def facts(days: DateRange) -> DataFrame:
             return keys.join(self.read_facts(days), spread_by="record_id", how="left_semi")
@@ -204,7 +204,8 @@ class UsageModel:
         for attribute, values in values_of.items():
             if self.attributes.dimension_of(attribute) is None:
                 facts = facts.where(_is_in(self._column(attribute), values) == wanted)
-            for lookup in self.attributes.lookups([attribute]):
+            else:
+                (lookup,) = self.attributes.lookups([attribute])
                 members = lookup.where(_is_in(F.col(attribute), values) == wanted)
                 keyed = facts.withColumns({key: self._column(key) for key in lookup.key})
                 facts = members.join(keyed, spread_by="record_id", how="left_semi")
