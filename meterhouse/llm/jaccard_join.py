@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.selection import evaluated_once
 from meterhouse.llm import arrays
 from meterhouse.llm.corpus import texts_of
 from meterhouse.llm.frames import materialize, totals_by
@@ -144,14 +145,18 @@ def _subset_entries(sets: DataFrame) -> DataFrame:
 
 
 def _cheapest_boundary(sets: DataFrame) -> int:
-    """The size up to which listing subsets saves the most against scanning inverted lists."""
+    """The size up to which listing subsets saves the most against scanning inverted lists.
+
+    One probe settles a whole group of near copies, so a list is as long as it has such groups.
+    They are told by their smallest element, which similar sets mostly share.
+    """
     size_class = F.ceil(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class")
     scans = (
-        _list_entries(sets)
+        _list_entries(sets.withColumn("node", evaluated_once(F.array_min("elements"))))
         .groupBy("bucket", size_class)
-        .count()
+        .agg(F.count("*").alias("count"), F.count_distinct("node").alias("groups"))
         .groupBy("bucket")
-        .agg(F.expr("double(sum(count)) AS n"), F.expr("collect_list((size_class, count)) AS of"))
+        .agg(F.expr("double(sum(groups)) AS n"), F.expr("collect_list((size_class, count)) AS of"))
         .selectExpr("n", "inline(of)")
         .selectExpr("size_class", f"count * ({_POSTING_COST} + n) AS saving")
     )
