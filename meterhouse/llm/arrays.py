@@ -21,6 +21,8 @@ def text_batches(
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
         for first, stop in pairwise([*run_starts(ends // size), len(batch)]):
             yield batch.slice(first, stop - first)
+    # The worker lives on after its task, and should not sit on the executor's memory meanwhile.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +64,23 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and the index of each hash among them.
+
+    Sorting numbers is several times faster than sorting indexes by them. So each index rides in the
+    low bits of its hash, and a merge sort mends the few neighbours that differed only there.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    which = np.zeros(len(hashes), np.int64)
+    which[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ordered[run_starts(ordered)], which
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """64-bit integers, compressed by byte plane so that small ones take little room."""
     planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T

@@ -17,6 +17,7 @@ import functools
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def score_texts(
 
 def _ngram_ends(block: WordBlock, order: int) -> np.ndarray:
     """The positions at which an n-gram ends that reaches back no further than the start mark."""
-    return np.flatnonzero(arrays.places_in_runs(block.n_tokens)[1] + 2 >= order)
+    return np.flatnonzero(block.places + 2 >= order)
 
 
 def _occurrences(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +99,7 @@ class _Automaton:
         # The root has an arc for every token, and the state after a lone token is 1 + token.
         used = np.flatnonzero(np.bincount(block.tokens))
         count = np.zeros(self._width, np.int64)
-        count[used] = counts[0][np.unique(block.vocabulary[used], return_inverse=True)[1]]
+        count[used] = counts[0][arrays.distinct_hashes(block.vocabulary[used])[1]]
         probability = (count + 1) / mass
         self.is_known, self.base_weights = count > 0, np.log10(probability)
         tokens = np.arange(self._width)
@@ -109,7 +110,7 @@ class _Automaton:
         for order, strength in enumerate(strengths, start=2):
             failures.append((fallback, np.log10(strength / (count + strength))))
             ends = _ngram_ends(block, order)
-            which = np.unique(block.ngrams(order, across_start=True)[ends], return_inverse=True)[1]
+            which = arrays.distinct_hashes(block.ngrams(order, across_start=True)[ends])[1]
             longer_count = counts[order - 1]
             example = np.empty(len(longer_count), np.int64)
             example[which] = ends
@@ -127,10 +128,8 @@ class _Automaton:
             count, gram_at = longer_count, np.zeros(len(block.tokens), np.int64)
             gram_at[ends] = which
 
-        labels, targets, weights = map(np.concatenate, zip(*arcs, strict=True))
-        by_label = np.argsort(labels)
-        self._labels = np.append(labels[by_label], np.iinfo(np.int64).max)
-        self._targets, self._weights = targets[by_label], weights[by_label]
+        labels, self._targets, self._weights = map(np.concatenate, zip(*arcs, strict=True))
+        self._labels = pd.Index(labels)
         self._fallbacks, self._penalties = map(np.concatenate, zip(*failures, strict=True))
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
@@ -153,8 +152,8 @@ class _Automaton:
         lanes = np.arange(len(states))
         while len(lanes):
             labels = states[lanes] * self._width + tokens[lanes]
-            arcs = np.searchsorted(self._labels, labels)
-            fits = self._labels[arcs] == labels
+            arcs = self._labels.get_indexer(labels)
+            fits = arcs >= 0
             done, arcs, lanes = lanes[fits], arcs[fits], lanes[~fits]
             weights[done] += self._weights[arcs]
             states[done] = self._targets[arcs]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -50,13 +51,18 @@ class WordBlock:
         """The token that follows each document."""
         return len(self.vocabulary) - 1
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        """Per token, how many of its document come before it."""
+        return arrays.places_in_runs(self.n_tokens)[1]
+
     def ngrams(self, order: int, *, across_start: bool) -> np.ndarray:
         """Per token, a fingerprint of the up to ``order`` tokens of its document that end with it.
 
         With ``across_start``, the end mark before the document counts as its first token.
         """
         words = self.vocabulary.view(np.uint64)[self.tokens]
-        history = arrays.places_in_runs(self.n_tokens)[1] + across_start
+        history = self.places + across_start
         grams = words
         for back in range(1, order):
             longer = (grams ^ (grams >> np.uint64(31))) * _MIXER + np.roll(words, back)
@@ -138,7 +144,7 @@ def _unpacked(rows: pa.RecordBatch | pa.Table, row: int) -> WordBlock:
 
 def _questions(block_id: int, keys: np.ndarray, weights: np.ndarray, shards: int) -> pa.RecordBatch:
     """Shards are ranges of fingerprints, so that a block's sorted keys fall apart in order."""
-    keys, which = np.unique(keys, return_inverse=True)
+    keys, which = arrays.distinct_hashes(keys)
     counts = np.bincount(which, weights).astype(np.int64)
     shard = ((keys >> 32) + 2**31) * shards >> 32
     firsts = arrays.run_starts(shard)
@@ -157,7 +163,7 @@ def _answers(questions: pa.Table) -> pa.Table:
     keys = [np.cumsum(arrays.unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
     counts = np.concatenate([arrays.unpack(n) for n in questions["n"].to_pylist()])
     bounds = arrays.offsets_of([len(part) for part in keys])
-    which = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    which = arrays.distinct_hashes(np.concatenate(keys))[1]
     totals = np.bincount(which, counts).astype(np.int64)
     once = np.arange(len(questions)) == 0
     return pa.table(
