@@ -210,19 +210,29 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 
 def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per line, the ``bits`` that its shingles set, and the ``most`` shingles that it can have."""
-    chars = similarity.shingle_chars
-    most = F.expr(f"greatest(length(encode(line, 'UTF-16LE')) div {_UNIT} - {chars - 1}, 1)")
-    words = (f"shiftleft(1L, shiftrightunsigned({name}, 27)) AS word_{name}" for name in _HASHES)
-    set_bits = (
-        " | ".join(f"shiftleft(shiftright(word_{name}, {word}) & 1, {name})" for name in _HASHES)
+    """Per line, the ``size`` of its set of shingles and the ``bits`` that these flip.
+
+    What two lines share cancels out between their bitmaps, so it cannot hide their differences.
+    """
+    shingles = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
+    hashes = {name: f"get(shingles, at + {n})" for n, name in enumerate(_HASHES)}
+    places = (f"coalesce(int({value} & 63), 0) AS {name}" for name, value in hashes.items())
+    words = (
+        f"coalesce(shiftleft(1L, int(shiftrightunsigned({value}, 59))), 0) AS word_{name}"
+        for name, value in hashes.items()
+    )
+    flips = (
+        " ^ ".join(f"shiftleft(shiftright(word_{name}, {word}) & 1, {name})" for name in _HASHES)
         for word in _BITMAP_WORDS
     )
     return (
-        _shingle_hashes(lines.withColumn("most", most).repartition("node"), chars, "hash")
-        .selectExpr("*", *words)
-        .groupBy("node", "most")
-        .agg(F.array(*(F.bit_or(F.expr(bits)) for bits in set_bits)).alias("bits"))
+        _shingle_hashes(lines.repartition("node"), similarity.shingle_chars, "xxhash64")
+        .groupBy("node")
+        .agg(shingles.alias("shingles"))
+        .selectExpr("*", f"explode(sequence(0, size(shingles) - 1, {len(_HASHES)})) AS at")
+        .selectExpr("node", "bigint(size(shingles)) AS size", *places, *words)
+        .groupBy("node", "size")
+        .agg(F.array(*(F.bit_xor(F.expr(bits)) for bits in flips)).alias("bits"))
     )
 
 
@@ -235,8 +245,8 @@ def _may_link(similarity: LineSimilarity) -> str:
     differing = " + ".join(f"bit_count(probe.bits[{n}] ^ member.bits[{n}])" for n in _BITMAP_WORDS)
     alike, unlike = similarity.percent, 100 - similarity.percent
     allowed = (
-        f"least({unlike} * (probe.most + member.most) div {100 + alike},"
-        f" {unlike} * least(probe.most, member.most) div {alike})"
+        f"least({unlike} * (probe.size + member.size) div {100 + alike},"
+        f" {unlike} * least(probe.size, member.size) div {alike})"
     )
     is_related = f"bit_count(probe.sketch ^ member.sketch) <= {similarity.sketch_distance}"
     first_shared = " ".join(

@@ -1,5 +1,8 @@
 """Line deduplication against comparing every pair of lines."""
 
+from math import comb
+
+from meterhouse.llm import line_dedup
 from meterhouse.llm.line_dedup import deduplicate_lines, distinct_lines
 from tests.llm.prose import Prose, similar_roots
 
@@ -47,6 +50,22 @@ def test_recall_just_above_the_threshold(docs_of):
     assert distinct_lines(docs_of(texts)).where("similar_to IS NOT NULL").count() >= 0.96 * 500
 
 
+def test_long_variants_that_miss_the_threshold_are_seldom_verified(docs_of, monkeypatch):
+    prose = Prose(3)
+    base = prose.text(600)[:1500]
+    variants = [base + prose.text(100)[:260] for _ in range(60)]
+    verify, n_pairs = line_dedup._verified, []
+
+    def counted(lines, similarity, pairs):
+        n_pairs.append(pairs.count())
+        return verify(lines, similarity, pairs)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    assert distinct_lines(docs_of(variants)).where("similar_to IS NOT NULL").count() == 0
+    # 520 unshared shingles flip 408 bits on average and 389 are allowed, so 7 percent get by.
+    assert n_pairs and sum(n_pairs) < 0.1 * comb(len(variants), 2)
+
+
 def test_a_text_of_many_lines_is_split_once_however_the_result_is_filtered(docs_of):
     docs = docs_of(["\n".join(["menu"] * 50_000 + ["end"]), None])
     result = deduplicate_lines(docs).where("size(removed) = 0 OR doc.text LIKE '%end'")
