@@ -7,6 +7,7 @@ by their exact Jaccard similarity, and union-find leaves the first line of each
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -173,18 +174,26 @@ def _bin_minima(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+def _lenders(own: int, bins: range) -> str:
+    """An SQL array of a bin and then all others, in a fixed pseudo-random order of its own."""
+    order = sorted(bins, key=lambda n: (n != own, hashlib.sha256(bytes([own, n])).digest()))
+    return f"array({', '.join(map(str, order))})"
+
+
 def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``buckets``, one per band, and a ``sketch`` with a few bits of every minimum.
 
-    An empty bin borrows from the nearest filled one, so a band takes bins that lie far apart.
+    An empty bin borrows from the first filled one of its lenders. If all bins searched alike, the
+    bands of a short line would be near copies, and one differing shingle would spoil them all.
     """
     bins, bands, bits = range(similarity.bins), similarity.bands, 64 // similarity.bins
-    nearest = ", ".join(f"bins[n ^ {distance}]" for distance in bins)
+    orders = f"array({', '.join(_lenders(own, bins) for own in bins)})"
+    offered = ", ".join(f"bins[lenders[{n}]]" for n in bins)
     keys = (f"xxhash64({b}, {', '.join(f'm[{n}]' for n in bins[b::bands])})" for b in range(bands))
     sketch = " | ".join(f"shiftleft(m[{n}] & {2**bits - 1}L, {bits * n})" for n in bins)
     return (
         _bin_minima(lines, similarity)
-        .selectExpr(*_PLACE, f"transform(bins, (own, n) -> coalesce({nearest}, 0)) AS m")
+        .selectExpr(*_PLACE, f"transform({orders}, lenders -> coalesce({offered}, 0)) AS m")
         .selectExpr(*_PLACE, f"array({', '.join(keys)}) AS buckets", f"{sketch} AS sketch")
     )
 

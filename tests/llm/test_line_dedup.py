@@ -1,6 +1,8 @@
 """Line deduplication against comparing every pair of lines."""
 
+from collections import Counter
 from math import comb
+from string import ascii_lowercase
 
 from meterhouse.llm import line_dedup
 from meterhouse.llm.line_dedup import deduplicate_lines, distinct_lines
@@ -11,6 +13,12 @@ def shingles(line):
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
 
 
+def line_and_its_start(prose, chars, percent):
+    """A text of two lines that are only just ``percent`` similar."""
+    line = "".join(prose.choices(ascii_lowercase, k=chars))
+    return f"{line}\n{line[: chars - len(shingles(line)) * (100 - percent) // 100]}"
+
+
 def test_the_first_of_equal_lines_stays_and_blank_lines_all_do(docs_of):
     docs = docs_of({5: "home\n\nmenu\n\nmenu \r\nend", 2: "menu\n", 3: None, 4: "", 9: "menu"})
     result = deduplicate_lines(docs).collect()
@@ -50,6 +58,15 @@ def test_recall_just_above_the_threshold(docs_of):
     assert distinct_lines(docs_of(texts)).where("similar_to IS NOT NULL").count() >= 0.96 * 500
 
 
+def test_recall_on_short_lines(docs_of):
+    prose = Prose(4)
+    kinds = [(chars, 80) for chars in (12, 17, 22, 27, 32, 40)] + [(17, 90), (27, 90)]
+    texts = [line_and_its_start(prose, *kind) for kind in kinds for _ in range(1000)]
+    similar = distinct_lines(docs_of(texts)).where("similar_to IS NOT NULL").collect()
+    found = Counter(kinds[row.doc_id // 1000] for row in similar)
+    assert all(found[kind] >= {80: 960, 90: 995}[kind[1]] for kind in kinds), found
+
+
 def test_long_variants_that_miss_the_threshold_are_seldom_verified(docs_of, monkeypatch):
     prose = Prose(3)
     base = prose.text(600)[:1500]
