@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus. No Python runs in tasks.
 
 Equal lines collapse first. Each distinct line gets a MinHash signature of its character shingles,
-and lines that agree on a band of it, and roughly on the rest, are candidates. These are verified
-by their exact Jaccard similarity, and union-find leaves the first line of each component.
+and lines that agree on a band of it are candidates. These are verified by their exact Jaccard
+similarity, and union-find leaves the first line of each component.
 """
 
 from __future__ import annotations
@@ -52,14 +52,6 @@ class LineSimilarity:
         """The number of minima in a signature."""
         return self.bands * self.rows_per_band
 
-    @property
-    def sketch_distance(self) -> int:
-        """The most bits in which the sketches of similar lines differ: the mean and four sigma."""
-        bits, unequal = 64 // self.bins, 1 - self.percent / 100
-        mean = unequal * bits / 2
-        variance = unequal * (bits + bits**2) / 4 - mean**2
-        return int(self.bins * mean + 4 * (self.bins * variance) ** 0.5)
-
 
 def distinct_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """The first of all equal lines, as ``doc_id`` and ``line_no``, and what it is ``similar_to``.
@@ -181,20 +173,19 @@ def _lenders(own: int, bins: range) -> str:
 
 
 def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``buckets``, one per band, and a ``sketch`` with a few bits of every minimum.
+    """Each line's ``buckets``, one per band.
 
     An empty bin borrows from the first filled one of its lenders. If all bins searched alike, the
     bands of a short line would be near copies, and one differing shingle would spoil them all.
     """
-    bins, bands, bits = range(similarity.bins), similarity.bands, 64 // similarity.bins
+    bins, bands = range(similarity.bins), similarity.bands
     orders = f"array({', '.join(_lenders(own, bins) for own in bins)})"
     offered = ", ".join(f"bins[lenders[{n}]]" for n in bins)
     keys = (f"xxhash64({b}, {', '.join(f'm[{n}]' for n in bins[b::bands])})" for b in range(bands))
-    sketch = " | ".join(f"shiftleft(m[{n}] & {2**bits - 1}L, {bits * n})" for n in bins)
     return (
         _bin_minima(lines, similarity)
         .selectExpr(*_PLACE, f"transform({orders}, lenders -> coalesce({offered}, 0)) AS m")
-        .selectExpr(*_PLACE, f"array({', '.join(keys)}) AS buckets", f"{sketch} AS sketch")
+        .selectExpr(*_PLACE, f"array({', '.join(keys)}) AS buckets")
     )
 
 
@@ -208,13 +199,13 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     hot = hot_keys(signed.sample(_SAMPLED_FOR_SKEW, seed=0).select(bucket), ["bucket"])
     shard = F.pmod(F.hash(*_PLACE), F.col("_shards"))
     postings = (
-        signed.select(*_PLACE, "sketch", bucket)
+        signed.select(*_PLACE, bucket)
         .join(F.broadcast(hot), "bucket", "left")
-        .select(*_PLACE, "sketch", "bucket", shard.alias("shard"))
+        .select(*_PLACE, "bucket", shard.alias("shard"))
         .withColumn("n", F.count("*").over(Window.partitionBy("bucket", "shard")))
     )
     return postings.where("n > 1 OR shard IS NOT NULL").select(
-        "bucket", F.struct(*_PLACE).alias("node"), "sketch"
+        "bucket", F.struct(*_PLACE).alias("node")
     )
 
 
@@ -246,7 +237,7 @@ def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _may_link(similarity: LineSimilarity) -> str:
-    """The sketches rule out unrelated lines, and the bitmaps variants that are too far apart.
+    """The bitmaps rule out lines that are too far apart, and never a similar pair.
 
     Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
     Lines that share several buckets meet only in the first.
@@ -257,12 +248,11 @@ def _may_link(similarity: LineSimilarity) -> str:
         f"least({unlike} * (probe.size + member.size) div {100 + alike},"
         f" {unlike} * least(probe.size, member.size) div {alike})"
     )
-    is_related = f"bit_count(probe.sketch ^ member.sketch) <= {similarity.sketch_distance}"
     first_shared = " ".join(
         f"WHEN probe.buckets[{band}] = member.buckets[{band}] THEN probe.buckets[{band}]"
         for band in range(similarity.bands)
     )
-    return f"{is_related} AND bucket = CASE {first_shared} END AND {differing} <= {allowed}"
+    return f"bucket = CASE {first_shared} END AND {differing} <= {allowed}"
 
 
 def _verified(lines: DataFrame, similarity: LineSimilarity, pairs: DataFrame) -> DataFrame:

@@ -67,6 +67,15 @@ def test_recall_on_short_lines(docs_of):
     assert all(found[kind] >= {80: 960, 90: 995}[kind[1]] for kind in kinds), found
 
 
+def test_similar_lines_that_share_a_band_are_never_missed(docs_of):
+    prose = Prose(5)
+    docs = docs_of([line_and_its_start(prose, 12, 80) for _ in range(5000)])
+    signed = line_dedup._signed(line_dedup._first_copies(docs), line_dedup.LineSimilarity())
+    buckets = {(row.doc_id, row.line_no): set(row.buckets) for row in signed.collect()}
+    found = {row.doc_id for row in distinct_lines(docs).where("similar_to IS NOT NULL").collect()}
+    assert found == {n for n in range(5000) if buckets[n, 0] & buckets[n, 1]}
+
+
 def test_long_variants_that_miss_the_threshold_are_seldom_verified(docs_of, monkeypatch):
     prose = Prose(3)
     base = prose.text(600)[:1500]
