@@ -45,7 +45,14 @@ _MODEL_CELLS, _MOST_BUCKETS = 2**22, 2**16
 _TRIGRAM_WEIGHT = 0.2
 _PSEUDO_COUNT, _MOST_TRUST = 0.5, 0.99
 
-_NOT_CONTENT = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+# Scripts, styles and comments run to the end of the page unless closed. A menu or footer, which may
+# hold others of its kind, goes only if closed; giving up at the next open one keeps this linear.
+_UP_TO_OWN_TAG = r"(?:[^<]++|<(?!/?\2[\s/>]))*+"
+_NOT_CONTENT = (
+    r"(?is)<(script|style)[\s/>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    rf"|<(nav|footer)[\s/>]{_UP_TO_OWN_TAG}"
+    rf"(?:<\2[\s/>]{_UP_TO_OWN_TAG}</\2\s*>{_UP_TO_OWN_TAG})*+</\2\s*>"
+)
 _MARKUP = r"(?:<[^<>]*+>|&#?\w{1,10};)\s*+"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",

@@ -42,6 +42,27 @@ def test_text_then_markup_then_host_then_domain_then_suffix(spark, model):
     assert found[4][3:] == (None, None, "de.example.com")
 
 
+def test_unclosed_menus_and_custom_elements_do_not_hide_the_body(spark, model):
+    body, other = f"<p>{TEXTS['de']}</p>", TEXTS["en"] * 9
+    htmls = [
+        f"<nav>{body}",
+        f"<FOOTER class=a>{body}",
+        f"<nav-bar>1</nav-bar>{body}",
+        f"<script-box>{body}</script-box>",
+        f"<style-guide>1</style-guide>{body}",
+        f"<nav>{body}<nav>{other}</nav>",
+        f"{'<nav><footer>' * 50_000}{body}",
+        f"<nav id=a>{'<br>' * 50_000}{other}</NAV >{body}<footer>{other}</footer>",
+        f"<nav>{other}<nav>{other}</nav>{other}</nav>{body}",
+        f"{body}<script>{other}",
+        f"{body}<style media=a>{other}",
+        f"{body}<!--{other}",
+    ]
+    pages = small_table(spark, [(n, None, html) for n, html in enumerate(htmls)], PAGES)
+    found = identify_languages(pages, model).orderBy("page_id").collect()
+    assert [row.text_lang for row in found] == ["de"] * len(htmls)
+
+
 def test_no_pages_and_no_languages(spark, model):
     assert identify_languages(small_table(spark, [], PAGES), model).isEmpty()
     untrained = fit_text_model(small_table(spark, [], "lang string, text string"))
