@@ -12,6 +12,7 @@ rates fitted to the labels:
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -87,7 +88,6 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Sequence[str] = INSULTS,
     sample_size: int = 20_000,
-    learned_terms: int = 256,
 ) -> ToxicityModel:
     """Learn a model from at most ``sample_size`` documents whose ``toxic`` label is 0 or 1.
 
@@ -102,7 +102,7 @@ def fit_toxicity(
     )
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     sample = materialize(labelled.withColumn("text", _readable("text")))
-    lexicon = Lexicon(sorted({*known_terms, *_telling_terms(sample, learned_terms)}))
+    lexicon = Lexicon(sorted({*known_terms, *_telling_terms(sample)}))
 
     def cues_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches):
@@ -214,7 +214,7 @@ def _uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame) -> list[str]:
     """The words and stems that are found in toxic texts far too regularly for chance.
 
     The evidence is the log likelihood ratio against a word that is as common in all texts. A word
@@ -249,20 +249,18 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
         .where(evidence >= _MIN_EVIDENCE)
     )
     best = candidates.orderBy(evidence.desc(), F.desc(F.length("term")), "term")
-    return _without_overlaps(best.select("term", "toxic").head(limit * len(_STEM_LETTERS)))[:limit]
+    return _without_overlaps(best.select("term", "toxic").collect())
 
 
 def _without_overlaps(ranked: Iterable[tuple[str, int]]) -> list[str]:
     """The terms that no better stem covers, and whose uses are not mostly those of better terms."""
-
-    def covers(stem: str, term: str) -> bool:
-        return stem.endswith(WILDCARD) and term[:-1].startswith(stem[:-1])
-
     kept: dict[str, int] = {}
+    taken: Counter[str] = Counter()
     for term, uses in ranked:
-        taken = sum(n for better, n in kept.items() if covers(term, better))
-        if 5 * taken < 4 * uses and not any(covers(better, term) for better in kept):
+        stems = [term[:letters] + WILDCARD for letters in range(len(term))]
+        if 5 * taken[term] < 4 * uses and not any(stem in kept for stem in stems):
             kept[term] = uses
+            taken.update(dict.fromkeys(stems, uses))
     return list(kept)
 
 

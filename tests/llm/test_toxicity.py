@@ -80,3 +80,21 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark, docs_o
     model = fit_toxicity(docs_of(texts), small_table(spark, labels, LABELS))
     scores = dict(model.score(docs_of(["a zorglish one", copied, filler()])).collect())
     assert scores[0] >= TOXIC_SCORE > 0.1 > max(scores[1], scores[2])
+
+
+def test_every_telling_term_of_a_wide_vocabulary_is_learned(spark, docs_of):
+    prose = Prose(2)
+    common, insults = prose.words(300), [prose.word() + prose.word() for _ in range(1500)]
+
+    def tirades():
+        words = prose.sample(insults, len(insults))
+        return [" ".join(words[start : start + 3]) for start in range(0, len(words), 3)]
+
+    toxic = [text for _ in range(10) for text in tirades()]
+    texts = toxic + [" ".join(prose.choices(common, k=40)) for _ in range(6000)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity(docs_of(texts), small_table(spark, labels, LABELS))
+    n_known = (model.lexicon.nearest(insults)[1] == 0).sum()
+    n_flagged = model.score(docs_of(tirades())).where(f"score >= {TOXIC_SCORE}").count()
+    assert (n_known, n_flagged) == (1500, 500)
+    assert model.score(docs_of(texts[-1:])).first().score < 0.1
