@@ -9,6 +9,7 @@ scans the inverted lists of its prefix instead. The boundary lies where the two
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -21,12 +22,28 @@ from meterhouse.functions.selection import evaluated_once
 from meterhouse.llm import arrays
 from meterhouse.llm.corpus import texts_of
 from meterhouse.llm.frames import materialize, totals_by
-from meterhouse.llm.linking import connect_buckets, is_similar
+from meterhouse.llm.linking import bucket_pairs, connect_buckets, is_similar
 from meterhouse.llm.word_blocks import TOKENS_PER_SHARD, WordBlock, WordBlocks
 
 # A posting is shuffled and written, which takes about as long as this many steps along a list.
 _POSTING_COST = 32
 _SIZE_CLASSES_PER_DOUBLING = 4
+_MAY_LINK = (
+    "(probe.seeks OR member.seeks) "
+    "AND probe.size <= member.largest_partner AND member.size <= probe.largest_partner"
+)
+
+
+@dataclass(frozen=True)
+class DocumentLinks:
+    """All links of a corpus. Documents with equal shingle sets go by the smallest of their ids.
+
+    ``pairs`` has each link between such representatives once, as ``a`` < ``b``. ``documents`` has,
+    per ``doc_id``, its ``representative_id`` and as ``n_links`` how many others are similar to it.
+    """
+
+    pairs: DataFrame
+    documents: DataFrame
 
 
 def similar_documents(
@@ -43,21 +60,9 @@ def similar_documents(
     links with nothing. ``boundary``, the size of the largest small set, is found by cost unless it
     is given, and never changes the result. Odd rows: see ``corpus``.
     """
-    sets = materialize(_shingle_sets(texts_of(docs), shingle_words, percent, shard_size))
+    sets, distinct, postings = _indexed(docs, shingle_words, percent, boundary, shard_size)
     candidates = sets.where("digest IS NOT NULL")
-    distinct = materialize(
-        candidates.groupBy("digest")
-        .agg(F.expr("min_by(struct(doc_id AS node, size, elements), doc_id) AS first"))
-        .selectExpr("digest", "first.*", f"int((first.size * {percent} + 99) div 100) AS needs")
-    )
-    if boundary is None:
-        boundary = _cheapest_boundary(distinct)
-    forest = connect_buckets(
-        materialize(_promising(_postings(distinct, boundary, percent))),
-        lambda pairs: _verified(pairs, distinct, percent),
-        may_link="(probe.seeks OR member.seeks) "
-        "AND probe.size <= member.largest_partner AND member.size <= probe.largest_partner",
-    )
+    forest = connect_buckets(postings, lambda pairs: _verified(pairs, distinct, percent), _MAY_LINK)
     components = materialize(
         distinct.join(forest, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
     )
@@ -66,6 +71,52 @@ def similar_documents(
     return linked.union(alone).toDF("doc_id", "n_shingles", "component_id")
 
 
+def document_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    boundary: int | None = None,
+    shard_size: int = TOKENS_PER_SHARD,
+) -> DocumentLinks:
+    """Every link behind the components of ``similar_documents``, which takes the same arguments.
+
+    Exact copies are only counted, but each pair in a group of different near copies is verified.
+    """
+    sets, distinct, postings = _indexed(docs, shingle_words, percent, boundary, shard_size)
+    verified = _verified(bucket_pairs(postings, _MAY_LINK), distinct, percent)
+    pairs = materialize(verified.select("a", "b"))
+    candidates = sets.where("digest IS NOT NULL")
+    copies = candidates.groupBy("digest").count().join(distinct.select("digest", "node"), "digest")
+    near = (
+        pairs.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        .join(copies.selectExpr("node AS other", "count"), "other")
+        .groupBy("node")
+        .agg(F.sum("count").alias("near"))
+    )
+    totals = materialize(copies.join(near, "node", "left"))
+    linked = candidates.join(totals, "digest").selectExpr(
+        "doc_id", "node AS representative_id", "count - 1 + coalesce(near, 0) AS n_links"
+    )
+    alone = sets.where("digest IS NULL").selectExpr("doc_id", "doc_id AS representative_id", "0L")
+    return DocumentLinks(pairs, linked.union(alone))
+
+
+def _indexed(
+    docs: DataFrame, words: int, percent: int, boundary: int | None, shard_size: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set, the distinct sets that may link, and the postings of those."""
+    sets = materialize(_shingle_sets(texts_of(docs), words, percent, shard_size))
+    distinct = materialize(
+        sets.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.expr("min_by(struct(doc_id AS node, size, elements), doc_id) AS first"))
+        .selectExpr("digest", "first.*", f"int((first.size * {percent} + 99) div 100) AS needs")
+    )
+    if boundary is None:
+        boundary = _cheapest_boundary(distinct)
+    return sets, distinct, materialize(_promising(_postings(distinct, boundary, percent)))
+
+
 def _shingle_sets(texts: DataFrame, words: int, percent: int, shard_size: int) -> DataFrame:
     """Each set's ``size`` and, rarest first, its ``elements`` that occur more than once.
 

@@ -67,6 +67,14 @@ def connect_buckets(
     return forest
 
 
+def bucket_pairs(postings: DataFrame, may_link: str = "true") -> DataFrame:
+    """Every pair of nodes ``a`` < ``b`` that share a bucket and pass ``may_link`` there, once.
+
+    Unlike the work of ``connect_buckets``, these grow with the square of a group of near copies.
+    """
+    return _probed_pairs(postings.selectExpr("*", "node AS root", "true AS probes"), may_link)
+
+
 def is_similar(left: str, right: str, sizes: Column, percent: int) -> Column:
     """Whether two sets, whose ``sizes`` are added up, have a Jaccard similarity of ``percent``.
 

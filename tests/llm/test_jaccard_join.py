@@ -3,15 +3,19 @@
 import pytest
 
 from meterhouse.llm import jaccard_join
-from meterhouse.llm.jaccard_join import similar_documents
+from meterhouse.llm.jaccard_join import document_links, similar_documents
 from tests.llm.prose import ODD_TEXTS, Prose, similar_roots, spaced_words
 
 
-def components_by_brute_force(texts, width, percent):
-    sets = {
+def shingle_sets(texts, width):
+    return {
         doc_id: {tuple(words[n : n + width]) for n in range(max(len(words) - width, 0) + 1)} - {()}
         for doc_id, words in enumerate(map(spaced_words, texts))
     }
+
+
+def components_by_brute_force(texts, width, percent):
+    sets = shingle_sets(texts, width)
     return sorted((n, len(sets[n]), root) for n, root in similar_roots(sets, percent).items())
 
 
@@ -39,6 +43,27 @@ def test_small_sets_of_common_elements(docs_of, percent):
     assert sorted(result.collect()) == components_by_brute_force(texts, 1, percent)
 
 
+@pytest.mark.parametrize("boundary", [0, 60])
+def test_every_link_inside_a_group_is_listed_and_counted(docs_of, boundary):
+    prose = Prose(3)
+    base, chain = prose.text(120), prose.words(100)
+    texts = [base] * 3 + [prose.edited(base, edits) for edits in (1, 1, 1, 1, 2, 2, 3, 9)]
+    texts += [" ".join(chain[start : start + 62 + start % 5]) for start in range(0, 30, 2)]
+    texts += texts[::4] + ODD_TEXTS * 2
+    prose.shuffle(texts)
+    sets = shingle_sets(texts, 5)
+    first = {a: min(b for b in sets if sets[b] == x) if x else a for a, x in sets.items()}
+    near = {
+        a: [b for b, y in sets.items() if x and a != b and 5 * len(x & y) >= 4 * len(x | y)]
+        for a, x in sets.items()
+    }
+    links = document_links(docs_of(texts), boundary=boundary)
+    assert sorted(links.documents.collect()) == [(a, first[a], len(near[a])) for a in sets]
+    assert sorted(links.pairs.collect()) == [
+        (a, b) for a in sets for b in near[a] if first[a] == a < b == first[b]
+    ]
+
+
 def test_very_long_texts_are_compared_to_their_ends(docs_of):
     prose = Prose(2)
     start, rest = prose.text(20_000), prose.text(10_000)
