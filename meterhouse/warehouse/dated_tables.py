@@ -43,7 +43,8 @@ class DatedTables(TableSet):
         """In each named table, replace all rows in the ranges with the given rows in them.
 
         A day that the new rows lack ends up empty, and None stands for no rows at all. Nothing is
-        shuffled, so rows that mix many months in each task should come ``by_month``.
+        shuffled or sorted: each task writes a file for every month that it meets. Narrow rows that
+        mix many months in each task should therefore come ``by_month``.
         """
         ranges = merge_ranges(ranges)
         folders = run_together(
@@ -64,7 +65,7 @@ class DatedTables(TableSet):
             rows = rows.unionByName(new.where(within(ranges)).selectExpr(*rows.columns))
         pieces = ranges + [days for rest in touched.values() for days in rest]
         labelled = rows.withColumn(PART, _folder_label(pieces))
-        return untouched + self.write(table, labelled, order=["usage_date"])
+        return untouched + self.write(table, labelled)
 
     def _folders_in(self, table: str, ranges: Sequence[DateRange]) -> list[str]:
         return [

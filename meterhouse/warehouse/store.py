@@ -57,11 +57,16 @@ class UsageStore(DatedTables):
         return self.read(RECORDS, last_folder).agg(F.max("usage_date")).first()[0]
 
     def import_history(self, records: DataFrame, tags: DataFrame) -> None:
-        """Fill an empty store with records that have their ids already, and with their tags."""
+        """Fill an empty store with records that have their ids already, and with their tags.
+
+        Records are wide, so they go straight from the task that reads them to their month. The tags
+        are scattered by the join that dates them, and are gathered again.
+        """
         if self.folders(RECORDS):
             raise ValueError(f"the store in {self.folder} holds records already")
         history = history_rows(records, tags)
-        self.replace_days([ALL_TIME], {table: by_month(rows) for table, rows in history.items()})
+        history[TAGS] = by_month(history[TAGS]).sortWithinPartitions("usage_date")
+        self.replace_days([ALL_TIME], history)
 
     def commit(
         self,

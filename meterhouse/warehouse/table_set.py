@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.runtime.files import Files
-from meterhouse.runtime.session import run_together, small_table
+from meterhouse.runtime.session import run_together, small_table, unsorted_writes
 
 TABLE = "table"
 PART = "part"
@@ -89,7 +89,7 @@ class TableSet:
         rows = rows.selectExpr(*casts, *parts)
         if order:
             rows = rows.sortWithinPartitions(*parts, *order)
-        rows.write.parquet(self.path(root if parts else f"{root}/{PART}=all"), partitionBy=parts)
+        self._save(rows, root if parts else f"{root}/{PART}=all", parts)
         return self._children(root)
 
     def write_routed(self, rows: DataFrame) -> Folders:
@@ -159,6 +159,10 @@ class TableSet:
                 retired.append(self.path(folder))
         return sorted(retired)
 
+    def _save(self, rows: DataFrame, folder: str, parts: list[str]) -> None:
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(self.path(folder), partitionBy=parts)
+
     def _new_write(self) -> str:
         return f"data/{self.files.claim_folder(self.path('data'))}"
 
