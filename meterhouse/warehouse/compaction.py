@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.dates import DateRange
+from meterhouse.operators.frames import union_all
 from meterhouse.runtime.session import run_together, small_table
 from meterhouse.warehouse.dated_tables import days_in
 from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore
@@ -22,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 APPENDED_FOLDERS = 8
+# Consecutive days are read and sorted together while they have no more rows than this.
+SORTED_ROWS = 20_000
 
 # Fragmentation, in percent, above which a month is reorganized or rebuilt.
 REORGANIZE_ABOVE = 5
@@ -29,7 +33,7 @@ REBUILD_ABOVE = 30
 
 
 class Action(StrEnum):
-    """Leave a month alone, merge its files without a shuffle, or sort it anew by date."""
+    """Leave a month alone, merge its files as they are, or write it anew in date order."""
 
     SKIP = "skip"
     REORGANIZE = "reorganize"
@@ -66,6 +70,14 @@ class CompactedMonth(NamedTuple):
     folders: list[str]
 
 
+class _Run(NamedTuple):
+    """Consecutive days of a month, their number of rows, and the files that hold those."""
+
+    days: DateRange
+    rows: int
+    file_names: frozenset[str]
+
+
 def compact(store: UsageStore, target_bytes: int = TARGET_FILE_BYTES) -> list[CompactedMonth]:
     """Rewrite the fragmented months of the record and tag tables. No row changes.
 
@@ -150,10 +162,59 @@ def _rewrite(
     store: UsageStore, table: str, folders: list[str], action: Action, files: int
 ) -> list[str]:
     rows = store.read(table, folders)
-    if action is Action.REBUILD:
-        # The record id lets a heavy day span several files.
-        rows = rows.repartitionByRange(files, "usage_date", "record_id")
-    else:
-        rows = rows.coalesce(files)
-    days = DateRange(days_in(folders[0]).first, days_in(folders[-1]).last)
-    return store.write(table, rows.withColumn(PART, F.lit(str(days))), order=["usage_date"])
+
+    def write(merged: DataFrame, first: DateRange, last: DateRange) -> list[str]:
+        days = DateRange(first.first, last.last)
+        return store.write(table, merged.withColumn(PART, F.lit(str(days))))
+
+    def write_in_order(share: tuple[list[_Run], int]) -> list[str]:
+        runs, count = share
+        ordered = union_all(_read_run(rows, run) for run in runs)
+        return write(ordered.coalesce(count), runs[0].days, runs[-1].days)
+
+    if action is Action.REORGANIZE:
+        return write(rows.coalesce(files), days_in(folders[0]), days_in(folders[-1]))
+    written = run_together(store.spark, write_in_order, _shares(_runs(rows), files))
+    return [folder for share in written for folder in share]
+
+
+def _runs(rows: DataFrame) -> list[_Run]:
+    """A month as single days and short stretches of light ones, in order.
+
+    Reading these one after another puts the month in date order without shuffling it.
+    """
+    per_file = rows.select("usage_date", "_metadata.file_name").groupBy("usage_date", "file_name")
+    days = per_file.count().groupBy("usage_date").agg(F.sum("count"), F.collect_list("file_name"))
+    runs: list[_Run] = []
+    for day, count, names in sorted(days.collect()):
+        run = _Run(DateRange(day, day), count, frozenset(names))
+        if runs and runs[-1].rows + count <= SORTED_ROWS:
+            before, their_rows, their_names = runs.pop()
+            run = _Run(DateRange(before.first, day), their_rows + count, their_names.union(names))
+        runs.append(run)
+    return runs
+
+
+def _shares(runs: list[_Run], files: int) -> Iterator[tuple[list[_Run], int]]:
+    """Deal the runs over the files by rows: several to one file, or a heavy day to several."""
+    total, seen, dealt = sum(run.rows for run in runs), 0, 0
+    waiting: list[_Run] = []
+    for run in runs:
+        seen += run.rows
+        due = seen * files // total - dealt
+        dealt += due
+        if due > 1 and waiting:
+            yield waiting, 1
+            waiting, due = [], due - 1
+        waiting.append(run)
+        if due:
+            yield waiting, due
+            waiting = []
+
+
+def _read_run(rows: DataFrame, run: _Run) -> DataFrame:
+    """The rows of a run in date order. Files without any of them are not opened."""
+    own = rows.where(run.days.holds() & F.col("_metadata.file_name").isin(sorted(run.file_names)))
+    if run.days.first == run.days.last:
+        return own
+    return own.coalesce(1).sortWithinPartitions("usage_date")

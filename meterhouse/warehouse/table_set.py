@@ -78,7 +78,7 @@ class TableSet:
         reader = self.spark.read.schema(self.schemas[table])
         return reader.parquet(*map(self.path, folders), pathGlobFilter="*.parquet")
 
-    def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> list[str]:
+    def write(self, table: str, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which readers do not see until they are published.
 
         If the rows have a ``part`` column, each of its values gets a folder of its own.
@@ -87,8 +87,6 @@ class TableSet:
         parts = [PART] if PART in rows.columns else []
         casts = (f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self._columns(table))
         rows = rows.selectExpr(*casts, *parts)
-        if order:
-            rows = rows.sortWithinPartitions(*parts, *order)
         self._save(rows, root if parts else f"{root}/{PART}=all", parts)
         return self._children(root)
 

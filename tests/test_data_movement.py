@@ -1,12 +1,16 @@
 """Wide rows are neither shuffled nor sorted on their way to storage, and tasks stay small."""
 
 import re
+from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterhouse.runtime.session import unsorted_writes
+from meterhouse.warehouse import compaction
+from meterhouse.warehouse.dated_tables import days_in
 from meterhouse.warehouse.store import RECORDS, UsageStore
 from tests.builders import charge, march, rows
 from tests.test_physical_plans import plan_of
@@ -68,3 +72,25 @@ def test_the_last_of_overlapping_writes_restores_the_session(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(OPEN_FILES) != "0"
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+@pytest.mark.parametrize("files_needed", [1, 4])
+def test_a_month_is_rebuilt_in_order_without_a_shuffle(
+    spark, make, folder, writes, monkeypatch, files_needed
+):
+    monkeypatch.setattr(compaction, "SORTED_ROWS", 30)
+    records, tags = history(make, [9, 2, 5, 5, 5, 1, 5, 30, 5, 7] * 12)
+    store = UsageStore(spark, folder)
+    store.import_history(records.repartition(6), tags)
+    target_bytes = store.files.size(store.path(*store.folders(RECORDS))).bytes // files_needed + 1
+    writes.clear()
+    assert compaction.compact(store, target_bytes)[0].before.action == "rebuild"
+
+    assert writes and not any(write.shuffles for write in writes)
+    assert rows(store.records(), *records.columns) == rows(records)
+    for own in store.folders(RECORDS):
+        for file in Path(store.path(own)).glob("*.parquet"):
+            days = pq.ParquetFile(file).read(["usage_date"])[0].to_pylist()
+            assert days == sorted(days)
+            assert days_in(own).first <= days[0] <= days[-1] <= days_in(own).last
+    assert {month.before.action for month in compaction.compact(store, target_bytes)} == {"skip"}
