@@ -105,7 +105,7 @@ class TableSet:
         )
         root = self._new_write()
         rows = rows.selectExpr(*casts, TABLE, PART if PART in rows.columns else f"'all' AS {PART}")
-        rows.write.parquet(self.path(root), partitionBy=[TABLE, PART])
+        self._save(rows, root, [TABLE, PART])
         return {table: self._children(f"{root}/{TABLE}={table}") for table in self.schemas}
 
     def publish(self, folders: Folders, notes: Notes | None = None) -> None:

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterhouse.runtime.session import unsorted_writes
+from meterhouse.sources.export_lines import parse_lines
 from meterhouse.warehouse import compaction
 from meterhouse.warehouse.dated_tables import days_in
+from meterhouse.warehouse.stage import Landing
 from meterhouse.warehouse.store import RECORDS, UsageStore
-from tests.builders import charge, march, rows
+from tests.builders import charge, csv_file, march, record_line, rows
 from tests.test_physical_plans import plan_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -94,3 +96,10 @@ def test_a_month_is_rebuilt_in_order_without_a_shuffle(
             assert days == sorted(days)
             assert days_in(own).first <= days[0] <= days[-1] <= days_in(own).last
     assert {month.before.action for month in compaction.compact(store, target_bytes)} == {"skip"}
+
+
+def test_parsed_exports_land_without_being_sorted(make, store, writes):
+    lines = make.lines(csv_file(record_line(), "too,short", record_line()), csv_file(record_line()))
+    parsed = parse_lines(lines.coalesce(1)).withColumnRenamed("export_id", "source_id")
+    assert Landing(store.stage).add(parsed) == {1: (2, 1), 2: (1, 0)}
+    assert [(write.shuffles, write.sorts) for write in writes] == [(False, False)]
