@@ -8,8 +8,11 @@ so a valid record may have any length while a stray quote never gathers the rest
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ LINES_PER_VOLUME = 200_000
 
 _FILE_COLUMNS = ("export_id", "file_id", "path")
 _LINE_COLUMNS = (*_FILE_COLUMNS, "line_no", "line_text")
+_SPAN_COLUMNS = ("record_start", "ends_inside")
 
 
 class FileLines(NamedTuple):
@@ -37,11 +41,15 @@ class FileLines(NamedTuple):
 
 
 def write_export_files(
-    lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME
+    lines: DataFrame,
+    folder: str,
+    lines_per_volume: int = LINES_PER_VOLUME,
+    compression: str = "none",
 ) -> None:
     """Restore archived export lines to files under ``export_id=N/file_id=M`` in a new folder.
 
-    A long file is cut into consecutive volumes, so that many tasks write it.
+    A long file is cut into consecutive volumes, so that many tasks write it, and read it even if
+    its ``compression`` cannot be split.
     """
     layout = ["export_id", "file_id", "volume"]
     (
@@ -50,7 +58,7 @@ def write_export_files(
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.partitionBy(*layout)
-        .text(folder, compression="none")
+        .text(folder, compression=compression)
     )
 
 
@@ -62,22 +70,23 @@ def read_export_files(spark: SparkSession, *folders: str) -> FileLines:
     the first of them is malformed.
     """
     # Written down once: two scans need not cut the files at the same places.
-    physical = scratch_table(_physical_lines(spark, list(folders)))
-    numbered = (
-        Lookup(_split_offsets(physical), "path", "split")
+    physical = scratch_table(_with_earlier_flips(_physical_lines(spark, list(folders))))
+    numbered = _with_spans(
+        Lookup(_split_offsets(physical), "file_id", "split_id")
         .join(physical, spread_by="position")
         .withColumn("line_no", F.col("position") + F.col("shift"))
     )
-    among_quotes = numbered.where("has_quotes")
-    spanning = Lookup(_spanning_lines(among_quotes), "position")
-    lines = numbered.select(*_LINE_COLUMNS)
-    if not spanning.is_empty:
-        single = spanning.join(among_quotes, spread_by="position", how="left_anti")
-        single = single.unionByName(numbered.where("NOT has_quotes")).select(*_LINE_COLUMNS)
-        parts = scratch_table(spanning.join(among_quotes, spread_by="position"))
-        lines = single.union(_joined_records(parts, single))
+    body = heads = single = numbered.where("record_start IS NULL").select(*_LINE_COLUMNS)
+    parts = scratch_table(
+        numbered.where("record_start IS NOT NULL").select(*_LINE_COLUMNS, *_SPAN_COLUMNS)
+    )
+    if not parts.isEmpty():
+        records = Lookup(_valid_spans(parts, single), "file_id", "record_start")
+        in_head = F.col("record_start") <= HEADER_LINE
+        body = single.union(_joined_records(parts, records))
+        heads = single.union(_joined_records(parts.where(in_head), records.where(in_head)))
     in_body = F.col("line_no") > HEADER_LINE
-    return FileLines(lines.where(in_body), lines.where(~in_body))
+    return FileLines(body.where(in_body), heads.where(~in_body))
 
 
 def id_in_path(path: Column, name: str) -> Column:
@@ -93,6 +102,7 @@ def _physical_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
         F.coalesce(id_in_path(path, "file_id"), F.xxhash64(path)).alias("file_id"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.xxhash64(path, "_metadata.file_block_start").alias("split_id"),
         F.monotonically_increasing_id().alias("position"),
         flips.alias("flips"),
         (flips & F.isnull(cell_count(F.concat("value", F.lit('"'))))).alias("cannot_open"),
@@ -100,12 +110,33 @@ def _physical_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
+def _with_earlier_flips(lines: DataFrame) -> DataFrame:
+    """Add how many ``earlier_flips`` the line's task has seen, and where the ``previous_flip`` was.
+
+    These run along with the scan. A window or a join would have to shuffle the text for them.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, places = [0], [-1]
+        for batch in batches:
+            flips = batch["flips"].to_numpy(zero_copy_only=False)
+            flipped_at = np.where(flips, batch["position"].to_numpy(), -1)
+            counts = np.cumsum(np.append(counts[-1], flips))
+            places = np.maximum.accumulate(np.append(places[-1], flipped_at))
+            counted = batch.append_column("earlier_flips", pa.array(counts[:-1]))
+            yield counted.append_column("previous_flip", pa.array(places[:-1]))
+
+    schema = f"{lines.schema.toDDL()}, earlier_flips long, previous_flip long"
+    return lines.mapInArrow(count, schema)
+
+
 def _split_offsets(physical: DataFrame) -> DataFrame:
     """What each split must know of those before it in the file.
 
-    ``shift`` turns a position into a line number. ``flips_before`` counts the earlier lines that
-    opened or closed a quote, and ``last_flip`` is the last of them. A quote in the preamble does
-    not count, nor does one in the header that cannot open a cell.
+    ``shift`` turns a position into a line number, and ``flip_shift`` turns ``earlier_flips`` into
+    the number of the file's lines that opened or closed a quote. ``last_flip`` is the last such
+    line before the split. A quote in the preamble does not count, nor does one in the header that
+    cannot open a cell.
     """
     before = (
         Window.partitionBy("file_id")
@@ -120,10 +151,11 @@ def _split_offsets(physical: DataFrame) -> DataFrame:
     )
     flips_before = F.coalesce(F.sum("flips").over(before), F.lit(0))
     return (
-        physical.groupBy("file_id", "path", "split")
+        physical.groupBy("file_id", "path", "split", "split_id")
         .agg(
             F.count("*").alias("lines"),
             F.min("position").alias("first_position"),
+            F.min("earlier_flips").alias("foreign_flips"),
             F.count(flip_position).alias("flips"),
             F.min(flip_position).alias("first_flip"),
             F.max(flip_position).alias("last_position"),
@@ -134,40 +166,27 @@ def _split_offsets(physical: DataFrame) -> DataFrame:
         .withColumn("shift", lines_before + 1 - F.col("first_position"))
         .withColumn("flips", F.expr(f"flips - ({ignored})"))
         .select(
-            "path",
-            "split",
+            "file_id",
+            "split_id",
+            "first_position",
             "shift",
-            flips_before.alias("flips_before"),
-            ((F.col("flips") > 0) | (flips_before % 2 == 1)).alias("has_quotes"),
+            (flips_before - F.col("foreign_flips") - F.expr(ignored)).alias("flip_shift"),
             F.max(F.col("last_position") + F.col("shift")).over(before).alias("last_flip"),
         )
     )
 
 
-def _spanning_lines(lines: DataFrame) -> DataFrame:
-    """The ``position`` of each line that starts or ends inside a quote, and its ``record_start``.
-
-    No text goes through the window.
-    """
-    before = (
-        Window.partitionBy("path", "split")
-        .orderBy("position")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _with_spans(lines: DataFrame) -> DataFrame:
+    """Add ``ends_inside``, and ``record_start`` for a line that starts or ends inside a quote."""
     flips = F.expr(f"flips AND line_no >= {HEADER_LINE} + int(cannot_open)")
-    flip = F.when(flips, F.col("line_no"))
-    starts_inside = (F.col("flips_before") + F.count(flip).over(before)) % 2 == 1
-    opened_on = F.coalesce(F.max(flip).over(before), "last_flip")
-    return lines.select(
-        "position",
-        F.when(starts_inside, opened_on).otherwise(flip).alias("record_start"),
-        (starts_inside != flips).alias("ends_inside"),
-    ).where("record_start IS NOT NULL")
+    starts_inside = F.expr(f"line_no > {HEADER_LINE} AND (earlier_flips + flip_shift) % 2 = 1")
+    opened_on = F.expr("if(previous_flip >= first_position, previous_flip + shift, last_flip)")
+    record_start = F.when(starts_inside, opened_on).when(flips, F.col("line_no"))
+    return lines.withColumns({"record_start": record_start, "ends_inside": starts_inside != flips})
 
 
-def _joined_records(parts: DataFrame, single: DataFrame) -> DataFrame:
+def _joined_records(parts: DataFrame, records: Lookup) -> DataFrame:
     """One line for each span that is a record, and the lines of the other spans as they are."""
-    records = Lookup(_valid_spans(parts, single), "file_id", "record_start")
     first_line = F.when(F.col("is_record"), F.col("record_start")).otherwise(F.col("line_no"))
     return (
         records.join(parts, spread_by="line_no", how="left")

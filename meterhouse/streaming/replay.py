@@ -33,9 +33,9 @@ def replay_feed(feed: DataFrame, open_job: Callable[[], Job], deliveries: int =
 def replay_exports(
     lines: DataFrame, open_job: Callable[[], Job], deliveries: int = DELIVERIES
 ) -> Job:
-    """Deliver all exports as CSV files, the files of each export together."""
+    """Deliver all exports as gzipped CSV files, the files of each export together."""
     folder = new_folder(lines.sparkSession, "replay")
-    write_export_files(lines, f"{folder}/waiting")
+    write_export_files(lines, f"{folder}/waiting", compression="gzip")
     return _deliver(lines.sparkSession, folder, open_job, deliveries)
 
 

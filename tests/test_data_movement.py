@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterhouse.runtime.session import unsorted_writes
+from meterhouse.sources.export_files import read_export_files, write_export_files
 from meterhouse.sources.export_lines import parse_lines
 from meterhouse.warehouse import compaction
 from meterhouse.warehouse.dated_tables import days_in
@@ -103,3 +104,17 @@ def test_parsed_exports_land_without_being_sorted(make, store, writes):
     parsed = parse_lines(lines.coalesce(1)).withColumnRenamed("export_id", "source_id")
     assert Landing(store.stage).add(parsed) == {1: (2, 1), 2: (1, 0)}
     assert [(write.shuffles, write.sorts) for write in writes] == [(False, False)]
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_many_records_that_span_lines_are_found_without_shuffling_text(
+    spark, make, folder, setting, writes, compression
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", 2000)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    records = [f'{n},"a\nb\nc"' if n % 3 else f"{n},plain" for n in range(200)]
+    lines = make.lines(["period", "h1,h2", *records])
+    write_export_files(lines, f"{folder}/files", lines_per_volume=80, compression=compression)
+    body = read_export_files(spark, f"{folder}/files").body
+    assert [text for _, text in rows(body, "line_no", "line_text")] == records
+    assert writes and not any(write.shuffles for write in writes)
