@@ -31,6 +31,7 @@ from meterhouse.reports.attributes import (
     star_attributes,
     store_attributes,
 )
+from meterhouse.runtime.scratch import scratch_table
 from meterhouse.star.refresh import BRIDGE, FACT, Star
 
 # Gives the rows of a table, and may leave out those that lie outside the days.
@@ -241,6 +242,9 @@ class UsageModel:
             F.sum("consumed_quantity").alias("quantity"),
             F.count("*").alias("records"),
         )
+        if not all(lookup.is_small for lookup in self.attributes.lookups(attributes)):
+            # A large lookup reads the cells twice, the first time to find their hot keys.
+            reduced = scratch_table(reduced)
         return self._with_members(reduced, attributes, spread_by=(*resource, "cost")[0])
 
     def _tag_cells(self, tag_sets: Sequence[Sequence[str]]) -> DataFrame:

@@ -159,7 +159,7 @@ class TableSet:
 
     def _save(self, rows: DataFrame, folder: str, parts: list[str]) -> None:
         with unsorted_writes(rows.sparkSession):
-            rows.write.parquet(self.path(folder), partitionBy=parts)
+            rows.write.parquet(self.path(folder), partitionBy=parts, compression="zstd")
 
     def _new_write(self) -> str:
         return f"data/{self.files.claim_folder(self.path('data'))}"

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterhouse.reports.model import UsageModel
 from meterhouse.runtime.session import unsorted_writes
 from meterhouse.sources.export_files import read_export_files, write_export_files
 from meterhouse.sources.export_lines import parse_lines
+from meterhouse.star.refresh import BRIDGE, FACT, Star
 from meterhouse.warehouse import compaction
 from meterhouse.warehouse.dated_tables import days_in
 from meterhouse.warehouse.stage import Landing
@@ -118,3 +120,16 @@ def test_many_records_that_span_lines_are_found_without_shuffling_text(
     body = read_export_files(spark, f"{folder}/files").body
     assert [text for _, text in rows(body, "line_no", "line_text")] == records
     assert writes and not any(write.shuffles for write in writes)
+
+
+def test_the_star_is_written_unsorted_and_all_tables_densely(spark, store, folder, writes):
+    Star(spark, f"{folder}/star").refresh_from(store)
+    assert_written_straight(writes, FACT, BRIDGE)
+    footers = [pq.read_metadata(file) for file in Path(folder).rglob("*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
+def test_a_large_dimension_is_joined_to_cells_that_were_computed_once(store, no_broadcasts):
+    report = UsageModel.of_store(store.records(), store.tags()).summarize("department_name")
+    assert not set(report.inputFiles()) & set(store.records().inputFiles())
+    assert rows(report) == [("", 8, 8, 8, 1)]
