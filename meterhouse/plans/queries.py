@@ -177,9 +177,9 @@ def load_to_cost_report(
 def stage_usage_files(
     spark: SparkSession, data_dir: str, days: DateRange = STAGED_DAYS
 ) -> DataFrame:
-    """Restore the archived exports to CSV files, stage those, and list the stage."""
+    """Restore the archived exports to gzipped CSV files, stage those, and list the stage."""
     folder = new_folder(spark, "exports")
-    write_export_files(BillingTables(spark, data_dir).export_lines, folder)
+    write_export_files(BillingTables(spark, data_dir).export_lines, folder, compression="gzip")
     stage = Stage(spark, new_folder(spark, "stage"))
     log_refused_files(stage_files(stage, folder, days))
     return stage.charges().selectExpr(

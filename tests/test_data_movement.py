@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterhouse.plans import queries as plans
 from meterhouse.reports.model import UsageModel
 from meterhouse.runtime.session import unsorted_writes
 from meterhouse.sources.export_files import read_export_files, write_export_files
@@ -133,3 +134,12 @@ def test_a_large_dimension_is_joined_to_cells_that_were_computed_once(store, no_
     report = UsageModel.of_store(store.records(), store.tags()).summarize("department_name")
     assert not set(report.inputFiles()) & set(store.records().inputFiles())
     assert rows(report) == [("", 8, 8, 8, 1)]
+
+
+def test_restored_exports_take_less_room_than_their_text(spark, make, folder, monkeypatch):
+    file = csv_file(*(record_line(cost=n) for n in range(100)))
+    make.lines(file).write.parquet(f"{folder}/export_lines.parquet")
+    monkeypatch.setattr(plans, "new_folder", lambda _, purpose: f"{folder}/{purpose}")
+    assert rows(plans.stage_usage_files(spark, folder), "cost") == [(n,) for n in range(100)]
+    restored = sum(path.stat().st_size for path in Path(folder, "exports").rglob("part-*"))
+    assert 0 < restored < sum(map(len, file)) / 4
