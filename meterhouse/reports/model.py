@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.money import or_zero
 from meterhouse.functions.text import fold
-from meterhouse.operators.frames import join_by_record, union_all
+from meterhouse.operators.frames import join_by_record, spread_by_record, union_all
 from meterhouse.operators.lookup import Lookup
 from meterhouse.operators.tagging import Tag, is_any_of, visible_tags
 from meterhouse.reports.attributes import (
@@ -256,7 +256,7 @@ class UsageModel:
         )
         # One shuffle by record serves both the removal of repeats and the join to the facts.
         return (
-            self.tags.repartition("record_id")
+            spread_by_record(self.tags, self.read_tags(self.days).count())
             .selectExpr("record_id", f"stack({len(tag_sets)}, {cells}) AS (tag_name, tag_value)")
             .distinct()
         )

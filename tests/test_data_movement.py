@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterhouse.operators import frames
 from meterhouse.plans import queries as plans
 from meterhouse.reports.model import UsageModel
 from meterhouse.runtime.session import unsorted_writes
@@ -143,3 +144,17 @@ def test_restored_exports_take_less_room_than_their_text(spark, make, folder, mo
     assert rows(plans.stage_usage_files(spark, folder), "cost") == [(n,) for n in range(100)]
     restored = sum(path.stat().st_size for path in Path(folder, "exports").rglob("part-*"))
     assert 0 < restored < sum(map(len, file)) / 4
+
+
+def tasks_by_record(frame):
+    """The sizes of the shuffles by record that adaptive execution may not merge."""
+    pattern = r"hashpartitioning\(record_id#\d+, (\d+)\), REPARTITION_BY_NUM"
+    return set(map(int, re.findall(pattern, plan_of(frame))))
+
+
+def test_more_tags_give_the_slicer_more_tasks(spark, make, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    count = spark.sparkContext.defaultParallelism + 3
+    slicer = UsageModel.of_store(*history(make, [1] * count)).tag_slicer()
+    assert tasks_by_record(slicer) == {count}
+    assert rows(slicer) == [("a", "x", count, count), ("b", "", count, count)]
