@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterhouse.dates import DateRange
 from meterhouse.operators import frames
 from meterhouse.plans import queries as plans
 from meterhouse.reports.model import UsageModel
@@ -17,8 +18,8 @@ from meterhouse.sources.export_lines import parse_lines
 from meterhouse.star.refresh import BRIDGE, FACT, Star
 from meterhouse.warehouse import compaction
 from meterhouse.warehouse.dated_tables import days_in
-from meterhouse.warehouse.stage import Landing
-from meterhouse.warehouse.store import RECORDS, UsageStore
+from meterhouse.warehouse.stage import Landing, from_tag_arrays
+from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore
 from tests.builders import charge, csv_file, march, record_line, rows
 from tests.test_physical_plans import plan_of
 
@@ -158,3 +159,10 @@ def test_more_tags_give_the_slicer_more_tasks(spark, make, monkeypatch):
     slicer = UsageModel.of_store(*history(make, [1] * count)).tag_slicer()
     assert tasks_by_record(slicer) == {count}
     assert rows(slicer) == [("a", "x", count, count), ("b", "", count, count)]
+
+
+def test_a_commit_sorts_neither_new_nor_kept_rows(make, store, writes):
+    store.stage.add(from_tag_arrays(make.stage(charge(usage_date=march(2)))))
+    assert store.commit([DateRange(march(0), march(3))], "test") == 1
+    assert_written_straight(writes, RECORDS, TAGS)
+    assert rows(store.records(), "usage_date") == [(march(day),) for day in (-2, -1, 2, 4, 5)]
