@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.spelling import digits, looks_alike, plain, typo_keys
 from meterhouse.functions.text import fold
-from meterhouse.operators.frames import join_by_record
+from meterhouse.operators.frames import join_by_record, spread_by_record
 from meterhouse.operators.graph import with_components
 from meterhouse.operators.lookup import Lookup, with_group_totals
 from meterhouse.operators.tagging import visible_tags
@@ -54,9 +54,9 @@ def cost_by_merged_tag(records: DataFrame, tags: DataFrame) -> DataFrame:
     )
     names = Lookup(_merged_names(usage, tagged), "tag_name")
     merged = Lookup(_merged_tags(names.join(usage, spread_by="resource_group")), *_TAG)
+    carried = merged.join(tagged.withColumnRenamed("cost", "record_cost"), spread_by="record_id")
     totals = (
-        merged.join(tagged.withColumnRenamed("cost", "record_cost"), spread_by="record_id")
-        .select(*_MERGED, "record_id", "record_cost")
+        spread_by_record(carried.select(*_MERGED, "record_id", "record_cost"), tagged.count())
         .distinct()
         .groupBy(*_MERGED)
         .agg(F.count("*").alias("merged_records"), F.sum("record_cost").alias("merged_cost"))

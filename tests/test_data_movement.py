@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterhouse.dates import DateRange
+from meterhouse.insights.synonyms import cost_by_merged_tag
 from meterhouse.operators import frames
 from meterhouse.plans import queries as plans
 from meterhouse.reports.model import UsageModel
@@ -166,3 +167,11 @@ def test_a_commit_sorts_neither_new_nor_kept_rows(make, store, writes):
     assert store.commit([DateRange(march(0), march(3))], "test") == 1
     assert_written_straight(writes, RECORDS, TAGS)
     assert rows(store.records(), "usage_date") == [(march(day),) for day in (-2, -1, 2, 4, 5)]
+
+
+def test_more_tags_give_the_merged_totals_more_tasks(spark, make, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    count = spark.sparkContext.defaultParallelism + 3
+    merged = cost_by_merged_tag(*history(make, [1] * count))
+    assert tasks_by_record(merged) == {count}
+    assert rows(merged, "merged_name", "merged_records") == [("a", count), ("b", count)]
