@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.dates import ALL_TIME, DateRange
 from meterhouse.functions.calendar import month_of
-from meterhouse.operators.frames import join_by_record
+from meterhouse.operators.frames import join_by_record, spread_by_record, union_all
 from meterhouse.schema import RECORD_FIELDS, ddl
 from meterhouse.warehouse.dated_tables import DatedTables, by_month, days_in
 from meterhouse.warehouse.stage import Stage
@@ -102,19 +102,27 @@ class UsageStore(DatedTables):
 
     def records_with_tag_rows(self) -> DataFrame:
         """The records with ``tag_rows``, the number of their tags, hidden ones included."""
-        counts = self.tags().groupBy("record_id").agg(F.count("*").alias("tag_rows"))
-        return join_by_record(self.records(), counts, "left").fillna({"tag_rows": 0})
+        return join_by_record(self.records(), self._tag_counts(), "left").fillna({"tag_rows": 0})
 
     def totals(self, *by: Column | str) -> DataFrame:
-        """Control totals per group: ``records``, ``cost``, ``quantity`` and ``tag_rows``."""
+        """Control totals per group: ``records``, ``cost``, ``quantity`` and ``tag_rows``.
+
+        Amounts are added up where they are read. Only a record's id and group go to meet its tags.
+        """
+        records = self.records()
+        summed = map(F.expr, ("1 AS _record", "cost AS _cost", "consumed_quantity AS _quantity"))
+        amounts = records.select(*by, *summed)
+        groups = records.select(*by).columns
+        keys = records.select("record_id", F.struct(*by).alias("_group"))
+        tags = join_by_record(keys, self._tag_counts()).select("_group.*", "tag_rows")
         return (
-            self.records_with_tag_rows()
-            .groupBy(*by)
+            union_all([amounts, tags.toDF(*groups, "tag_rows")])
+            .groupBy(*(f"`{name}`" for name in groups))
             .agg(
-                F.count("*").alias("records"),
-                F.sum("cost").alias("cost"),
-                F.sum("consumed_quantity").alias("quantity"),
-                F.sum("tag_rows").alias("tag_rows"),
+                F.count("_record").alias("records"),
+                F.sum("_cost").alias("cost"),
+                F.sum("_quantity").alias("quantity"),
+                F.coalesce(F.sum("tag_rows"), F.lit(0)).alias("tag_rows"),
             )
         )
 
@@ -129,6 +137,11 @@ class UsageStore(DatedTables):
         tags = self.tags(days).groupBy(month).agg(F.count("*").alias("tag_rows"))
         return records.join(tags, "usage_month", "full").fillna({"records": 0, "tag_rows": 0})
 
+    def _tag_counts(self) -> DataFrame:
+        ids = self.tags().select("record_id")
+        per_record = spread_by_record(ids, ids.count()).groupBy("record_id")
+        return per_record.agg(F.count("*").alias("tag_rows"))
+
 
 def history_rows(records: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
     """Records and tags from elsewhere, as rows of the store's two tables."""

@@ -175,3 +175,13 @@ def test_more_tags_give_the_merged_totals_more_tasks(spark, make, monkeypatch):
     merged = cost_by_merged_tag(*history(make, [1] * count))
     assert tasks_by_record(merged) == {count}
     assert rows(merged, "merged_name", "merged_records") == [("a", count), ("b", count)]
+
+
+def test_control_totals_shuffle_no_amounts_by_record(spark, make, folder):
+    store = UsageStore(spark, folder)
+    tagged, bare = charge(cost=2, tags={"a": "", "b": ""}), charge(cost=3, usage_date=march(2))
+    store.import_history(*make.history(tagged, tagged, bare))
+    totals = store.totals("usage_date")
+    shuffled = re.findall(r"Input (.*)\nArguments: hashpartitioning\(record_id", plan_of(totals))
+    assert shuffled and not any("cost" in columns for columns in shuffled)
+    assert rows(totals) == [(march(1), 2, 4, 2, 4), (march(2), 1, 3, 1, 0)]
