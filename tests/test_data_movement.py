@@ -185,3 +185,11 @@ def test_control_totals_shuffle_no_amounts_by_record(spark, make, folder):
     shuffled = re.findall(r"Input (.*)\nArguments: hashpartitioning\(record_id", plan_of(totals))
     assert shuffled and not any("cost" in columns for columns in shuffled)
     assert rows(totals) == [(march(1), 2, 4, 2, 4), (march(2), 1, 3, 1, 0)]
+
+
+def test_a_purge_and_the_refresh_after_it_sort_no_charges(spark, store, folder, writes):
+    store.purge(DateRange(march(0), march(3)))
+    star = Star(spark, f"{folder}/star")
+    star.refresh_from(store)
+    assert_written_straight(writes, RECORDS, TAGS, FACT, BRIDGE)
+    assert rows(star.read(FACT), "usage_date") == [(march(day),) for day in (-2, -1, 4, 5)]
