@@ -12,6 +12,7 @@ from meterhouse.dates import DateRange
 from meterhouse.insights.synonyms import cost_by_merged_tag
 from meterhouse.operators import frames
 from meterhouse.plans import queries as plans
+from meterhouse.plans.service_loads import resume_load
 from meterhouse.reports.model import UsageModel
 from meterhouse.runtime.session import unsorted_writes
 from meterhouse.sources.export_files import read_export_files, write_export_files
@@ -193,3 +194,10 @@ def test_a_purge_and_the_refresh_after_it_sort_no_charges(spark, store, folder,
     star.refresh_from(store)
     assert_written_straight(writes, RECORDS, TAGS, FACT, BRIDGE)
     assert rows(star.read(FACT), "usage_date") == [(march(day),) for day in (-2, -1, 4, 5)]
+
+
+def test_a_resumed_load_neither_shuffles_nor_sorts_charges(make, store, writes):
+    store.stage.add(from_tag_arrays(make.stage(*(charge(usage_date=march(d)) for d in (2, 3)))))
+    service = make.service((3, 1, 200, csv_file(*[record_line(usage_date=march(3))] * 2)))
+    assert resume_load(service, store.folder, DateRange(march(2), march(4))).committed == 3
+    assert {(write.shuffles, write.sorts) for write in writes} == {(False, False)}
