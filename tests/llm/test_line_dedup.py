@@ -92,6 +92,38 @@ def test_long_variants_that_miss_the_threshold_are_seldom_verified(docs_of, monk
     assert n_pairs and sum(n_pairs) < 0.1 * comb(len(variants), 2)
 
 
+def test_lines_that_only_meet_each_other_get_no_bitmaps(docs_of, monkeypatch):
+    prose = Prose(6)
+    lines = ["".join(prose.choices(ascii_lowercase, k=400)) for _ in range(21)]
+    texts = [f"{line}\n{line}a" for line in lines]
+    texts[0] += f"\n{lines[0]}b"
+    bitmaps, profiled = line_dedup._bitmaps, []
+
+    def watched(lines, similarity):
+        profiled.extend(tuple(row.node) for row in lines.collect())
+        return bitmaps(lines, similarity)
+
+    monkeypatch.setattr(line_dedup, "_bitmaps", watched)
+    firsts = distinct_lines(docs_of(texts)).where("similar_to IS NULL").collect()
+    assert sorted(row[:2] for row in firsts) == [(n, 0) for n in range(21)]
+    assert sorted(profiled) == [(0, 0), (0, 1), (0, 2)]
+
+
+def test_salted_buckets_keep_all_their_lines_and_are_never_taken_for_pairs(spark):
+    buckets = "array(xxhash64(0), xxhash64(1, id div 2), xxhash64(2, id div 3), xxhash64(3, id))"
+    signed = spark.range(3000).selectExpr("id AS doc_id", "0 AS line_no", f"{buckets} AS buckets")
+    sizes = line_dedup._shared_buckets(signed).groupBy("bucket", "band", "is_pair").count()
+    found = Counter(row[1:] for row in sizes.collect())
+    assert found == {(0, False, 3000): 1, (1, True, 2): 1500, (2, False, 3): 1000}
+
+
+def test_the_session_keeps_its_settings(spark, docs_of, setting):
+    setting("spark.sql.codegen.hugeMethodLimit", 9000)
+    distinct_lines(docs_of(["one line"]))
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_a_text_of_many_lines_is_split_once_however_the_result_is_filtered(docs_of):
     docs = docs_of(["\n".join(["menu"] * 50_000 + ["end"]), None])
     result = deduplicate_lines(docs).where("size(removed) = 0 OR doc.text LIKE '%end'")

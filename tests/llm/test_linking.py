@@ -27,6 +27,14 @@ def test_a_link_that_avoids_the_first_probes_is_found(spark):
     assert dict(forest.collect()) == {node + 150: node for node in range(1, 150)}
 
 
+def test_extra_pairs_are_verified_with_or_without_buckets(spark):
+    postings = small_table(spark, [(0, 2), (0, 3)], "bucket long, node long")
+    extra = small_table(spark, [(1, 2), (1, 2), (3, 9)], "a long, b long")
+    for members, expected in (postings, {2: 1, 3: 1}), (postings.limit(0), {2: 1}):
+        forest = connect_buckets(members, lambda pairs: pairs.where("b < 9"), extra_pairs=extra)
+        assert dict(forest.collect()) == expected
+
+
 def test_a_large_group_of_copies_takes_linear_work(spark):
     compared = []
 
