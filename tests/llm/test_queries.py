@@ -107,6 +107,24 @@ def test_repeated_substrings_of_the_sample(spark, sample):
     ]
 
 
+def test_deduplicated_substrings_show_what_was_cut_and_what_is_left(spark, tmp_path):
+    prose = Prose(1)
+    passage = "é" + " ".join(f"w{n:03}" for n in range(80))[:398]
+    short = " ".join(f"s{n:03}" for n in range(80))
+    assert (len(passage.encode()), len(short.encode())) == (400, 399)
+    texts = [f"ñ<{passage}>", f"[{passage}]", f"<{short}>", f"[{short}]", prose.text(500), None]
+    documents = [(n, text, "en", "web", None) for n, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=documents)
+
+    rows = sorted(queries.deduplicated_substrings(spark, folder).collect())
+    assert [(row.n_removed, row.spans, row.text) for row in rows] == [
+        (400, [(3, 403)], "ñ<>"),
+        (400, [(1, 401)], "[]"),
+        *((0, [], text or "") for text in texts[2:]),
+    ]
+    assert all(row.kept_sha256 == hashlib.sha256(row.text.encode()).hexdigest() for row in rows)
+
+
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample):
     folder = sample("sf0.01").folder
     result = materialize(queries.language_model_scores(spark, folder))
