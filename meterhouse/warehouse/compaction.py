@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ REBUILD_ABOVE = 30
 
 
 class Action(StrEnum):
-    """Leave a month alone, merge its files as they are, or write it anew in date order."""
+    """Leave a month alone, merge its files as they are, or also put its records in date order."""
 
     SKIP = "skip"
     REORGANIZE = "reorganize"
@@ -70,12 +71,18 @@ class CompactedMonth(NamedTuple):
     folders: list[str]
 
 
-class _Run(NamedTuple):
-    """Consecutive days of a month, their number of rows, and the files that hold those."""
+class _Day(NamedTuple):
+    """A day's number of rows, the files that hold them, and their first and last place in those."""
 
-    days: DateRange
+    usage_date: date
     rows: int
-    file_names: frozenset[str]
+    paths: list[str]
+    first_row: int
+    last_row: int
+
+    def follows(self, other: _Day) -> bool:
+        """Whether a single file holds both days, and all of the other before any of this one."""
+        return len({*self.paths, *other.paths}) == 1 and other.last_row < self.first_row
 
 
 def compact(store: UsageStore, target_bytes: int = TARGET_FILE_BYTES) -> list[CompactedMonth]:
@@ -163,58 +170,85 @@ def _rewrite(
 ) -> list[str]:
     rows = store.read(table, folders)
 
-    def write(merged: DataFrame, first: DateRange, last: DateRange) -> list[str]:
-        days = DateRange(first.first, last.last)
+    def write(merged: DataFrame, days: DateRange) -> list[str]:
         return store.write(table, merged.withColumn(PART, F.lit(str(days))))
 
-    def write_in_order(share: tuple[list[_Run], int]) -> list[str]:
-        runs, count = share
-        ordered = union_all(_read_run(rows, run) for run in runs)
-        return write(ordered.coalesce(count), runs[0].days, runs[-1].days)
-
-    if action is Action.REORGANIZE:
-        return write(rows.coalesce(files), days_in(folders[0]), days_in(folders[-1]))
-    written = run_together(store.spark, write_in_order, _shares(_runs(rows), files))
+    def write_in_order(share: tuple[list[_Day], int]) -> list[str]:
+        days, count = share
+        ordered = union_all(_read_run(rows, run) for run in _runs(days))
+        return write(ordered.coalesce(count), _span(days))
+
+    # Tags get their dates from a join by record, which leaves every day in every file. Ordering
+    # them would read each file once per day, and no reader relies on their order.
+    if action is Action.REORGANIZE or table == TAGS:
+        whole = DateRange(days_in(folders[0]).first, days_in(folders[-1]).last)
+        return write(rows.coalesce(files), whole)
+    written = run_together(store.spark, write_in_order, _shares(_days(rows), files))
     return [folder for share in written for folder in share]
 
 
-def _runs(rows: DataFrame) -> list[_Run]:
-    """A month as single days and short stretches of light ones, in order.
-
-    Reading these one after another puts the month in date order without shuffling it.
-    """
-    per_file = rows.select("usage_date", "_metadata.file_name").groupBy("usage_date", "file_name")
-    days = per_file.count().groupBy("usage_date").agg(F.sum("count"), F.collect_list("file_name"))
-    runs: list[_Run] = []
-    for day, count, names in sorted(days.collect()):
-        run = _Run(DateRange(day, day), count, frozenset(names))
-        if runs and runs[-1].rows + count <= SORTED_ROWS:
-            before, their_rows, their_names = runs.pop()
-            run = _Run(DateRange(before.first, day), their_rows + count, their_names.union(names))
-        runs.append(run)
-    return runs
+def _days(rows: DataFrame) -> list[_Day]:
+    """Where the rows of each day lie, in date order."""
+    per_file = (
+        rows.select("usage_date", "_metadata.file_path", "_metadata.row_index")
+        .groupBy("usage_date", "file_path")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("row_index").alias("first_row"),
+            F.max("row_index").alias("last_row"),
+        )
+    )
+    days = per_file.groupBy("usage_date").agg(
+        F.sum("rows"), F.collect_list("file_path"), F.min("first_row"), F.max("last_row")
+    )
+    return sorted(_Day(*day) for day in days.collect())
 
 
-def _shares(runs: list[_Run], files: int) -> Iterator[tuple[list[_Run], int]]:
-    """Deal the runs over the files by rows: several to one file, or a heavy day to several."""
-    total, seen, dealt = sum(run.rows for run in runs), 0, 0
-    waiting: list[_Run] = []
-    for run in runs:
-        seen += run.rows
+def _shares(days: list[_Day], files: int) -> Iterator[tuple[list[_Day], int]]:
+    """Deal the days over the files by rows: several to one file, or a heavy day to several."""
+    total, seen, dealt = sum(day.rows for day in days), 0, 0
+    waiting: list[_Day] = []
+    for day in days:
+        seen += day.rows
         due = seen * files // total - dealt
         dealt += due
         if due > 1 and waiting:
             yield waiting, 1
             waiting, due = [], due - 1
-        waiting.append(run)
+        waiting.append(day)
         if due:
             yield waiting, due
             waiting = []
 
 
-def _read_run(rows: DataFrame, run: _Run) -> DataFrame:
+def _runs(days: list[_Day]) -> list[list[_Day]]:
+    """The days grouped into scans: those that a file holds in order, and light ones side by side.
+
+    Reading these one after another puts the days in order without shuffling them.
+    """
+    stretches = [days[:1]]
+    for before, day in pairwise(days):
+        if day.follows(before):
+            stretches[-1].append(day)
+        else:
+            stretches.append([day])
+    runs: list[list[_Day]] = []
+    for stretch in stretches:
+        if runs and sum(day.rows for day in runs[-1] + stretch) <= SORTED_ROWS:
+            runs[-1] += stretch
+        else:
+            runs.append(stretch)
+    return runs
+
+
+def _read_run(rows: DataFrame, run: list[_Day]) -> DataFrame:
     """The rows of a run in date order. Files without any of them are not opened."""
-    own = rows.where(run.days.holds() & F.col("_metadata.file_name").isin(sorted(run.file_names)))
-    if run.days.first == run.days.last:
+    names = sorted({path.rpartition("/")[2] for day in run for path in day.paths})
+    own = rows.where(_span(run).holds() & F.col("_metadata.file_name").isin(names))
+    if all(day.follows(before) for before, day in pairwise(run)):
         return own
     return own.coalesce(1).sortWithinPartitions("usage_date")
+
+
+def _span(days: list[_Day]) -> DateRange:
+    return DateRange(days[0].usage_date, days[-1].usage_date)

@@ -32,6 +32,7 @@ class Write(NamedTuple):
     path: str
     shuffles: bool
     sorts: bool
+    scans: int
 
 
 @pytest.fixture
@@ -42,7 +43,8 @@ def writes(monkeypatch):
     def watched(writer, path, **options):
         steps = re.findall(r"^\(\d+\) (\w+)", plan_of(writer._df), re.MULTILINE)
         by_folder = bool(options.get("partitionBy")) and writer._spark.conf.get(OPEN_FILES) == "0"
-        seen.append(Write(path, "Exchange" in steps, "Sort" in steps or by_folder))
+        sorts = "Sort" in steps or by_folder
+        seen.append(Write(path, "Exchange" in steps, sorts, steps.count("Scan")))
         parquet(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
@@ -106,6 +108,70 @@ def test_a_month_is_rebuilt_in_order_without_a_shuffle(
     assert {month.before.action for month in compaction.compact(store, target_bytes)} == {"skip"}
 
 
+def stored_days(store):
+    """The days of the records as they lie in the store's only record file."""
+    (file,) = Path(store.path(*store.folders(RECORDS))).glob("*.parquet")
+    return pq.ParquetFile(file).read(["usage_date"])[0].to_pylist()
+
+
+def test_a_month_of_tags_is_rebuilt_in_one_scan(spark, make, folder, writes, monkeypatch):
+    monkeypatch.setattr(compaction, "SORTED_ROWS", 3)
+    odd = [("r0", "a", "x"), ("r0", "a", "x"), (None, "a", ""), ("r1", None, None)]
+    store = UsageStore(spark, folder)
+    tags = make.table(store.schemas[TAGS], [(*t, march(d)) for d in (9, 2, 31, 5) for t in odd])
+    store.replace_days([DateRange(march(1), march(31))], {TAGS: tags.repartition(3)})
+    writes.clear()
+    (month,) = compaction.compact(store)
+
+    assert (month.before.action, month.after.files) == ("rebuild", 1)
+    assert [(w.scans, w.shuffles, w.sorts) for w in writes] == [(1, False, False)]
+    assert rows(store.tags()) == rows(tags)
+    assert store.tags(DateRange(march(3), march(9))).count() == 2 * len(odd)
+
+
+def test_days_that_lie_in_order_are_copied_in_one_scan(spark, make, folder, writes, monkeypatch):
+    monkeypatch.setattr(compaction, "SORTED_ROWS", 3)
+    records, tags = history(make, sorted([*range(1, 13)] * 2))
+    store = UsageStore(spark, f"{folder}/100% a store")
+    store.import_history(records.coalesce(1), tags)
+    store.stage.add(from_tag_arrays(make.stage(charge(usage_date=march(12)))))
+    store.commit([DateRange(march(12), march(13))], "test")
+    before = rows(store.records())
+    writes.clear()
+    compaction.compact(store)
+
+    assert [(w.scans, w.sorts) for w in writes if f"table={RECORDS}" in w.path] == [(2, False)]
+    assert rows(store.records()) == before
+    assert stored_days(store) == sorted(stored_days(store))
+
+
+def test_an_ordered_file_keeps_its_order_when_read_in_splits(spark, make, folder, setting):
+    records, tags = history(make, sorted([*range(1, 13)] * 50))
+    store = UsageStore(spark, folder)
+    store.import_history(records.coalesce(1), tags)
+    (file,) = Path(store.path(*store.folders(RECORDS))).glob("*.parquet")
+    pq.write_table(pq.ParquetFile(file).read(), f"{folder}/split.parquet", row_group_size=70)
+    setting("spark.sql.files.maxPartitionBytes", 5000)
+    split = spark.read.parquet(f"{folder}/split.parquet")
+
+    copied = compaction._read_run(split, compaction._days(split)).coalesce(1)
+    assert split.rdd.getNumPartitions() > 3
+    assert [row.usage_date for row in copied.collect()] == stored_days(store)
+
+
+def test_files_of_one_name_in_two_folders_are_not_taken_for_one(spark, make, folder):
+    records, tags = history(make, [1, *[9] * 20, 8])
+    store = UsageStore(spark, folder)
+    store.import_history(records.coalesce(1), tags)
+    store.purge(DateRange(march(4), march(5)))
+    first, eighth, _ = compaction._days(store.records())
+    assert Path(*first.paths).name == Path(*eighth.paths).name
+    assert not eighth.follows(first)
+
+    compaction.compact(store)
+    assert stored_days(store) == [march(day) for day in (1, 8, *[9] * 20)]
+
+
 def test_parsed_exports_land_without_being_sorted(make, store, writes):
     lines = make.lines(csv_file(record_line(), "too,short", record_line()), csv_file(record_line()))
     parsed = parse_lines(lines.coalesce(1)).withColumnRenamed("export_id", "source_id")
