@@ -8,7 +8,7 @@ only the months that changed, even if they took away the last sighting of a name
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +66,15 @@ FACT, BRIDGE = "fact_usage", "bridge_tag"
 
 # Each dimension's stored table, the columns of it that make a member, and how it is mined.
 _DIMENSIONS = {
-    "dim_date": (RECORDS, (), date_dimension),
+    "dim_date": (RECORDS, ("usage_day",), date_dimension),
     "dim_location": (RECORDS, ("usage_location",), location_dimension),
     "dim_meter": (RECORDS, METER_NAMES, meter_dimension),
     "dim_org": (RECORDS, (*ORG_IDS, *ORG_NAMES, "resource_group"), org_dimension),
     "dim_tag": (TAGS, ("tag_name", "tag_value"), tag_dimension),
 }
+# The calendar and the vendor's catalogue bound these, so they share a scan. The organisation grows
+# with the data, and padding its keys with their columns would enlarge its tasks and its shuffle.
+_SIGHTED_TOGETHER = ("dim_date", "dim_location", "dim_meter")
 # Written for the reporting model, and not part of the tables that ``read`` gives.
 _HIDDEN_COLUMNS = {FACT: ("meter_split", "bigint"), BRIDGE: ("usage_date", "date")}
 _SIGHTINGS = "sightings"
@@ -161,26 +164,41 @@ class Star(TableSet):
 
     def _dimensions(self, source: str, rows: DataFrame, kept_months: Collection[str]) -> Folders:
         """Write the sightings of a stored table's dimensions, and then the dimensions."""
-        rows = rows.withColumn("usage_month", month_of("usage_date"))
         tables = [table for table, (stored, *_) in _DIMENSIONS.items() if stored == source]
 
         def sightings_of(table: str, folders: Sequence[str]) -> DataFrame:
             return self.read(_SIGHTINGS, [f for f in folders if part_of(f) == table])
 
-        def updated(table: str) -> DataFrame:
-            columns = _DIMENSIONS[table][1]
-            days = rows.select("usage_date").distinct()
-            new = last_seen(rows, "usage_month", *columns) if columns else days
-            kept = sightings_of(table, self.folders(_SIGHTINGS))
-            kept = kept.where(within(map(_month, kept_months)))
-            return union_all([kept, new]).withColumn(PART, F.lit(table))
+        def kept(table: str) -> DataFrame:
+            earlier = sightings_of(table, self.folders(_SIGHTINGS))
+            return earlier.where(within(map(_month, kept_months))).withColumn(PART, F.lit(table))
 
-        seen = self.write(_SIGHTINGS, union_all(map(updated, tables)))
+        seen = self.write(_SIGHTINGS, union_all([*map(kept, tables), *_sightings(rows, tables)]))
         mined = run_together(
             self.spark, lambda t: self.write(t, _DIMENSIONS[t][2](sightings_of(t, seen))), tables
         )
         return {_SIGHTINGS: seen, **dict(zip(tables, mined, strict=True))}
 
 
+def _sightings(rows: DataFrame, tables: Sequence[str]) -> Iterator[DataFrame]:
+    """The sightings of some dimensions, a frame per scan, with their dimension as ``part``."""
+    day = F.col("usage_date")
+    rows = rows.withColumns({"usage_month": month_of("usage_date"), "usage_day": day})
+    shared = {}
+    for table in tables:
+        columns = _DIMENSIONS[table][1]
+        if table in _SIGHTED_TOGETHER:
+            shared[table] = columns
+        else:
+            yield last_seen(rows, "usage_month", *columns).withColumn(PART, F.lit(table))
+    if shared:
+        sets = [("usage_month", *columns) for columns in shared.values()]
+        keys = (column for columns in shared.values() for column in columns)
+        labels = (F.when(F.grouping(columns[0]) == 0, table) for table, columns in shared.items())
+        yield rows.groupingSets(sets, "usage_month", *keys).agg(
+            F.max(day).alias("usage_date"), F.coalesce(*labels).alias(PART)
+        )
+
+
 def _month(first_day: str) -> DateRange:
     return DateRange.month_of(date.fromisoformat(first_day))

@@ -200,6 +200,12 @@ def test_the_star_is_written_unsorted_and_all_tables_densely(spark, store, folde
     assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
 
 
+def test_days_locations_and_meters_are_sighted_in_one_scan(spark, store, folder, writes):
+    Star(spark, f"{folder}/star").refresh_from(store)
+    of_tags, of_records = sorted(w.scans for w in writes if "table=sightings" in w.path)
+    assert (of_tags, of_records) == (1, 2)
+
+
 def test_a_large_dimension_is_joined_to_cells_that_were_computed_once(store, no_broadcasts):
     report = UsageModel.of_store(store.records(), store.tags()).summarize("department_name")
     assert not set(report.inputFiles()) & set(store.records().inputFiles())

@@ -60,6 +60,26 @@ def test_a_refresh_replaces_everything_and_the_audit_finds_what_is_wrong(spark,
     ]
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_dimensions_keep_null_and_empty_members_apart(spark, make, folder, copies):
+    records, tags = make.history(
+        charge(usage_location=None, meter_category=None, meter_subcategory=None, meter_name=None),
+        charge(usage_date=None, usage_location="West", meter_name="a", resource_group=None),
+        charge(usage_date=march(-3), usage_location="west ", meter_category=None, meter_name="A"),
+        charge(usage_date=march(2)),
+    )
+    records = records.crossJoin(spark.range(copies)).drop("id")
+    star = Star(spark, folder)
+    star.refresh(records, tags)
+    for table, dimension in {
+        "dim_date": tables.date_dimension,
+        "dim_location": tables.location_dimension,
+        "dim_meter": tables.meter_dimension,
+        "dim_org": organisation.org_dimension,
+    }.items():
+        assert rows(star.read(table)) == rows(dimension(records), *star.read(table).columns), table
+
+
 def test_following_the_store_redoes_only_changed_months_and_equals_a_rebuild(spark, make, folder):
     store, star = UsageStore(spark, f"{folder}/store"), Star(spark, f"{folder}/star")
     january, february = march(-40), march(-10)
