Locate the days of several months at once in catch_up_after_stop

Symptom: After a load, compaction ran the same three-stage job once per fragmented month, only to learn which files hold which days.
Evidence: With 1.5 million stored records, nine months took 9 scans and 27 stages, out of 107 scans and 144 stages for the whole job.
Fix: Fragmented months are taken eight at a time, as many as already ran side by side, and one scan locates the days of all of them. It returns file names rather than whole paths, to keep that result small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2103 -> 2470 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 13.62 GB, longest task 44 -> 66 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11584 -> 8743 s, shuffle 17.77 -> 17.79 GB, spill 0.56 -> 0.81 GB, read 93.65 -> 88.97 GB, longest task 132 -> 73 s, peak JVM execution memory of a task 705 -> 872 MB; with hot keys, at 1 GB of input CPU 3775 -> 2004 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 14.44 -> 13.74 GB, longest task 87 -> 53 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.dates import DateRange
+from meterhouse.dates import DateRange, month_start
 from meterhouse.operators.frames import union_all
-from meterhouse.runtime.session import run_together, small_table
+from meterhouse.runtime.session import MAX_CONCURRENT_JOBS, run_together, small_table
 from meterhouse.warehouse.dated_tables import days_in
 from meterhouse.warehouse.store import RECORDS, TAGS, UsageStore
 from meterhouse.warehouse.table_set import PART, TableSet
@@ -72,17 +72,21 @@ class CompactedMonth(NamedTuple):
 
 
 class _Day(NamedTuple):
-    """A day's number of rows, the files that hold them, and their first and last place in those."""
+    """A day's number of rows, the files that hold them, and their first and last place in those.
+
+    Files in two folders can share a name, so a day that lies in a single file also has its path.
+    """
 
     usage_date: date
     rows: int
-    paths: list[str]
+    file_names: list[str]
+    path: str | None
     first_row: int
     last_row: int
 
     def follows(self, other: _Day) -> bool:
         """Whether a single file holds both days, and all of the other before any of this one."""
-        return len({*self.paths, *other.paths}) == 1 and other.last_row < self.first_row
+        return self.path is not None and self.path == other.path and other.last_row < self.first_row
 
 
 def compact(store: UsageStore, target_bytes: int = TARGET_FILE_BYTES) -> list[CompactedMonth]:
@@ -90,21 +94,29 @@ def compact(store: UsageStore, target_bytes: int = TARGET_FILE_BYTES) -> list[Co
 
     The new files take over in one step at the end, so a stop midway leaves the store as it was.
     """
-    months = [
-        (table, month, folders)
+    stored = {
+        (table, month): folders
         for table in store.schemas
         for month, folders in store.months(table).items()
-    ]
-    report = run_together(store.spark, lambda m: _compact_month(store, *m, target_bytes), months)
-    rewritten = sum(month.before.action is not Action.SKIP for month in report)
-    if rewritten:
+    }
+    layouts = run_together(store.spark, lambda f: _measure(store, f, target_bytes), stored.values())
+    months = {
+        key: CompactedMonth(*key, layout, layout, stored[key])
+        for key, layout in zip(stored, layouts, strict=True)
+    }
+    fragmented = [month for month in months.values() if month.before.action is not Action.SKIP]
+    # A few months at a time, so that the file lists in memory do not grow with the history.
+    for batch in batched(fragmented, MAX_CONCURRENT_JOBS):
+        months |= {(m.table, m.month): m for m in _compact_months(store, batch, target_bytes)}
+    report = list(months.values())
+    if fragmented:
         store.publish(
             {
                 table: [f for month in report if month.table == table for f in month.folders]
                 for table in store.schemas
             }
         )
-    logger.info("compacted %d of %d months of records and tags", rewritten, len(report))
+    logger.info("compacted %d of %d months of records and tags", len(fragmented), len(report))
     return report
 
 
@@ -144,14 +156,24 @@ def compaction_report(store: UsageStore, months: list[CompactedMonth]) -> DataFr
     return actions.join(contents, ["table_name", "usage_month"], "left")
 
 
+def _compact_months(
+    store: UsageStore, months: Sequence[CompactedMonth], target_bytes: int
+) -> list[CompactedMonth]:
+    """Compact months side by side. One scan finds the days of all that are put in order."""
+    folders = [f for m in months if _is_ordered(m.table, m.before.action) for f in m.folders]
+    days = _days(store.read(RECORDS, folders)) if folders else []
+    return run_together(store.spark, lambda m: _compact_month(store, m, days, target_bytes), months)
+
+
 def _compact_month(
-    store: UsageStore, table: str, month: date, folders: list[str], target_bytes: int
+    store: UsageStore, measured: CompactedMonth, days: list[_Day], target_bytes: int
 ) -> CompactedMonth:
-    before = layout = _measure(store, folders, target_bytes)
+    table, month, before, layout, folders = measured
+    known_days = [day for day in days if month_start(day.usage_date) == month]
     # Merged files compress better, so a month may turn out to need even fewer than it seemed to.
     while layout.action is not Action.SKIP:
-        folders = _rewrite(store, table, folders, before.action, layout.needed)
-        previous, layout = layout, _measure(store, folders, target_bytes)
+        folders = _rewrite(store, table, folders, before.action, layout.needed, known_days)
+        previous, layout, known_days = layout, _measure(store, folders, target_bytes), []
         if layout.files >= previous.files:
             break
     return CompactedMonth(table, month, before, layout, folders)
@@ -165,8 +187,19 @@ def _measure(store: UsageStore, folders: list[str], target_bytes: int) -> Layout
     )
 
 
+def _is_ordered(table: str, action: Action) -> bool:
+    # Tags get their dates from a join by record, which leaves every day in every file. Ordering
+    # them would read each file once per day, and no reader relies on their order.
+    return action is Action.REBUILD and table == RECORDS
+
+
 def _rewrite(
-    store: UsageStore, table: str, folders: list[str], action: Action, files: int
+    store: UsageStore,
+    table: str,
+    folders: list[str],
+    action: Action,
+    files: int,
+    known_days: list[_Day],
 ) -> list[str]:
     rows = store.read(table, folders)
 
@@ -178,12 +211,10 @@ def _rewrite(
         ordered = union_all(_read_run(rows, run) for run in _runs(days))
         return write(ordered.coalesce(count), _span(days))
 
-    # Tags get their dates from a join by record, which leaves every day in every file. Ordering
-    # them would read each file once per day, and no reader relies on their order.
-    if action is Action.REORGANIZE or table == TAGS:
+    if not _is_ordered(table, action):
         whole = DateRange(days_in(folders[0]).first, days_in(folders[-1]).last)
         return write(rows.coalesce(files), whole)
-    written = run_together(store.spark, write_in_order, _shares(_days(rows), files))
+    written = run_together(store.spark, write_in_order, _shares(known_days or _days(rows), files))
     return [folder for share in written for folder in share]
 
 
@@ -199,7 +230,11 @@ def _days(rows: DataFrame) -> list[_Day]:
         )
     )
     days = per_file.groupBy("usage_date").agg(
-        F.sum("rows"), F.collect_list("file_path"), F.min("first_row"), F.max("last_row")
+        F.sum("rows"),
+        F.collect_list(F.substring_index("file_path", "/", -1)),
+        F.when(F.count("*") == 1, F.first("file_path")),
+        F.min("first_row"),
+        F.max("last_row"),
     )
     return sorted(_Day(*day) for day in days.collect())
 
@@ -243,7 +278,7 @@ def _runs(days: list[_Day]) -> list[list[_Day]]:
 
 def _read_run(rows: DataFrame, run: list[_Day]) -> DataFrame:
     """The rows of a run in date order. Files without any of them are not opened."""
-    names = sorted({path.rpartition("/")[2] for day in run for path in day.paths})
+    names = sorted({name for day in run for name in day.file_names})
     own = rows.where(_span(run).holds() & F.col("_metadata.file_name").isin(names))
     if all(day.follows(before) for before, day in pairwise(run)):
         return own

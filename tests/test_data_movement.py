@@ -165,13 +165,31 @@ def test_files_of_one_name_in_two_folders_are_not_taken_for_one(spark, make, fol
     store.import_history(records.coalesce(1), tags)
     store.purge(DateRange(march(4), march(5)))
     first, eighth, _ = compaction._days(store.records())
-    assert Path(*first.paths).name == Path(*eighth.paths).name
+    assert first.file_names == eighth.file_names
     assert not eighth.follows(first)
 
     compaction.compact(store)
     assert stored_days(store) == [march(day) for day in (1, 8, *[9] * 20)]
 
 
+def test_one_scan_finds_the_days_of_several_months(spark, make, folder, monkeypatch):
+    records, tags = history(make, [3, -40, 0, 1, -41, -2, 2, -35, -9])
+    nameless = records.replace("r0", None, "record_id")
+    store = UsageStore(spark, folder)
+    store.import_history(frames.union_all([records, records, nameless]), tags)
+    before = rows(store.records()), rows(store.tags())
+    scans, collect = [], type(records).collect
+    monkeypatch.setattr(type(records), "collect", lambda df: scans.append(df) or collect(df))
+    report = [month for month in compaction.compact(store) if month.table == RECORDS]
+
+    assert [(month.before.action, month.after.files) for month in report] == [("rebuild", 1)] * 3
+    assert len(scans) == 1
+    assert (rows(store.records()), rows(store.tags())) == before
+    for month in report:
+        days = [row.usage_date for row in store.read(RECORDS, month.folders).collect()]
+        assert days == sorted(days) and {day.month for day in days} == {month.month.month}
+
+
 def test_parsed_exports_land_without_being_sorted(make, store, writes):
     lines = make.lines(csv_file(record_line(), "too,short", record_line()), csv_file(record_line()))
     parsed = parse_lines(lines.coalesce(1)).withColumnRenamed("export_id", "source_id")
